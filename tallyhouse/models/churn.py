@@ -75,9 +75,7 @@ def _score(user_months: DataFrame, model_path: str, month: date, warehouse: Ware
 
 def _user_months(raw: RawTables) -> DataFrame:
     """One row per user and active month. Only `churned` depends on anything after that month."""
-    days = joins.sessions_in_periods(
-        raw.sessions.dropna(subset="userid"), raw.times.dropna(), F.to_date("ts").alias("day")
-    )
+    days = joins.visits(raw.sessions, raw.times, joins.session_day())
     # One bit per day of the month counts distinct days without a second shuffle.
     day_bits = F.bit_or(F.call_function("shiftleft", F.lit(1), F.dayofmonth("day") - 1))
     months = days.groupBy("userid", month_start("day").alias("month")).agg(

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.scratch import materialize
@@ -23,7 +23,7 @@ class Classifier:
     label: str
     probability: str
 
-    def train(self, examples: DataFrame, path: str) -> DataFrame:
+    def train(self, examples: DataFrame, path: str, weight: Column | int = 1) -> DataFrame:
         """Fit a model, save it at the new `path` and return its coefficients.
 
         Examples that agree to two decimals are fitted as one weighted row, so the optimiser's many
@@ -32,10 +32,15 @@ class Classifier:
         """
         spark = examples.sparkSession
         rounded = [F.round(F.col(name).cast("double"), _FEATURE_DECIMALS) for name in self.features]
-        observed = examples.select(F.array(*rounded), F.col(self.label).cast("double"))
-        neutral = spark.range(2).select(F.lit([0.0] * len(rounded)), F.col("id").cast("double"))
-        cells = observed.union(neutral).toDF("values", "label").groupBy("values", "label").count()
-        learner = LogisticRegression(weightCol="count", regParam=_REGULARIZATION)
+        observed = examples.select(F.array(*rounded), F.col(self.label).cast("long"), F.lit(weight))
+        neutral = spark.range(0, 2, 1, 1).select(F.lit([0.0] * len(rounded)), "id", F.lit(1))
+        cells = (
+            observed.union(neutral)
+            .toDF("values", "label", "weight")
+            .groupBy("values", "label")
+            .agg(F.sum("weight").alias("weight"))
+        )
+        learner = LogisticRegression(weightCol="weight", regParam=_REGULARIZATION)
         model = learner.fit(materialize(cells).withColumn("features", array_to_vector("values")))
         model.save(path)
         weights = [("intercept", model.intercept), *zip(self.features, model.coefficients.tolist())]

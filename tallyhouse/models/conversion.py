@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import wall_clock
 from tallyhouse.models.classifier import Classifier
-from tallyhouse.operators.skew import attach
+from tallyhouse.operators.skew import attach, hot_keys
 from tallyhouse.scratch import materialize, unique_name
 from tallyhouse.sessions import joins
 from tallyhouse.sources.raw import RawTables, Source
@@ -32,28 +32,30 @@ def train_conversion_model(
     spark: SparkSession, source: Source, model_path: str, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Learn from the touches before `cutoff`, save the model in a new folder, return its weights."""
-    past = materialize(_touches(RawTables(spark, source), F.col("ts") < wall_clock(cutoff)))
-    overall = past.agg(F.avg(F.col("paid").cast("int"))).first()[0] or 0.0
-    paid, touches = F.count_if("paid"), F.count("*")
+    touches = _touches(RawTables(spark, source), F.col("ts") < wall_clock(cutoff))
+    past = materialize(
+        touches.groupBy("userid", joins.session_day(), "channel", "weekend", "evening", "paid").agg(
+            F.count("*").alias("weight"), F.count_if("paid").alias("payments")
+        )
+    )
+    payments, weight, expected = F.sum("payments"), F.sum("weight"), F.sum("expected")
+    overall = past.agg(payments / weight).first()[0] or 0.0
     channels = past.groupBy("channel").agg(
-        _lift(paid, touches * overall).alias("channel_lift"),
-        (paid / touches - overall).alias("baseline"),
+        _lift(payments, weight * overall).alias("channel_lift"),
+        (payments / weight - overall).alias("_baseline"),
     )
     past = attach(past, _saved(channels, f"{model_path}/channels"), ["channel"])
+    past = past.withColumn("expected", F.col("weight") * overall * F.exp("channel_lift"))
+    users = past.groupBy("userid").agg(_lift(payments, expected).alias("user_lift"))
+    _saved(users, f"{model_path}/users")
 
     # Each touch is trained on its user's earlier days only, or its own payment would give it away.
-    past = past.withColumn("day", F.to_date("ts"))
-    expected = F.sum(F.exp("channel_lift") * overall)
-    days = past.groupBy("userid", "day").agg(paid.alias("payments"), expected.alias("expected"))
-    users = days.groupBy("userid").agg(
-        _lift(F.sum("payments"), F.sum("expected")).alias("user_lift")
-    )
-    _saved(users, f"{model_path}/users")
-    earlier = Window.partitionBy("userid").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    lift_so_far = _lift(F.sum("payments").over(earlier), F.sum("expected").over(earlier))
-    history = days.select("userid", "day", lift_so_far.alias("user_lift"))
-    examples = _with_features(attach(past, history, ["userid", "day"]))
-    return CLASSIFIER.train(examples, f"{model_path}/regression")
+    # The window holds a few rows per day and channel, however many sessions the user has.
+    by_day = Window.partitionBy("userid").orderBy(F.unix_date("day"))
+    earlier = by_day.rangeBetween(Window.unboundedPreceding, -1)
+    lift_so_far = F.zeroifnull(_lift(payments.over(earlier), expected.over(earlier)))
+    examples = past.withColumn("user_lift", lift_so_far)
+    return CLASSIFIER.train(examples, f"{model_path}/regression", F.col("weight"))
 
 
 def score_conversions(
@@ -67,13 +69,13 @@ def score_conversions(
 
     `conversion_quality` compares the model with scoring by each channel's paid share in training.
     """
-    warehouse = Warehouse(spark, schema)
-    later = _touches(RawTables(spark, source), F.col("ts") >= wall_clock(cutoff))
-    later = attach(later, spark.read.parquet(f"{model_path}/channels"), ["channel"])
-    later = attach(later, spark.read.parquet(f"{model_path}/users"), ["userid"])
-    scored = CLASSIFIER.score(_with_features(later), f"{model_path}/regression")
+    raw, warehouse = RawTables(spark, source), Warehouse(spark, schema)
+    channels, users = (spark.read.parquet(f"{model_path}/{part}") for part in ("channels", "users"))
+    later = _touches(raw, F.col("ts") >= wall_clock(cutoff))
+    later = attach(later, users, ["userid"], hot=hot_keys(raw.sessions, "userid"))
+    later = attach(later, channels, ["channel"]).fillna(0.0, [*CLASSIFIER.features, "_baseline"])
     scores = warehouse.published("conversion_scores")
-    scores.replace(scored.withColumn("_baseline", F.zeroifnull("baseline")).drop("baseline"))
+    scores.replace(CLASSIFIER.score(later, f"{model_path}/regression"))
     warehouse.publish("conversion_quality", CLASSIFIER.quality(scores.stored(), "_baseline"))
     return scores.read()
 
@@ -93,7 +95,13 @@ def conversion_propensity_model(
 
 def _touches(raw: RawTables, period: Column) -> DataFrame:
     touches = joins.touches(raw.sessions, raw.times.where(period), raw.transactions)
-    return touches.select("userid", "sessionid", "channel", "ts", F.isnotnull("amount").alias("paid"))
+    return touches.withColumns(
+        {
+            "paid": F.isnotnull("amount"),
+            "weekend": (F.weekday("ts") >= 5).cast("double"),
+            "evening": (F.hour("ts") >= _EVENING_FROM_HOUR).cast("double"),
+        }
+    ).drop("amount")
 
 
 def _lift(payments: Column, expected: Column) -> Column:
@@ -101,15 +109,6 @@ def _lift(payments: Column, expected: Column) -> Column:
     return F.log((payments + _PRIOR_PAYMENTS) / (expected + _PRIOR_PAYMENTS))
 
 
-def _with_features(touches: DataFrame) -> DataFrame:
-    return touches.fillna(0.0, ["channel_lift", "user_lift"]).withColumns(
-        {
-            "weekend": (F.weekday("ts") >= 5).cast("double"),
-            "evening": (F.hour("ts") >= _EVENING_FROM_HOUR).cast("double"),
-        }
-    )
-
-
 def _saved(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

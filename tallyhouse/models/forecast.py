@@ -19,7 +19,7 @@ def channel_revenue_forecast(spark: SparkSession, source: Source, months: int =
     if months < 1:
         raise ValueError("a forecast needs at least one month")
     raw = RawTables(spark, source)
-    paid = joins.payer_totals(raw.sessions, raw.times.dropna(), raw.transactions)
+    paid = joins.payer_totals(raw.sessions, joins.known_times(raw.times), raw.transactions)
     history = materialize(joins.add_up(paid, "channel", "month"))
     first, last = (F.lit(m).cast("date") for m in history.agg(F.min("month"), F.max("month")).first())
 

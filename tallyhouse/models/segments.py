@@ -36,16 +36,19 @@ def user_value_segments(
 
 def _user_values(raw: RawTables) -> DataFrame:
     """Each user's figures over their distinct dated sessions, so repeats multiply nothing."""
-    dated = raw.times.dropna().groupBy("sessionid").agg(F.max(F.to_date("ts")).alias("day"))
-    valued = dated.join(joins.session_totals(raw.transactions), "sessionid", "left")
-    visits = raw.sessions.select("userid", "sessionid").dropna().distinct()
+    rows = joins.dated_sessions(
+        joins.known_users(raw.sessions).drop("channel"),
+        joins.known_times(raw.times),
+        transactions=raw.transactions,
+    )
+    sessions = rows.groupBy("userid", "sessionid").agg(
+        F.max("last_ts").alias("ts"), F.max("gross_revenue").alias("revenue")
+    )
     users = materialize(
-        joins.matched(visits, valued)
-        .groupBy("userid")
-        .agg(
-            F.max("day").alias("day"),
+        sessions.groupBy("userid").agg(
+            F.to_date(F.max("ts")).alias("day"),
             F.count("*").alias("sessions"),
-            sum_or_zero("gross_revenue").alias("revenue"),
+            sum_or_zero("revenue").alias("revenue"),
         )
     )
     latest = F.lit(users.agg(F.max("day")).first()[0])

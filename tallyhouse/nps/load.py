@@ -31,7 +31,7 @@ def load_keyed(
     if strict:
         require(key_violations(rows, keys).isEmpty(), f"{target}: a key is missing or repeated")
     screened = materialize(screen_inserts(rows, _rows_or_none(target, rows), keys))
-    rejected = screened.dropna(subset="reason")
+    rejected = screened.where(F.isnotnull("reason"))
     if strict:
         require(rejected.isEmpty(), f"{target}: a key is already taken by another row")
     rejects.append(attach(rejected, _rows_or_none(rejects, rejected), rows.columns, "left_anti"))

@@ -9,7 +9,7 @@ from tallyhouse.operators.ranking import keep_first
 def current_answers(answers: DataFrame) -> DataFrame:
     """The latest answer of each non-null id; at equal times, the one with the greater score."""
     newest_first = [F.desc_nulls_last("created_at"), F.desc_nulls_last("score")]
-    return keep_first(answers.dropna(subset="id"), ["id"], newest_first)
+    return keep_first(answers.where(F.isnotnull("id")), ["id"], newest_first)
 
 
 def score_by(current: DataFrame, period: Column) -> DataFrame:

@@ -6,14 +6,16 @@ The graph shrinks by a constant factor on average, so the number of passes is lo
 a long chain. Neighbours are only ever aggregated, so a hub costs no more than its edges.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import attach
+from tallyhouse.operators.skew import attach, can_have_hot_keys, hot_values
 from tallyhouse.scratch import materialize
 
+# A hub takes on the lowest hash around it. Keeping the hashes for a few passes lets it then absorb
+# all its neighbours at once, where new ones in every pass would give it only half of them.
+_PASSES_PER_SEED = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """`vertex` and `component` for each vertex that the two columns of `edges` link to another.
@@ -22,15 +24,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     graph = _simplified(edges.toDF("left", "right"))
     merges = []
-    for seed in count():
-        if graph.isEmpty():
-            break
-        merges.append(materialize(_lowest_neighbours(graph, seed)))
-        graph = _simplified(_renamed(_renamed(graph, "left", merges[-1]), "right", merges[-1]))
-
-    components = merges.pop() if merges else graph.toDF("vertex", "component")
-    for merge in reversed(merges):
-        components = _renamed(merge, "component", components)
+    while size := graph.count():
+        ends = _edge_ends(graph, seed=len(merges) // _PASSES_PER_SEED)
+        hubs = hot_values(ends, F.col("vertex")) if can_have_hot_keys(graph, size) else []
+        lowest = F.min_by("neighbour", "priority").alias("component")
+        merge = materialize(ends.groupBy("vertex").agg(lowest))
+        merges.append((merge, size))
+        graph = _simplified(_renamed(_renamed(graph, "left", merge, hubs), "right", merge, hubs))
+
+    components = merges.pop()[0] if merges else graph.toDF("vertex", "component")
+    for merge, size in reversed(merges):
+        hubs = hot_values(merge, F.col("component")) if can_have_hot_keys(merge, size) else []
+        components = _renamed(merge, "component", components, hubs)
     return components
 
 
@@ -42,16 +47,18 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return materialize(ordered.distinct())
 
 
-def _lowest_neighbours(graph: DataFrame, seed: int) -> DataFrame:
-    def priority(vertex: str):
-        return F.xxhash64(F.lit(seed), vertex)
-
-    lower = F.when(priority("left") < priority("right"), F.col("left")).otherwise(F.col("right"))
-    ends = graph.select(F.explode(F.array("left", "right")).alias("vertex"), lower.alias("lower"))
-    return ends.groupBy("vertex").agg(F.min_by("lower", priority("lower")).alias("component"))
+def _edge_ends(graph: DataFrame, seed: int) -> DataFrame:
+    """Each `vertex` once per edge, with the end of that edge that has the lower `priority`."""
+    left, right = F.xxhash64(F.lit(seed), "left"), F.xxhash64(F.lit(seed), "right")
+    return graph.select(
+        F.explode(F.array("left", "right")).alias("vertex"),
+        F.when(left < right, F.col("left")).otherwise(F.col("right")).alias("neighbour"),
+        F.least(left, right).alias("priority"),
+    )
 
 
-def _renamed(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
+def _renamed(rows: DataFrame, column: str, merge: DataFrame, hubs: list) -> DataFrame:
     """Replace each vertex in `column` by the one that it merges into, if any."""
-    joined = attach(rows, merge.toDF(column, "_merged"), [column])
+    hot = F.col(column).isin(hubs) if hubs else None
+    joined = attach(rows, merge.toDF(column, "_merged"), [column], hot=hot)
     return joined.withColumn(column, F.coalesce("_merged", column)).drop("_merged")

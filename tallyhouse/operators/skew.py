@@ -1,6 +1,11 @@
-"""Joins that stay spread over the cluster when one key holds a large share of the rows."""
+"""Finding keys that hold a large share of the rows, and joining without piling them up.
+
+Guarding against skew costs a shuffle or more, so it is done only where a sample shows the need. A
+sample decides how rows are routed, never which rows are returned.
+"""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,8 +13,22 @@ from pyspark.sql import functions as F
 MIN_HOT_ROWS_SETTING = "spark.tallyhouse.minHotKeyRows"
 DEFAULT_MIN_HOT_ROWS = 100_000
 
-# Rows of a just-hot key that the estimate is based on, which makes it good to about 3%.
-_ROWS_PER_ESTIMATE = 1_000
+# A key that is just hot has this many rows in the sample, which fixes its size to about 3%.
+_SAMPLED_ROWS_PER_HOT_KEY = 1_000
+_MAX_HARMLESS_PEERS = 10
+_SALT = "_salt"
+
+
+def is_skewed(key: str, *tables: DataFrame) -> bool:
+    """Whether the average row of `tables` shares its non-null `key` with more than ten others.
+
+    If not, no key is large, and a join on the key is at most a few times the size of its input.
+    """
+    fraction = _sample_fraction(tables[0])
+    keys = reduce(DataFrame.union, (table.select(key).where(F.isnotnull(key)) for table in tables))
+    size = F.col("size").cast("double")
+    peers = F.try_divide(F.sum(size * (size - 1)), F.sum(size) * fraction)
+    return bool(_sampled_sizes(keys, F.col(key)).agg(peers > _MAX_HARMLESS_PEERS).first()[0])
 
 
 def hot_values(rows: DataFrame, key: Column) -> list:
@@ -17,42 +36,91 @@ def hot_values(rows: DataFrame, key: Column) -> list:
 
     A value is hot if it has more rows than both an even share of `spark.sql.shuffle.partitions`
     and `spark.tallyhouse.minHotKeyRows`, so the list is shorter than the number of partitions.
-    Sizes are estimated from a sample. They choose how rows are routed, never which are returned.
     """
-    settings = rows.sparkSession.conf
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    min_rows = int(settings.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
-    fraction = _ROWS_PER_ESTIMATE / max(min_rows, _ROWS_PER_ESTIMATE)
-    sample = rows.sample(fraction=fraction, seed=0)
-    sizes = sample.groupBy(key.alias("value")).agg(F.count("*").alias("size"))
-    even_share = sizes.agg(F.sum("size") / partitions).scalar()
-    hot = sizes.where(F.col("size") > F.greatest(even_share, F.lit(min_rows * fraction)))
-    return [row.value for row in hot.collect()]
+    sizes = _sampled_sizes(rows, key)
+    even_share = sizes.agg(F.sum("size") / _partitions(rows)).scalar()
+    limit = F.greatest(even_share, F.lit(_min_hot_rows(rows) * _sample_fraction(rows)))
+    return [row.value for row in sizes.where(F.col("size") > limit).collect()]
+
+
+def can_have_hot_keys(rows: DataFrame, size: int) -> bool:
+    """Whether `rows`, known to number `size`, are enough to be worth sampling."""
+    return size > _min_hot_rows(rows)
+
+
+def hot_keys(rows: DataFrame, *keys: str) -> Column | None:
+    """A never-null test for the `keys` that are hot in `rows`, or None if none is."""
+    group = F.xxhash64(*keys)
+    hot = hot_values(rows, group)
+    return group.isin(hot) if hot else None
 
 
 def attach(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    hot: Column | None = None,
 ) -> DataFrame:
-    """Join `rows`, which may be skewed, to a `summary` with few rows per key. Null keys match.
+    """Join `rows` to a `summary` that has few rows per key. Null keys match each other.
 
-    Adaptive execution splits an overfull partition only if both sides of the join come straight
-    from a shuffle. An `=` join would reuse the partitioning of the aggregate behind `summary` and
-    so leave a hot key in one task. A null-safe join hashes other expressions, and gets a shuffle
-    of its own on both sides.
+    The rows of `hot` keys are salted over all partitions, each of which gets a copy of their
+    summary. The salt is the partition that a row comes from, so a retried task repeats it.
     """
+    if hot is not None:
+        salts = _partitions(rows)
+        rows = rows.withColumn(_SALT, F.when(hot, F.spark_partition_id() % salts).otherwise(0))
+        last_salt = F.when(hot, salts - 1).otherwise(0)
+        summary = summary.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+        return attach(rows, summary, [*keys, _SALT], how).drop(_SALT)
     twins = {key: f"_summary_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
     return rows.join(summary.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
-def left_join(left: DataFrame, right: DataFrame, key: str, hot: Sequence) -> DataFrame:
-    """A left join on `key`, where `hot` lists values that are frequent in `right`.
+def look_up(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """`attach` with whichever keys are hot in `rows`, which should be cheap to read twice."""
+    return attach(rows, summary, keys, how, hot_keys(rows, *keys))
+
+
+def left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """SQL's left join on a text `key`, but the left rows with a null key stay spread out."""
+    scattered = left.withColumn(_SALT, F.coalesce(key, F.spark_partition_id().cast("string")))
+    matches = (F.col(_SALT) == F.col("_right_key")) & F.isnotnull(key)
+    joined = scattered.join(right.withColumnRenamed(key, "_right_key"), matches, "left")
+    return joined.drop(_SALT, "_right_key")
+
 
-    Adaptive execution can split the left side of a left join, but both sides of an inner join.
-    A value that occurs in `right` always finds a match, so for it the two joins are the same.
+def skewed_left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """`left_join` for tables that may both have hot keys, and that are cheap to read again.
+
+    Only the left side of a left join can be salted. But a key that is hot on the right is sure to
+    match, so for it an inner join is the same, and there the sides can change places.
     """
-    if not hot:
-        return left.join(right, key, "left")
-    is_hot = F.col(key).isNotNull() & F.col(key).isin(*hot)
-    ordinary = left.where(~is_hot).join(right.where(~is_hot), key, "left")
-    return ordinary.unionByName(left.where(is_hot).join(right.where(is_hot), key))
+    right = right.where(F.isnotnull(key))
+    hot_right = hot_values(right, F.col(key))
+    in_right = F.isnotnull(key) & F.col(key).isin(hot_right)
+    others = attach(left.where(~in_right), right.where(~in_right), [key], hot=hot_keys(left, key))
+    if not hot_right:
+        return others
+    swapped = attach(right.where(in_right), left.where(in_right), [key], "inner", F.lit(True))
+    return others.unionByName(swapped)
+
+
+def _sampled_sizes(rows: DataFrame, key: Column) -> DataFrame:
+    sample = rows.sample(fraction=_sample_fraction(rows), seed=0)
+    return sample.groupBy(key.alias("value")).agg(F.count("*").alias("size"))
+
+
+def _sample_fraction(rows: DataFrame) -> float:
+    return _SAMPLED_ROWS_PER_HOT_KEY / max(_min_hot_rows(rows), _SAMPLED_ROWS_PER_HOT_KEY)
+
+
+def _min_hot_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

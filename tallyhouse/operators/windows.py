@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.ordering import nulls_last_key
-from tallyhouse.operators.skew import attach, hot_values
+from tallyhouse.operators.skew import attach, hot_keys
 from tallyhouse.scratch import materialize
 
 _BLOCK = "_block"
@@ -48,15 +48,17 @@ class GroupWindow:
     @classmethod
     def sized_by(cls, table: DataFrame, *keys: str) -> Self:
         """Split the groups that are hot in `table`, a cheap stand-in for the rows to come."""
-        group = F.xxhash64(*keys)
-        hot = hot_values(table, group)
-        return cls(keys, group.isin(hot) if hot else None)
+        return cls(keys, hot_keys(table, *keys))
 
     @classmethod
     def always_split(cls, *keys: str) -> Self:
         """Split every group, for keys that are known to have only a few values."""
         return cls(keys, F.lit(True))
 
+    def prepared(self, rows: DataFrame) -> DataFrame:
+        """Costly `rows` made ready for `apply`, which reads them again if some groups are hot."""
+        return rows if self.hot is None else materialize(rows)
+
     def apply(self, rows: DataFrame, order: Sequence[str], **values: WindowValue) -> DataFrame:
         """Add `values` as columns, with each group ascending by `order`, nulls last.
 

@@ -59,7 +59,7 @@ def price_gap_report(spark: SparkSession, source: Source) -> DataFrame:
 
     Market holidays count as missing. A symbol's window holds one row per date, whatever its size.
     """
-    known = all_price_versions(spark, source).select(*KEY).dropna(subset="trade_date").distinct()
+    known = all_price_versions(spark, source).select(*KEY).where(F.isnotnull("trade_date")).distinct()
     day_before = F.lag("trade_date").over(Window.partitionBy("symbol").orderBy("trade_date"))
     pairs = known.select(
         "symbol", day_before.alias("date_before"), F.col("trade_date").alias("date_after")
@@ -73,7 +73,7 @@ def price_monthly_summary(spark: SparkSession, source: Source) -> DataFrame:
 
     A day whose latest version lacks four finite, positive prices is left out.
     """
-    current = bars.latest_bars(RawTables(spark, source).stored_prices.dropna(subset="trade_date"))
+    current = bars.latest_bars(RawTables(spark, source).stored_prices.where(F.isnotnull("trade_date")))
     monthly = (
         current.where(bars.has_finite_prices() & (F.least(*PRICES) > 0))
         .groupBy("symbol", month_start("trade_date").alias("month"))

@@ -6,10 +6,10 @@ the calendar, however many sessions the user has.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import month_label, month_number, month_start, wall_clock
+from tallyhouse.functions.dates import month_label, month_number, wall_clock
 from tallyhouse.operators.skew import attach
 from tallyhouse.scratch import materialize
 from tallyhouse.sessions import joins
@@ -19,7 +19,8 @@ from tallyhouse.tables.warehouse import Warehouse
 
 def month_members(sessions: DataFrame, times: DataFrame) -> DataFrame:
     """The distinct pairs of `month` and `userid`, nulls included, of sessions with a time row."""
-    return joins.sessions_in_periods(sessions, times, _month()).select("month", "userid").distinct()
+    rows = joins.dated_sessions(sessions.drop("channel"), times, joins.session_month())
+    return rows.select("month", "userid").distinct()
 
 
 class ActiveUserTables:
@@ -76,8 +77,7 @@ def mau_incremental_refresh(
 
 def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     """For the users first seen in each month, how many are active in each later month."""
-    raw = RawTables(spark, source)
-    active = joins.active_periods(raw.sessions, raw.times, _month())
+    active = _active_months(RawTables(spark, source))
     cohorts = active.withColumn("cohort", F.min("month").over(Window.partitionBy("userid")))
     counts = cohorts.groupBy("cohort", "month").agg(F.count("*").alias("active_users"))
     cohort_users = F.max("active_users").over(Window.partitionBy("cohort"))
@@ -95,8 +95,7 @@ def mau_growth_accounting(spark: SparkSession, source: Source) -> DataFrame:
 
     Months without users are listed too, from the first active month to the last.
     """
-    raw = RawTables(spark, source)
-    active = joins.active_periods(raw.sessions, raw.times, _month())
+    active = _active_months(RawTables(spark, source))
     last_seen = F.lag("month").over(Window.partitionBy("userid").orderBy("month"))
     monthly = (
         active.withColumn("away", month_number("month") - month_number(last_seen))
@@ -134,10 +133,10 @@ def rolling_active_users(spark: SparkSession, source: Source) -> DataFrame:
     together before they are spread over those days.
     """
     raw = RawTables(spark, source)
-    active = joins.active_periods(raw.sessions, raw.times, F.to_date("ts").alias("day"))
+    active = joins.visits(raw.sessions, raw.times, joins.session_day()).select("userid", "day")
     next_visit = F.lead("day").over(Window.partitionBy("userid").orderBy("day"))
     days_latest = F.least(F.datediff(next_visit, "day"), F.lit(30))
-    visits = active.withColumn("days", days_latest).groupBy("day", "days").count()
+    visits = active.distinct().withColumn("days", days_latest).groupBy("day", "days").count()
     spread = visits.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("days") - 1)))
     counts = spread.groupBy(F.date_add("day", "age").alias("activity_date")).agg(
         *(F.sum(F.when(F.col("age") < n, F.col("count"))).alias(f"users_{n}d") for n in (1, 7, 30))
@@ -146,8 +145,8 @@ def rolling_active_users(spark: SparkSession, source: Source) -> DataFrame:
     return active_days.withColumn("stickiness", F.col("users_1d") / F.col("users_30d"))
 
 
-def _month() -> Column:
-    return month_start("ts").alias("month")
+def _active_months(raw: RawTables) -> DataFrame:
+    return month_members(joins.known_users(raw.sessions), joins.known_times(raw.times))
 
 
 def _count_members(members: DataFrame) -> DataFrame:

@@ -8,30 +8,32 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import sum_or_zero
 from tallyhouse.operators import windows
 from tallyhouse.operators.chains import removal_effects
-from tallyhouse.operators.skew import attach
+from tallyhouse.operators.skew import look_up
 from tallyhouse.operators.windows import GroupWindow
 from tallyhouse.scratch import materialize
 from tallyhouse.sessions import joins
-from tallyhouse.sessions.channels import user_ends
 from tallyhouse.sources.raw import RawTables, Source
 
 # Shares are added when a payment's window opens and subtracted when it closes. As decimals they
 # cancel exactly, where doubles would leave a residue on touches that earned nothing.
-_SHARE_TYPE = "decimal(38, 16)"
+_SHARE = "decimal(38, 16)"
 
 
 def first_last_touch_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Each known user's whole revenue, credited once to their first channel and once to their last."""
     raw = RawTables(spark, source)
-    sessions = raw.sessions.dropna(subset="userid")
-    revenue = joins.add_up(joins.payer_totals(sessions, raw.times, raw.transactions), "userid")
-    users = user_ends(sessions, raw.times).join(revenue, "userid", "left")
-    credits = users.withColumnsRenamed({"first_channel": "first", "last_channel": "last"}).unpivot(
-        joins.TOTALS, ["first", "last"], "touch", "channel"
+    rows = joins.dated_sessions(
+        joins.known_users(raw.sessions), raw.times, keep_undated=True, transactions=raw.transactions
     )
+    users = rows.groupBy("userid").agg(
+        F.min(joins.session_position("first_ts"))["channel"].alias("first"),
+        F.max(joins.session_position("last_ts"))["channel"].alias("last"),
+        *(F.sum(F.col(name) * F.col("weight")).alias(name) for name in joins.TOTALS),
+    )
+    credits = users.unpivot(joins.TOTALS, ["first", "last"], "touch", "channel")
     return credits.groupBy("touch", "channel").agg(
         F.count("*").alias("users"),
-        F.count("payments").alias("paid_users"),
+        F.count_if(F.col("payments") > 0).alias("paid_users"),
         sum_or_zero("gross_revenue").alias("gross_revenue"),
         sum_or_zero("net_revenue").alias("net_revenue"),
     )
@@ -47,18 +49,22 @@ def linear_touch_attribution(
     the touches in each payment's window, the other adds the shares of the windows around a touch.
     """
     raw = RawTables(spark, source)
-    by_user = GroupWindow.sized_by(raw.sessions, "userid")
     touches = materialize(joins.touches(raw.sessions, raw.times, raw.transactions).drop("sessionid"))
-    ts, lookback = F.col("ts"), F.lit(timedelta(days=lookback_days))
-
-    purchases = touches.dropna(subset="amount").select("userid", "ts", "amount")
-    counted = _sum_of_spans_at(by_user, purchases, _spans(touches, ts, ts + lookback, F.lit(1)))
-    share = (F.col("amount").cast("decimal(19, 0)") / F.col("covering")).cast(_SHARE_TYPE)
-    credited = _sum_of_spans_at(
-        by_user, touches.drop("amount"), _spans(counted, ts - lookback, ts, share)
-    )
+    by_user = GroupWindow.sized_by(touches, "userid")
+    lookback, edge = timedelta(days=lookback_days), F.col("edge")
+
+    paid = touches.where(F.isnotnull("amount"))
+    purchases = paid.groupBy("userid", F.col("ts").alias("paid_at")).agg(F.sum("amount").alias("sum"))
+    timeline = _with_windows(touches.select("userid", "ts"), purchases, lookback)
+    counted = by_user.apply(timeline, ["ts", "edge"], seen=windows.running_sum(1 - F.abs(edge)))
+    share = F.col("sum").cast("decimal(19, 0)") / F.sum(edge * F.col("seen"))
+    shares = counted.where(edge != 0).groupBy(*purchases.columns).agg(share.cast(_SHARE).alias("share"))
+
+    timeline = _with_windows(touches.drop("amount"), by_user.prepared(shares.drop("sum")), lookback)
+    credit = windows.running_sum(F.when(edge < 0, F.col("share")).otherwise(-F.col("share")))
+    credited = by_user.apply(timeline.drop("paid_at"), ["ts", "edge"], credit=credit).where(edge == 0)
     return credited.groupBy("channel").agg(
-        F.count("*").alias("touches"), F.sum("covering").cast("double").alias("credited_revenue")
+        F.count("*").alias("touches"), F.sum("credit").cast("double").alias("credited_revenue")
     )
 
 
@@ -87,20 +93,22 @@ def markov_channel_attribution(spark: SparkSession, source: Source) -> DataFrame
     touch or else to loss. A random walk follows the observed shares of all journeys' steps.
     `journeys` counts the users whose journey holds the channel.
     """
-    raw = RawTables(spark, source)
     start, conversion, loss = _state("start"), _state("conversion"), _state("loss")
-    visits = _journeys(raw).withColumn("state", _state("channel", F.col("channel")))
-    linked = GroupWindow.sized_by(raw.sessions, "userid").apply(
-        visits, joins.SESSION_ORDER, seq=windows.row_number(), next=windows.following("state")
+    touches = materialize(_journeys(RawTables(spark, source)))
+    visits = touches.withColumn("state", _state("channel", F.col("channel")))
+    linked = GroupWindow.sized_by(visits, "userid").apply(
+        visits, joins.SESSION_ORDER, before=windows.previous("state"), after=windows.following("ts")
     )
-    target = F.coalesce("next", F.when(F.col("converts"), conversion).otherwise(loss))
-    moves = materialize(
-        linked.select("userid", "state", (F.col("seq") == 1).alias("opens"), target.alias("target"))
+    arrival = F.array(F.coalesce("before", start), "state")
+    ending = F.array("state", F.when(F.col("converts"), conversion).otherwise(loss))
+    moves = F.when(F.isnull("after"), F.array(arrival, ending)).otherwise(F.array(arrival))
+    steps = (
+        linked.select(F.explode(moves).alias("move"))
+        .groupBy(F.col("move")[0].alias("state"), F.col("move")[1].alias("target"))
+        .count()
     )
-    openings = moves.where("opens").select(start.alias("state"), F.col("state").alias("target"))
-    steps = moves.select("state", "target").unionByName(openings).groupBy("state", "target").count()
 
-    journeys = moves.groupBy("state").agg(F.count_distinct("userid").alias("journeys"))
+    journeys = visits.groupBy("state").agg(F.count_distinct("userid").alias("journeys"))
     return journeys.join(removal_effects(steps, start, conversion), "state").select(
         "state.channel", "journeys", "removal_effect"
     )
@@ -113,7 +121,7 @@ def _journeys(raw: RawTables) -> DataFrame:
     is_paid = F.col("amount").isNotNull()
     ends = touches.where(is_paid).groupBy("userid").agg(F.min(position).alias("end"))
     return (
-        attach(touches, ends, ["userid"])
+        look_up(touches, ends, ["userid"])
         .where(F.isnull("end") | (position <= F.col("end")))
         .select("userid", *joins.SESSION_ORDER, is_paid.alias("converts"))
     )
@@ -124,15 +132,9 @@ def _state(kind: str, channel: Column | None = None) -> Column:
     return F.struct(F.lit(kind).alias("kind"), F.lit(channel).cast("string").alias("channel"))
 
 
-def _spans(rows: DataFrame, opens: Column, closes: Column, value: Column) -> DataFrame:
-    """Two events per row: `value` comes before the points at `opens`, and goes after `closes`."""
-    opening = F.struct(opens.alias("ts"), F.lit(-1).alias("phase"), value.alias("change"))
-    closing = F.struct(closes.alias("ts"), F.lit(1).alias("phase"), (-value).alias("change"))
-    return rows.select("userid", F.inline(F.array(opening, closing)))
-
-
-def _sum_of_spans_at(by_user: GroupWindow, points: DataFrame, spans: DataFrame) -> DataFrame:
-    """Give each point `covering`, the summed values of its user's `_spans` around its `ts`."""
-    events = points.withColumn("phase", F.lit(0)).unionByName(spans, allowMissingColumns=True)
-    summed = by_user.apply(events, ["ts", "phase"], covering=windows.running_sum("change"))
-    return summed.where(F.col("phase") == 0).drop("phase", "change")
+def _with_windows(touches: DataFrame, purchases: DataFrame, lookback: timedelta) -> DataFrame:
+    """The touches, with `edge` 0, and where each purchase's window opens (-1) and closes (1)."""
+    opening = F.struct((F.col("paid_at") - F.lit(lookback)).alias("ts"), F.lit(-1).alias("edge"))
+    closing = F.struct(F.col("paid_at").alias("ts"), F.lit(1).alias("edge"))
+    edges = purchases.select("*", F.inline(F.array(opening, closing)))
+    return touches.withColumn("edge", F.lit(0)).unionByName(edges, allowMissingColumns=True)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import sum_or_zero
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.skew import attach
+from tallyhouse.operators.skew import look_up
 from tallyhouse.scratch import materialize
 from tallyhouse.sessions import joins
 from tallyhouse.sources.raw import RawTables, Source
@@ -57,18 +57,19 @@ def linked_user_groups(spark: SparkSession, source: Source) -> DataFrame:
     `group_id` is the group's smallest user id. Each user of a session is linked to its smallest
     user only, which connects the same groups as all pairs would.
     """
-    users = RawTables(spark, source).sessions.select("userid", "sessionid").dropna(subset="userid")
+    users = joins.known_users(RawTables(spark, source).sessions)
     shared = (
-        users.groupBy("sessionid")
+        joins.identified(users)
+        .groupBy("sessionid")
         .agg(F.min("userid").alias("smallest"), F.max("userid").alias("greatest"))
         .where(F.col("smallest") < F.col("greatest"))
     )
-    links = joins.matched(users, shared).select("userid", "smallest")
+    links = look_up(users, shared, ["sessionid"], "inner").select("userid", "smallest")
     members = materialize(connected_components(links).withColumnRenamed("vertex", "userid"))
     groups = members.groupBy("component").agg(
         F.min("userid").alias("group_id"), F.count("*").alias("group_size")
     )
-    linked = attach(members, groups, ["component"])
+    linked = look_up(members, groups, ["component"])
     everyone = users.select("userid").distinct().join(linked, "userid", "left")
     return everyone.select(
         "userid",

@@ -2,12 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import windows
 from tallyhouse.operators.skew import attach
 from tallyhouse.operators.windows import GroupWindow
+from tallyhouse.scratch import materialize
 from tallyhouse.sessions import joins
 from tallyhouse.sources.raw import RawTables, Source
 from tallyhouse.tables.published import PublishedTable
@@ -20,7 +21,7 @@ def user_ends(sessions: DataFrame, times: DataFrame) -> DataFrame:
     The hidden columns `_first` and `_last` hold the two sessions' full positions, which is all
     that `merge_user_ends` needs to know of a user's past.
     """
-    return _ends(joins.extended(sessions, _spans(times)))
+    return _ends(joins.dated_sessions(sessions, times, keep_undated=True))
 
 
 def merge_user_ends(table: PublishedTable, ends: DataFrame) -> None:
@@ -51,8 +52,9 @@ def channel_switch_matrix(spark: SparkSession, source: Source) -> DataFrame:
 def session_touch_sequence(spark: SparkSession, source: Source) -> DataFrame:
     """Each user's sessions numbered from both ends, with the first, previous and last channel."""
     raw = RawTables(spark, source)
-    numbered = GroupWindow.sized_by(raw.sessions, "userid").apply(
-        joins.timed_rows(raw.sessions, raw.times),
+    by_user = GroupWindow.sized_by(raw.sessions, "userid")
+    numbered = by_user.apply(
+        by_user.prepared(joins.timed_rows(raw.sessions, raw.times)),
         joins.SESSION_ORDER,
         seq=windows.row_number(),
         user_rows=windows.group_sum(F.lit(1)),
@@ -87,14 +89,14 @@ def channel_summary_merge(
     """
     raw = RawTables(spark, source)
     table = Warehouse(spark, schema).published("user_channels")
-    spans = _spans(raw.times, (F.to_date("ts") < new_from).alias("is_old"))
-    rows = joins.extended(raw.sessions, spans)
-    is_old = F.col("is_old").eqNullSafe(True)
+    is_old = (F.to_date("ts") < new_from).alias("is_old")
+    rows = joins.dated_sessions(raw.sessions, raw.times, is_old, keep_undated=True)
+    ends = materialize(_ends(rows.fillna(False, "is_old"), "is_old"))
 
-    table.replace(_ends(rows.where(is_old)))
+    table.replace(ends.where("is_old").drop("is_old"))
     channels = F.struct("first_channel", "last_channel")
     before = table.read().select("userid", channels.alias("before"))
-    merge_user_ends(table, _ends(rows.where(~is_old)))
+    merge_user_ends(table, ends.where("NOT is_old").drop("is_old"))
 
     change = (
         F.when(F.isnull("before"), "inserted")
@@ -106,22 +108,14 @@ def channel_summary_merge(
     )
 
 
-def _spans(times: DataFrame, *more_keys: Column) -> DataFrame:
-    """A session's first and last time, where a null time is later than any other."""
-    all_dated = F.count("ts") == F.count("*")
-    return times.groupBy("sessionid", *more_keys).agg(
-        F.min("ts").alias("first_ts"), F.when(all_dated, F.max("ts")).alias("last_ts")
-    )
-
-
-def _ends(spanned_sessions: DataFrame) -> DataFrame:
+def _ends(dated_sessions: DataFrame, *more_keys: str) -> DataFrame:
     first, last = joins.session_position("first_ts"), joins.session_position("last_ts")
-    return _outermost(spanned_sessions.withColumns({"_first": first, "_last": last}))
+    return _outermost(dated_sessions.withColumns({"_first": first, "_last": last}), *more_keys)
 
 
-def _outermost(positions: DataFrame) -> DataFrame:
+def _outermost(positions: DataFrame, *more_keys: str) -> DataFrame:
     first, last = F.min("_first"), F.max("_last")
-    return positions.groupBy("userid").agg(
+    return positions.groupBy("userid", *more_keys).agg(
         first["channel"].alias("first_channel"),
         first["ts"].alias("first_ts"),
         last["channel"].alias("last_channel"),

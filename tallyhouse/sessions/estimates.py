@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import month_label, month_start, quarter_label
+from tallyhouse.functions.dates import month_label, quarter_label
 from tallyhouse.operators import windows
 from tallyhouse.operators.windows import GroupWindow
 from tallyhouse.sessions import joins
@@ -19,12 +19,11 @@ PERCENTILES = (50, 90, 99)
 def approx_monthly_active_users(spark: SparkSession, source: Source) -> DataFrame:
     """Each month's exact number of joined rows and its users as estimated by a sketch."""
     raw = RawTables(spark, source)
-    months = raw.times.groupBy("sessionid", month_start("ts").alias("month")).count()
     return (
-        joins.matched(raw.sessions, months)
+        joins.dated_sessions(raw.sessions.drop("channel"), raw.times, joins.session_month())
         .groupBy("month")
         .agg(
-            F.sum("count").alias("joined_rows"),
+            F.sum("weight").alias("joined_rows"),
             F.hll_sketch_estimate(_user_sketch()).alias("mau_estimate"),
         )
         .withColumn("month", month_label("month"))
@@ -33,8 +32,9 @@ def approx_monthly_active_users(spark: SparkSession, source: Source) -> DataFram
 
 def daily_reach_sketches(sessions: DataFrame, times: DataFrame) -> DataFrame:
     """A sketch of the known `users` of each `day` and `channel`."""
-    day = F.to_date("ts").alias("day")
-    visits = joins.sessions_in_periods(sessions.dropna(subset="userid"), times.dropna(), day)
+    visits = joins.dated_sessions(
+        joins.known_users(sessions), joins.known_times(times), joins.session_day()
+    )
     return visits.groupBy("day", "channel").agg(_user_sketch().alias("users"))
 
 
@@ -72,7 +72,7 @@ def approx_amount_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """
     raw = RawTables(spark, source)
     weight = F.col("weight")
-    amounts = raw.transactions.dropna(subset="amount").groupBy("sessionid", "amount").count()
+    amounts = raw.transactions.where(F.isnotnull("amount")).groupBy("sessionid", "amount").count()
     time_rows = raw.times.groupBy("sessionid").agg(F.count("*").alias("time_rows"))
     user_rows = raw.sessions.groupBy("sessionid", "channel").agg(F.count("*").alias("user_rows"))
     histogram = (
@@ -100,7 +100,7 @@ def approx_heavy_users(spark: SparkSession, source: Source, one_in: int = 1000)
     A Misra-Gries summary names at most twice `one_in` candidates, and misses no heavy account. A
     second scan counts just those, so the counts are exact and no other user is ever shuffled.
     """
-    users = RawTables(spark, source).sessions.select("userid").dropna()
+    users = RawTables(spark, source).sessions.where(F.isnotnull("userid"))
     candidates = users.freqItems(["userid"], 0.5 / one_in).first()[0]
     candidate = F.when(F.col("userid").isin(candidates), F.col("userid"))
     counts = users.groupBy(candidate.alias("userid")).agg(F.count("*").alias("rows_estimate"))

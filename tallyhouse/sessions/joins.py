@@ -1,21 +1,27 @@
-"""The joins of the session tables, from which all session reports start.
-
-No table has a unique session id, so joining them as they are would emit the product of a hot
-session's rows. Except in the two functions whose result is that product, each table is first
-reduced to what the report needs of a session, and multiplication is done by sums and weights.
-"""
+"""The joins of the session tables, from which all session reports start."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.ordering import nulls_last_key
-from tallyhouse.operators.skew import attach, hot_values, left_join
+from tallyhouse.operators.skew import attach, hot_keys, is_skewed, left_join, skewed_left_join
+from tallyhouse.scratch import materialize
 
 SESSION_ORDER = ("ts", "sessionid", "channel")
 TOTALS = ("payments", "gross_revenue", "net_revenue")
 
 
+def session_month() -> Column:
+    """The `month` in which a session began, as its first day."""
+    return month_start("ts").alias("month")
+
+
+def session_day() -> Column:
+    """The `day` on which a session began."""
+    return F.to_date("ts").alias("day")
+
+
 def session_position(ts: str = "ts") -> Column:
     """A session's place among those of its user, as a struct with `ts` and `channel` in it."""
     return nulls_last_key(ts=F.col(ts), sessionid=F.col("sessionid"), channel=F.col("channel"))
@@ -28,17 +34,17 @@ def net_amount() -> Column:
 
 def identified(rows: DataFrame) -> DataFrame:
     """The rows that have a session id and so can match."""
-    return rows.where(F.col("sessionid").isNotNull())
+    return rows.where(F.isnotnull("sessionid"))
 
 
-def matched(rows: DataFrame, per_session: DataFrame) -> DataFrame:
-    """The inner join of `rows` to a table with few rows per session."""
-    return attach(identified(rows), identified(per_session), ["sessionid"], "inner")
+def known_users(sessions: DataFrame) -> DataFrame:
+    """The session rows that name a user."""
+    return sessions.where(F.isnotnull("userid"))
 
 
-def extended(rows: DataFrame, per_session: DataFrame) -> DataFrame:
-    """The left join of `rows` to a table with few rows per session."""
-    return attach(rows, identified(per_session), ["sessionid"])
+def known_times(times: DataFrame) -> DataFrame:
+    """The timestamp rows that hold a time."""
+    return times.where(F.isnotnull("ts"))
 
 
 def add_up(totals: DataFrame, *keys: Column | str) -> DataFrame:
@@ -47,7 +53,7 @@ def add_up(totals: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def session_totals(transactions: DataFrame) -> DataFrame:
-    """Per session: its `transactions`, how many of them are `payments` of an amount, and revenue."""
+    """Per session: its `transactions`, the `payments` among them that have an amount, and revenue."""
     return transactions.groupBy("sessionid").agg(
         F.count("*").alias("transactions"),
         F.count("amount").alias("payments"),
@@ -56,41 +62,78 @@ def session_totals(transactions: DataFrame) -> DataFrame:
     )
 
 
-def paid_session_totals(transactions: DataFrame) -> DataFrame:
-    """The `TOTALS` of each session with an amount, even a zero or refunded one."""
-    return session_totals(transactions.where(F.col("amount").isNotNull())).drop("transactions")
+def dated_sessions(
+    sessions: DataFrame,
+    times: DataFrame,
+    *periods: Column,
+    keep_undated: bool = False,
+    transactions: DataFrame | None = None,
+    paid_only: bool = False,
+) -> DataFrame:
+    """The join of the session tables, in a form for reports that go on to aggregate it.
+
+    `periods` are named expressions of `ts`, such as its month: all that the report needs to tell
+    times apart by. A row stands for `weight` rows of the plain join, whose times run from
+    `first_ts` to `last_ts`, null being latest. With `transactions` it also carries its session's
+    `session_totals`, and `paid_only` treats a session without an amount as if it were undated.
+
+    Usually this is the plain join, which shuffles each table once. But a session id that fills much
+    of two tables would make that join quadratic, so if the ids are skewed, each table is first
+    reduced to weighted rows and the ids that are still hot are salted.
+    """
+    skewed = is_skewed("sessionid", sessions, times)
+    if skewed:
+        all_dated = F.count("ts") == F.count("*")
+        moments = identified(times).groupBy("sessionid", *periods).agg(
+            F.count("*").alias("time_rows"),
+            F.min("ts").alias("first_ts"),
+            F.when(all_dated, F.max("ts")).alias("last_ts"),
+        )
+    else:
+        moments = identified(times)
+
+    if paid_only:
+        moments = moments.join(session_totals(transactions.where(F.isnotnull("amount"))), "sessionid")
+    elif transactions is not None:
+        moments = moments.join(session_totals(transactions), "sessionid", "left")
+
+    if skewed:
+        copies = sessions.groupBy(*sessions.columns).agg(F.count("*").alias("copies"))
+        how = "left" if keep_undated else "inner"
+        joined = attach(copies, moments, ["sessionid"], how, hot_keys(sessions, "sessionid"))
+        return joined.withColumn("weight", F.col("copies") * F.col("time_rows"))
+    join = left_join if keep_undated else DataFrame.join
+    own = {"weight": F.lit(1).cast("long"), "first_ts": F.col("ts"), "last_ts": F.col("ts")}
+    return join(sessions, moments, "sessionid").withColumns(own).select("*", *periods).drop("ts")
 
 
 def payer_totals(sessions: DataFrame, times: DataFrame, transactions: DataFrame) -> DataFrame:
     """The `TOTALS` of paid sessions as rows with `userid`, `channel` and `month`, to be added up."""
-    paid = matched(times, paid_session_totals(transactions))
-    return matched(sessions, add_up(paid, "sessionid", month_start("ts").alias("month")))
+    return _weighted(
+        dated_sessions(sessions, times, session_month(), transactions=transactions, paid_only=True)
+    )
 
 
 def user_month_totals(sessions: DataFrame, times: DataFrame, transactions: DataFrame) -> DataFrame:
     """The `TOTALS` per `month`, `channel` and `userid` of all sessions, dated and paid or not."""
-    months = identified(times).groupBy("sessionid", month_start("ts").alias("month")).count()
-    totals = months.join(session_totals(identified(transactions)), "sessionid", "left")
-    weighted = {name: F.col(name) * F.col("count") for name in TOTALS}
-    weighted["net_revenue"] = F.when(F.isnull("transactions"), 0).otherwise(weighted["net_revenue"])
-    return add_up(extended(sessions, totals).withColumns(weighted), "month", "channel", "userid")
+    rows = dated_sessions(
+        sessions, times, session_month(), keep_undated=True, transactions=transactions
+    )
+    net = F.when(F.isnull("transactions"), 0).otherwise(F.col("net_revenue"))
+    return add_up(_weighted(rows.withColumn("net_revenue", net)), "month", "channel", "userid")
 
 
 def user_revenue(sessions: DataFrame, times: DataFrame, transactions: DataFrame) -> DataFrame:
     """Every user's `gross_revenue`, null for one who never paid. Null ids form one user."""
-    paid = add_up(matched(times, paid_session_totals(transactions)), "sessionid")
-    return add_up(extended(sessions, paid), "userid").select("userid", "gross_revenue")
-
-
-def sessions_in_periods(sessions: DataFrame, times: DataFrame, period: Column) -> DataFrame:
-    """Each session row once for every value of `period`, a named expression of its times."""
-    return matched(sessions, times.select("sessionid", period).distinct())
+    rows = dated_sessions(
+        sessions.drop("channel"), times, keep_undated=True, transactions=transactions, paid_only=True
+    )
+    return add_up(_weighted(rows), "userid").select("userid", "gross_revenue")
 
 
-def active_periods(sessions: DataFrame, times: DataFrame, period: Column) -> DataFrame:
-    """The distinct pairs of a known `userid` and a `period` in which they had a dated session."""
-    known = sessions.select("userid", "sessionid").dropna()
-    return sessions_in_periods(known, times.dropna(), period).drop("sessionid").distinct()
+def visits(sessions: DataFrame, times: DataFrame, period: Column) -> DataFrame:
+    """Rows, possibly repeated, with a known `userid` and a `period` in which they had a session."""
+    return dated_sessions(known_users(sessions).drop("channel"), known_times(times), period)
 
 
 def touches(sessions: DataFrame, times: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -98,26 +141,26 @@ def touches(sessions: DataFrame, times: DataFrame, transactions: DataFrame) -> D
 
     `amount` is the sum paid in the touch's session, null if it has no payment.
     """
-    visits = sessions.dropna(subset=["userid", "sessionid"]).distinct()
-    paid = paid_session_totals(transactions).select("sessionid", "gross_revenue")
-    moments = extended(times.dropna(), paid.toDF("sessionid", "amount")).distinct()
-    return matched(visits, moments)
+    rows = dated_sessions(
+        known_users(sessions), known_times(times), F.col("ts").alias("at"), transactions=transactions
+    )
+    distinct = rows.groupBy("userid", "sessionid", "channel", F.col("at").alias("ts"))
+    return distinct.agg(F.max("gross_revenue").alias("amount"))
 
 
 def timed_rows(sessions: DataFrame, times: DataFrame) -> DataFrame:
     """Every session row with each of its timestamp rows, or with a null `ts` if it has none."""
-    return left_join(sessions, times, "sessionid", _hot_sessions(times))
+    join = skewed_left_join if is_skewed("sessionid", sessions, times) else left_join
+    return join(sessions, times, "sessionid")
 
 
 def joined_rows(sessions: DataFrame, times: DataFrame, transactions: DataFrame) -> DataFrame:
     """`timed_rows`, each with every transaction that its timestamp row leads to."""
-    hot_in_times, hot_in_payments = _hot_sessions(times), _hot_sessions(transactions)
-    dated = left_join(identified(times), transactions, "sessionid", hot_in_payments)
-    if hot_in_payments:
-        reached = times.where(F.col("sessionid").isin(hot_in_payments)).select("sessionid")
-        hot_in_times += [row.sessionid for row in reached.distinct().collect()]
-    return left_join(sessions, dated, "sessionid", hot_in_times)
+    if is_skewed("sessionid", sessions, times, transactions):
+        moments = materialize(skewed_left_join(identified(times), transactions, "sessionid"))
+        return skewed_left_join(sessions, moments, "sessionid")
+    return left_join(sessions, identified(times).join(transactions, "sessionid", "left"), "sessionid")
 
 
-def _hot_sessions(rows: DataFrame) -> list[str]:
-    return hot_values(identified(rows), F.col("sessionid"))
+def _weighted(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: F.col(name) * F.col("weight") for name in TOTALS})

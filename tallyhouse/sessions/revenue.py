@@ -37,7 +37,7 @@ def top_users_by_revenue(spark: SparkSession, source: Source, users: int = 10) -
 def top_users_by_channel_month(spark: SparkSession, source: Source, users: int = 10) -> DataFrame:
     """The known payers with the highest gross revenue in each month and channel."""
     raw = RawTables(spark, source)
-    paid = joins.payer_totals(raw.sessions.dropna(subset="userid"), raw.times, raw.transactions)
+    paid = joins.payer_totals(joins.known_users(raw.sessions), raw.times, raw.transactions)
     per_user = joins.add_up(paid, "month", "channel", "userid")
     leaders = top_per_group(per_user, ["month", "channel"], _richest_first(), users, "revenue_rank")
     return leaders.select(_year_month(), "channel", "revenue_rank", "userid", "gross_revenue")
@@ -91,7 +91,7 @@ def revenue_deciles(spark: SparkSession, source: Source) -> DataFrame:
     covers a run of places, which is divided among the deciles by arithmetic.
     """
     raw = RawTables(spark, source)
-    paid = joins.payer_totals(raw.sessions.dropna(subset="userid"), raw.times, raw.transactions)
+    paid = joins.payer_totals(joins.known_users(raw.sessions), raw.times, raw.transactions)
     revenue, users, payers = F.col("gross_revenue"), F.col("count"), F.col("payers")
     levels = joins.add_up(paid, "userid").groupBy(revenue).count()
     ranked = GroupWindow.always_split("everyone").apply(

@@ -93,7 +93,7 @@ def stream_nps_score(
     answers, scores = warehouse.published("nps_answers", month), warehouse.published("nps_monthly")
 
     def apply(batch: Batch) -> None:
-        rivals = batch.rows.dropna(subset="id")
+        rivals = batch.rows.where(F.isnotnull("id"))
         if answers.exists():
             earlier = answers.read().join(rivals.select("id").distinct(), "id", "left_semi")
             rivals = materialize(rivals.unionByName(earlier))

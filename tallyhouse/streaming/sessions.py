@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label
+from tallyhouse.operators.skew import look_up
 from tallyhouse.scratch import materialize
 from tallyhouse.sessions import joins
 from tallyhouse.sessions.activity import ActiveUserTables
@@ -146,9 +147,12 @@ def stream_paid_sessions(
 
 def _completed_by(arrivals: PublishedTable, number: int) -> DataFrame:
     """The combinations whose last row came in batch `number`."""
-    rows = arrivals.stored().where(F.col("batch") == number).select("sessionid").distinct()
-    # Payments go first because few sessions have one, which keeps the later joins small.
-    for origin, columns in reversed(_PAID_SESSION_PARTS.items()):
-        part = arrivals.stored([origin]).select("sessionid", *columns, F.col("batch").alias(origin))
-        rows = joins.matched(part, rows)
-    return rows.where(F.greatest(*_PAID_SESSION_PARTS) == number).drop(*_PAID_SESSION_PARTS)
+    sessions, times, payments = (
+        arrivals.stored([origin]).select("sessionid", *columns, F.col("batch").alias(origin))
+        for origin, columns in _PAID_SESSION_PARTS.items()
+    )
+    if number > 0:
+        touched = arrivals.stored().where(F.col("batch") == number).select("sessionid").distinct()
+        payments = look_up(payments, touched, ["sessionid"], "left_semi")
+    is_new = F.isnotnull("amount") & (F.greatest(*_PAID_SESSION_PARTS) == number)
+    return joins.joined_rows(sessions, times, payments).where(is_new).drop(*_PAID_SESSION_PARTS)
