@@ -1,9 +1,10 @@
 """The net promoter score: the percentage of promoters less that of detractors."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ranking import keep_first
+from tallyhouse.sources.raw import RawTables, Source
 
 
 def current_answers(answers: DataFrame) -> DataFrame:
@@ -12,17 +13,32 @@ def current_answers(answers: DataFrame) -> DataFrame:
     return keep_first(answers.where(F.isnotnull("id")), ["id"], newest_first)
 
 
-def score_by(current: DataFrame, period: Column) -> DataFrame:
-    """The score in each `period`, from the `current_answers` that are dated and from 0 to 10."""
+def category() -> Column:
+    """`promoter`, `passive` or `detractor`; null for a score that is not from 0 to 10."""
     score = F.col("score")
-    responses, promoters, detractors = F.count("*"), F.count_if(score >= 9), F.count_if(score <= 6)
     return (
-        current.where(F.isnotnull("created_at") & score.between(0, 10))
+        F.when(score.between(9, 10), "promoter")
+        .when(score.between(7, 8), "passive")
+        .when(score.between(0, 6), "detractor")
+    )
+
+
+def score_by(current: DataFrame, period: Column) -> DataFrame:
+    """The score in each `period`, from the `current_answers` that have a time and a category."""
+    promoters = F.count_if(category() == "promoter")
+    detractors = F.count_if(category() == "detractor")
+    return (
+        current.where(F.isnotnull("created_at") & category().isNotNull())
         .groupBy(period)
         .agg(
-            responses.alias("responses"),
+            F.count("*").alias("responses"),
             promoters.alias("promoters"),
             detractors.alias("detractors"),
-            (100 * (promoters - detractors) / responses).alias("nps"),
+            (100 * (promoters - detractors) / F.count("*")).alias("nps"),
         )
     )
+
+
+def nps_categories(spark: SparkSession, source: Source) -> DataFrame:
+    """Each id's current answer with its category, from which to follow up with detractors."""
+    return current_answers(RawTables(spark, source).answers).withColumn("category", category())

@@ -1,6 +1,3 @@
 SELECT created_at, score >= 9 AS promotes, score <= 6 AS detracts
-FROM (
-    SELECT DISTINCT ON (id) * FROM nps_responses WHERE id IS NOT NULL
-    ORDER BY created_at DESC NULLS LAST, score DESC NULLS LAST
-)
+FROM ${nps_categories}
 WHERE created_at IS NOT NULL AND score BETWEEN 0 AND 10

@@ -42,4 +42,9 @@ def keep_latest(
     """
     if ties is None:
         ties = [name for name in rows.columns if name not in (*keys, version)]
-    return keep_first(rows, keys, [F.desc_nulls_first(version), *map(F.desc_nulls_last, ties)])
+    return keep_first(rows, keys, latest_first(version, ties))
+
+
+def latest_first(version: str, ties: Sequence[str]) -> list[Column]:
+    """The order in which `keep_latest` takes the first row."""
+    return [F.desc_nulls_first(version), *map(F.desc_nulls_last, ties)]

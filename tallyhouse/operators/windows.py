@@ -16,7 +16,6 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.ordering import nulls_last_key
 from tallyhouse.operators.skew import attach, hot_keys
 from tallyhouse.scratch import materialize
 
@@ -59,51 +58,44 @@ class GroupWindow:
         """Costly `rows` made ready for `apply`, which reads them again if some groups are hot."""
         return rows if self.hot is None else materialize(rows)
 
-    def apply(self, rows: DataFrame, order: Sequence[str], **values: WindowValue) -> DataFrame:
-        """Add `values` as columns, with each group ascending by `order`, nulls last.
+    def apply(
+        self, rows: DataFrame, order: Sequence[Column | str], **values: WindowValue
+    ) -> DataFrame:
+        """Add `values` as columns. A name in `order` means ascending with nulls last.
 
         Rows that tie in `order` are taken in any order.
         """
+        sort = [F.asc_nulls_last(term) if isinstance(term, str) else term for term in order]
         if self.hot is None:
-            return self._whole(rows, order, values)
-        ordinary = self._whole(rows.where(~self.hot), order, values)
-        return ordinary.unionByName(self._in_blocks(rows.where(self.hot), order, values))
+            return self._whole(rows, sort, values)
+        blocks = self._cut(rows.where(self.hot), sort)
+        ordinary = self._whole(rows.where(~self.hot), sort, values)
+        return ordinary.unionByName(self._by_block(blocks, values))
 
     def _whole(
-        self, rows: DataFrame, order: Sequence[str], values: Mapping[str, WindowValue]
+        self, rows: DataFrame, sort: Sequence[Column], values: Mapping[str, WindowValue]
     ) -> DataFrame:
-        group = Window.partitionBy(*self.keys).orderBy(*map(F.asc_nulls_last, order))
+        group = Window.partitionBy(*self.keys).orderBy(*sort)
         return rows.withColumns({name: v.value(F.lit(None), group) for name, v in values.items()})
 
-    def _in_blocks(
-        self, rows: DataFrame, order: Sequence[str], values: Mapping[str, WindowValue]
-    ) -> DataFrame:
-        blocks = self._cut(rows, order)
-        block_keys = [*self.keys, _BLOCK]
-        carried = {name: f"_carry_{name}" for name in values}
-        # Blocks are ranges, so a group has at most one summary per shuffle partition.
-        across = Window.partitionBy(*self.keys).orderBy(_BLOCK)
-        carries = (
-            blocks.withColumn(_POSITION, nulls_last_key(**{name: F.col(name) for name in order}))
-            .groupBy(*block_keys)
-            .agg(*(v.summary.alias(name) for name, v in values.items()))
-            .withColumns({carried[name]: v.carry(F.col(name), across) for name, v in values.items()})
-            .drop(*values)
-        )
-        within = Window.partitionBy(*block_keys).orderBy(*map(F.asc_nulls_last, order))
-        return (
-            attach(blocks, carries, block_keys)
-            .withColumns({name: v.value(F.col(carried[name]), within) for name, v in values.items()})
-            .drop(_BLOCK, *carried.values())
-        )
-
-    def _cut(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    def _cut(self, rows: DataFrame, sort: Sequence[Column]) -> DataFrame:
         # The partition that a row comes from spreads exact copies, and is the same in a retried
         # task. The blocks are written out because each evaluation would draw new range bounds.
         ranged = rows.withColumn(_BLOCK, F.spark_partition_id()).repartitionByRange(
-            *self.keys, *map(F.asc_nulls_last, order), _BLOCK
+            *self.keys, *sort, _BLOCK
         )
-        return materialize(ranged.withColumn(_BLOCK, F.spark_partition_id()))
+        places = {_BLOCK: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
+        return materialize(ranged.sortWithinPartitions(*self.keys, *sort).withColumns(places))
+
+    def _by_block(self, blocks: DataFrame, values: Mapping[str, WindowValue]) -> DataFrame:
+        block_keys = [*self.keys, _BLOCK]
+        summaries = blocks.groupBy(*block_keys).agg(*(v.summary.alias(n) for n, v in values.items()))
+        # Blocks are ranges, so a group has at most one summary per shuffle partition.
+        across = Window.partitionBy(*self.keys).orderBy(_BLOCK)
+        carries = summaries.withColumns({n: v.carry(F.col(n), across) for n, v in values.items()})
+        within = Window.partitionBy(*block_keys).orderBy(_POSITION)
+        results = {n: v.value(F.col(n), within) for n, v in values.items()}
+        return attach(blocks, carries, block_keys).withColumns(results).drop(_BLOCK, _POSITION)
 
 
 def row_number() -> WindowValue:

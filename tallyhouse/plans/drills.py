@@ -4,17 +4,19 @@ Run them on a new cluster, catalog or file system before trusting it with the da
 """
 
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import wall_clock
 from tallyhouse.plans.daily import DAILY_JOBS, daily_run
+from tallyhouse.plans.upkeep import STATE_COLUMNS, table_state
 from tallyhouse.prices.bars import VERSION
 from tallyhouse.prices.loads import versioned_table
 from tallyhouse.sources.raw import RawTables, Source
-from tallyhouse.tables.plain import LOAD_TIME
+from tallyhouse.tables.checks import row_counts
+from tallyhouse.tables.plain import load_time
 from tallyhouse.tables.warehouse import Warehouse
 
 LIFECYCLE = "ensure append ensure append clear clear append recreate drop drop".split()
@@ -34,15 +36,8 @@ def table_lifecycle(spark: SparkSession, source: Source) -> DataFrame:
     states = []
     for number, action in enumerate(LIFECYCLE, start=1):
         actions[action]()
-        if table.exists():
-            stored = table.read()
-            states.append((number, action, True, stored.count(), len(stored.columns)))
-        else:
-            states.append((number, action, False, None, None))
-    return spark.createDataFrame(
-        states,
-        "step_number int, action string, table_exists boolean, row_count bigint, column_count int",
-    )
+        states.append((number, action, *table_state(table)))
+    return spark.createDataFrame(states, f"step_number int, action string, {STATE_COLUMNS}")
 
 
 def snapshot_and_restore(spark: SparkSession, source: Source) -> DataFrame:
@@ -63,10 +58,10 @@ def default_load_time(spark: SparkSession, source: Source) -> DataFrame:
     """
     prices, stamp = RawTables(spark, source).stored_prices, F.col(VERSION)
     table = versioned_table(Warehouse(spark), "stock_info")
-    started = _now(spark)
+    started = load_time(spark)
     table.append(prices.where(stamp.isNotNull()))
     table.append(prices.where(stamp.isNull()).drop(VERSION))
-    is_defaulted = stamp.between(started, _now(spark))
+    is_defaulted = stamp.between(wall_clock(started), wall_clock(load_time(spark)))
     return table.read().groupBy("symbol").agg(
         F.count("*").alias("loaded_rows"),
         F.count_if(is_defaulted).alias("defaulted_rows"),
@@ -82,15 +77,6 @@ def interrupted_daily_run(
     warehouse, today = Warehouse(spark), date.today()
     daily_run(spark, source, warehouse.schema, today, stop_after)
     run_log = daily_run(spark, source, warehouse.schema, today)
-
-    def size(table: str) -> DataFrame:
-        rows = warehouse.published(table).read()
-        return rows.agg(F.lit(table).alias("table_name"), F.count("*").alias("row_count"))
-
+    sizes = row_counts({table: warehouse.published(table).read() for table in DAILY_JOBS})
     attempts = run_log.select("table_name", F.col("attempt").alias("published_in_attempt"))
-    return reduce(DataFrame.unionByName, map(size, DAILY_JOBS)).join(attempts, "table_name")
-
-
-def _now(spark: SparkSession) -> Column:
-    """The present moment on the clock that stamps the rows, as a literal."""
-    return wall_clock(spark.sql(f"SELECT {LOAD_TIME}").first()[0])
+    return sizes.join(attempts, "table_name")

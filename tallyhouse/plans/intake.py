@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.keys import key_profile
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.raw import SCHEMAS, RawTables, Source
-from tallyhouse.tables.checks import require
+from tallyhouse.tables.checks import require, row_counts
 from tallyhouse.tables.relation import quote_name
 from tallyhouse.tables.warehouse import Warehouse
 
@@ -24,6 +24,12 @@ INTENDED_KEYS = {
 }
 
 
+def raw_row_counts(spark: SparkSession, source: Source) -> DataFrame:
+    """The rows of each raw table. Unlike `source_table_checks`, this reads no column."""
+    raw = RawTables(spark, source)
+    return row_counts({table: raw.read(table) for table in SCHEMAS})
+
+
 def source_table_checks(
     spark: SparkSession, source: Source, minimum: int = 1, strict: bool = False
 ) -> DataFrame:

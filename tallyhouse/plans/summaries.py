@@ -42,6 +42,22 @@ NPS_SUMMARY = non_empty_summary(
     lambda raw: score_by(current_answers(raw.answers), F.to_date("created_at").alias("survey_date")),
     ["nps_responses"],
 )
+DAILY_BOOKINGS = non_empty_summary(
+    "daily_bookings",
+    """
+    SELECT to_date(started.ts) AS day, sum(paid.payments) AS payments, sum(paid.amount) AS amount
+    FROM (
+        SELECT sessionid, count(amount) AS payments, sum(amount) AS amount
+        FROM {session_transaction}
+        GROUP BY sessionid
+    ) paid
+    LEFT JOIN (
+        SELECT sessionid, min(ts) AS ts FROM {session_timestamp} GROUP BY sessionid
+    ) started USING (sessionid)
+    GROUP BY day
+    """,
+    ["session_transaction", "session_timestamp"],
+)
 
 
 def channel_summary_build(
@@ -61,6 +77,16 @@ def nps_summary_build(spark: SparkSession, source: Source, schema: str | None =
     return SummaryBuild(NPS_SUMMARY, RawTables(spark, source), Warehouse(spark, schema)).run()
 
 
+def daily_bookings_build(
+    spark: SparkSession, source: Source, schema: str | None = None
+) -> DataFrame:
+    """Build, check and publish `daily_bookings`, which counts every payment exactly once.
+
+    A payment falls on the day on which its session began, or on a null day if that is unknown.
+    """
+    return SummaryBuild(DAILY_BOOKINGS, RawTables(spark, source), Warehouse(spark, schema)).run()
+
+
 def summary_spec_runner(
     spark: SparkSession,
     source: Source,

@@ -83,6 +83,15 @@ def ingest_price_history(
     return _readable(fetches).select("symbol", trade_date(), *VALUES, local_time, "fetched_at")
 
 
+def fetched_turnover(spark: SparkSession, source: Source) -> DataFrame:
+    """The money traded in each fetched bar, at its close, with the bar's start as a timestamp."""
+    return ingest_price_history(spark, source).select(
+        *KEY,
+        F.col("local_time").cast("timestamp_ntz").alias("bar_start"),
+        (F.col("volume").cast("double") * F.col("close_price")).alias("turnover"),
+    )
+
+
 def unreadable_price_rows(spark: SparkSession, source: Source) -> DataFrame:
     """The fetched rows that ingestion sets aside, whole, so that they can be fetched again."""
     return unreadable(RawTables(spark, source).fetches)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label, month_start, wall_clock, weekdays_between
 from tallyhouse.operators import windows
-from tallyhouse.operators.ranking import keep_first
+from tallyhouse.operators.ranking import keep_first, latest_first
 from tallyhouse.operators.windows import GroupWindow
 from tallyhouse.prices import bars
 from tallyhouse.prices.bars import KEY, PRICES, VALUES, VERSION
@@ -21,6 +21,29 @@ def all_price_versions(spark: SparkSession, source: Source) -> DataFrame:
     return raw.stored_prices.unionByName(bars.fetched_bars(raw.fetches))
 
 
+def current_prices(spark: SparkSession, source: Source) -> DataFrame:
+    """The stored price table without its superseded versions."""
+    return bars.latest_bars(RawTables(spark, source).stored_prices)
+
+
+def numbered_price_versions(spark: SparkSession, source: Source) -> DataFrame:
+    """Every stored row with `seq`, its place among its bar's versions; the current one has 1."""
+    stored = RawTables(spark, source).stored_prices
+    by_bar = GroupWindow.sized_by(stored, *KEY)
+    return by_bar.apply(stored, latest_first(VERSION, VALUES), seq=windows.row_number())
+
+
+def close_price_drift(spark: SparkSession, source: Source) -> DataFrame:
+    """Each fetched close beside the first and the last that were fetched for the same bar."""
+    closes = bars.fetched_bars(RawTables(spark, source).fetches).select(*KEY, VERSION, "close_price")
+    return GroupWindow.sized_by(closes, *KEY).apply(
+        closes,
+        [VERSION, "close_price"],
+        first_close=windows.first("close_price"),
+        last_close=windows.last("close_price"),
+    )
+
+
 def price_table_as_of(
     spark: SparkSession, source: Source, as_of: datetime = datetime(2023, 6, 6)
 ) -> DataFrame:

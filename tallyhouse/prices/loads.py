@@ -7,13 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import month_label
+from tallyhouse.functions.dates import month_label, wall_clock
 from tallyhouse.operators.ranking import keep_latest
 from tallyhouse.prices import bars
 from tallyhouse.prices.bars import COLUMNS, KEY, VALUES, VERSION
 from tallyhouse.scratch import unique_name
 from tallyhouse.sources.raw import SCHEMAS, RawTables, Source
-from tallyhouse.tables.plain import LOAD_TIME, Table
+from tallyhouse.tables.plain import LOAD_TIME, Table, load_time
 from tallyhouse.tables.published import PublishedTable
 from tallyhouse.tables.warehouse import Warehouse
 
@@ -74,16 +74,31 @@ def price_incremental_upsert(
     """Merge the fetched bars into the price table, so that the latest version of each wins.
 
     A new table starts from the source's `stock_info`. Bars are stamped with their fetch time, which
-    makes a rerun harmless, or with `loaded_at` to force them over newer rows. Values are copied
-    however implausible. Rows without a readable date go to `<table>_unreadable`.
+    makes a rerun harmless; with `loaded_at`, each bar's latest fetch gets that stamp instead. Values
+    are copied however implausible. Rows without a readable date go to `<table>_unreadable`.
     """
     raw, warehouse = RawTables(spark, source), Warehouse(spark, schema)
     warehouse.publish(f"{table}_unreadable", bars.unreadable(raw.fetches))
+    incoming = bars.fetched_bars(raw.fetches)
+    if loaded_at is not None:
+        incoming = bars.latest_bars(incoming).withColumn(VERSION, wall_clock(loaded_at))
     target = price_table(warehouse, table)
-    upsert_bars(target, bars.fetched_bars(raw.fetches, loaded_at), initial_prices(raw))
+    upsert_bars(target, incoming, initial_prices(raw))
     return target.read()
 
 
+def price_reload(
+    spark: SparkSession, source: Source, schema: str | None = None, table: str = "stock_info"
+) -> DataFrame:
+    """Upsert the fetched bars stamped with the present time, so they replace hand corrections too.
+
+    Returns the table with `reloaded` in place of the load time.
+    """
+    now = load_time(spark)
+    prices = price_incremental_upsert(spark, source, schema, table, now)
+    return prices.withColumn("reloaded", F.col(VERSION).eqNullSafe(wall_clock(now))).drop(VERSION)
+
+
 def price_upsert_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Preview a load: would each fetched bar be an `insert`, `update`, `restamp` or `ignore`?"""
     raw = RawTables(spark, source)

@@ -1,4 +1 @@
-SELECT * EXCLUDE (fetched, place)
-FROM ${ranked_versions}
-WHERE NOT fetched
-QUALIFY place = min(place) OVER (PARTITION BY symbol, trade_date)
+SELECT * FROM ${current_prices}

@@ -29,6 +29,13 @@ def merge_user_ends(table: PublishedTable, ends: DataFrame) -> None:
     table.merge(ends, _outermost)
 
 
+def sessions_in_order(raw: RawTables, **values: windows.WindowValue) -> DataFrame:
+    """Every session row with its times, and window `values` over its user's rows."""
+    by_user = GroupWindow.sized_by(raw.sessions, "userid")
+    rows = by_user.prepared(joins.timed_rows(raw.sessions, raw.times))
+    return by_user.apply(rows, joins.SESSION_ORDER, **values)
+
+
 def first_last_channel(spark: SparkSession, source: Source) -> DataFrame:
     """The channel of each user's first and last session.
 
@@ -51,11 +58,8 @@ def channel_switch_matrix(spark: SparkSession, source: Source) -> DataFrame:
 
 def session_touch_sequence(spark: SparkSession, source: Source) -> DataFrame:
     """Each user's sessions numbered from both ends, with the first, previous and last channel."""
-    raw = RawTables(spark, source)
-    by_user = GroupWindow.sized_by(raw.sessions, "userid")
-    numbered = by_user.apply(
-        by_user.prepared(joins.timed_rows(raw.sessions, raw.times)),
-        joins.SESSION_ORDER,
+    numbered = sessions_in_order(
+        RawTables(spark, source),
         seq=windows.row_number(),
         user_rows=windows.group_sum(F.lit(1)),
         first_channel=windows.first("channel"),

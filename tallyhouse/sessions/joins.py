@@ -32,6 +32,16 @@ def net_amount() -> Column:
     return F.when(~F.col("refunded"), F.col("amount")).otherwise(0)
 
 
+def unique_users() -> Column:
+    """Counts the known users among totals that are added up per user."""
+    return F.count("userid").alias("unique_users")
+
+
+def paid_users() -> Column:
+    """Counts those of the `unique_users` who have a payment."""
+    return F.count(F.when(F.col("payments") > 0, F.col("userid"))).alias("paid_users")
+
+
 def identified(rows: DataFrame) -> DataFrame:
     """The rows that have a session id and so can match."""
     return rows.where(F.isnotnull("sessionid"))
@@ -114,13 +124,13 @@ def payer_totals(sessions: DataFrame, times: DataFrame, transactions: DataFrame)
     )
 
 
-def user_month_totals(sessions: DataFrame, times: DataFrame, transactions: DataFrame) -> DataFrame:
-    """The `TOTALS` per `month`, `channel` and `userid` of all sessions, dated and paid or not."""
+def all_totals(sessions: DataFrame, times: DataFrame, transactions: DataFrame) -> DataFrame:
+    """`payer_totals`, but of all sessions. An unpaid one adds null to gross and 0 to net revenue."""
     rows = dated_sessions(
         sessions, times, session_month(), keep_undated=True, transactions=transactions
     )
     net = F.when(F.isnull("transactions"), 0).otherwise(F.col("net_revenue"))
-    return add_up(_weighted(rows.withColumn("net_revenue", net)), "month", "channel", "userid")
+    return _weighted(rows.withColumn("net_revenue", net))
 
 
 def user_revenue(sessions: DataFrame, times: DataFrame, transactions: DataFrame) -> DataFrame:

@@ -49,12 +49,11 @@ def monthly_channel_revenue(spark: SparkSession, source: Source) -> DataFrame:
     Any amount makes a payer, even a zero or refunded one. Undated sessions form a null month. A
     group without payments has null gross and zero net revenue. Sorted by channel, then month.
     """
-    raw = RawTables(spark, source)
-    per_user = joins.user_month_totals(raw.sessions, raw.times, raw.transactions)
+    per_user = _user_month_totals(RawTables(spark, source))
     report = per_user.groupBy("month", "channel").agg(
-        _users().alias("unique_users"),
-        _payers().alias("paid_users"),
-        rounded_ratio(_payers(), _users()).alias("conversion_rate"),
+        joins.unique_users(),
+        joins.paid_users(),
+        rounded_ratio(joins.paid_users(), joins.unique_users()).alias("conversion_rate"),
         F.sum("gross_revenue").alias("gross_revenue"),
         F.sum("net_revenue").alias("net_revenue"),
     )
@@ -67,8 +66,7 @@ def channel_revenue_rollup(spark: SparkSession, source: Source) -> DataFrame:
 
     A user counts once in a subtotal. `grain` tells a summed-over column from a real null.
     """
-    raw = RawTables(spark, source)
-    per_user = joins.user_month_totals(raw.sessions, raw.times, raw.transactions)
+    per_user = _user_month_totals(RawTables(spark, source))
     grains = [["month", "channel"], ["month"], ["channel"], []]
     names = F.lit(["_".join(keys) or "total" for keys in grains])
     grain = names[F.grouping("month") * 2 + F.grouping("channel")]
@@ -76,8 +74,8 @@ def channel_revenue_rollup(spark: SparkSession, source: Source) -> DataFrame:
         [[*keys, "userid"] for keys in grains], "month", "channel", "userid"
     ).agg(grain.alias("grain"), *(F.sum(name).alias(name) for name in joins.TOTALS))
     report = per_grain_user.groupBy("grain", "month", "channel").agg(
-        _users().alias("unique_users"),
-        _payers().alias("paid_users"),
+        joins.unique_users(),
+        joins.paid_users(),
         sum_or_zero("gross_revenue").alias("gross_revenue"),
         sum_or_zero("net_revenue").alias("net_revenue"),
     )
@@ -95,8 +93,8 @@ def revenue_deciles(spark: SparkSession, source: Source) -> DataFrame:
     revenue, users, payers = F.col("gross_revenue"), F.col("count"), F.col("payers")
     levels = joins.add_up(paid, "userid").groupBy(revenue).count()
     ranked = GroupWindow.always_split("everyone").apply(
-        levels.withColumns({"everyone": F.lit(True), "descending": -revenue}),
-        ["descending"],
+        levels.withColumn("everyone", F.lit(True)),
+        [revenue.desc()],
         end=windows.running_sum(users),
         payers=windows.group_sum(users),
         earned=windows.running_sum(revenue * users),
@@ -126,10 +124,6 @@ def _year_month() -> Column:
     return month_label("month").alias("year_month")
 
 
-def _users() -> Column:
-    """The known users of a group that has one row per user."""
-    return F.count("userid")
-
-
-def _payers() -> Column:
-    return F.count(F.when(F.col("payments") > 0, F.col("userid")))
+def _user_month_totals(raw: RawTables) -> DataFrame:
+    totals = joins.all_totals(raw.sessions, raw.times, raw.transactions)
+    return joins.add_up(totals, "month", "channel", "userid")

@@ -1,6 +1,10 @@
 """Data checks, and the error with which they stop a job."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.tables.published import PublishedTable
 
@@ -15,6 +19,15 @@ def require(condition: bool, complaint: str) -> None:
         raise CheckFailed(complaint)
 
 
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The `row_count` of each of `tables` under its `table_name`, all counted in one query."""
+    counts = (
+        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        for name, rows in tables.items()
+    )
+    return reduce(DataFrame.unionByName, counts)
+
+
 def publish_checked(
     table: PublishedTable, rows: DataFrame, at_least: int = 1, at_most: int | None = None
 ) -> None:

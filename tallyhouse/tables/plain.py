@@ -1,8 +1,9 @@
 """Ordinary managed Parquet tables, changed in place by catalog statements."""
 
 from collections.abc import Mapping
+from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -12,6 +13,11 @@ LOAD_TIME = "localtimestamp()"
 """The column default that stamps a row with the wall-clock time of its insert."""
 
 
+def load_time(spark: SparkSession) -> datetime:
+    """The present moment on the clock that stamps inserted rows."""
+    return spark.sql(f"SELECT {LOAD_TIME}").first()[0]
+
+
 def column_list(columns: StructType | str, defaults: Mapping[str, str] | None = None) -> str:
     """The parenthesised column definitions of a `CREATE TABLE`, all nullable."""
     fields = StructType.fromDDL(columns) if isinstance(columns, str) else columns
