@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.scratch import materialize
+from tallyhouse.sources.literal import literal_table
 
 _FEATURE_DECIMALS = 2
 _REGULARIZATION = 0.001
@@ -44,7 +45,7 @@ class Classifier:
         model = learner.fit(materialize(cells).withColumn("features", array_to_vector("values")))
         model.save(path)
         weights = [("intercept", model.intercept), *zip(self.features, model.coefficients.tolist())]
-        return spark.createDataFrame(weights, "feature string, coefficient double")
+        return literal_table(spark, weights, "feature string, coefficient double")
 
     def score(self, rows: DataFrame, path: str) -> DataFrame:
         """Replace the feature columns by the probability that the model saved at `path` gives."""
@@ -69,7 +70,8 @@ class Classifier:
             )
             return judge.evaluate(pairs)
 
-        return scored.sparkSession.createDataFrame(
+        return literal_table(
+            scored.sparkSession,
             [(rows, positives, area(self.probability), area(baseline))],
             "scored_rows bigint, positives bigint, model_auc double, baseline_auc double",
         )

@@ -16,6 +16,7 @@ from pyspark.sql.types import DoubleType, StructType
 
 from tallyhouse.operators.skew import attach
 from tallyhouse.scratch import materialize
+from tallyhouse.sources.literal import literal_table
 
 MAX_DENSE_STATES = 500
 
@@ -65,7 +66,7 @@ def _by_inversion(steps: DataFrame, start: Column, goal: Column) -> DataFrame:
     through = begins @ visits / visits.diagonal() * success
     effects = np.clip(through / (begins @ success or 1.0), 0.0, 1.0)
     schema = StructType([steps.schema["state"]]).add("removal_effect", DoubleType())
-    return steps.sparkSession.createDataFrame(zip(index, effects.tolist()), schema)
+    return literal_table(steps.sparkSession, zip(index, effects.tolist()), schema)
 
 
 def _by_squaring(chances: DataFrame, start: Column, goal: Column) -> DataFrame:

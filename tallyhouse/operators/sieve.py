@@ -1,0 +1,41 @@
+"""A Bloom filter as a small table, for dropping rows that cannot match before they are shuffled.
+
+All bits of a key lie in one 64-bit word, as in Putze, Sanders and Singler, "Cache-, hash- and
+space-efficient Bloom filters" (2007), so a probe is one lookup in a broadcast join. Spark injects
+such filters itself, but only from a table of a few megabytes that has a selective predicate.
+"""
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# The broadcast never exceeds 2**20 rows of two numbers, however many keys there are.
+_MAX_ADDRESS_BITS = 20
+_MIN_ADDRESS_BITS = 10
+_KEYS_PER_WORD = 8
+_BITS_PER_KEY = 3
+
+CAPACITY = 2 * _KEYS_PER_WORD << _MAX_ADDRESS_BITS
+"""The number of keys at which the largest filter lets about one stranger in six pass."""
+
+
+def sieve(rows: DataFrame, partners: DataFrame, key: str, expected_keys: int) -> DataFrame:
+    """All `rows` whose `key` occurs in `partners`, and a few others.
+
+    `expected_keys` sizes the filter. Too low a guess lets more strangers pass but loses no match.
+    """
+    wanted_bits = (expected_keys // _KEYS_PER_WORD).bit_length()
+    address_bits = min(max(wanted_bits, _MIN_ADDRESS_BITS), _MAX_ADDRESS_BITS)
+    hashed = F.xxhash64(key)
+    address = F.shiftrightunsigned(hashed, 64 - address_bits)
+    mask = reduce(Column.bitwiseOR, (_bit(hashed, index) for index in range(_BITS_PER_KEY)))
+
+    words = partners.groupBy(address.alias("_address")).agg(F.bit_or(mask).alias("_word"))
+    may_match = (address == F.col("_address")) & (F.col("_word").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(words), may_match, "left_semi")
+
+
+def _bit(hashed: Column, index: int) -> Column:
+    place = F.shiftright(hashed, 6 * index).bitwiseAND(63).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)

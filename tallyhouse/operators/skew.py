@@ -5,41 +5,29 @@ sample decides how rows are routed, never which rows are returned.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MIN_HOT_ROWS_SETTING = "spark.tallyhouse.minHotKeyRows"
-DEFAULT_MIN_HOT_ROWS = 100_000
+DEFAULT_MIN_HOT_ROWS = 20_000
 
-# A key that is just hot has this many rows in the sample, which fixes its size to about 3%.
-_SAMPLED_ROWS_PER_HOT_KEY = 1_000
-_MAX_HARMLESS_PEERS = 10
+# A key that is just hot has this many rows in the sample, which fixes its size to about 7%.
+_SAMPLED_ROWS_PER_HOT_KEY = 200
 _SALT = "_salt"
 
 
-def is_skewed(key: str, *tables: DataFrame) -> bool:
-    """Whether the average row of `tables` shares its non-null `key` with more than ten others.
-
-    If not, no key is large, and a join on the key is at most a few times the size of its input.
-    """
-    fraction = _sample_fraction(tables[0])
-    keys = reduce(DataFrame.union, (table.select(key).where(F.isnotnull(key)) for table in tables))
-    size = F.col("size").cast("double")
-    peers = F.try_divide(F.sum(size * (size - 1)), F.sum(size) * fraction)
-    return bool(_sampled_sizes(keys, F.col(key)).agg(peers > _MAX_HARMLESS_PEERS).first()[0])
-
-
 def hot_values(rows: DataFrame, key: Column) -> list:
     """The values of `key` that would each overfill a shuffle partition.
 
     A value is hot if it has more rows than both an even share of `spark.sql.shuffle.partitions`
     and `spark.tallyhouse.minHotKeyRows`, so the list is shorter than the number of partitions.
     """
-    sizes = _sampled_sizes(rows, key)
+    fraction = sample_fraction(rows)
+    sample = rows.sample(fraction=fraction, seed=0)
+    sizes = sample.groupBy(key.alias("value")).agg(F.count("*").alias("size"))
     even_share = sizes.agg(F.sum("size") / _partitions(rows)).scalar()
-    limit = F.greatest(even_share, F.lit(_min_hot_rows(rows) * _sample_fraction(rows)))
+    limit = F.greatest(even_share, F.lit(_min_hot_rows(rows) * fraction))
     return [row.value for row in sizes.where(F.col("size") > limit).collect()]
 
 
@@ -85,36 +73,8 @@ def look_up(
     return attach(rows, summary, keys, how, hot_keys(rows, *keys))
 
 
-def left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """SQL's left join on a text `key`, but the left rows with a null key stay spread out."""
-    scattered = left.withColumn(_SALT, F.coalesce(key, F.spark_partition_id().cast("string")))
-    matches = (F.col(_SALT) == F.col("_right_key")) & F.isnotnull(key)
-    joined = scattered.join(right.withColumnRenamed(key, "_right_key"), matches, "left")
-    return joined.drop(_SALT, "_right_key")
-
-
-def skewed_left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """`left_join` for tables that may both have hot keys, and that are cheap to read again.
-
-    Only the left side of a left join can be salted. But a key that is hot on the right is sure to
-    match, so for it an inner join is the same, and there the sides can change places.
-    """
-    right = right.where(F.isnotnull(key))
-    hot_right = hot_values(right, F.col(key))
-    in_right = F.isnotnull(key) & F.col(key).isin(hot_right)
-    others = attach(left.where(~in_right), right.where(~in_right), [key], hot=hot_keys(left, key))
-    if not hot_right:
-        return others
-    swapped = attach(right.where(in_right), left.where(in_right), [key], "inner", F.lit(True))
-    return others.unionByName(swapped)
-
-
-def _sampled_sizes(rows: DataFrame, key: Column) -> DataFrame:
-    sample = rows.sample(fraction=_sample_fraction(rows), seed=0)
-    return sample.groupBy(key.alias("value")).agg(F.count("*").alias("size"))
-
-
-def _sample_fraction(rows: DataFrame) -> float:
+def sample_fraction(rows: DataFrame) -> float:
+    """The share of `rows` in which every hot key shows; 1% by default."""
     return _SAMPLED_ROWS_PER_HOT_KEY / max(_min_hot_rows(rows), _SAMPLED_ROWS_PER_HOT_KEY)
 
 

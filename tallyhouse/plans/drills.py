@@ -14,6 +14,7 @@ from tallyhouse.plans.daily import DAILY_JOBS, daily_run
 from tallyhouse.plans.upkeep import STATE_COLUMNS, table_state
 from tallyhouse.prices.bars import VERSION
 from tallyhouse.prices.loads import versioned_table
+from tallyhouse.sources.literal import literal_table
 from tallyhouse.sources.raw import RawTables, Source
 from tallyhouse.tables.checks import row_counts
 from tallyhouse.tables.plain import load_time
@@ -37,7 +38,7 @@ def table_lifecycle(spark: SparkSession, source: Source) -> DataFrame:
     for number, action in enumerate(LIFECYCLE, start=1):
         actions[action]()
         states.append((number, action, *table_state(table)))
-    return spark.createDataFrame(states, f"step_number int, action string, {STATE_COLUMNS}")
+    return literal_table(spark, states, f"step_number int, action string, {STATE_COLUMNS}")
 
 
 def snapshot_and_restore(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,18 +1,25 @@
-"""The first steps with a new delivery of raw tables: check them, and name them in the catalog."""
+"""The first steps with a new delivery of raw tables: check them and put them in the catalog."""
 
+import logging
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joining import JoinInputs
 from tallyhouse.operators.keys import key_profile
 from tallyhouse.scratch import materialize
+from tallyhouse.sources.literal import literal_table
 from tallyhouse.sources.raw import SCHEMAS, RawTables, Source
 from tallyhouse.tables.checks import require, row_counts
 from tallyhouse.tables.relation import quote_name
 from tallyhouse.tables.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+SESSION_TABLES = ("user_session_channel", "session_timestamp", "session_transaction")
+
 INTENDED_KEYS = {
     "user_session_channel": ("sessionid",),
     "session_timestamp": ("sessionid",),
@@ -41,7 +48,7 @@ def source_table_checks(
     raw = RawTables(spark, source)
 
     def check(table: str) -> DataFrame:
-        rows = raw.read(table) if raw.has(table) else spark.createDataFrame([], SCHEMAS[table])
+        rows = raw.read(table) if raw.has(table) else literal_table(spark, [], SCHEMAS[table])
         return key_profile(rows, INTENDED_KEYS[table]).select(
             F.lit(table).alias("table_name"),
             "observed",
@@ -77,3 +84,22 @@ def register_raw_tables(
         files = quote_name("parquet", raw.path(table))
         spark.sql(f"CREATE OR REPLACE VIEW {quote_name(home, table)} AS SELECT {columns} FROM {files}")
     return spark.table(quote_name(home, tables[0]))
+
+
+def bucket_session_tables(
+    spark: SparkSession, source: Source, schema: str | None = None
+) -> DataFrame:
+    """Publish the three session tables bucketed by session id, and count the rows of each.
+
+    Reports that read them as `catalog:<schema>` join them without a shuffle, so the largest shuffle
+    of every report is paid once, here. If the ids are skewed the tables are stored without buckets,
+    since one task would have to read all rows of a hot id.
+    """
+    raw, warehouse = RawTables(spark, source), Warehouse(spark, schema)
+    tables = {name: raw.read(name) for name in SESSION_TABLES}
+    skewed = JoinInputs("sessionid", **tables).skewed
+    if skewed:
+        log.warning("session ids are skewed, so %s gets no buckets", warehouse.schema)
+    for name, rows in tables.items():
+        warehouse.published(name, bucket_by=None if skewed else "sessionid").replace(rows)
+    return row_counts({name: warehouse.published(name).read() for name in tables})

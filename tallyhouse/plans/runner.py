@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.specs import CountCheck, InvalidSpec, SummarySpec
+from tallyhouse.sources.literal import literal_table
 from tallyhouse.sources.raw import SCHEMAS, RawTables
 from tallyhouse.tables.checks import CheckFailed, require
 from tallyhouse.tables.relation import quote_name
@@ -122,4 +123,4 @@ def check_report(spark: SparkSession, builds: Sequence[SummaryBuild]) -> DataFra
         for b in builds
         for r in b.results
     ]
-    return spark.createDataFrame(rows, REPORT_SCHEMA)
+    return literal_table(spark, rows, REPORT_SCHEMA)

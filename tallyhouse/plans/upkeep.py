@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.literal import literal_table
 from tallyhouse.tables.plain import Table
 from tallyhouse.tables.warehouse import Warehouse
 
@@ -56,8 +57,8 @@ def restore_table(spark: SparkSession, schema: str, table: str, snapshot: str) -
 def cleanup_statements(spark: SparkSession, schema: str, table: str) -> DataFrame:
     """List, without running it, the SQL that frees the superseded rows of a published table."""
     statements = Warehouse(spark, schema).published(table).cleanup_statements()
-    return spark.createDataFrame([(statement,) for statement in statements], "statement string")
+    return literal_table(spark, [(statement,) for statement in statements], "statement string")
 
 
 def _report(table: Table) -> DataFrame:
-    return table.spark.createDataFrame([table_state(table)], STATE_COLUMNS)
+    return literal_table(table.spark, [table_state(table)], STATE_COLUMNS)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import leading_date, leading_time_text, wall_clock
+from tallyhouse.functions.evaluation import once
 from tallyhouse.operators.keys import any_null
 from tallyhouse.operators.ranking import keep_latest
 from tallyhouse.sources.raw import RawTables, Source
@@ -21,7 +22,7 @@ COLUMNS = (*KEY, *VALUES, VERSION)
 
 def trade_date() -> Column:
     """The market's own calendar day of a fetched bar, null if `bar_time` is unreadable."""
-    return leading_date("bar_time").alias("trade_date")
+    return leading_date("bar_time")
 
 
 def unreadable(fetches: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def unreadable(fetches: DataFrame) -> DataFrame:
 def fetched_bars(fetches: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
     """The readable fetches as rows of a price table, stamped `loaded_at` or else when fetched."""
     version = F.col("fetched_at") if loaded_at is None else wall_clock(loaded_at)
-    return _readable(fetches).select("symbol", trade_date(), *VALUES, version.alias(VERSION))
+    return _readable(fetches).select(*KEY, *VALUES, version.alias(VERSION))
 
 
 def latest_bars(bars: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ def ingest_price_history(
     if symbols is not None:
         fetches = fetches.where(F.col("symbol").isin(list(symbols)))
     local_time = leading_time_text("bar_time").alias("local_time")
-    return _readable(fetches).select("symbol", trade_date(), *VALUES, local_time, "fetched_at")
+    return _readable(fetches).select(*KEY, *VALUES, local_time, "fetched_at")
 
 
 def fetched_turnover(spark: SparkSession, source: Source) -> DataFrame:
@@ -102,7 +103,7 @@ def price_bar_validation(
 ) -> DataFrame:
     """Publish `price_bars_valid` and `price_bars_quarantine`; count bars per symbol and status."""
     warehouse = Warehouse(spark, schema)
-    judged = RawTables(spark, source).fetches.withColumn("status", bar_status())
+    judged = RawTables(spark, source).fetches.withColumn("status", once(bar_status()))
     is_ok = F.col("status") == "ok"
     quarantined = warehouse.publish("price_bars_quarantine", judged.where(~is_ok))
     valid = warehouse.publish("price_bars_valid", judged.where(is_ok))
@@ -114,4 +115,4 @@ def price_bar_validation(
 
 
 def _readable(fetches: DataFrame) -> DataFrame:
-    return fetches.where(trade_date().isNotNull())
+    return fetches.withColumn("trade_date", once(trade_date())).where(F.isnotnull("trade_date"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label, month_start, wall_clock, weekdays_between
 from tallyhouse.operators import windows
-from tallyhouse.operators.ranking import keep_first, latest_first
+from tallyhouse.operators.ranking import latest_first
 from tallyhouse.operators.windows import GroupWindow
 from tallyhouse.prices import bars
 from tallyhouse.prices.bars import KEY, PRICES, VALUES, VERSION
@@ -66,7 +66,9 @@ def price_revision_history(
     fetched = bars.fetched_bars(RawTables(spark, source).fetches)
     by_bar = GroupWindow.sized_by(fetched, *KEY)
     values = F.struct(*VALUES)
-    one_per_fetch = keep_first(fetched, [*KEY, VERSION], [F.desc_nulls_last(v) for v in VALUES])
+    best_first = [VERSION, *map(F.desc_nulls_last, VALUES)]
+    ordered = by_bar.apply(fetched, best_first, before=windows.previous(VERSION))
+    one_per_fetch = ordered.where(~F.col(VERSION).eqNullSafe(F.col("before"))).drop("before")
     compared = by_bar.apply(one_per_fetch, [VERSION], before=windows.previous(values))
     changed = compared.where(~values.eqNullSafe(F.col("before"))).drop("before")
     revisions = by_bar.apply(

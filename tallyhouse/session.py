@@ -2,9 +2,13 @@
 
 from pyspark.sql import SparkSession
 
-# Where adaptive execution has measured one side's partitions to be small, it may hash them instead
-# of sorting both sides, which saves most on joins by long text keys such as session ids.
-RECOMMENDED_SETTINGS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB"}
+RECOMMENDED_SETTINGS = {
+    # Where adaptive execution has measured one side's partitions to be small, it may hash them
+    # instead of sorting both sides, which saves most on long text keys such as session ids.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+    # Noting the Python line behind every column expression takes as long as a small query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def session_builder(name: str = "tallyhouse") -> SparkSession.Builder:

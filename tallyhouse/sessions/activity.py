@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label, month_number, wall_clock
 from tallyhouse.operators.skew import attach
-from tallyhouse.scratch import materialize
 from tallyhouse.sessions import joins
 from tallyhouse.sources.raw import RawTables, Source
 from tallyhouse.tables.warehouse import Warehouse
@@ -36,8 +35,7 @@ class ActiveUserTables:
 
     def add(self, sessions: DataFrame, new_times: DataFrame) -> DataFrame:
         """Count in `new_times` and return the months rebuilt. A repeat changes nothing."""
-        members = materialize(month_members(sessions, new_times))
-        months = self.members.merge(members, DataFrame.distinct)
+        months = self.members.merge(month_members(sessions, new_times), DataFrame.distinct)
         self.summary.replace(_count_members(self.members.stored(months)), months)
         return self.summary.stored(months).select("month")
 

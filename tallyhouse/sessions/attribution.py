@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import sum_or_zero
 from tallyhouse.operators import windows
 from tallyhouse.operators.chains import removal_effects
-from tallyhouse.operators.skew import look_up
 from tallyhouse.operators.windows import GroupWindow
 from tallyhouse.scratch import materialize
 from tallyhouse.sessions import joins
@@ -73,17 +72,20 @@ def first_purchase_journey(spark: SparkSession, source: Source) -> DataFrame:
 
     The payment's columns are null for a user who never paid, and `touches` then counts them all.
     """
-    raw = RawTables(spark, source)
-    first = F.min(joins.session_position())
-    paid = F.max(F.when(F.col("converts"), F.struct("ts", "channel")))
-    return _journeys(raw).groupBy("userid").agg(
-        first["ts"].alias("first_ts"),
-        first["channel"].alias("first_channel"),
-        paid["ts"].alias("paid_ts"),
-        paid["channel"].alias("paid_channel"),
+    touches = _journeys(RawTables(spark, source), seq=windows.row_number())
+
+    def of_touch(chosen: Column, column: str) -> Column:
+        return F.max(F.when(chosen, F.col(column)))
+
+    first, paid = F.col("seq") == 1, F.col("converts")
+    users = touches.groupBy("userid").agg(
+        of_touch(first, "ts").alias("first_ts"),
+        of_touch(first, "channel").alias("first_channel"),
+        of_touch(paid, "ts").alias("paid_ts"),
+        of_touch(paid, "channel").alias("paid_channel"),
         F.count("*").alias("touches"),
-        F.datediff(paid["ts"], first["ts"]).alias("days_to_purchase"),
     )
+    return users.withColumn("days_to_purchase", F.datediff("paid_ts", "first_ts"))
 
 
 def markov_channel_attribution(spark: SparkSession, source: Source) -> DataFrame:
@@ -94,16 +96,18 @@ def markov_channel_attribution(spark: SparkSession, source: Source) -> DataFrame
     `journeys` counts the users whose journey holds the channel.
     """
     start, conversion, loss = _state("start"), _state("conversion"), _state("loss")
-    touches = materialize(_journeys(RawTables(spark, source)))
-    visits = touches.withColumn("state", _state("channel", F.col("channel")))
-    linked = GroupWindow.sized_by(visits, "userid").apply(
-        visits, joins.SESSION_ORDER, before=windows.previous("state"), after=windows.following("ts")
+    state = _state("channel", F.col("channel"))
+    touches = _journeys(
+        RawTables(spark, source), before=windows.previous(state), after=windows.following("ts")
+    )
+    outcome = F.when(F.col("converts"), conversion).when(F.isnull("after"), loss)
+    visits = materialize(
+        touches.select("userid", "before", state.alias("state"), outcome.alias("outcome"))
     )
-    arrival = F.array(F.coalesce("before", start), "state")
-    ending = F.array("state", F.when(F.col("converts"), conversion).otherwise(loss))
-    moves = F.when(F.isnull("after"), F.array(arrival, ending)).otherwise(F.array(arrival))
+    arrival, ending = F.array(F.coalesce("before", start), "state"), F.array("state", "outcome")
+    moves = F.when(F.isnull("outcome"), F.array(arrival)).otherwise(F.array(arrival, ending))
     steps = (
-        linked.select(F.explode(moves).alias("move"))
+        visits.select(F.explode(moves).alias("move"))
         .groupBy(F.col("move")[0].alias("state"), F.col("move")[1].alias("target"))
         .count()
     )
@@ -114,17 +118,18 @@ def markov_channel_attribution(spark: SparkSession, source: Source) -> DataFrame
     )
 
 
-def _journeys(raw: RawTables) -> DataFrame:
-    """Each user's touches up to the first paid one, which is marked `converts`."""
-    touches = materialize(joins.touches(raw.sessions, raw.times, raw.transactions))
-    position = joins.session_position()
-    is_paid = F.col("amount").isNotNull()
-    ends = touches.where(is_paid).groupBy("userid").agg(F.min(position).alias("end"))
-    return (
-        look_up(touches, ends, ["userid"])
-        .where(F.isnull("end") | (position <= F.col("end")))
-        .select("userid", *joins.SESSION_ORDER, is_paid.alias("converts"))
-    )
+def _journeys(raw: RawTables, **values: windows.WindowValue) -> DataFrame:
+    """Each user's touches up to the first paid one, which is marked `converts`.
+
+    `values` are window functions over all of the user's touches.
+    """
+    by_user = GroupWindow.sized_by(joins.known_users(raw.sessions), "userid")
+    touches = by_user.prepared(joins.touches(raw.sessions, raw.times, raw.transactions))
+    converts = F.isnotnull("amount")
+    paid_so_far = windows.running_sum(converts.cast("int"))
+    ordered = by_user.apply(touches, joins.SESSION_ORDER, paid_so_far=paid_so_far, **values)
+    none_paid_before = F.col("paid_so_far") == converts.cast("int")
+    return ordered.where(none_paid_before).withColumn("converts", converts)
 
 
 def _state(kind: str, channel: Column | None = None) -> Column:

@@ -58,7 +58,7 @@ def linked_user_groups(spark: SparkSession, source: Source) -> DataFrame:
     user only, which connects the same groups as all pairs would.
     """
     users = joins.known_users(RawTables(spark, source).sessions)
-    shared = (
+    shared = materialize(
         joins.identified(users)
         .groupBy("sessionid")
         .agg(F.min("userid").alias("smallest"), F.max("userid").alias("greatest"))

@@ -72,14 +72,14 @@ def approx_amount_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """
     raw = RawTables(spark, source)
     weight = F.col("weight")
-    amounts = raw.transactions.where(F.isnotnull("amount")).groupBy("sessionid", "amount").count()
-    time_rows = raw.times.groupBy("sessionid").agg(F.count("*").alias("time_rows"))
-    user_rows = raw.sessions.groupBy("sessionid", "channel").agg(F.count("*").alias("user_rows"))
+    paid = joins.dated_sessions(
+        raw.sessions.drop("userid"), raw.times, transactions=raw.transactions, paid_only=True
+    )
+    amounts = joins.known_amounts(raw.transactions).groupBy("sessionid", "amount").count()
     histogram = (
-        amounts.join(time_rows, "sessionid")
-        .join(user_rows, "sessionid")
+        paid.join(amounts, "sessionid")
         .groupBy("channel", "amount")
-        .agg(F.sum(F.col("count") * F.col("time_rows") * F.col("user_rows")).alias("weight"))
+        .agg(F.sum(F.col("count") * weight).alias("weight"))
     )
     ranked = GroupWindow.always_split("channel").apply(
         histogram, ["amount"], rank=windows.running_sum(weight), total=windows.group_sum(weight)

@@ -1,11 +1,14 @@
 """The joins of the session tables, from which all session reports start."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.ordering import nulls_last_key
-from tallyhouse.operators.skew import attach, hot_keys, is_skewed, left_join, skewed_left_join
+from tallyhouse.operators.joining import JoinInputs
+from tallyhouse.operators.skew import attach, hot_keys
 from tallyhouse.scratch import materialize
 
 SESSION_ORDER = ("ts", "sessionid", "channel")
@@ -57,6 +60,11 @@ def known_times(times: DataFrame) -> DataFrame:
     return times.where(F.isnotnull("ts"))
 
 
+def known_amounts(transactions: DataFrame) -> DataFrame:
+    """The transaction rows that hold an amount, even a zero or refunded one: the payments."""
+    return transactions.where(F.isnotnull("amount"))
+
+
 def add_up(totals: DataFrame, *keys: Column | str) -> DataFrame:
     """Sum the `TOTALS` columns per `keys`."""
     return totals.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in TOTALS))
@@ -91,30 +99,31 @@ def dated_sessions(
     of two tables would make that join quadratic, so if the ids are skewed, each table is first
     reduced to weighted rows and the ids that are still hot are salted.
     """
-    skewed = is_skewed("sessionid", sessions, times)
-    if skewed:
-        all_dated = F.count("ts") == F.count("*")
-        moments = identified(times).groupBy("sessionid", *periods).agg(
-            F.count("*").alias("time_rows"),
-            F.min("ts").alias("first_ts"),
-            F.when(all_dated, F.max("ts")).alias("last_ts"),
-        )
+    if paid_only:
+        transactions = known_amounts(transactions)
+        inputs = JoinInputs("sessionid", sessions=sessions, times=times, payments=transactions)
     else:
-        moments = identified(times)
+        inputs = JoinInputs("sessionid", sessions=sessions, times=times)
+    times = identified(inputs.narrowed("times"))
+    if not keep_undated:
+        sessions = identified(inputs.narrowed("sessions"))
 
-    if paid_only:
-        moments = moments.join(session_totals(transactions.where(F.isnotnull("amount"))), "sessionid")
-    elif transactions is not None:
-        moments = moments.join(session_totals(transactions), "sessionid", "left")
+    moments = _time_spans(times, periods) if inputs.skewed else times
+    if transactions is not None:
+        how = "inner" if paid_only else "left"
+        moments = moments.join(session_totals(transactions), "sessionid", how)
 
-    if skewed:
+    if inputs.skewed:
         copies = sessions.groupBy(*sessions.columns).agg(F.count("*").alias("copies"))
         how = "left" if keep_undated else "inner"
         joined = attach(copies, moments, ["sessionid"], how, hot_keys(sessions, "sessionid"))
-        return joined.withColumn("weight", F.col("copies") * F.col("time_rows"))
-    join = left_join if keep_undated else DataFrame.join
+        return joined.withColumn("weight", F.col("copies") * F.ifnull("time_rows", F.lit(1)))
+    if keep_undated:
+        joined = inputs.left_join(sessions, moments)
+    else:
+        joined = sessions.join(moments, "sessionid")
     own = {"weight": F.lit(1).cast("long"), "first_ts": F.col("ts"), "last_ts": F.col("ts")}
-    return join(sessions, moments, "sessionid").withColumns(own).select("*", *periods).drop("ts")
+    return joined.withColumns(own).select("*", *periods).drop("ts")
 
 
 def payer_totals(sessions: DataFrame, times: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -135,10 +144,9 @@ def all_totals(sessions: DataFrame, times: DataFrame, transactions: DataFrame) -
 
 def user_revenue(sessions: DataFrame, times: DataFrame, transactions: DataFrame) -> DataFrame:
     """Every user's `gross_revenue`, null for one who never paid. Null ids form one user."""
-    rows = dated_sessions(
-        sessions.drop("channel"), times, keep_undated=True, transactions=transactions, paid_only=True
-    )
-    return add_up(_weighted(rows), "userid").select("userid", "gross_revenue")
+    paid = payer_totals(sessions.drop("channel"), times, transactions)
+    everyone = paid.unionByName(sessions.select("userid"), allowMissingColumns=True)
+    return add_up(everyone, "userid").select("userid", "gross_revenue")
 
 
 def visits(sessions: DataFrame, times: DataFrame, period: Column) -> DataFrame:
@@ -160,16 +168,42 @@ def touches(sessions: DataFrame, times: DataFrame, transactions: DataFrame) -> D
 
 def timed_rows(sessions: DataFrame, times: DataFrame) -> DataFrame:
     """Every session row with each of its timestamp rows, or with a null `ts` if it has none."""
-    join = skewed_left_join if is_skewed("sessionid", sessions, times) else left_join
-    return join(sessions, times, "sessionid")
+    inputs = JoinInputs("sessionid", sessions=sessions, times=times)
+    return inputs.left_join(sessions, inputs.narrowed("times"))
 
 
 def joined_rows(sessions: DataFrame, times: DataFrame, transactions: DataFrame) -> DataFrame:
     """`timed_rows`, each with every transaction that its timestamp row leads to."""
-    if is_skewed("sessionid", sessions, times, transactions):
-        moments = materialize(skewed_left_join(identified(times), transactions, "sessionid"))
-        return skewed_left_join(sessions, moments, "sessionid")
-    return left_join(sessions, identified(times).join(transactions, "sessionid", "left"), "sessionid")
+    inputs = JoinInputs("sessionid", sessions=sessions, times=times, transactions=transactions)
+    return _chained(inputs, sessions, times, transactions)
+
+
+def paid_rows(
+    sessions: DataFrame, times: DataFrame, transactions: DataFrame, wanted: DataFrame
+) -> DataFrame:
+    """The `joined_rows` with an amount: all whose session id is in `wanted`, and possibly more."""
+    tables = {"sessions": sessions, "times": times, "payments": known_amounts(transactions)}
+    inputs = JoinInputs("sessionid", wanted=wanted, **tables)
+    return known_amounts(_chained(inputs, *map(inputs.narrowed, tables)))
+
+
+def _chained(
+    inputs: JoinInputs, sessions: DataFrame, times: DataFrame, transactions: DataFrame
+) -> DataFrame:
+    if inputs.skewed:
+        moments = materialize(inputs.left_join(identified(times), transactions))
+    else:
+        moments = identified(times).join(transactions, "sessionid", "left")
+    return inputs.left_join(sessions, moments)
+
+
+def _time_spans(times: DataFrame, periods: Sequence[Column]) -> DataFrame:
+    all_dated = F.count("ts") == F.count("*")
+    return times.groupBy("sessionid", *periods).agg(
+        F.count("*").alias("time_rows"),
+        F.min("ts").alias("first_ts"),
+        F.when(all_dated, F.max("ts")).alias("last_ts"),
+    )
 
 
 def _weighted(rows: DataFrame) -> DataFrame:

@@ -93,11 +93,12 @@ def stream_nps_score(
     answers, scores = warehouse.published("nps_answers", month), warehouse.published("nps_monthly")
 
     def apply(batch: Batch) -> None:
-        rivals = batch.rows.where(F.isnotnull("id"))
+        rivals, months = batch.rows.where(F.isnotnull("id")), None
         if answers.exists():
             earlier = answers.read().join(rivals.select("id").distinct(), "id", "left_semi")
-            rivals = materialize(rivals.unionByName(earlier))
-        answers.merge(rivals, current_answers)
+            months = answers.parts_of(rivals.unionByName(earlier))
+            rivals = rivals.unionByName(answers.stored(months))
+        answers.replace(current_answers(rivals), months)
         scores.replace(score_by(answers.read(), month.alias("month")))
 
     return load_waiting(raw.stream("nps_responses", files_per_batch), warehouse, scores, apply)

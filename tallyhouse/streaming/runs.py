@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.sources.literal import literal_table
 from tallyhouse.tables.published import Labels, PublishedTable
 from tallyhouse.tables.warehouse import Warehouse
 
@@ -79,5 +80,5 @@ def load_waiting(
     finally:
         query.stop()
     if not result.exists():
-        apply(Batch(spark.createDataFrame([], stream.schema), -1, query.id))
+        apply(Batch(literal_table(spark, [], stream.schema), -1, query.id))
     return result.read()

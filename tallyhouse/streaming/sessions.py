@@ -1,13 +1,12 @@
 """Session reports that follow their input as it arrives, in any order and however late."""
 
 from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label
-from tallyhouse.operators.skew import look_up
-from tallyhouse.scratch import materialize
 from tallyhouse.sessions import joins
 from tallyhouse.sessions.activity import ActiveUserTables
 from tallyhouse.sessions.channels import merge_user_ends, user_ends
@@ -78,7 +77,7 @@ def stream_monthly_channel_revenue(
         return joins.add_up(totals, "month", "channel", "userid")
 
     def apply(batch: Batch) -> None:
-        paid = materialize(per_payer(joins.payer_totals(raw.sessions, raw.times, batch.rows)))
+        paid = joins.payer_totals(raw.sessions, raw.times, batch.rows)
         months = batch.merge_once(payers, paid, per_payer)
         groups = payers.stored(months).groupBy(month_label("month").alias("year_month"), "channel")
         report = groups.agg(
@@ -109,8 +108,7 @@ def stream_top_users(
 
     def apply(batch: Batch) -> None:
         paid = joins.payer_totals(raw.sessions, raw.times, batch.rows)
-        changes = paid.select("userid", *joins.TOTALS)
-        batch.merge_once(totals, changes, lambda rows: joins.add_up(rows, "userid"))
+        batch.merge_once(totals, paid, lambda rows: joins.add_up(rows, "userid"))
         leaders.replace(rank_users(totals.read(), users))
 
     landed = raw.stream("session_transaction", files_per_batch)
@@ -151,8 +149,7 @@ def _completed_by(arrivals: PublishedTable, number: int) -> DataFrame:
         arrivals.stored([origin]).select("sessionid", *columns, F.col("batch").alias(origin))
         for origin, columns in _PAID_SESSION_PARTS.items()
     )
-    if number > 0:
-        touched = arrivals.stored().where(F.col("batch") == number).select("sessionid").distinct()
-        payments = look_up(payments, touched, ["sessionid"], "left_semi")
-    is_new = F.isnotnull("amount") & (F.greatest(*_PAID_SESSION_PARTS) == number)
-    return joins.joined_rows(sessions, times, payments).where(is_new).drop(*_PAID_SESSION_PARTS)
+    touched = arrivals.stored().where(F.col("batch") == number)
+    combinations = joins.paid_rows(sessions, times, payments, wanted=touched)
+    is_new = F.greatest(*_PAID_SESSION_PARTS) == number
+    return combinations.where(is_new).select("sessionid", *chain(*_PAID_SESSION_PARTS.values()))

@@ -14,12 +14,13 @@ from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
+from itertools import chain
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.scratch import unique_name
+from tallyhouse.scratch import materialize, unique_name
 from tallyhouse.tables.plain import column_list
 from tallyhouse.tables.relation import (
     Relation,
@@ -72,10 +73,11 @@ class Release:
 
 @dataclass(frozen=True)
 class Staged:
-    """Rows that are written but not yet visible, as a DataFrame and as a SQL query."""
+    """Rows that are written but not yet visible, as a DataFrame and as SQL, and their parts."""
 
     rows: DataFrame
     query: str
+    parts: list[str]
 
 
 class PublishedTable(Relation):
@@ -85,13 +87,22 @@ class PublishedTable(Relation):
     only the parts that it touches, and must stay the same for the life of the table. Columns whose
     names start with an underscore are stored for later loads but hidden from readers. `labels` are
     published together with the rows, which is how a stream knows that a batch is already in.
+
+    `bucket_by` names a column by which to store the rows in one bucket per shuffle partition, so
+    that joins on it need no shuffle.
     """
 
     def __init__(
-        self, spark: SparkSession, schema: str, name: str, partition_by: Column | None = None
+        self,
+        spark: SparkSession,
+        schema: str,
+        name: str,
+        partition_by: Column | None = None,
+        bucket_by: str | None = None,
     ):
         super().__init__(spark, schema, name)
         self._partition_by = partition_by
+        self._bucket_by = bucket_by
 
     def stored(self, parts: Collection[str] | None = None) -> DataFrame:
         """The current rows with their hidden columns, from all parts or only from `parts`."""
@@ -116,10 +127,10 @@ class PublishedTable(Relation):
 
     def replace(
         self, rows: DataFrame, parts: Collection[str] | None = None, labels: Labels | None = None
-    ) -> None:
-        """Publish `rows` in place of the whole table, or in place of `parts` only."""
-        with self.staging(rows, parts, labels):
-            pass
+    ) -> list[str]:
+        """Publish `rows` in place of the whole table or of `parts`; return the parts written."""
+        with self.staging(rows, parts, labels) as staged:
+            return staged.parts
 
     def append(self, rows: DataFrame, labels: Labels | None = None) -> None:
         """Publish `rows` in addition to the current ones."""
@@ -133,12 +144,16 @@ class PublishedTable(Relation):
     ) -> list[str]:
         """Replace the parts that `changes` touch by `combine` of their rows and `changes`.
 
-        Returns those parts.
+        `combine` reduces the rows of each key, as a sum or a choice of the latest does, and must
+        give the same result when it is applied in steps. Returns the parts that were written.
         """
-        parts = self.parts_of(changes)
-        rows = self.stored(parts).unionByName(changes) if self.exists() else changes
-        self.replace(combine(rows), parts, labels)
-        return parts
+        rows, parts = combine(changes), None
+        if self.exists():
+            if self._partition_by is not None:
+                rows = materialize(rows)
+            parts = self.parts_of(rows)
+            rows = combine(self.stored(parts).unionByName(rows))
+        return self.replace(rows, parts, labels)
 
     @contextmanager
     def staging(
@@ -158,7 +173,7 @@ class PublishedTable(Relation):
         visible = ", ".join(quote_name(c) for c in stored_columns if not c.startswith("_"))
         query = f"SELECT {visible} {new.from_clause()}"
         try:
-            yield Staged(self.spark.sql(query), query)
+            yield Staged(self.spark.sql(query), query, sorted(chain(*new.loads.values())))
         except Exception:
             for load, written in new.loads.items():
                 self.spark.sql(_drop_statement(new.storage, load, written))
@@ -199,12 +214,15 @@ class PublishedTable(Relation):
 
     def _ensure_storage(self, rows: DataFrame) -> str:
         """The storage table for rows of this shape, so that a replacement may change columns."""
-        shape = hashlib.sha256(rows.schema.simpleString().encode()).hexdigest()[:8]
-        storage = quote_name(self.schema, f"{self.name}__rows_{shape}")
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {storage} {column_list(rows.schema)} USING parquet "
-            "PARTITIONED BY (_load string, _part string)"
-        )
+        layout = "PARTITIONED BY (_load string, _part string)"
+        if self._bucket_by is not None:
+            key = quote_name(self._bucket_by)
+            buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            layout += f" CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS"
+        shape = f"{column_list(rows.schema)} USING parquet {layout}"
+        digest = hashlib.sha256(shape.encode()).hexdigest()[:8]
+        storage = quote_name(self.schema, f"{self.name}__rows_{digest}")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {storage} {shape}")
         return storage
 
     def _storages(self) -> list[str]:
@@ -219,6 +237,8 @@ class PublishedTable(Relation):
             part = f"_part = '{_UNPARTITIONED}'"
         else:
             part, rows = "_part", rows.withColumn("_part", self._part())
+        if self._bucket_by is not None:
+            rows = rows.hint("rebalance", self._bucket_by)
         insert_by_name(rows, f"{storage} PARTITION (_load = '{load}', {part})")
         return Release(storage, self._partitions(f"{storage} PARTITION (_load = '{load}')"), {})
 

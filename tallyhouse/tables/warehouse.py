@@ -25,9 +25,11 @@ class Warehouse:
         """The plain table `name`."""
         return Table(self.spark, self.schema, name)
 
-    def published(self, name: str, partition_by: Column | None = None) -> PublishedTable:
+    def published(
+        self, name: str, partition_by: Column | None = None, bucket_by: str | None = None
+    ) -> PublishedTable:
         """The published table `name`."""
-        return PublishedTable(self.spark, self.schema, name, partition_by)
+        return PublishedTable(self.spark, self.schema, name, partition_by, bucket_by)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the published table `name` by `rows`, and return it as read back."""
