@@ -44,7 +44,8 @@ class Classifier:
         learner = LogisticRegression(weightCol="weight", regParam=_REGULARIZATION)
         model = learner.fit(materialize(cells).withColumn("features", array_to_vector("values")))
         model.save(path)
-        weights = [("intercept", model.intercept), *zip(self.features, model.coefficients.tolist())]
+        coefficients = model.coefficients.toArray().tolist()
+        weights = [("intercept", model.intercept), *zip(self.features, coefficients)]
         return literal_table(spark, weights, "feature string, coefficient double")
 
     def score(self, rows: DataFrame, path: str) -> DataFrame:

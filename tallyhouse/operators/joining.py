@@ -1,20 +1,28 @@
-"""Joins of large tables on a key that may be null, repeated or hot on either side."""
+"""Joins of large tables on a key that may be repeated or hot in any of them."""
 
+from collections.abc import Callable, Sequence
 from functools import reduce
+from math import isqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import sum_or_zero
 from tallyhouse.operators.sieve import CAPACITY, sieve
-from tallyhouse.operators.skew import attach, hot_keys, hot_values, sample_fraction
+from tallyhouse.operators.skew import attach, every_salt, one_salt, sample_fraction
+from tallyhouse.settings import MIN_SIEVED_ROWS, SHUFFLE_PARTITIONS
 
-MIN_SIEVED_ROWS_SETTING = "spark.tallyhouse.minSievedRows"
-DEFAULT_MIN_SIEVED_ROWS = 1_000_000
+MAX_LISTED_KEYS = 256
 
 _MAX_HARMLESS_PEERS = 10
 _MIN_SIEVE_GAIN = 3
 
+# Numbers of sampled rows below which a key's size, or a whole sample, may be a matter of chance.
+_TELLING_KEY = 5
+_TELLING_SAMPLE = 200
+
+Join = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 class JoinInputs:
     """Named tables that are about to be joined on `key`, and what a sample of their keys shows.
@@ -27,57 +35,99 @@ class JoinInputs:
     def __init__(self, key: str, **tables: DataFrame):
         self._key = key
         self._tables = tables
-        fraction = sample_fraction(next(iter(tables.values())))
-        # Tables in the same order would sample the same keys if they shared a seed.
-        samples = (
-            table.select(key, F.lit(name).alias("table")).sample(fraction=fraction, seed=i << 32)
-            for i, (name, table) in enumerate(tables.items())
-        )
-        per_key = (
-            reduce(DataFrame.union, samples)
-            .where(F.isnotnull(key))
-            .groupBy(key)
-            .agg(*(F.count_if(F.col("table") == name).alias(name) for name in tables))
-        )
-        size = sum(map(F.col, tables)).cast("double")
-        peers = F.try_divide(F.sum(size * (size - 1)), F.sum(size) * fraction)
-        crowded, *counts = per_key.agg(peers > _MAX_HARMLESS_PEERS, *map(sum_or_zero, tables)).first()
-        self.skewed = bool(crowded)
-        self._sizes = {name: round(count / fraction) for name, count in zip(tables, counts)}
+        self._spark = next(iter(tables.values())).sparkSession
+
+        fraction = sample_fraction(self._spark)
+        per_key = self._sampled_rows_per_key(fraction)
+        totals = per_key.agg(*(sum_or_zero(c).alias(c) for c in per_key.columns[1:])).first()
+        self._sizes = {name: round(totals[name] / fraction) for name in tables}
+
+        harmless_pairs = _MAX_HARMLESS_PEERS * fraction * max(totals["_rows"], _TELLING_SAMPLE)
+        self.skewed = totals["_pairs"] > harmless_pairs
+        largest_first = per_key.where(F.col("_rows") >= _TELLING_KEY).orderBy(F.desc("_rows"))
+        self._listed = largest_first.take(MAX_LISTED_KEYS) if self.skewed else []
+        unlisted_pairs = totals["_pairs"] - sum(row["_pairs"] for row in self._listed)
+        self._list_is_complete = unlisted_pairs <= harmless_pairs
 
     def narrowed(self, name: str) -> DataFrame:
         """The table `name`, with at least those rows whose key occurs in all the other tables.
 
         Where one of those is much smaller, such as a batch of a stream, most other rows are dropped
-        as they are read and so are never shuffled.
+        as they are read and so are never shuffled. Null keys are always dropped.
         """
-        table, smallest = self._tables[name], min(self._sizes, key=self._sizes.get)
+        table = self._tables[name].where(F.isnotnull(self._key))
+        smallest = min(self._sizes, key=self._sizes.get)
         keys = self._sizes[smallest]
-        setting = table.sparkSession.conf.get(MIN_SIEVED_ROWS_SETTING, str(DEFAULT_MIN_SIEVED_ROWS))
-        if keys > CAPACITY or self._sizes[name] <= max(keys * _MIN_SIEVE_GAIN, int(setting)):
+        worthwhile_above = max(keys * _MIN_SIEVE_GAIN, MIN_SIEVED_ROWS.get(self._spark))
+        if keys > CAPACITY or self._sizes[name] <= worthwhile_above:
             return table
         return sieve(table, self._tables[smallest], self._key, keys)
 
-    def left_join(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        """SQL's left join of two of the tables, in which no null or hot key fills a partition."""
-        if self.skewed:
-            return _salted_left_join(left, right, self._key)
-        keyless = F.isnull(self._key)
-        joined = left.where(~keyless).join(right, self._key, "left")
-        return left.where(keyless).unionByName(joined, allowMissingColumns=True)
+    def route(self, left: DataFrame, right: DataFrame, plain: Join, guarded: Join) -> DataFrame:
+        """Join the rows of the keys that cause the skew by `guarded`, and all others by `plain`."""
+        if not self.skewed:
+            return plain(left, right)
+        if not self._list_is_complete:
+            return guarded(left, right)
+        listed = F.col(self._key).isin([row[self._key] for row in self._listed])
+        ordinary = plain(left.where(~listed), right.where(~listed))
+        return ordinary.unionByName(guarded(left.where(listed), right.where(listed)))
 
+    def salted_join(
+        self,
+        left: DataFrame,
+        right: DataFrame,
+        how: str,
+        left_from: Sequence[str],
+        right_from: Sequence[str] = (),
+    ) -> DataFrame:
+        """An `inner` or `left` join of rows with a key, which spreads hot keys over the partitions.
 
-def _salted_left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """A left join of tables that may both have hot keys, and that are cheap to read again.
+        `left_from` and `right_from` name the tables whose repeats each side inherits. A key that is
+        hot on one side is salted there and copied on the other. One that is hot on both is laid out
+        on a square grid, so that each pair of rows meets in exactly one cell.
+        """
+        hot_left, hot_right = self._hot_in(left_from), self._hot_in(right_from)
+        if not (hot_left or hot_right):
+            return left.join(right, self._key, how)
+        height, width = self._salts(hot_left, hot_right), self._salts(hot_right, hot_left)
+        across = left.withColumn("_row", one_salt(left, height))
+        down = right.withColumn("_column", one_salt(right, width)).withColumn("_found", F.lit(True))
+        cells = across.withColumn("_column", every_salt(width)).join(
+            down.withColumn("_row", every_salt(height)), [self._key, "_row", "_column"], how
+        )
+        joined = cells.where(F.col("_found") | (width == 1)).drop("_row", "_column", "_found")
+        if how == "inner" or not hot_right:
+            return joined
+        # No single copy of a left row can tell that the right side lacks its key altogether.
+        found = right.where(width > 1).select(self._key).distinct()
+        unmatched = attach(left.where(width > 1), found, [self._key], "left_anti", F.lit(True))
+        return joined.unionByName(unmatched, allowMissingColumns=True)
 
-    Only the left side of a left join can be salted. But a key that is hot on the right is sure to
-    match, so for it an inner join is the same, and there the sides can change places.
-    """
-    right = right.where(F.isnotnull(key))
-    hot_right = hot_values(right, F.col(key))
-    in_right = F.isnotnull(key) & F.col(key).isin(hot_right)
-    others = attach(left.where(~in_right), right.where(~in_right), [key], hot=hot_keys(left, key))
-    if not hot_right:
-        return others
-    swapped = attach(right.where(in_right), left.where(in_right), [key], "inner", F.lit(True))
-    return others.unionByName(swapped)
+    def _sampled_rows_per_key(self, fraction: float) -> DataFrame:
+        """Each key's sampled rows per table, their sum `_rows`, and the `_pairs` among them."""
+        # Tables in the same order would sample the same keys if they shared a seed.
+        samples = (
+            table.sample(False, fraction, index << 32).select(self._key, F.lit(name).alias("table"))
+            for index, (name, table) in enumerate(self._tables.items())
+        )
+        rows = F.count("*")
+        return (
+            reduce(DataFrame.union, samples)
+            .where(F.isnotnull(self._key))
+            .groupBy(self._key)
+            .agg(
+                *(F.count_if(F.col("table") == name).alias(name) for name in self._tables),
+                rows.alias("_rows"),
+                (rows * (rows - 1.0)).alias("_pairs"),
+            )
+        )
+
+    def _hot_in(self, names: Sequence[str]) -> list:
+        return [row[self._key] for row in self._listed if any(row[name] > 1 for name in names)]
+
+    def _salts(self, hot_here: list, hot_opposite: list) -> Column:
+        """Over how many salts the rows of each key are spread on one side of a join."""
+        key, partitions = F.col(self._key), SHUFFLE_PARTITIONS.get(self._spark)
+        spread = F.when(key.isin(hot_opposite), isqrt(partitions) + 1).otherwise(partitions)
+        return F.when(key.isin(hot_here), spread).otherwise(1)

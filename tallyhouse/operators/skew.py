@@ -6,34 +6,39 @@ sample decides how rows are routed, never which rows are returned.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MIN_HOT_ROWS_SETTING = "spark.tallyhouse.minHotKeyRows"
-DEFAULT_MIN_HOT_ROWS = 20_000
+from tallyhouse.settings import MIN_HOT_ROWS, SHUFFLE_PARTITIONS
 
 # A key that is just hot has this many rows in the sample, which fixes its size to about 7%.
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 _SALT = "_salt"
 
 
+def sample_fraction(spark: SparkSession) -> float:
+    """The share of a table in which every hot key shows; 1% by default."""
+    return _SAMPLED_ROWS_PER_HOT_KEY / max(MIN_HOT_ROWS.get(spark), _SAMPLED_ROWS_PER_HOT_KEY)
+
+
 def hot_values(rows: DataFrame, key: Column) -> list:
     """The values of `key` that would each overfill a shuffle partition.
 
     A value is hot if it has more rows than both an even share of `spark.sql.shuffle.partitions`
     and `spark.tallyhouse.minHotKeyRows`, so the list is shorter than the number of partitions.
     """
-    fraction = sample_fraction(rows)
+    spark = rows.sparkSession
+    fraction = sample_fraction(spark)
     sample = rows.sample(fraction=fraction, seed=0)
     sizes = sample.groupBy(key.alias("value")).agg(F.count("*").alias("size"))
-    even_share = sizes.agg(F.sum("size") / _partitions(rows)).scalar()
-    limit = F.greatest(even_share, F.lit(_min_hot_rows(rows) * fraction))
+    even_share = sizes.agg(F.sum("size") / SHUFFLE_PARTITIONS.get(spark)).scalar()
+    limit = F.greatest(even_share, F.lit(MIN_HOT_ROWS.get(spark) * fraction))
     return [row.value for row in sizes.where(F.col("size") > limit).collect()]
 
 
 def can_have_hot_keys(rows: DataFrame, size: int) -> bool:
     """Whether `rows`, known to number `size`, are enough to be worth sampling."""
-    return size > _min_hot_rows(rows)
+    return size > MIN_HOT_ROWS.get(rows.sparkSession)
 
 
 def hot_keys(rows: DataFrame, *keys: str) -> Column | None:
@@ -52,14 +57,12 @@ def attach(
 ) -> DataFrame:
     """Join `rows` to a `summary` that has few rows per key. Null keys match each other.
 
-    The rows of `hot` keys are salted over all partitions, each of which gets a copy of their
-    summary. The salt is the partition that a row comes from, so a retried task repeats it.
+    The rows of `hot` keys are salted over all partitions, and their summary is copied to each.
     """
     if hot is not None:
-        salts = _partitions(rows)
-        rows = rows.withColumn(_SALT, F.when(hot, F.spark_partition_id() % salts).otherwise(0))
-        last_salt = F.when(hot, salts - 1).otherwise(0)
-        summary = summary.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+        salts = F.when(hot, SHUFFLE_PARTITIONS.get(rows.sparkSession)).otherwise(1)
+        rows = rows.withColumn(_SALT, one_salt(rows, salts))
+        summary = summary.withColumn(_SALT, every_salt(salts))
         return attach(rows, summary, [*keys, _SALT], how).drop(_SALT)
     twins = {key: f"_summary_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
@@ -73,14 +76,15 @@ def look_up(
     return attach(rows, summary, keys, how, hot_keys(rows, *keys))
 
 
-def sample_fraction(rows: DataFrame) -> float:
-    """The share of `rows` in which every hot key shows; 1% by default."""
-    return _SAMPLED_ROWS_PER_HOT_KEY / max(_min_hot_rows(rows), _SAMPLED_ROWS_PER_HOT_KEY)
+def one_salt(rows: DataFrame, salts: Column) -> Column:
+    """A number below `salts` for each of `rows`, which a retried task draws again.
 
-
-def _min_hot_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+    It depends on the row's values and, so that exact copies spread too, on its partition.
+    """
+    mixed = F.hash(F.spark_partition_id(), *rows.columns)
+    return F.when(salts > 1, F.pmod(mixed, salts)).otherwise(0)
 
 
-def _partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def every_salt(salts: Column) -> Column:
+    """Copies a row once for each number below `salts`."""
+    return F.explode(F.sequence(F.lit(0), salts - 1))

@@ -16,8 +16,9 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import attach, hot_keys
+from tallyhouse.operators.skew import hot_keys
 from tallyhouse.scratch import materialize
+from tallyhouse.settings import SHUFFLE_PARTITIONS
 
 _BLOCK = "_block"
 _POSITION = "_position"
@@ -84,18 +85,20 @@ class GroupWindow:
         ranged = rows.withColumn(_BLOCK, F.spark_partition_id()).repartitionByRange(
             *self.keys, *sort, _BLOCK
         )
-        places = {_BLOCK: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
+        block = F.struct(*self.keys, F.spark_partition_id().alias("_range"))
+        places = {_BLOCK: block, _POSITION: F.monotonically_increasing_id()}
         return materialize(ranged.sortWithinPartitions(*self.keys, *sort).withColumns(places))
 
     def _by_block(self, blocks: DataFrame, values: Mapping[str, WindowValue]) -> DataFrame:
-        block_keys = [*self.keys, _BLOCK]
-        summaries = blocks.groupBy(*block_keys).agg(*(v.summary.alias(n) for n, v in values.items()))
+        summaries = blocks.groupBy(_BLOCK).agg(*(v.summary.alias(n) for n, v in values.items()))
         # Blocks are ranges, so a group has at most one summary per shuffle partition.
-        across = Window.partitionBy(*self.keys).orderBy(_BLOCK)
+        across = Window.partitionBy(*(F.col(_BLOCK)[key] for key in self.keys)).orderBy(_BLOCK)
         carries = summaries.withColumns({n: v.carry(F.col(n), across) for n, v in values.items()})
-        within = Window.partitionBy(*block_keys).orderBy(_POSITION)
+        # Sorted blocks compress so well that adaptive execution would merge them again.
+        spread = blocks.repartition(SHUFFLE_PARTITIONS.get(blocks.sparkSession), _BLOCK)
+        within = Window.partitionBy(_BLOCK).orderBy(_POSITION)
         results = {n: v.value(F.col(n), within) for n, v in values.items()}
-        return attach(blocks, carries, block_keys).withColumns(results).drop(_BLOCK, _POSITION)
+        return spread.join(carries, _BLOCK).withColumns(results).drop(_BLOCK, _POSITION)
 
 
 def row_number() -> WindowValue:

@@ -89,8 +89,8 @@ class SummarySpec:
         return cls(
             fields["table"],
             fields["main_sql"],
-            tuple(map(CountCheck.from_mapping, fields.get("input_check", ()))),
-            tuple(map(CountCheck.from_mapping, fields.get("output_check", ()))),
+            _check_list(fields.get("input_check", [])),
+            _check_list(fields.get("output_check", [])),
             fields.get("schema"),
         )
 
@@ -104,6 +104,12 @@ class SummarySpec:
             raise InvalidSpec(f"{path}: {error}") from error
 
 
+def _check_list(declared: object) -> tuple[CountCheck, ...]:
+    if not isinstance(declared, list | tuple):
+        raise InvalidSpec(f"expected a list of checks, not {declared!r}")
+    return tuple(map(CountCheck.from_mapping, declared))
+
+
 def _require_keys(fields: object, required: set[str], optional: set[str]) -> None:
     if not isinstance(fields, Mapping):
         raise InvalidSpec(f"expected a mapping, not {fields!r}")

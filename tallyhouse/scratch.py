@@ -35,13 +35,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-@cache
-def _application_folder(context: SparkContext, shared: str | None) -> str:
-    parent = shared or context.getCheckpointDir() or _single_machine_folder(context.master)
-    return make_temporary_folder(context, parent)
-
-
-def _single_machine_folder(master: str) -> str:
+def fallback_folder(master: str) -> str:
+    """Where to work if no shared folder is set, which only a single machine can do without."""
     if not re.fullmatch(r"local(\[.*\])?", master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     return tempfile.gettempdir()
+
+
+@cache
+def _application_folder(context: SparkContext, shared: str | None) -> str:
+    parent = shared or context.getCheckpointDir() or fallback_folder(context.master)
+    return make_temporary_folder(context, parent)

@@ -20,8 +20,7 @@ def sessions_with_times(spark: SparkSession, source: Source) -> DataFrame:
 def timestamped_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """Only the session rows that have a timestamp row: those from which active users are counted."""
     raw = RawTables(spark, source)
-    marked = joins.timed_rows(raw.sessions, raw.times.withColumn("matched", F.lit(True)))
-    return marked.where("matched").drop("matched")
+    return joins.timed_rows(raw.sessions, raw.times, "inner")
 
 
 def sessions_with_payments(spark: SparkSession, source: Source) -> DataFrame:

@@ -90,45 +90,48 @@ def dated_sessions(
 ) -> DataFrame:
     """The join of the session tables, in a form for reports that go on to aggregate it.
 
-    `periods` are named expressions of `ts`, such as its month: all that the report needs to tell
-    times apart by. A row stands for `weight` rows of the plain join, whose times run from
-    `first_ts` to `last_ts`, null being latest. With `transactions` it also carries its session's
-    `session_totals`, and `paid_only` treats a session without an amount as if it were undated.
+    `periods` are named expressions of `ts` with few values, such as its month: all that the report
+    needs to tell times apart by. A row stands for `weight` rows of the plain join, whose times run
+    from `first_ts` to `last_ts`, null being latest. With `transactions` it also carries its
+    session's `session_totals`, and `paid_only` drops the sessions without an amount.
 
     Usually this is the plain join, which shuffles each table once. But a session id that fills much
-    of two tables would make that join quadratic, so if the ids are skewed, each table is first
-    reduced to weighted rows and the ids that are still hot are salted.
+    of two tables would make that join quadratic, so the rows of such ids are first reduced to
+    weighted ones.
     """
     if paid_only:
         transactions = known_amounts(transactions)
         inputs = JoinInputs("sessionid", sessions=sessions, times=times, payments=transactions)
     else:
         inputs = JoinInputs("sessionid", sessions=sessions, times=times)
-    times = identified(inputs.narrowed("times"))
-    if not keep_undated:
-        sessions = identified(inputs.narrowed("sessions"))
+    how = "left" if keep_undated else "inner"
+
+    def with_totals(times: DataFrame) -> DataFrame:
+        if transactions is None:
+            return times
+        totals = session_totals(transactions)
+        return times.join(totals, "sessionid", "inner" if paid_only else "left")
 
-    moments = _time_spans(times, periods) if inputs.skewed else times
-    if transactions is not None:
-        how = "inner" if paid_only else "left"
-        moments = moments.join(session_totals(transactions), "sessionid", how)
+    def plain(sessions: DataFrame, times: DataFrame) -> DataFrame:
+        return _unweighted(sessions.join(with_totals(times), "sessionid", how), periods)
 
-    if inputs.skewed:
+    def weighted(sessions: DataFrame, times: DataFrame) -> DataFrame:
         copies = sessions.groupBy(*sessions.columns).agg(F.count("*").alias("copies"))
-        how = "left" if keep_undated else "inner"
-        joined = attach(copies, moments, ["sessionid"], how, hot_keys(sessions, "sessionid"))
-        return joined.withColumn("weight", F.col("copies") * F.ifnull("time_rows", F.lit(1)))
-    if keep_undated:
-        joined = inputs.left_join(sessions, moments)
-    else:
-        joined = sessions.join(moments, "sessionid")
-    own = {"weight": F.lit(1).cast("long"), "first_ts": F.col("ts"), "last_ts": F.col("ts")}
-    return joined.withColumns(own).select("*", *periods).drop("ts")
+        spans = with_totals(_time_spans(times, periods))
+        joined = inputs.salted_join(copies, spans, how, ["sessions"])
+        weight = F.col("copies") * F.coalesce("weight", F.lit(1))
+        return joined.withColumn("weight", weight).drop("copies")
+
+    if not keep_undated:
+        return inputs.route(inputs.narrowed("sessions"), inputs.narrowed("times"), plain, weighted)
+    rows = inputs.route(identified(sessions), inputs.narrowed("times"), plain, weighted)
+    undated = _unidentified(sessions).withColumn("ts", F.lit(None).cast("timestamp_ntz"))
+    return rows.unionByName(_unweighted(undated, periods), allowMissingColumns=True)
 
 
 def payer_totals(sessions: DataFrame, times: DataFrame, transactions: DataFrame) -> DataFrame:
     """The `TOTALS` of paid sessions as rows with `userid`, `channel` and `month`, to be added up."""
-    return _weighted(
+    return _multiplied(
         dated_sessions(sessions, times, session_month(), transactions=transactions, paid_only=True)
     )
 
@@ -139,7 +142,7 @@ def all_totals(sessions: DataFrame, times: DataFrame, transactions: DataFrame) -
         sessions, times, session_month(), keep_undated=True, transactions=transactions
     )
     net = F.when(F.isnull("transactions"), 0).otherwise(F.col("net_revenue"))
-    return _weighted(rows.withColumn("net_revenue", net))
+    return _multiplied(rows.withColumn("net_revenue", net))
 
 
 def user_revenue(sessions: DataFrame, times: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -159,52 +162,71 @@ def touches(sessions: DataFrame, times: DataFrame, transactions: DataFrame) -> D
 
     `amount` is the sum paid in the touch's session, null if it has no payment.
     """
-    rows = dated_sessions(
-        known_users(sessions), known_times(times), F.col("ts").alias("at"), transactions=transactions
-    )
-    distinct = rows.groupBy("userid", "sessionid", "channel", F.col("at").alias("ts"))
-    return distinct.agg(F.max("gross_revenue").alias("amount"))
+    inputs = JoinInputs("sessionid", sessions=known_users(sessions), times=known_times(times))
+    amounts = transactions.groupBy("sessionid").agg(F.sum("amount").alias("amount"))
+
+    def plain(sessions: DataFrame, times: DataFrame) -> DataFrame:
+        return sessions.join(amounts, "sessionid", "left").join(times, "sessionid").distinct()
 
+    def distinct_first(sessions: DataFrame, times: DataFrame) -> DataFrame:
+        owners = inputs.salted_join(sessions.distinct(), amounts, "left", ["sessions"])
+        return inputs.salted_join(owners, times.distinct(), "inner", ["sessions"], ["times"])
 
-def timed_rows(sessions: DataFrame, times: DataFrame) -> DataFrame:
-    """Every session row with each of its timestamp rows, or with a null `ts` if it has none."""
+    sessions, times = inputs.narrowed("sessions"), inputs.narrowed("times")
+    return inputs.route(sessions, times, plain, distinct_first)
+
+
+def timed_rows(sessions: DataFrame, times: DataFrame, how: str = "left") -> DataFrame:
+    """Every session row with each of its timestamp rows, as a `left` or an `inner` join."""
     inputs = JoinInputs("sessionid", sessions=sessions, times=times)
-    return inputs.left_join(sessions, inputs.narrowed("times"))
+    owners = identified(sessions) if how == "left" else inputs.narrowed("sessions")
+    rows = inputs.salted_join(owners, inputs.narrowed("times"), how, ["sessions"], ["times"])
+    if how == "left":
+        rows = rows.unionByName(_unidentified(sessions), allowMissingColumns=True)
+    return rows.select(*sessions.columns, "ts")
 
 
 def joined_rows(sessions: DataFrame, times: DataFrame, transactions: DataFrame) -> DataFrame:
     """`timed_rows`, each with every transaction that its timestamp row leads to."""
-    inputs = JoinInputs("sessionid", sessions=sessions, times=times, transactions=transactions)
-    return _chained(inputs, sessions, times, transactions)
+    tables = {"sessions": sessions, "times": times, "transactions": transactions}
+    rows = _chained(JoinInputs("sessionid", **tables), "left", *map(identified, tables.values()))
+    return _unidentified(sessions).unionByName(rows, allowMissingColumns=True)
 
 
 def paid_rows(
     sessions: DataFrame, times: DataFrame, transactions: DataFrame, wanted: DataFrame
 ) -> DataFrame:
     """The `joined_rows` with an amount: all whose session id is in `wanted`, and possibly more."""
-    tables = {"sessions": sessions, "times": times, "payments": known_amounts(transactions)}
+    tables = {"sessions": sessions, "times": times, "transactions": known_amounts(transactions)}
     inputs = JoinInputs("sessionid", wanted=wanted, **tables)
-    return known_amounts(_chained(inputs, *map(inputs.narrowed, tables)))
+    return _chained(inputs, "inner", *map(inputs.narrowed, tables))
 
 
 def _chained(
-    inputs: JoinInputs, sessions: DataFrame, times: DataFrame, transactions: DataFrame
+    inputs: JoinInputs, how: str, sessions: DataFrame, times: DataFrame, transactions: DataFrame
 ) -> DataFrame:
-    if inputs.skewed:
-        moments = materialize(inputs.left_join(identified(times), transactions))
-    else:
-        moments = identified(times).join(transactions, "sessionid", "left")
-    return inputs.left_join(sessions, moments)
+    moments = inputs.salted_join(times, transactions, how, ["times"], ["transactions"])
+    return inputs.salted_join(sessions, moments, how, ["sessions"], ["times", "transactions"])
+
+
+def _unidentified(sessions: DataFrame) -> DataFrame:
+    """The rows without a session id. They bypass a left join, which would send all to one task."""
+    return sessions.where(F.isnull("sessionid"))
 
 
 def _time_spans(times: DataFrame, periods: Sequence[Column]) -> DataFrame:
     all_dated = F.count("ts") == F.count("*")
     return times.groupBy("sessionid", *periods).agg(
-        F.count("*").alias("time_rows"),
+        F.count("*").alias("weight"),
         F.min("ts").alias("first_ts"),
         F.when(all_dated, F.max("ts")).alias("last_ts"),
     )
 
 
-def _weighted(rows: DataFrame) -> DataFrame:
+def _unweighted(rows: DataFrame, periods: Sequence[Column]) -> DataFrame:
+    own = {"weight": F.lit(1).cast("long"), "first_ts": F.col("ts"), "last_ts": F.col("ts")}
+    return rows.withColumns(own).select("*", *periods).drop("ts")
+
+
+def _multiplied(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.col(name) * F.col("weight") for name in TOTALS})

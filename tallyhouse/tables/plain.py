@@ -77,6 +77,8 @@ class Table(Relation):
             raise ValueError(f"{self} cannot be restored from itself")
         rows = snapshot.read()
         self.ensure(rows.schema)
+        if self.read().dtypes != rows.dtypes:
+            raise ValueError(f"{self} and {snapshot} have different columns")
         self.clear()
         self.append(rows)
 

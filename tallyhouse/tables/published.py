@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.scratch import materialize, unique_name
+from tallyhouse.settings import SHUFFLE_PARTITIONS
 from tallyhouse.tables.plain import column_list
 from tallyhouse.tables.relation import (
     Relation,
@@ -32,6 +33,9 @@ from tallyhouse.tables.relation import (
 
 Labels = Mapping[str, str | int]
 
+# The partition columns of a storage table. A Hive metastore cannot filter on a name that starts
+# with an underscore, so they are not hidden in the way that other columns are.
+_LOAD, _PART = "release_load", "release_part"
 _UNPARTITIONED = "all"
 _RELEASE_COMMENT = re.compile(r"/\* release (.*?) \*/")
 
@@ -41,7 +45,7 @@ class Release:
     """What the view shows. It is kept in a comment of the view, so it changes with the rows."""
 
     storage: str
-    """The table that holds the rows, partitioned by `_load` and `_part`."""
+    """The table that holds the rows, partitioned by load and part."""
 
     loads: dict[str, list[str]]
     """The current parts of each load."""
@@ -60,7 +64,7 @@ class Release:
         for load, parts in self.loads.items():
             loads_by_parts[tuple(parts)].append(load)
         terms = [
-            f"(_load IN ({_text_list(loads)}) AND _part IN ({_text_list(parts)}))"
+            f"({_LOAD} IN ({_text_list(loads)}) AND {_PART} IN ({_text_list(parts)}))"
             for parts, loads in loads_by_parts.items()
         ]
         return f"FROM {self.storage} WHERE {' OR '.join(terms) or 'false'}"
@@ -111,8 +115,8 @@ class PublishedTable(Relation):
             raise LookupError(f"{self} has not been published yet")
         rows = self.spark.sql(f"SELECT * {release.from_clause()}")
         if parts is not None:
-            rows = rows.where(F.col("_part").isin(list(parts)))
-        return rows.drop("_load", "_part")
+            rows = rows.where(F.col(_PART).isin(list(parts)))
+        return rows.drop(_LOAD, _PART)
 
     def labels(self) -> Labels:
         """The latest value of each label given since the table was last replaced."""
@@ -169,7 +173,7 @@ class PublishedTable(Relation):
         else:
             kept = Release(current.storage, current.without(parts), current.labels)
         new = self._write(rows, kept.storage)
-        stored_columns = self.spark.table(kept.storage).columns
+        stored_columns = self.spark.table(kept.storage).drop(_LOAD, _PART).columns
         visible = ", ".join(quote_name(c) for c in stored_columns if not c.startswith("_"))
         query = f"SELECT {visible} {new.from_clause()}"
         try:
@@ -214,10 +218,10 @@ class PublishedTable(Relation):
 
     def _ensure_storage(self, rows: DataFrame) -> str:
         """The storage table for rows of this shape, so that a replacement may change columns."""
-        layout = "PARTITIONED BY (_load string, _part string)"
+        layout = f"PARTITIONED BY ({_LOAD} string, {_PART} string)"
         if self._bucket_by is not None:
             key = quote_name(self._bucket_by)
-            buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            buckets = SHUFFLE_PARTITIONS.get(self.spark)
             layout += f" CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS"
         shape = f"{column_list(rows.schema)} USING parquet {layout}"
         digest = hashlib.sha256(shape.encode()).hexdigest()[:8]
@@ -232,15 +236,15 @@ class PublishedTable(Relation):
         return [quote_name(self.schema, self.name + match[1]) for match in matches]
 
     def _write(self, rows: DataFrame, storage: str) -> Release:
-        load = unique_name(f"{datetime.now(UTC):%Y%m%d_%H%M%S}")
+        load = f"{_LOAD} = " + quote_text(unique_name(f"{datetime.now(UTC):%Y%m%d_%H%M%S}"))
         if self._partition_by is None:
-            part = f"_part = '{_UNPARTITIONED}'"
+            part = f"{_PART} = {quote_text(_UNPARTITIONED)}"
         else:
-            part, rows = "_part", rows.withColumn("_part", self._part())
+            part, rows = _PART, rows.withColumn(_PART, self._part())
         if self._bucket_by is not None:
             rows = rows.hint("rebalance", self._bucket_by)
-        insert_by_name(rows, f"{storage} PARTITION (_load = '{load}', {part})")
-        return Release(storage, self._partitions(f"{storage} PARTITION (_load = '{load}')"), {})
+        insert_by_name(rows, f"{storage} PARTITION ({load}, {part})")
+        return Release(storage, self._partitions(f"{storage} PARTITION ({load})"), {})
 
     def _partitions(self, target: str) -> dict[str, list[str]]:
         loads: dict[str, list[str]] = {}
@@ -251,7 +255,7 @@ class PublishedTable(Relation):
 
 
 def _drop_statement(storage: str, load: str, parts: Collection[str]) -> str:
-    specs = (f"PARTITION (_load = {quote_text(load)}, _part = {quote_text(p)})" for p in parts)
+    specs = (f"PARTITION ({_LOAD} = {quote_text(load)}, {_PART} = {quote_text(p)})" for p in parts)
     return f"ALTER TABLE {storage} DROP {', '.join(specs)}"
 
 

@@ -1,6 +1,7 @@
 """What plain and published tables have in common: a name in the catalog."""
 
 import json
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,8 @@ def quote_name(*parts: str) -> str:
 
 def quote_text(text: str) -> str:
     """A SQL string literal, for the DDL statements that take no parameters."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    # Spark would fill in `${name}` as a variable even inside a literal.
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"
 
 
 def insert_by_name(rows: DataFrame, target: str) -> None:

@@ -1,7 +1,9 @@
 """Comparing Spark results with their SQL definitions, and with expected rows."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -42,6 +44,13 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple], ordered=False) ->
     assert len(found) == len(wanted), f"{len(found)} rows, not {len(wanted)}"
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan of `result` as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
 def _same(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         both_nan = math.isnan(left) and math.isnan(right)

@@ -5,9 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from tallyhouse.operators.joining import MIN_SIEVED_ROWS_SETTING
-from tallyhouse.operators.skew import MIN_HOT_ROWS_SETTING
+from tallyhouse.scratch import SHARED_FOLDER_SETTING
 from tallyhouse.session import session_builder
+from tallyhouse.settings import MIN_HOT_ROWS, MIN_SIEVED_ROWS
 from tallyhouse.sources.raw import SCHEMAS
 from tallyhouse.tables.warehouse import Warehouse
 from tests.inputs import awkward_tables, land_all
@@ -31,6 +31,8 @@ def spark(tmp_path_factory):
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
+    if session.conf.get(SHARED_FOLDER_SETTING, None) is None:
+        session.sparkContext.setCheckpointDir(str(home / "shared"))
     return session
 
 
@@ -54,8 +56,8 @@ def configure(spark):
 @pytest.fixture
 def as_if_large(configure):
     """Makes a few hundred rows take the paths for hot keys and large tables."""
-    configure(MIN_HOT_ROWS_SETTING, 5)
-    configure(MIN_SIEVED_ROWS_SETTING, 0)
+    configure(MIN_HOT_ROWS.name, 5)
+    configure(MIN_SIEVED_ROWS.name, 0)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
 

@@ -26,11 +26,11 @@ _ARROW_TYPES = {
 
 # Texts that differ only in case, padding or Unicode form, and two whose order by code point is not
 # their order in UTF-16.
-_CONFUSABLE = ["", "a", "A", "a ", "\ta", "é", "é", "É", "～", "\U0001f514"]
+_CONFUSABLE = ["", "a", "A", "a ", "\ta", "\u00e9", "e\u0301", "\u00c9", "\uff5e", "\U0001f514"]
 
 _ODD_BAR_TIMES = [
     *("", "NaT", "2023-05-32 00:00:00", "2023-02-29", "2023-6-1 00:00:00", " 2023-06-01", "2023"),
-    *("2023-06-1 00:00:00", "+023-06-01", "２023-06-01", "2023-06-01", "2023-06-01T00:00:00"),
+    *("2023-06-1 00:00:00", "+023-06-01", "\uff12023-06-01", "2023-06-01", "2023-06-01T00:00:00"),
     *("2023-06-01 24:00:00", "2023-06-01 00:60:00", "2023-03-12 02:30:00-05:00", "2024-02-29x"),
 ]
 
@@ -57,6 +57,16 @@ def land_all(folder: Path, tables: Tables, files: int = 1) -> str:
     return str(folder)
 
 
+def stored_bar(day: date, close: float, loaded_at: datetime | None) -> tuple:
+    """A row of `stock_info` in which only the date, close and load time vary."""
+    return ("ACME", day, 1.0, 100.0, 1.0, float(close), 500, loaded_at)
+
+
+def fetched_bar(day: date | str, close: float, fetched_at: datetime) -> tuple:
+    """The same bar as a row of `price_history`, from a market east of Greenwich."""
+    return ("ACME", f"{day} 00:00:00+09:00", 1.0, 100.0, 1.0, float(close), 500, 0, 0, fetched_at)
+
+
 def awkward_tables(seed: int = 0) -> Tables:
     """Small tables dense with nulls, ties, repeats and edge values, each with a hot key."""
     chance = random.Random(seed)
@@ -133,12 +143,12 @@ def _price_tables(chance: random.Random) -> Tables:
 def _downloads(chance: random.Random) -> list[tuple]:
     def body() -> str | None:
         if chance.random() < 0.2:
-            return chance.choice([None, "", "\n", "﻿", "name,gender", "name,gender\nAna,F"])
+            return chance.choice([None, "", "\n", "\ufeff", "name,gender", "name,gender\nAna,F"])
         lines = chance.choices(_GOOD_LINES, k=chance.randint(0, 6))
         if chance.random() < 0.4:
             lines.insert(chance.randint(0, len(lines)), chance.choice(_ODD_LINES))
         text = chance.choice(["\n", "\n", "\r\n", "\r"]).join(["name,gender", *lines])
-        padding = ["", "", "\n", "﻿", "　\n", "\u0085", "\x1c", " \r\n"]
+        padding = ["", "", "\n", "\ufeff", "\u3000\n", "\u0085", "\x1c", " \r\n"]
         return chance.choice(padding) + text + chance.choice(padding)
 
     paths = [*_CONFUSABLE, *(f"lists/{number}.csv" for number in range(15))]
