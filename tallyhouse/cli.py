@@ -1,4 +1,4 @@
-"""Run a Tallyhouse job. Each parameter of the job is an option; a failed job exits with status 1."""
+"""Run a Tallyhouse job, with its parameters as options. A failed job exits with status 1."""
 
 import argparse
 import inspect
@@ -41,7 +41,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
         command.add_argument("--into", type=_table_name, help="publish the result as SCHEMA.TABLE")
@@ -77,16 +78,21 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         parsing = {"type": _explaining(_PARSERS[kind])}
     # A scratch schema would be gone as soon as the command ends, so a real one must be named.
     required = parameter.default is parameter.empty or parameter.name == "schema"
-    has_plain_default = type(parameter.default) in (str, int, date, datetime)
     command.add_argument(
         "--" + parameter.name.replace("_", "-"),
         required=required,
         default=argparse.SUPPRESS,
-        help=f"{parameter.default} by default" if has_plain_default else _OPTION_HELP.get(parameter.name),
+        help=_option_help(parameter),
         **parsing,
     )
 
 
+def _option_help(parameter: inspect.Parameter) -> str | None:
+    if type(parameter.default) in (str, int, date, datetime):
+        return f"{parameter.default} by default"
+    return _OPTION_HELP.get(parameter.name)
+
+
 def _explaining(parse: Callable[[str], object]) -> Callable[[str], object]:
     """`parse`, but with its own message in the usage error."""
 

@@ -31,7 +31,7 @@ _EVENING_FROM_HOUR = 18
 def train_conversion_model(
     spark: SparkSession, source: Source, model_path: str, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Learn from the touches before `cutoff`, save the model in a new folder, return its weights."""
+    """Learn from the touches before `cutoff`, save the model in a new folder, show its weights."""
     touches = _touches(RawTables(spark, source), F.col("ts") < wall_clock(cutoff))
     past = materialize(
         touches.groupBy("userid", joins.session_day(), "channel", "weekend", "evening", "paid").agg(

@@ -21,7 +21,8 @@ def channel_revenue_forecast(spark: SparkSession, source: Source, months: int =
     raw = RawTables(spark, source)
     paid = joins.payer_totals(raw.sessions, joins.known_times(raw.times), raw.transactions)
     history = materialize(joins.add_up(paid, "channel", "month"))
-    first, last = (F.lit(m).cast("date") for m in history.agg(F.min("month"), F.max("month")).first())
+    span = history.agg(F.min("month"), F.max("month")).first()
+    first, last = (F.lit(month).cast("date") for month in span)
 
     length = (month_number(last) - month_number(first) + 1).cast("double")
     from_middle = month_number("month") - (month_number(first) + month_number(last)) / 2

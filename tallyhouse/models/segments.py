@@ -57,7 +57,8 @@ def _user_values(raw: RawTables) -> DataFrame:
 
 
 def _clustered(users: DataFrame, segments: int) -> DataFrame:
-    coordinates = [F.col("recency_days"), F.log("sessions"), F.log1p(F.greatest("revenue", F.lit(0)))]
+    spending = F.log1p(F.greatest("revenue", F.lit(0)))
+    coordinates = [F.col("recency_days"), F.log("sessions"), spending]
     spreads = users.agg(*(F.array(F.avg(c), F.stddev_pop(c)) for c in coordinates)).first()
     if not any(deviation for _, deviation in spreads):
         return users.withColumn("segment", F.lit(1))
@@ -68,7 +69,8 @@ def _clustered(users: DataFrame, segments: int) -> DataFrame:
     centres = model.clusterCenters()
     ranking = sorted(range(len(centres)), key=lambda i: tuple(centres[i][::-1]), reverse=True)
     numbers = F.lit([ranking.index(i) + 1 for i in range(len(centres))])
-    return model.transform(points).select(*users.columns, numbers[F.col("prediction")].alias("segment"))
+    segment = numbers[F.col("prediction")].alias("segment")
+    return model.transform(points).select(*users.columns, segment)
 
 
 def _standardised(value: Column, mean: float, deviation: float) -> Column:

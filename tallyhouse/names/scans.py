@@ -51,7 +51,7 @@ def scan_csv_records(spark: SparkSession, source: Source, strict: bool = False)
 def malformed_csv_lines(spark: SparkSession, source: Source) -> DataFrame:
     """The CSV lines with a stray quote or other than two fields, each with its file."""
     lines = _csv_lines(spark, source, strict=False)
-    return lines.where(F.isnotnull("malformed_line")).select("file_id", "source_path", "malformed_line")
+    return lines.where(F.isnotnull("malformed_line")).drop(*FIELDS)
 
 
 def _csv_lines(spark: SparkSession, source: Source, strict: bool) -> DataFrame:

@@ -52,7 +52,7 @@ def nps_keyed_load(
 
 
 def nps_key_check(spark: SparkSession, source: Source, keys: Sequence[str] = KEY) -> DataFrame:
-    """Every missing or repeated key among the waiting answers; a strict load needs there to be none."""
+    """Every missing or repeated key among the waiting answers; a strict load allows none."""
     return key_violations(RawTables(spark, source).answers, keys)
 
 

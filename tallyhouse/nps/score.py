@@ -39,6 +39,11 @@ def score_by(current: DataFrame, period: Column) -> DataFrame:
     )
 
 
+def daily_score(answers: DataFrame) -> DataFrame:
+    """The score of each calendar date, from every id's latest answer."""
+    return score_by(current_answers(answers), F.to_date("created_at").alias("survey_date"))
+
+
 def nps_categories(spark: SparkSession, source: Source) -> DataFrame:
     """Each id's current answer with its category, from which to follow up with detractors."""
     return current_answers(RawTables(spark, source).answers).withColumn("category", category())

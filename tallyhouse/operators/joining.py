@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from math import isqrt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import sum_or_zero
@@ -38,16 +38,21 @@ class JoinInputs:
         self._spark = next(iter(tables.values())).sparkSession
 
         fraction = sample_fraction(self._spark)
-        per_key = self._sampled_rows_per_key(fraction)
-        totals = per_key.agg(*(sum_or_zero(c).alias(c) for c in per_key.columns[1:])).first()
-        self._sizes = {name: round(totals[name] / fraction) for name in tables}
-
+        per_key, overall = self._sampled_rows_per_key(fraction), Observation()
+        largest = (
+            per_key.observe(overall, *(sum_or_zero(c).alias(c) for c in per_key.columns[1:]))
+            .where(F.col("_rows") >= _TELLING_KEY)
+            .orderBy(F.desc("_rows"))
+            .take(MAX_LISTED_KEYS)
+        )
+        totals = overall.get
         harmless_pairs = _MAX_HARMLESS_PEERS * fraction * max(totals["_rows"], _TELLING_SAMPLE)
+        unlisted_pairs = totals["_pairs"] - sum(row["_pairs"] for row in largest)
+
         self.skewed = totals["_pairs"] > harmless_pairs
-        largest_first = per_key.where(F.col("_rows") >= _TELLING_KEY).orderBy(F.desc("_rows"))
-        self._listed = largest_first.take(MAX_LISTED_KEYS) if self.skewed else []
-        unlisted_pairs = totals["_pairs"] - sum(row["_pairs"] for row in self._listed)
+        self._listed = largest if self.skewed else []
         self._list_is_complete = unlisted_pairs <= harmless_pairs
+        self._sizes = {name: round(totals[name] / fraction) for name in tables}
 
     def narrowed(self, name: str) -> DataFrame:
         """The table `name`, with at least those rows whose key occurs in all the other tables.

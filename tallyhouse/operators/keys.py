@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import sum_or_zero
-from tallyhouse.operators.skew import attach
+from tallyhouse.operators.skew import attach, hot_keys
 
 
 def any_null(columns: Sequence[str]) -> Column:
@@ -60,4 +60,5 @@ def screen_inserts(offered: DataFrame, stored: DataFrame, keys: Sequence[str]) -
         .when(F.col("_taken"), "key_taken")
         .when(F.col("_claims").isNotNull(), "key_contested")
     )
-    return attach(new, disputed, keys).select(*offered.columns, reason.alias("reason"))
+    judged = attach(new, disputed, keys, hot=hot_keys(offered, *keys))
+    return judged.select(*offered.columns, reason.alias("reason"))

@@ -4,6 +4,8 @@ Spark evaluates a window partition in one task, which fails for a guest account
 of all sessions. `GroupWindow` gives ordinary groups that plain window. Hot groups are range
 partitioned into blocks; each block is a window of its own and receives what it needs to know of
 the other blocks (the rows before it, the value just before it) from a table of block summaries.
+The number of partitions is fixed, since a hot group's rows compress so well that adaptive execution
+would merge its blocks again.
 
     by_user = GroupWindow.sized_by(sessions, "userid")
     by_user.apply(rows, ["ts"], seq=row_number(), previous_channel=previous("channel"))
@@ -50,11 +52,6 @@ class GroupWindow:
         """Split the groups that are hot in `table`, a cheap stand-in for the rows to come."""
         return cls(keys, hot_keys(table, *keys))
 
-    @classmethod
-    def always_split(cls, *keys: str) -> Self:
-        """Split every group, for keys that are known to have only a few values."""
-        return cls(keys, F.lit(True))
-
     def prepared(self, rows: DataFrame) -> DataFrame:
         """Costly `rows` made ready for `apply`, which reads them again if some groups are hot."""
         return rows if self.hot is None else materialize(rows)
@@ -83,7 +80,7 @@ class GroupWindow:
         # The partition that a row comes from spreads exact copies, and is the same in a retried
         # task. The blocks are written out because each evaluation would draw new range bounds.
         ranged = rows.withColumn(_BLOCK, F.spark_partition_id()).repartitionByRange(
-            *self.keys, *sort, _BLOCK
+            SHUFFLE_PARTITIONS.get(rows.sparkSession), *self.keys, *sort, _BLOCK
         )
         block = F.struct(*self.keys, F.spark_partition_id().alias("_range"))
         places = {_BLOCK: block, _POSITION: F.monotonically_increasing_id()}
@@ -94,7 +91,6 @@ class GroupWindow:
         # Blocks are ranges, so a group has at most one summary per shuffle partition.
         across = Window.partitionBy(*(F.col(_BLOCK)[key] for key in self.keys)).orderBy(_BLOCK)
         carries = summaries.withColumns({n: v.carry(F.col(n), across) for n, v in values.items()})
-        # Sorted blocks compress so well that adaptive execution would merge them again.
         spread = blocks.repartition(SHUFFLE_PARTITIONS.get(blocks.sparkSession), _BLOCK)
         within = Window.partitionBy(_BLOCK).orderBy(_POSITION)
         results = {n: v.value(F.col(n), within) for n, v in values.items()}

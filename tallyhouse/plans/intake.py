@@ -82,7 +82,8 @@ def register_raw_tables(
     for table in tables:
         columns = ", ".join(map(quote_name, raw.read(table).columns))
         files = quote_name("parquet", raw.path(table))
-        spark.sql(f"CREATE OR REPLACE VIEW {quote_name(home, table)} AS SELECT {columns} FROM {files}")
+        view = quote_name(home, table)
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {files}")
     return spark.table(quote_name(home, tables[0]))
 
 

@@ -94,7 +94,9 @@ class SummaryBuild:
         return self.raw.spark.sql(text, **tables)
 
 
-def run_specs(specs: Sequence[SummarySpec], raw: RawTables, warehouse: Warehouse) -> list[SummaryBuild]:
+def run_specs(
+    specs: Sequence[SummarySpec], raw: RawTables, warehouse: Warehouse
+) -> list[SummaryBuild]:
     """Try each spec in turn, so that one that fails does not hold up the others.
 
     A failed check shows in the returned builds. Other errors are raised together at the end.

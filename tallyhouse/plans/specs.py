@@ -96,7 +96,7 @@ class SummarySpec:
 
     @classmethod
     def from_file(cls, path: str | Path) -> Self:
-        """The spec in a `.json` file, or in any other file as a Python literal, which is not run."""
+        """The spec in a `.json` file, or in any other as a Python literal, which is not run."""
         parse = json.loads if Path(path).suffix == ".json" else ast.literal_eval
         try:
             return cls.from_mapping(parse(Path(path).read_text(encoding="utf-8")))

@@ -3,9 +3,8 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.nps.score import current_answers, score_by
+from tallyhouse.nps.score import daily_score
 from tallyhouse.plans.runner import SummaryBuild, check_report, run_specs
 from tallyhouse.plans.specs import CountCheck, SummarySpec
 from tallyhouse.sessions.activity import monthly_active_users
@@ -39,7 +38,7 @@ MAU_SUMMARY = non_empty_summary(
 )
 NPS_SUMMARY = non_empty_summary(
     "nps_summary",
-    lambda raw: score_by(current_answers(raw.answers), F.to_date("created_at").alias("survey_date")),
+    lambda raw: daily_score(raw.answers),
     ["nps_responses"],
 )
 DAILY_BOOKINGS = non_empty_summary(

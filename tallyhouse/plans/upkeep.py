@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.literal import literal_table
 from tallyhouse.tables.plain import Table
+from tallyhouse.tables.published import PublishedTable
+from tallyhouse.tables.relation import Relation
 from tallyhouse.tables.warehouse import Warehouse
 
 STATE_COLUMNS = "table_exists boolean, row_count bigint, column_count int"
 
 
-def table_state(table: Table) -> tuple[bool, int | None, int | None]:
+def table_state(table: Relation) -> tuple[bool, int | None, int | None]:
     """The `STATE_COLUMNS` of a table, as read from it now."""
     if not table.exists():
         return False, None, None
@@ -54,11 +56,18 @@ def restore_table(spark: SparkSession, schema: str, table: str, snapshot: str) -
     return _report(target)
 
 
+def compact_table(spark: SparkSession, schema: str, table: str) -> DataFrame:
+    """Rewrite a published table that has had many appends into few files; no row changes."""
+    target = PublishedTable(spark, schema, table)
+    target.compact()
+    return _report(target)
+
+
 def cleanup_statements(spark: SparkSession, schema: str, table: str) -> DataFrame:
     """List, without running it, the SQL that frees the superseded rows of a published table."""
-    statements = Warehouse(spark, schema).published(table).cleanup_statements()
+    statements = PublishedTable(spark, schema, table).cleanup_statements()
     return literal_table(spark, [(statement,) for statement in statements], "statement string")
 
 
-def _report(table: Table) -> DataFrame:
+def _report(table: Relation) -> DataFrame:
     return literal_table(table.spark, [table_state(table)], STATE_COLUMNS)

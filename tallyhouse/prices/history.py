@@ -35,7 +35,8 @@ def numbered_price_versions(spark: SparkSession, source: Source) -> DataFrame:
 
 def close_price_drift(spark: SparkSession, source: Source) -> DataFrame:
     """Each fetched close beside the first and the last that were fetched for the same bar."""
-    closes = bars.fetched_bars(RawTables(spark, source).fetches).select(*KEY, VERSION, "close_price")
+    fetched = bars.fetched_bars(RawTables(spark, source).fetches)
+    closes = fetched.select(*KEY, VERSION, "close_price")
     return GroupWindow.sized_by(closes, *KEY).apply(
         closes,
         [VERSION, "close_price"],
@@ -84,7 +85,8 @@ def price_gap_report(spark: SparkSession, source: Source) -> DataFrame:
 
     Market holidays count as missing. A symbol's window holds one row per date, whatever its size.
     """
-    known = all_price_versions(spark, source).select(*KEY).where(F.isnotnull("trade_date")).distinct()
+    dated = all_price_versions(spark, source).where(F.isnotnull("trade_date"))
+    known = dated.select(*KEY).distinct()
     day_before = F.lag("trade_date").over(Window.partitionBy("symbol").orderBy("trade_date"))
     pairs = known.select(
         "symbol", day_before.alias("date_before"), F.col("trade_date").alias("date_after")
@@ -98,7 +100,7 @@ def price_monthly_summary(spark: SparkSession, source: Source) -> DataFrame:
 
     A day whose latest version lacks four finite, positive prices is left out.
     """
-    current = bars.latest_bars(RawTables(spark, source).stored_prices.where(F.isnotnull("trade_date")))
+    current = current_prices(spark, source).where(F.isnotnull("trade_date"))
     monthly = (
         current.where(bars.has_finite_prices() & (F.least(*PRICES) > 0))
         .groupBy("symbol", month_start("trade_date").alias("month"))

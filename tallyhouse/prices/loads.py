@@ -12,6 +12,7 @@ from tallyhouse.operators.ranking import keep_latest
 from tallyhouse.prices import bars
 from tallyhouse.prices.bars import COLUMNS, KEY, VALUES, VERSION
 from tallyhouse.scratch import unique_name
+from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.raw import SCHEMAS, RawTables, Source
 from tallyhouse.tables.plain import LOAD_TIME, Table, load_time
 from tallyhouse.tables.published import PublishedTable
@@ -74,8 +75,8 @@ def price_incremental_upsert(
     """Merge the fetched bars into the price table, so that the latest version of each wins.
 
     A new table starts from the source's `stock_info`. Bars are stamped with their fetch time, which
-    makes a rerun harmless; with `loaded_at`, each bar's latest fetch gets that stamp instead. Values
-    are copied however implausible. Rows without a readable date go to `<table>_unreadable`.
+    makes a rerun harmless; with `loaded_at`, each bar's latest fetch gets that stamp instead.
+    Values are copied however implausible. Rows without a readable date go to `<table>_unreadable`.
     """
     raw, warehouse = RawTables(spark, source), Warehouse(spark, schema)
     warehouse.publish(f"{table}_unreadable", bars.unreadable(raw.fetches))
@@ -99,6 +100,19 @@ def price_reload(
     return prices.withColumn("reloaded", F.col(VERSION).eqNullSafe(wall_clock(now))).drop(VERSION)
 
 
+def export_price_updates(
+    spark: SparkSession, source: Source, database: Database, table: str = "stock_info"
+) -> DataFrame:
+    """Merge the fetched bars into a price table of an external database, in one transaction.
+
+    Spark reduces the fetches to the latest of each bar, so only those are sent, and the stored
+    table is never read. Returns the bars that were sent.
+    """
+    latest = bars.latest_bars(bars.fetched_bars(RawTables(spark, source).fetches))
+    database.upsert(latest, table, KEY, VERSION, column_types="symbol varchar(255)")
+    return latest
+
+
 def price_upsert_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Preview a load: would each fetched bar be an `insert`, `update`, `restamp` or `ignore`?"""
     raw = RawTables(spark, source)

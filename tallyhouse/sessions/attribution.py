@@ -17,9 +17,13 @@ from tallyhouse.sources.raw import RawTables, Source
 # cancel exactly, where doubles would leave a residue on touches that earned nothing.
 _SHARE = "decimal(38, 16)"
 
+# The kinds of `edge` on a user's timeline. They order equal times so that a window includes both
+# its ends, and as factors they subtract a count at its opening from that at its closing.
+_OPENS, _TOUCH, _CLOSES = -1, 0, 1
+
 
 def first_last_touch_revenue(spark: SparkSession, source: Source) -> DataFrame:
-    """Each known user's whole revenue, credited once to their first channel and once to their last."""
+    """Each known user's whole revenue, credited to their first channel and again to their last."""
     raw = RawTables(spark, source)
     rows = joins.dated_sessions(
         joins.known_users(raw.sessions), raw.times, keep_undated=True, transactions=raw.transactions
@@ -48,20 +52,15 @@ def linear_touch_attribution(
     the touches in each payment's window, the other adds the shares of the windows around a touch.
     """
     raw = RawTables(spark, source)
-    touches = materialize(joins.touches(raw.sessions, raw.times, raw.transactions).drop("sessionid"))
-    by_user = GroupWindow.sized_by(touches, "userid")
-    lookback, edge = timedelta(days=lookback_days), F.col("edge")
-
-    paid = touches.where(F.isnotnull("amount"))
-    purchases = paid.groupBy("userid", F.col("ts").alias("paid_at")).agg(F.sum("amount").alias("sum"))
-    timeline = _with_windows(touches.select("userid", "ts"), purchases, lookback)
-    counted = by_user.apply(timeline, ["ts", "edge"], seen=windows.running_sum(1 - F.abs(edge)))
-    share = F.col("sum").cast("decimal(19, 0)") / F.sum(edge * F.col("seen"))
-    shares = counted.where(edge != 0).groupBy(*purchases.columns).agg(share.cast(_SHARE).alias("share"))
-
-    timeline = _with_windows(touches.drop("amount"), by_user.prepared(shares.drop("sum")), lookback)
-    credit = windows.running_sum(F.when(edge < 0, F.col("share")).otherwise(-F.col("share")))
-    credited = by_user.apply(timeline.drop("paid_at"), ["ts", "edge"], credit=credit).where(edge == 0)
+    touches = joins.touches(raw.sessions, raw.times, raw.transactions)
+    touches = materialize(touches.drop("sessionid"))
+    by_user, lookback = GroupWindow.sized_by(touches, "userid"), timedelta(days=lookback_days)
+    shares = by_user.prepared(_shares_per_touch(touches, by_user, lookback))
+
+    change = F.when(F.col("edge") == _OPENS, F.col("share")).otherwise(-F.col("share"))
+    timeline = _with_windows(touches.drop("amount"), shares, lookback).drop("paid_at")
+    running = by_user.apply(timeline, ["ts", "edge"], credit=windows.running_sum(change))
+    credited = running.where(F.col("edge") == _TOUCH)
     return credited.groupBy("channel").agg(
         F.count("*").alias("touches"), F.sum("credit").cast("double").alias("credited_revenue")
     )
@@ -123,13 +122,13 @@ def _journeys(raw: RawTables, **values: windows.WindowValue) -> DataFrame:
 
     `values` are window functions over all of the user's touches.
     """
-    by_user = GroupWindow.sized_by(joins.known_users(raw.sessions), "userid")
-    touches = by_user.prepared(joins.touches(raw.sessions, raw.times, raw.transactions))
     converts = F.isnotnull("amount")
     paid_so_far = windows.running_sum(converts.cast("int"))
-    ordered = by_user.apply(touches, joins.SESSION_ORDER, paid_so_far=paid_so_far, **values)
+    touches = joins.touches(
+        raw.sessions, raw.times, raw.transactions, paid_so_far=paid_so_far, **values
+    )
     none_paid_before = F.col("paid_so_far") == converts.cast("int")
-    return ordered.where(none_paid_before).withColumn("converts", converts)
+    return touches.where(none_paid_before).withColumn("converts", converts)
 
 
 def _state(kind: str, channel: Column | None = None) -> Column:
@@ -137,9 +136,28 @@ def _state(kind: str, channel: Column | None = None) -> Column:
     return F.struct(F.lit(kind).alias("kind"), F.lit(channel).cast("string").alias("channel"))
 
 
+def _shares_per_touch(touches: DataFrame, by_user: GroupWindow, lookback: timedelta) -> DataFrame:
+    """For each `userid` and `paid_at`, the `share` that every touch in the window receives."""
+    purchases = (
+        touches.where(F.isnotnull("amount"))
+        .groupBy("userid", F.col("ts").alias("paid_at"))
+        .agg(F.sum("amount").alias("amount"))
+    )
+    is_touch = F.col("edge") == _TOUCH
+    timeline = _with_windows(touches.select("userid", "ts"), purchases, lookback)
+    running = by_user.apply(
+        timeline, ["ts", "edge"], touches_so_far=windows.running_sum(is_touch.cast("int"))
+    )
+    touches_in_window = F.sum(F.col("edge") * F.col("touches_so_far"))
+    share = F.col("amount").cast("decimal(19, 0)") / touches_in_window
+    per_purchase = running.where(~is_touch).groupBy(*purchases.columns)
+    return per_purchase.agg(share.cast(_SHARE).alias("share")).drop("amount")
+
+
 def _with_windows(touches: DataFrame, purchases: DataFrame, lookback: timedelta) -> DataFrame:
-    """The touches, with `edge` 0, and where each purchase's window opens (-1) and closes (1)."""
-    opening = F.struct((F.col("paid_at") - F.lit(lookback)).alias("ts"), F.lit(-1).alias("edge"))
-    closing = F.struct(F.col("paid_at").alias("ts"), F.lit(1).alias("edge"))
+    """The touches, and each purchase twice: at the `ts` where its window opens, and closes."""
+    paid_at = F.col("paid_at")
+    opening = F.struct((paid_at - F.lit(lookback)).alias("ts"), F.lit(_OPENS).alias("edge"))
+    closing = F.struct(paid_at.alias("ts"), F.lit(_CLOSES).alias("edge"))
     edges = purchases.select("*", F.inline(F.array(opening, closing)))
-    return touches.withColumn("edge", F.lit(0)).unionByName(edges, allowMissingColumns=True)
+    return touches.withColumn("edge", F.lit(_TOUCH)).unionByName(edges, allowMissingColumns=True)

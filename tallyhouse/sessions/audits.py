@@ -12,7 +12,7 @@ from tallyhouse.sources.raw import RawTables, Source
 
 
 def session_key_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """Sessions by whether each table has none, one or many rows of them, and the rows they join to."""
+    """Sessions by whether each table has none, one or many of their rows, and the rows joined."""
     users, times, transactions = F.col("users"), F.col("times"), F.col("transactions")
     joined = F.when(times == 0, users).otherwise(users * times * F.greatest(transactions, F.lit(1)))
     return (
@@ -27,7 +27,7 @@ def session_key_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def revenue_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
-    """The gap between booked payments and reported gross revenue, by what loses or multiplies it."""
+    """The gap between booked payments and reported gross revenue, by its cause in the joins."""
     users, times = F.col("users"), F.col("times")
     status = (
         F.when(F.isnull("sessionid"), "no_sessionid")

@@ -11,7 +11,8 @@ from tallyhouse.sources.raw import RawTables, Source
 
 def channel_directory(spark: SparkSession, source: Source) -> DataFrame:
     """Every spelling of a channel with its rows, sorted so that near-duplicates stand together."""
-    counts = RawTables(spark, source).sessions.groupBy("channel").agg(F.count("*").alias("sessions"))
+    by_channel = RawTables(spark, source).sessions.groupBy("channel")
+    counts = by_channel.agg(F.count("*").alias("sessions"))
     return counts.orderBy(F.asc_nulls_last("channel"))
 
 
@@ -62,7 +63,8 @@ def payment_states(spark: SparkSession, source: Source) -> DataFrame:
 
 def channels_by_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """The channels that have a payment, by gross revenue, largest first."""
-    revenue = joins.add_up(_payer_totals(spark, source), "channel").select("channel", "gross_revenue")
+    totals = joins.add_up(_payer_totals(spark, source), "channel")
+    revenue = totals.select("channel", "gross_revenue")
     return revenue.orderBy(F.desc("gross_revenue"), F.asc_nulls_last("channel"))
 
 
@@ -102,7 +104,8 @@ def _payer_totals(spark: SparkSession, source: Source) -> DataFrame:
 
 def _users_and_payers(spark: SparkSession, source: Source, key: str) -> DataFrame:
     raw = RawTables(spark, source)
-    per_user = joins.add_up(joins.all_totals(raw.sessions, raw.times, raw.transactions), key, "userid")
+    totals = joins.all_totals(raw.sessions, raw.times, raw.transactions)
+    per_user = joins.add_up(totals, key, "userid")
     return per_user.groupBy(key).agg(joins.unique_users(), joins.paid_users())
 
 

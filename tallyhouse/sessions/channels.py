@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import windows
 from tallyhouse.operators.skew import attach
-from tallyhouse.operators.windows import GroupWindow
 from tallyhouse.scratch import materialize
 from tallyhouse.sessions import joins
 from tallyhouse.sources.raw import RawTables, Source
@@ -29,13 +28,6 @@ def merge_user_ends(table: PublishedTable, ends: DataFrame) -> None:
     table.merge(ends, _outermost)
 
 
-def sessions_in_order(raw: RawTables, **values: windows.WindowValue) -> DataFrame:
-    """Every session row with its times, and window `values` over its user's rows."""
-    by_user = GroupWindow.sized_by(raw.sessions, "userid")
-    rows = by_user.prepared(joins.timed_rows(raw.sessions, raw.times))
-    return by_user.apply(rows, joins.SESSION_ORDER, **values)
-
-
 def first_last_channel(spark: SparkSession, source: Source) -> DataFrame:
     """The channel of each user's first and last session.
 
@@ -58,8 +50,10 @@ def channel_switch_matrix(spark: SparkSession, source: Source) -> DataFrame:
 
 def session_touch_sequence(spark: SparkSession, source: Source) -> DataFrame:
     """Each user's sessions numbered from both ends, with the first, previous and last channel."""
-    numbered = sessions_in_order(
-        RawTables(spark, source),
+    raw = RawTables(spark, source)
+    numbered = joins.timed_rows(
+        raw.sessions,
+        raw.times,
         seq=windows.row_number(),
         user_rows=windows.group_sum(F.lit(1)),
         first_channel=windows.first("channel"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_label, quarter_label
 from tallyhouse.operators import windows
 from tallyhouse.operators.windows import GroupWindow
+from tallyhouse.scratch import materialize
 from tallyhouse.sessions import joins
 from tallyhouse.sources.raw import RawTables, Source
 from tallyhouse.tables.warehouse import Warehouse
@@ -56,7 +57,7 @@ def reach(sketches: DataFrame, *periods: Column) -> DataFrame:
 def approx_channel_reach(
     spark: SparkSession, source: Source, schema: str | None = None
 ) -> DataFrame:
-    """Publish `daily_channel_reach`, and estimate from it the users per month, quarter and in all."""
+    """Publish `daily_channel_reach`; estimate from it the users per month, quarter and in all."""
     raw = RawTables(spark, source)
     sketches = daily_reach_sketches(raw.sessions, raw.times)
     stored = Warehouse(spark, schema).publish("daily_channel_reach", sketches)
@@ -76,12 +77,12 @@ def approx_amount_quantiles(spark: SparkSession, source: Source) -> DataFrame:
         raw.sessions.drop("userid"), raw.times, transactions=raw.transactions, paid_only=True
     )
     amounts = joins.known_amounts(raw.transactions).groupBy("sessionid", "amount").count()
-    histogram = (
+    histogram = materialize(
         paid.join(amounts, "sessionid")
         .groupBy("channel", "amount")
         .agg(F.sum(F.col("count") * weight).alias("weight"))
     )
-    ranked = GroupWindow.always_split("channel").apply(
+    ranked = GroupWindow.sized_by(histogram, "channel").apply(
         histogram, ["amount"], rank=windows.running_sum(weight), total=windows.group_sum(weight)
     )
 
@@ -99,11 +100,16 @@ def approx_heavy_users(spark: SparkSession, source: Source, one_in: int = 1000)
 
     A Misra-Gries summary names at most twice `one_in` candidates, and misses no heavy account. A
     second scan counts just those, so the counts are exact and no other user is ever shuffled.
+    Spark's summary allows `one_in` up to 5,000.
     """
-    users = RawTables(spark, source).sessions.where(F.isnotnull("userid"))
-    candidates = users.freqItems(["userid"], 0.5 / one_in).first()[0]
-    candidate = F.when(F.col("userid").isin(candidates), F.col("userid"))
-    counts = users.groupBy(candidate.alias("userid")).agg(F.count("*").alias("rows_estimate"))
+    users = joins.known_users(RawTables(spark, source).sessions)
+    summary = users.freqItems(["userid"], 0.5 / one_in)
+    candidates = F.broadcast(summary.select(F.explode("userid_freqItems").alias("candidate")))
+    counts = (
+        users.join(candidates, F.col("userid") == F.col("candidate"), "left")
+        .groupBy(F.col("candidate").alias("userid"))
+        .agg(F.count("*").alias("rows_estimate"))
+    )
     totalled = counts.withColumn("total_rows", F.sum("rows_estimate").over(Window.partitionBy()))
     is_heavy = F.col("rows_estimate") * one_in >= F.col("total_rows")
     return totalled.where(F.col("userid").isNotNull() & is_heavy)

@@ -7,7 +7,6 @@ from tallyhouse.functions.dates import second_label
 from tallyhouse.operators import windows
 from tallyhouse.operators.ranking import keep_first
 from tallyhouse.sessions import joins
-from tallyhouse.sessions.channels import sessions_in_order
 from tallyhouse.sources.raw import RawTables, Source
 
 
@@ -18,9 +17,9 @@ def sessions_with_times(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def timestamped_sessions(spark: SparkSession, source: Source) -> DataFrame:
-    """Only the session rows that have a timestamp row: those from which active users are counted."""
+    """Only the session rows that have a timestamp row, from which active users are counted."""
     raw = RawTables(spark, source)
-    return joins.timed_rows(raw.sessions, raw.times, "inner")
+    return joins.timestamped_rows(raw.sessions, raw.times)
 
 
 def sessions_with_payments(spark: SparkSession, source: Source) -> DataFrame:
@@ -37,12 +36,14 @@ def first_sessions(spark: SparkSession, source: Source) -> DataFrame:
 
 def sessions_by_first_channel(spark: SparkSession, source: Source) -> DataFrame:
     """Each session beside the channel by which its user first came."""
-    return sessions_in_order(RawTables(spark, source), first_channel=windows.first("channel"))
+    raw = RawTables(spark, source)
+    return joins.timed_rows(raw.sessions, raw.times, first_channel=windows.first("channel"))
 
 
 def sessions_by_last_channel(spark: SparkSession, source: Source) -> DataFrame:
     """Each session beside the channel on which its user was last seen."""
-    return sessions_in_order(RawTables(spark, source), last_channel=windows.last("channel"))
+    raw = RawTables(spark, source)
+    return joins.timed_rows(raw.sessions, raw.times, last_channel=windows.last("channel"))
 
 
 def session_times_as_text(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,6 +1,6 @@
 """The joins of the session tables, from which all session reports start."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.ordering import nulls_last_key
 from tallyhouse.operators.joining import JoinInputs
-from tallyhouse.operators.skew import attach, hot_keys
+from tallyhouse.operators.windows import GroupWindow, WindowValue
 from tallyhouse.scratch import materialize
 
 SESSION_ORDER = ("ts", "sessionid", "channel")
@@ -71,7 +71,7 @@ def add_up(totals: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def session_totals(transactions: DataFrame) -> DataFrame:
-    """Per session: its `transactions`, the `payments` among them that have an amount, and revenue."""
+    """Each session's `transactions`, the `payments` among them with an amount, and revenue."""
     return transactions.groupBy("sessionid").agg(
         F.count("*").alias("transactions"),
         F.count("amount").alias("payments"),
@@ -130,14 +130,14 @@ def dated_sessions(
 
 
 def payer_totals(sessions: DataFrame, times: DataFrame, transactions: DataFrame) -> DataFrame:
-    """The `TOTALS` of paid sessions as rows with `userid`, `channel` and `month`, to be added up."""
+    """The `TOTALS` of paid sessions as rows with `userid`, `channel` and `month`, to add up."""
     return _multiplied(
         dated_sessions(sessions, times, session_month(), transactions=transactions, paid_only=True)
     )
 
 
 def all_totals(sessions: DataFrame, times: DataFrame, transactions: DataFrame) -> DataFrame:
-    """`payer_totals`, but of all sessions. An unpaid one adds null to gross and 0 to net revenue."""
+    """`payer_totals` of all sessions. An unpaid one adds null to gross and 0 to net revenue."""
     rows = dated_sessions(
         sessions, times, session_month(), keep_undated=True, transactions=transactions
     )
@@ -157,12 +157,16 @@ def visits(sessions: DataFrame, times: DataFrame, period: Column) -> DataFrame:
     return dated_sessions(known_users(sessions).drop("channel"), known_times(times), period)
 
 
-def touches(sessions: DataFrame, times: DataFrame, transactions: DataFrame) -> DataFrame:
+def touches(
+    sessions: DataFrame, times: DataFrame, transactions: DataFrame, **values: WindowValue
+) -> DataFrame:
     """The distinct `userid`, `sessionid`, `channel` and `ts`, where only the channel may be null.
 
-    `amount` is the sum paid in the touch's session, null if it has no payment.
+    `amount` is the sum paid in the touch's session, null if it has no payment. `values` are window
+    functions over each user's touches.
     """
-    inputs = JoinInputs("sessionid", sessions=known_users(sessions), times=known_times(times))
+    sessions = known_users(sessions)
+    inputs = JoinInputs("sessionid", sessions=sessions, times=known_times(times))
     amounts = transactions.groupBy("sessionid").agg(F.sum("amount").alias("amount"))
 
     def plain(sessions: DataFrame, times: DataFrame) -> DataFrame:
@@ -172,17 +176,27 @@ def touches(sessions: DataFrame, times: DataFrame, transactions: DataFrame) -> D
         owners = inputs.salted_join(sessions.distinct(), amounts, "left", ["sessions"])
         return inputs.salted_join(owners, times.distinct(), "inner", ["sessions"], ["times"])
 
-    sessions, times = inputs.narrowed("sessions"), inputs.narrowed("times")
-    return inputs.route(sessions, times, plain, distinct_first)
+    rows = inputs.route(*map(inputs.narrowed, ("sessions", "times")), plain, distinct_first)
+    return _with_window_values(rows, values, inputs, sessions)
+
 
+def timed_rows(sessions: DataFrame, times: DataFrame, **values: WindowValue) -> DataFrame:
+    """Every session row with each of its timestamp rows, or with a null `ts` if it has none.
 
-def timed_rows(sessions: DataFrame, times: DataFrame, how: str = "left") -> DataFrame:
-    """Every session row with each of its timestamp rows, as a `left` or an `inner` join."""
+    `values` are window functions over each user's rows.
+    """
     inputs = JoinInputs("sessionid", sessions=sessions, times=times)
-    owners = identified(sessions) if how == "left" else inputs.narrowed("sessions")
-    rows = inputs.salted_join(owners, inputs.narrowed("times"), how, ["sessions"], ["times"])
-    if how == "left":
-        rows = rows.unionByName(_unidentified(sessions), allowMissingColumns=True)
+    times = inputs.narrowed("times")
+    matched = inputs.salted_join(identified(sessions), times, "left", ["sessions"], ["times"])
+    rows = _unidentified(sessions).unionByName(matched, allowMissingColumns=True)
+    return _with_window_values(rows, values, inputs, sessions)
+
+
+def timestamped_rows(sessions: DataFrame, times: DataFrame) -> DataFrame:
+    """Those of the `timed_rows` that have a timestamp row."""
+    inputs = JoinInputs("sessionid", sessions=sessions, times=times)
+    sessions, times = inputs.narrowed("sessions"), inputs.narrowed("times")
+    rows = inputs.salted_join(sessions, times, "inner", ["sessions"], ["times"])
     return rows.select(*sessions.columns, "ts")
 
 
@@ -209,6 +223,19 @@ def _chained(
     return inputs.salted_join(sessions, moments, how, ["sessions"], ["times", "transactions"])
 
 
+def _with_window_values(
+    rows: DataFrame, values: Mapping[str, WindowValue], inputs: JoinInputs, sessions: DataFrame
+) -> DataFrame:
+    if not values:
+        return rows
+    if inputs.skewed:
+        # A hot session id can make a user hot who has a single session row.
+        rows = materialize(rows)
+        return GroupWindow.sized_by(rows, "userid").apply(rows, SESSION_ORDER, **values)
+    by_user = GroupWindow.sized_by(sessions, "userid")
+    return by_user.apply(by_user.prepared(rows), SESSION_ORDER, **values)
+
+
 def _unidentified(sessions: DataFrame) -> DataFrame:
     """The rows without a session id. They bypass a left join, which would send all to one task."""
     return sessions.where(F.isnull("sessionid"))

@@ -8,6 +8,7 @@ from tallyhouse.functions.numbers import quotient, quotient_up, rounded_ratio, s
 from tallyhouse.operators import windows
 from tallyhouse.operators.ranking import top, top_per_group
 from tallyhouse.operators.windows import GroupWindow
+from tallyhouse.scratch import materialize
 from tallyhouse.sessions import joins
 from tallyhouse.sources.raw import RawTables, Source
 
@@ -91,9 +92,10 @@ def revenue_deciles(spark: SparkSession, source: Source) -> DataFrame:
     raw = RawTables(spark, source)
     paid = joins.payer_totals(joins.known_users(raw.sessions), raw.times, raw.transactions)
     revenue, users, payers = F.col("gross_revenue"), F.col("count"), F.col("payers")
-    levels = joins.add_up(paid, "userid").groupBy(revenue).count()
-    ranked = GroupWindow.always_split("everyone").apply(
-        levels.withColumn("everyone", F.lit(True)),
+    everyone = F.lit(True).alias("everyone")
+    levels = materialize(joins.add_up(paid, "userid").groupBy(everyone, revenue).count())
+    ranked = GroupWindow.sized_by(levels, "everyone").apply(
+        levels,
         [revenue.desc()],
         end=windows.running_sum(users),
         payers=windows.group_sum(users),

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 
-def literal_table(spark: SparkSession, rows: Iterable[tuple], columns: StructType | str) -> DataFrame:
+def literal_table(
+    spark: SparkSession, rows: Iterable[tuple], columns: StructType | str
+) -> DataFrame:
     """A few `rows` of numbers, text and structs of them, as a DataFrame.
 
     Unlike `createDataFrame` this needs no Python process on any executor.

@@ -36,7 +36,7 @@ class Batch:
     def merge_once(
         self, table: PublishedTable, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
     ) -> list[str]:
-        """`table.merge`, unless the table already holds this batch. Returns the parts either way."""
+        """`table.merge`, unless the table already holds this batch; either way, its parts."""
         if self._is_in(table):
             return table.parts_of(changes)
         return table.merge(changes, combine, self._labels())

@@ -131,7 +131,8 @@ def stream_paid_sessions(
     paid_sessions = warehouse.published("paid_sessions")
 
     def apply(batch: Batch) -> None:
-        batch.append_once(arrivals, batch.rows.withColumn("batch", F.lit(batch.number).cast("long")))
+        numbered = batch.rows.withColumn("batch", F.lit(batch.number).cast("long"))
+        batch.append_once(arrivals, numbered)
         batch.append_once(paid_sessions, _completed_by(arrivals, batch.number))
 
     streams = [

@@ -110,10 +110,7 @@ class PublishedTable(Relation):
 
     def stored(self, parts: Collection[str] | None = None) -> DataFrame:
         """The current rows with their hidden columns, from all parts or only from `parts`."""
-        release = self._release()
-        if release is None:
-            raise LookupError(f"{self} has not been published yet")
-        rows = self.spark.sql(f"SELECT * {release.from_clause()}")
+        rows = self._current_partitions()
         if parts is not None:
             rows = rows.where(F.col(_PART).isin(list(parts)))
         return rows.drop(_LOAD, _PART)
@@ -189,6 +186,16 @@ class PublishedTable(Relation):
             f"SELECT {release.comment()} {visible} {release.from_clause()}"
         )
 
+    def compact(self) -> None:
+        """Rewrite the current rows as one load of well-sized files, keeping parts and labels.
+
+        Every append adds files and a term to the view, so an often appended table needs this.
+        """
+        rows, release = self._current_partitions(), self._release()
+        by_stored_part = PublishedTable(self.spark, self.schema, self.name, F.col(_PART))
+        parts = set(chain(*release.loads.values()))
+        by_stored_part.replace(rows.drop(_LOAD).hint("rebalance", _PART), parts)
+
     def cleanup_statements(self) -> list[str]:
         """SQL that would free the space of all rows that are no longer current.
 
@@ -212,6 +219,12 @@ class PublishedTable(Relation):
             raise WrongKindOfTable(f"{self} exists, but not as a published table")
         return Release(**json.loads(comment[1]))
 
+    def _current_partitions(self) -> DataFrame:
+        release = self._release()
+        if release is None:
+            raise LookupError(f"{self} has not been published yet")
+        return self.spark.sql(f"SELECT * {release.from_clause()}")
+
     def _part(self) -> Column:
         label = self._partition_by.cast("string")
         return F.when(label != "", label).otherwise("none")

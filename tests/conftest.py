@@ -7,10 +7,9 @@ import pytest
 
 from tallyhouse.scratch import SHARED_FOLDER_SETTING
 from tallyhouse.session import session_builder
-from tallyhouse.settings import MIN_HOT_ROWS, MIN_SIEVED_ROWS
 from tallyhouse.sources.raw import SCHEMAS
 from tallyhouse.tables.warehouse import Warehouse
-from tests.inputs import awkward_tables, land_all
+from tests.inputs import AS_IF_LARGE, awkward_tables, land_all
 
 
 @pytest.fixture(scope="session")
@@ -55,11 +54,9 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Makes a few hundred rows take the paths for hot keys and large tables."""
-    configure(MIN_HOT_ROWS.name, 5)
-    configure(MIN_SIEVED_ROWS.name, 0)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    """Applies `AS_IF_LARGE` until the test ends."""
+    for name, value in AS_IF_LARGE.items():
+        configure(name, value)
 
 
 @pytest.fixture

@@ -10,10 +10,19 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tallyhouse.settings import MIN_HOT_ROWS, MIN_SIEVED_ROWS
 from tallyhouse.sources.raw import SCHEMAS
 
 Tables = Mapping[str, Sequence[tuple]]
 
+# Settings under which a few hundred rows take the paths for hot keys and large tables.
+AS_IF_LARGE = {
+    MIN_HOT_ROWS.name: 5,
+    MIN_SIEVED_ROWS.name: 0,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "smallint": pa.int16(),
@@ -35,7 +44,10 @@ _ODD_BAR_TIMES = [
 ]
 
 _GOOD_LINES = ["Ana,F", "Ana,F", "O'Neil,M", ",", " Jo ,f ", "민준,M", '"Al",M', '"",F']
-_ODD_LINES = ["", " \t", "alone", "a,b,c", '"Lee, Jr",M', 'Jo"e,M', '"Jo""e",M', '"open,F', "a\rb,F"]
+_ODD_LINES = [
+    *("", " \t", "alone", "a,b,c", "a\rb,F"),
+    *('"Lee, Jr",M', 'Jo"e,M', '"Jo""e",M', '"open,F'),
+]
 
 
 def land(folder: Path | str, table: str, rows: Sequence[tuple]) -> Path:
@@ -90,7 +102,7 @@ def _session_tables(chance: random.Random) -> Tables:
     channels = [None, "start", "none", *_CONFUSABLE, *(4 * ["organic", "email"])]
 
     noon, tick = datetime(2023, 4, 10, 12), timedelta(microseconds=1)
-    edges = [datetime(2023, 1, 1), datetime(2023, 4, 1), datetime(2023, 5, 15), datetime(2023, 6, 1)]
+    edges = [datetime(2023, month, day) for month, day in [(1, 1), (4, 1), (5, 15), (6, 1)]]
     edges += [noon, noon + timedelta(days=7), noon + timedelta(days=30)]
     skipped_by_the_clocks, after_a_gap = datetime(2023, 3, 12, 2, 30), datetime(2023, 11, 5, 1, 30)
     times = [None, None, skipped_by_the_clocks, after_a_gap, *edges, *(t - tick for t in edges)]
@@ -103,7 +115,9 @@ def _session_tables(chance: random.Random) -> Tables:
             (_hot_or(chance, 1, users), _hot_or(chance, "many users", ids), pick(channels))
             for _ in range(240)
         ],
-        "session_timestamp": [(_hot_or(chance, "many times", ids), pick(times)) for _ in range(180)],
+        "session_timestamp": [
+            (_hot_or(chance, "many times", ids), pick(times)) for _ in range(180)
+        ],
         "session_transaction": [
             (_hot_or(chance, "many payments", ids), pick([None, True, False, False]), pick(amounts))
             for _ in range(50)
@@ -116,7 +130,8 @@ def _price_tables(chance: random.Random) -> Tables:
     days = [date(2023, 6, 1) - timedelta(days=gap) for gap in (0, 1, 3, 4, 5, 6, 20, 40, 95, 152)]
     loads = [datetime(2023, 6, 5, 10), datetime(2023, 6, 6), datetime(2023, 6, 6, 0, 0, 0, 1)]
     loads += [datetime(2023, 6, day) for day in (2, 3, 8)]
-    bar_times = _ODD_BAR_TIMES + [f"{day} 00:00:00{zone}" for day in days for zone in ("+09:00", "")]
+    midnights = [f"{day} 00:00:00{offset}" for day in days for offset in ("+09:00", "")]
+    bar_times = _ODD_BAR_TIMES + midnights
 
     def values() -> tuple:
         bar = [10.0, 12.0, 9.0, chance.choice([10.0, 11.0]), chance.choice([5, 5, 5, 2**40])]
@@ -162,4 +177,5 @@ def _answers(chance: random.Random) -> list[tuple]:
     ids = [None, None, 2**40, *range(80)]
     times = [None, datetime(2023, 1, 31, 23, 59, 59), *(datetime(2023, m, 1) for m in (1, 2, 3, 4))]
     scores = [None, 99, *range(-1, 12)]
-    return [(_hot_or(chance, 7, ids), chance.choice(times), chance.choice(scores)) for _ in range(150)]
+    pick = chance.choice
+    return [(_hot_or(chance, 7, ids), pick(times), pick(scores)) for _ in range(150)]

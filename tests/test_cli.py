@@ -19,7 +19,7 @@ PROJECT = Path(tallyhouse.__file__).parents[1]
 
 
 def test_options_take_the_types_of_the_parameters():
-    command = "price_version_check --source in --schema out --load-times 2023-05-05 2023-06-06T10:30"
+    command = "price_version_check --source a --schema b --load-times 2023-05-05 2023-06-06T10:30"
     options = build_parser().parse_args(command.split())
     assert options.load_times == [datetime(2023, 5, 5), datetime(2023, 6, 6, 10, 30)]
 
@@ -42,7 +42,8 @@ def test_a_faulty_command_is_explained(capsys, command, complaint):
 def test_a_report_is_shown_and_can_be_published(spark, awkward, warehouse, capsys):
     main(["top_users_by_revenue", "--source", awkward, "--into", f"{warehouse.schema}.top"], spark)
     assert "revenue_rank" in capsys.readouterr().out
-    assert_matches_sql(warehouse.published("top").read(), awkward, definition("top_users_by_revenue"))
+    published = warehouse.published("top").read()
+    assert_matches_sql(published, awkward, definition("top_users_by_revenue"))
 
 
 def test_the_readme_lists_every_job():

@@ -31,7 +31,8 @@ def test_a_failed_job_fails_the_run_and_is_all_that_a_restart_does(spark, tmp_pa
     land(tmp_path, "nps_responses", late_answers)
     log = daily_run(spark, source, warehouse.schema, MONDAY)
     expected = [(1, table, "failed" if table == "nps" else "published") for table in DAILY_JOBS]
-    assert_rows(log.select("attempt", "table_name", "outcome"), [*expected, (2, "nps", "published")])
+    expected.append((2, "nps", "published"))
+    assert_rows(log.select("attempt", "table_name", "outcome"), expected)
     for table, job in DAILY_JOBS.items():
         assert_matches_sql(warehouse.published(table).read(), source, definition(job.__name__))
 

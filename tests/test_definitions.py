@@ -1,10 +1,13 @@
 """Every job that SQL can state returns the rows, columns and types of its statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyhouse.definitions import definition, has_definition
 from tallyhouse.jobs import JOBS
 from tests.comparing import assert_matches_sql
+from tests.inputs import AS_IF_LARGE
 
 NEED_A_DATABASE = {"export_name_records"}
 STATED = sorted(name for name in JOBS if has_definition(name) and name not in NEED_A_DATABASE)
@@ -26,26 +29,40 @@ REFUSE_EMPTY_INPUT = {
     "nps_summary_build",
 }
 
-
-def assert_as_defined(spark, job, source):
-    assert_matches_sql(JOBS[job](spark, source), source, definition(job), ordered=job in ORDERED)
-
-
-@pytest.mark.parametrize("job", STATED)
-def test_on_sample_tables(spark, sample, job):
-    assert_as_defined(spark, job, sample)
+CASES = [
+    (tables, job)
+    for tables in ("sample", "awkward", "hot", "empty")
+    for job in STATED
+    if not (tables == "empty" and job in REFUSE_EMPTY_INPUT)
+]
 
 
-@pytest.mark.parametrize("job", STATED)
-def test_on_awkward_rows(spark, awkward, job):
-    assert_as_defined(spark, job, awkward)
+def compare(spark, settings, job, source):
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    assert_matches_sql(JOBS[job](session, source), source, definition(job), ordered=job in ORDERED)
 
 
-@pytest.mark.parametrize("job", STATED)
-def test_with_hot_keys_split(spark, awkward, as_if_large, job):
-    assert_as_defined(spark, job, awkward)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample, awkward, empty):
+    """The selected cases, running side by side, since a small job leaves most cores idle."""
+    sources = {"sample": sample, "awkward": awkward, "hot": awkward, "empty": empty}
+    selected = [
+        (test.callspec.params["tables"], test.callspec.params["job"])
+        for test in request.session.items
+        if test.module is request.module
+    ]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (tables, job): pool.submit(
+            compare, spark, AS_IF_LARGE if tables == "hot" else {}, job, sources[tables]
+        )
+        for tables, job in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("job", sorted(set(STATED) - REFUSE_EMPTY_INPUT))
-def test_on_empty_tables(spark, empty, job):
-    assert_as_defined(spark, job, empty)
+@pytest.mark.parametrize(("tables", "job"), CASES)
+def test_a_job_matches_its_sql(comparisons, tables, job):
+    comparisons[tables, job].result()

@@ -40,7 +40,9 @@ def test_leading_time_needs_all_nineteen_characters(spark):
 
 def test_labels_keep_the_wall_clock(spark):
     value = F.col("value")
-    labels = F.array(dates.second_label(value), dates.month_label(value), dates.quarter_label(value))
+    labels = F.array(
+        dates.second_label(value), dates.month_label(value), dates.quarter_label(value)
+    )
     expected = {
         datetime(2023, 3, 12, 2, 30): ["2023-03-12 02:30:00", "2023-03", "2023-Q1"],
         datetime(2022, 12, 31, 23, 59, 59, 999999): ["2022-12-31 23:59:59", "2022-12", "2022-Q4"],
@@ -77,7 +79,8 @@ def test_white_space_is_the_unicode_property():
 
 def test_stripping_keeps_inner_space_and_the_byte_order_mark(spark):
     mark = "\N{BYTE ORDER MARK}"
-    expected = {f"{text.WHITE_SPACE}a b{text.WHITE_SPACE}": "a b", f" {mark} a": f"{mark} a", " ": ""}
+    padded = f"{text.WHITE_SPACE}a b{text.WHITE_SPACE}"
+    expected = {padded: "a b", f" {mark} a": f"{mark} a", " ": ""}
     assert_maps(spark, text.strip_white_space("value"), "string", expected)
 
 

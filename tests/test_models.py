@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.models import churn, conversion
 from tallyhouse.models.forecast import channel_revenue_forecast
 from tallyhouse.models.segments import user_value_segments
+from tallyhouse.plans.intake import SESSION_TABLES
 from tallyhouse.sources.raw import RawTables
 from tests.comparing import assert_matches_sql, assert_rows, run_sql
 
@@ -71,7 +72,8 @@ def test_conversion_scores_beat_the_channel_baseline(spark, data_dir, warehouse)
     scores = checked_run(spark, "conversion", source, warehouse.schema)
     shares = dict(run_sql(source, PAID_SHARES).fetchall())
     by_channel = scores.channel.map(lambda channel: shares[None if pd.isna(channel) else channel])
-    model, baseline = (area_under_curve(s, scores.paid) for s in (scores.paid_probability, by_channel))
+    model = area_under_curve(scores.paid_probability, scores.paid)
+    baseline = area_under_curve(by_channel, scores.paid)
     assert model > baseline
 
     reported = warehouse.published("conversion_quality").read()
@@ -107,11 +109,9 @@ def test_churn_chances_do_not_depend_on_the_following_month(spark, sample, tmp_p
         "session_timestamp": raw.times.where(F.to_date("ts") < date(2023, 6, 1)),
     }
     churn.train_churn_model(spark, until_june, path)
-    blind, informed = (
-        dict(scores.select("userid", "churn_probability").collect())
-        for scores in (churn.score_churn(spark, until_june, path), churn.user_churn_model(spark, sample))
-    )
-    assert blind == pytest.approx(informed)
+    blind = churn.score_churn(spark, until_june, path).select("userid", "churn_probability")
+    informed = churn.user_churn_model(spark, sample).select("userid", "churn_probability")
+    assert dict(blind.collect()) == pytest.approx(dict(informed.collect()))
 
 
 def test_segments_are_settled_and_tighter_than_equal_bands(spark, sample, warehouse):
@@ -142,9 +142,9 @@ def test_segments_are_settled_and_tighter_than_equal_bands(spark, sample, wareho
 )
 def test_a_forecast_counts_a_month_without_payments_as_zero(spark, amounts, forecast):
     rows = spark.createDataFrame(
-        [(1, month, "ads", f"2023-0{month}-15", False, amount) for month, amount in amounts.items()],
+        [(1, month, "ads", f"2023-0{month}-15", False, paid) for month, paid in amounts.items()],
         ["userid", "sessionid", "channel", "ts", "refunded", "amount"],
     )
-    source = dict.fromkeys(["user_session_channel", "session_timestamp", "session_transaction"], rows)
+    source = dict.fromkeys(SESSION_TABLES, rows)
     expected = [("ads", "2023-04", forecast[0]), ("ads", "2023-05", forecast[1])]
     assert_rows(channel_revenue_forecast(spark, source, months=2), expected)

@@ -3,8 +3,6 @@
 import logging
 from datetime import date, datetime
 
-import pytest
-
 from tallyhouse.definitions import definition
 from tallyhouse.prices import bars, history, loads
 from tallyhouse.sources.raw import RawTables

@@ -116,6 +116,19 @@ def test_a_part_can_be_replaced_by_nothing(warehouse, pairs):
     assert_rows(table.read(), [("kept", 1)])
 
 
+def test_compaction_keeps_rows_parts_and_labels_in_fewer_files(spark, warehouse, pairs):
+    table = warehouse.published("parted", F.col("part"))
+    for batch in range(3):
+        table.append(pairs(("a", batch), (None, batch)), {"batch": batch})
+    before = table.read().collect()
+
+    assert_rows(upkeep.compact_table(spark, warehouse.schema, "parted"), [(True, 6, 2)])
+    assert_rows(table.read(), before)
+    assert table.stored(["a"]).count() == 3
+    assert table.labels() == {"batch": 2}
+    assert table.read().select(F.input_file_name()).distinct().count() == 2
+
+
 def test_cleanup_frees_superseded_rows_and_no_others(spark, warehouse, pairs):
     table = warehouse.published("parted", F.col("part"))
     table.replace(pairs(("a", 0)).withColumn("dropped_later", F.lit(0)))

@@ -120,3 +120,17 @@ def test_one_session_id_in_all_rows_is_not_multiplied_out(spark):
     expected = [("2023-01", "ads", size, size, 1.0, 2 * size**3, 2 * size**3)]
     assert_rows(revenue.monthly_channel_revenue(spark, source), expected)
     assert channels.first_last_channel(spark, source).count() == size
+
+
+def test_a_user_made_hot_by_one_session_id_is_numbered_by_several_tasks(spark):
+    source = {
+        "user_session_channel": spark.sql("SELECT 1 userid, 'stuck' sessionid, 'ads' channel"),
+        "session_timestamp": spark.range(100_000).selectExpr(
+            "'stuck' AS sessionid", "TIMESTAMP_NTZ '2023-01-01' + id * INTERVAL 1 SECOND AS ts"
+        ),
+    }
+    sequence = channels.session_touch_sequence(spark, source)
+    placed = sequence.withColumn("task", F.spark_partition_id())
+    tasks, places = placed.agg(F.count_distinct("task"), F.count_distinct("seq")).first()
+    assert tasks > 2
+    assert places == 100_000

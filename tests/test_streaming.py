@@ -46,7 +46,7 @@ def crash_after(monkeypatch):
 
 
 @pytest.mark.parametrize("job", STREAMS)
-def test_a_replayed_batch_and_late_files_change_nothing(spark, tmp_path, warehouse, crash_after, job):
+def test_a_replay_and_late_files_change_nothing(spark, tmp_path, warehouse, crash_after, job):
     (streamed, last_published), tables = STREAMS[job], awkward_tables(seed=1)
     source = land_all(tmp_path, {name: tables[name] for name in tables if name not in streamed})
 

@@ -30,7 +30,9 @@ def requiring(table, rows):
     return SummarySpec(table, "SELECT * FROM range(3)", output_checks=[check])
 
 
-@pytest.mark.parametrize("table", ["channel_summary", "mau_summary", "nps_summary", "daily_bookings"])
+@pytest.mark.parametrize(
+    "table", ["channel_summary", "mau_summary", "nps_summary", "daily_bookings"]
+)
 def test_empty_input_fails_the_build_and_keeps_the_table(spark, awkward, empty, warehouse, table):
     build = getattr(summaries, f"{table}_build")
     build(spark, awkward, warehouse.schema)
@@ -86,7 +88,7 @@ def test_broken_sql_fails_the_run_after_building_the_rest(spark, empty, warehous
 def test_a_spec_may_name_its_schema_and_read_an_earlier_summary(spark, awkward, warehouse):
     specs = [
         SummarySpec.from_mapping(DECLARATION | {"schema": warehouse.schema}),
-        SummarySpec("total", "SELECT count(*) AS n FROM {schema}.channels", schema=warehouse.schema),
+        SummarySpec("total", "SELECT count(*) n FROM {schema}.channels", schema=warehouse.schema),
     ]
     summaries.summary_spec_runner(spark, awkward, specs=specs, strict=True)
     assert_rows(warehouse.published("total").read(), [(3,)])
