@@ -1,5 +1,6 @@
 """Logistic regression on named feature columns, as the conversion and churn models use it."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.literal import literal_table
 
+log = logging.getLogger(__name__)
+
 _FEATURE_DECIMALS = 2
 _REGULARIZATION = 0.001
 
@@ -44,6 +47,7 @@ class Classifier:
         learner = LogisticRegression(weightCol="weight", regParam=_REGULARIZATION)
         model = learner.fit(materialize(cells).withColumn("features", array_to_vector("values")))
         model.save(path)
+        log.info("saved the model for %s at %s", self.label, path)
         coefficients = model.coefficients.toArray().tolist()
         weights = [("intercept", model.intercept), *zip(self.features, coefficients)]
         return literal_table(spark, weights, "feature string, coefficient double")

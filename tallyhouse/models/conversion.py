@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import wall_clock
 from tallyhouse.models.classifier import Classifier
-from tallyhouse.operators.skew import attach, hot_keys
+from tallyhouse.operators.skew import attach, hot_keys, look_up
 from tallyhouse.scratch import materialize, unique_name
 from tallyhouse.sessions import joins
 from tallyhouse.sources.raw import RawTables, Source
@@ -32,7 +32,41 @@ def train_conversion_model(
     spark: SparkSession, source: Source, model_path: str, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Learn from the touches before `cutoff`, save the model in a new folder, show its weights."""
-    touches = _touches(RawTables(spark, source), F.col("ts") < wall_clock(cutoff))
+    raw = RawTables(spark, source)
+    return _train(_touches(raw, raw.times.where(_before(cutoff))), model_path)
+
+
+def score_conversions(
+    spark: SparkSession,
+    source: Source,
+    model_path: str,
+    schema: str | None = None,
+    cutoff: date = DEFAULT_CUTOFF,
+) -> DataFrame:
+    """Publish `conversion_scores` for the touches from `cutoff` on, with a model trained before it.
+
+    `conversion_quality` compares the model with scoring by each channel's paid share in training.
+    """
+    raw = RawTables(spark, source)
+    later = materialize(_touches(raw, raw.times.where(~_before(cutoff))))
+    return _score(later, model_path, Warehouse(spark, schema))
+
+
+def conversion_propensity_model(
+    spark: SparkSession, source: Source, schema: str | None = None, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Train on the touches before `cutoff` and score all later ones with their chance to pay.
+
+    The model is kept under `_models` in the schema's folder.
+    """
+    raw, warehouse = RawTables(spark, source), Warehouse(spark, schema)
+    model_path = warehouse.folder(f"_models/{unique_name(f'conversion_{cutoff}')}")
+    touches = materialize(_touches(raw, raw.times))
+    _train(touches.where(_before(cutoff)), model_path)
+    return _score(touches.where(~_before(cutoff)), model_path, warehouse)
+
+
+def _train(touches: DataFrame, model_path: str) -> DataFrame:
     past = materialize(
         touches.groupBy("userid", joins.session_day(), "channel", "weekend", "evening", "paid").agg(
             F.count("*").alias("weight"), F.count_if("paid").alias("payments")
@@ -44,7 +78,7 @@ def train_conversion_model(
         _lift(payments, weight * overall).alias("channel_lift"),
         (payments / weight - overall).alias("_baseline"),
     )
-    past = attach(past, _saved(channels, f"{model_path}/channels"), ["channel"])
+    past = look_up(past, _saved(channels, f"{model_path}/channels"), ["channel"])
     past = past.withColumn("expected", F.col("weight") * overall * F.exp("channel_lift"))
     users = past.groupBy("userid").agg(_lift(payments, expected).alias("user_lift"))
     _saved(users, f"{model_path}/users")
@@ -58,50 +92,29 @@ def train_conversion_model(
     return CLASSIFIER.train(examples, f"{model_path}/regression", F.col("weight"))
 
 
-def score_conversions(
-    spark: SparkSession,
-    source: Source,
-    model_path: str,
-    schema: str | None = None,
-    cutoff: date = DEFAULT_CUTOFF,
-) -> DataFrame:
-    """Publish `conversion_scores` for the touches from `cutoff` on, with a model trained before it.
-
-    `conversion_quality` compares the model with scoring by each channel's paid share in training.
-    """
-    raw, warehouse = RawTables(spark, source), Warehouse(spark, schema)
-    channels, users = (spark.read.parquet(f"{model_path}/{part}") for part in ("channels", "users"))
-    later = _touches(raw, F.col("ts") >= wall_clock(cutoff))
-    later = attach(later, users, ["userid"], hot=hot_keys(raw.sessions, "userid"))
-    later = attach(later, channels, ["channel"]).fillna(0.0, [*CLASSIFIER.features, "_baseline"])
+def _score(touches: DataFrame, model_path: str, warehouse: Warehouse) -> DataFrame:
+    described = touches
+    for part, key in (("users", "userid"), ("channels", "channel")):
+        lifts = warehouse.spark.read.parquet(f"{model_path}/{part}")
+        described = attach(described, lifts, [key], hot=hot_keys(touches, key))
+    described = described.fillna(0.0, [*CLASSIFIER.features, "_baseline"])
     scores = warehouse.published("conversion_scores")
-    scores.replace(CLASSIFIER.score(later, f"{model_path}/regression"))
+    scores.replace(CLASSIFIER.score(described, f"{model_path}/regression"))
     warehouse.publish("conversion_quality", CLASSIFIER.quality(scores.stored(), "_baseline"))
     return scores.read()
 
 
-def conversion_propensity_model(
-    spark: SparkSession, source: Source, schema: str | None = None, cutoff: date = DEFAULT_CUTOFF
-) -> DataFrame:
-    """Train on the touches before `cutoff` and score all later ones with their chance to pay.
+def _before(cutoff: date) -> Column:
+    return F.col("ts") < wall_clock(cutoff)
 
-    The model is kept under `_models` in the schema's folder.
-    """
-    warehouse = Warehouse(spark, schema)
-    model_path = warehouse.folder(f"_models/{unique_name(f'conversion_{cutoff}')}")
-    train_conversion_model(spark, source, model_path, cutoff)
-    return score_conversions(spark, source, model_path, warehouse.schema, cutoff)
-
-
-def _touches(raw: RawTables, period: Column) -> DataFrame:
-    touches = joins.touches(raw.sessions, raw.times.where(period), raw.transactions)
-    return touches.withColumns(
-        {
-            "paid": F.isnotnull("amount"),
-            "weekend": (F.weekday("ts") >= 5).cast("double"),
-            "evening": (F.hour("ts") >= _EVENING_FROM_HOUR).cast("double"),
-        }
-    ).drop("amount")
+
+def _touches(raw: RawTables, times: DataFrame) -> DataFrame:
+    marks = {
+        "paid": F.isnotnull("amount"),
+        "weekend": (F.weekday("ts") >= 5).cast("double"),
+        "evening": (F.hour("ts") >= _EVENING_FROM_HOUR).cast("double"),
+    }
+    return joins.touches(raw.sessions, times, raw.transactions).withColumns(marks).drop("amount")
 
 
 def _lift(payments: Column, expected: Column) -> Column:

@@ -92,7 +92,7 @@ class GroupWindow:
         across = Window.partitionBy(*(F.col(_BLOCK)[key] for key in self.keys)).orderBy(_BLOCK)
         carries = summaries.withColumns({n: v.carry(F.col(n), across) for n, v in values.items()})
         spread = blocks.repartition(SHUFFLE_PARTITIONS.get(blocks.sparkSession), _BLOCK)
-        within = Window.partitionBy(_BLOCK).orderBy(_POSITION)
+        within = Window.partitionBy(_BLOCK, *self.keys).orderBy(_POSITION)
         results = {n: v.value(F.col(n), within) for n, v in values.items()}
         return spread.join(carries, _BLOCK).withColumns(results).drop(_BLOCK, _POSITION)
 

@@ -79,11 +79,11 @@ def channel_summary_merge(
     schema: str | None = None,
     new_from: date = date(2023, 5, 15),
 ) -> DataFrame:
-    """Store first and last channels as they were before `new_from`, then merge in the rest.
+    """Merge the sessions from `new_from` on, and undated ones, into the stored `user_channels`.
 
-    Undated sessions count as new. The merge reads the stored table `user_channels` in place of the
-    old sessions. `change` tells whether it `inserted` a user, `updated` them or left them
-    `unchanged`.
+    The first run stores the earlier sessions beforehand. After that the table stands in for them,
+    so the source need only hold the new ones. `change` tells whether the merge `inserted` a user,
+    `updated` them or left them `unchanged`.
     """
     raw = RawTables(spark, source)
     table = Warehouse(spark, schema).published("user_channels")
@@ -91,7 +91,8 @@ def channel_summary_merge(
     rows = joins.dated_sessions(raw.sessions, raw.times, is_old, keep_undated=True)
     ends = materialize(_ends(rows.fillna(False, "is_old"), "is_old"))
 
-    table.replace(ends.where("is_old").drop("is_old"))
+    if not table.exists():
+        table.replace(ends.where("is_old").drop("is_old"))
     channels = F.struct("first_channel", "last_channel")
     before = table.read().select("userid", channels.alias("before"))
     merge_user_ends(table, ends.where("NOT is_old").drop("is_old"))

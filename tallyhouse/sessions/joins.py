@@ -207,12 +207,10 @@ def joined_rows(sessions: DataFrame, times: DataFrame, transactions: DataFrame)
     return _unidentified(sessions).unionByName(rows, allowMissingColumns=True)
 
 
-def paid_rows(
-    sessions: DataFrame, times: DataFrame, transactions: DataFrame, wanted: DataFrame
-) -> DataFrame:
-    """The `joined_rows` with an amount: all whose session id is in `wanted`, and possibly more."""
+def paid_rows(sessions: DataFrame, times: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Those of the `joined_rows` that have an amount."""
     tables = {"sessions": sessions, "times": times, "transactions": known_amounts(transactions)}
-    inputs = JoinInputs("sessionid", wanted=wanted, **tables)
+    inputs = JoinInputs("sessionid", **tables)
     return _chained(inputs, "inner", *map(inputs.narrowed, tables))
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label
+from tallyhouse.operators.skew import look_up
+from tallyhouse.scratch import materialize
 from tallyhouse.sessions import joins
 from tallyhouse.sessions.activity import ActiveUserTables
 from tallyhouse.sessions.channels import merge_user_ends, user_ends
@@ -150,7 +152,9 @@ def _completed_by(arrivals: PublishedTable, number: int) -> DataFrame:
         arrivals.stored([origin]).select("sessionid", *columns, F.col("batch").alias(origin))
         for origin, columns in _PAID_SESSION_PARTS.items()
     )
-    touched = arrivals.stored().where(F.col("batch") == number)
-    combinations = joins.paid_rows(sessions, times, payments, wanted=touched)
+    if number > 0:
+        touched = arrivals.stored().where(F.col("batch") == number).select("sessionid").distinct()
+        payments = materialize(look_up(payments, touched, ["sessionid"], "left_semi"))
+    combinations = joins.paid_rows(sessions, times, payments)
     is_new = F.greatest(*_PAID_SESSION_PARTS) == number
     return combinations.where(is_new).select("sessionid", *chain(*_PAID_SESSION_PARTS.values()))

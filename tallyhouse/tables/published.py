@@ -3,7 +3,8 @@
 Parquet tables have no transactions, and a failed overwrite destroys the old rows. So readers are
 given a view. Each write goes to new partitions of a storage table behind it, and a single
 `ALTER VIEW` then makes them current. Files are never changed once written, so a running query
-keeps the rows that it started with. A table must have one writer at a time.
+keeps the rows that it started with. A table must have one writer at a time: a second one is nearly
+always noticed, but the catalog has no lock that would make this certain.
 """
 
 import hashlib
@@ -40,6 +41,10 @@ _UNPARTITIONED = "all"
 _RELEASE_COMMENT = re.compile(r"/\* release (.*?) \*/")
 
 
+class ConcurrentWrite(Exception):
+    """Another writer published the table in the meantime, and its rows were left in place."""
+
+
 @dataclass(frozen=True)
 class Release:
     """What the view shows. It is kept in a comment of the view, so it changes with the rows."""
@@ -175,6 +180,8 @@ class PublishedTable(Relation):
         query = f"SELECT {visible} {new.from_clause()}"
         try:
             yield Staged(self.spark.sql(query), query, sorted(chain(*new.loads.values())))
+            if self._release() != current:
+                raise ConcurrentWrite(f"{self} changed while new rows were being staged")
         except Exception:
             for load, written in new.loads.items():
                 self.spark.sql(_drop_statement(new.storage, load, written))

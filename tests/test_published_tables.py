@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans import upkeep
 from tallyhouse.tables.checks import CheckFailed, publish_checked
+from tallyhouse.tables.published import ConcurrentWrite
 from tallyhouse.tables.relation import WrongKindOfTable
 from tests.comparing import assert_rows
 
@@ -56,6 +57,12 @@ def test_staged_rows_stay_hidden_until_the_checks_end(spark, report):
     assert_rows(report.read(), [(5,)])
 
 
+def test_a_writer_that_was_overtaken_does_not_undo_the_other(spark, report):
+    with pytest.raises(ConcurrentWrite), report.staging(spark.range(5, 6), parts=[]):
+        report.append(spark.range(7, 8))
+    assert_rows(report.read(), [*OLD_ROWS, (7,)])
+
+
 def test_a_reader_keeps_the_rows_that_it_started_with(spark, report):
     started = report.read()
     report.replace(spark.range(50))

@@ -98,13 +98,22 @@ def test_a_repeated_refresh_keeps_the_counts_and_the_files_of_old_months(spark,
     assert_rows(members.stored(["2023-01"]).select(F.input_file_name()), january_files)
 
 
-def test_merging_the_same_sessions_again_changes_no_channel(spark, shop, warehouse):
-    sessions, times = (spark.read.parquet(f"{shop}/{name}.parquet") for name in list(SHOP)[:2])
-    table = warehouse.published("user_channels")
-    for batch in ("channel = 'ads'", "channel <> 'ads'", "channel = 'ads'"):
-        channels.merge_user_ends(table, channels.user_ends(sessions.where(batch), times))
-    merged = table.read().drop("first_ts", "last_ts")
-    assert_matches_sql(merged, shop, definition("first_last_channel"))
+def test_a_later_merge_needs_only_the_new_sessions(spark, shop, tmp_path, warehouse):
+    june = datetime(2023, 6, 1)
+    new_rows = {
+        "user_session_channel": [(3, "n1", "mail"), (6, "n2", "video")],
+        "session_timestamp": [("n1", june), ("n2", june)],
+    }
+    only_new = land_all(tmp_path, new_rows)
+    channels.channel_summary_merge(spark, shop, warehouse.schema)
+
+    merged = channels.channel_summary_merge(spark, only_new, warehouse.schema)
+    changed = merged.where("change <> 'unchanged'")
+    assert_rows(changed, [(3, "ads", "mail", "updated"), (6, "video", "video", "inserted")])
+    assert merged.count() == 6
+
+    again = channels.channel_summary_merge(spark, only_new, warehouse.schema)
+    assert_rows(again, [(*row[:-1], "unchanged") for row in merged.collect()])
 
 
 def test_one_session_id_in_all_rows_is_not_multiplied_out(spark):
