@@ -3,7 +3,8 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from datetime import date, datetime
 from types import UnionType
 from typing import get_args, get_origin
@@ -14,7 +15,7 @@ from tallyhouse.jobs import JOBS
 from tallyhouse.plans.specs import SummarySpec
 from tallyhouse.session import session_builder
 from tallyhouse.sources.jdbc import Database
-from tallyhouse.tables.warehouse import Warehouse
+from tallyhouse.tables.warehouse import Warehouse, drop_scratch_schemas
 
 _PARSERS: dict[type, Callable[[str], object]] = {
     str: str,
@@ -32,6 +33,12 @@ _OPTION_HELP = {
     "specs": "files that each declare a summary",
     "model_path": "the folder of a saved model",
     "files_per_batch": "how many landed files to load at a time; all by default",
+    "loaded_at": "the load time to stamp rows with, such as 2023-06-09T10:00",
+    "run_date": "the day that the run is for, such as 2023-06-09; today by default",
+    "symbols": "the tickers to read; all by default",
+    "split_by": "an integer, date or timestamp column by which to divide the read",
+    "columns": "column definitions, such as 'id bigint, score smallint'",
+    "strict": "fail instead of only reporting",
 }
 
 
@@ -54,16 +61,24 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run the job that `argv` names, by default in a new session with a lasting catalog."""
     options = vars(build_parser().parse_args(argv))
     name, into, show = options.pop("job"), options.pop("into"), options.pop("show")
-    if spark is None:
-        logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-        logging.getLogger("tallyhouse").setLevel(logging.INFO)
-        spark = session_builder(f"tallyhouse {name}").enableHiveSupport().getOrCreate()
-    result = JOBS[name](spark, **options)
-    if into is not None:
-        schema, table = into
-        result = Warehouse(spark, schema).publish(table, result)
-    if show:
-        result.show(show, truncate=False)
+    with _own_session(name) if spark is None else nullcontext(spark) as session:
+        result = JOBS[name](session, **options)
+        if into is not None:
+            schema, table = into
+            result = Warehouse(session, schema).publish(table, result)
+        if show:
+            result.show(show, truncate=False)
+
+
+@contextmanager
+def _own_session(job: str) -> Iterator[SparkSession]:
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tallyhouse").setLevel(logging.INFO)
+    with session_builder(f"tallyhouse {job}").enableHiveSupport().getOrCreate() as spark:
+        try:
+            yield spark
+        finally:
+            drop_scratch_schemas(spark)
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

@@ -9,7 +9,7 @@ from tallyhouse.operators.keys import key_violations, screen_inserts
 from tallyhouse.operators.skew import attach
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.raw import RawTables, Source
-from tallyhouse.tables.checks import require
+from tallyhouse.tables.checks import CheckFailed, require
 from tallyhouse.tables.published import PublishedTable
 from tallyhouse.tables.warehouse import Warehouse
 
@@ -29,7 +29,7 @@ def load_keyed(
     changes nothing. A strict load writes nothing if `rows` break the key in any way.
     """
     if strict:
-        require(key_violations(rows, keys).isEmpty(), f"{target}: a key is missing or repeated")
+        _require_none(key_violations(rows, keys))
     screened = materialize(screen_inserts(rows, _rows_or_none(target, rows), keys))
     rejected = screened.where(F.isnotnull("reason"))
     if strict:
@@ -51,9 +51,20 @@ def nps_keyed_load(
     return target.read()
 
 
-def nps_key_check(spark: SparkSession, source: Source, keys: Sequence[str] = KEY) -> DataFrame:
-    """Every missing or repeated key among the waiting answers; a strict load allows none."""
-    return key_violations(RawTables(spark, source).answers, keys)
+def nps_key_check(
+    spark: SparkSession, source: Source, keys: Sequence[str] = KEY, strict: bool = False
+) -> DataFrame:
+    """Every missing or repeated key among the waiting answers. If `strict`, one fails the job."""
+    violations = key_violations(RawTables(spark, source).answers, keys)
+    if strict:
+        _require_none(violations)
+    return violations
+
+
+def _require_none(violations: DataFrame) -> None:
+    example = violations.first()
+    if example is not None:
+        raise CheckFailed(f"a key is missing or repeated, for example {example.asDict()}")
 
 
 def _rows_or_none(table: PublishedTable, like: DataFrame) -> DataFrame:

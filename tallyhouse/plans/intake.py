@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joining import JoinInputs
@@ -30,6 +30,13 @@ INTENDED_KEYS = {
     "nps_responses": ("id",),
 }
 
+TIME_COLUMNS = {
+    "session_timestamp": "ts",
+    "price_history": "fetched_at",
+    "name_gender_files": "fetched_at",
+    "nps_responses": "created_at",
+}
+
 
 def raw_row_counts(spark: SparkSession, source: Source) -> DataFrame:
     """The rows of each raw table. Unlike `source_table_checks`, this reads no column."""
@@ -67,6 +74,38 @@ def source_table_checks(
     return report
 
 
+def daily_volume_check(spark: SparkSession, source: Source, factor: int = 2) -> DataFrame:
+    """Each day's rows in the raw tables that have a time, against the median of the week before.
+
+    A minimum row count cannot notice that one day's delivery was lost or loaded twice. Here such a
+    day is `low` or `high`: at least `factor` times smaller or larger than usual. Days without rows
+    are listed too, between a table's first day and its last.
+    """
+    raw = RawTables(spark, source)
+    days = (
+        raw.read(table).select(F.lit(table).alias("table_name"), F.to_date(column).alias("day"))
+        for table, column in TIME_COLUMNS.items()
+    )
+    counts = reduce(DataFrame.union, days).dropna().groupBy("table_name", "day").count()
+
+    in_time = Window.partitionBy("table_name").orderBy("day")
+    until = F.coalesce(F.date_sub(F.lead("day").over(in_time), 1), "day")
+    covered = counts.withColumn("until", until).select(
+        "table_name", "count", F.posexplode(F.sequence("day", "until")).alias("days_later", "day")
+    )
+    own_rows = F.when(F.col("days_later") == 0, F.col("count")).otherwise(0)
+    every_day = covered.select("table_name", "day", own_rows.alias("row_count"))
+
+    rows, usual = F.col("row_count"), F.col("usual_rows")
+    status = (
+        F.when((rows < usual) & (rows * factor <= usual), "low")
+        .when((rows > usual) & (rows >= usual * factor), "high")
+        .otherwise("ok")
+    )
+    median = F.percentile(rows, 0.5).over(in_time.rowsBetween(-7, -1))
+    return every_day.withColumn("usual_rows", median).withColumn("status", status)
+
+
 def register_raw_tables(
     spark: SparkSession,
     source: str,

@@ -95,6 +95,34 @@ def price_gap_report(spark: SparkSession, source: Source) -> DataFrame:
     return gaps.where(F.col("missing_weekdays") > 0)
 
 
+def stale_price_history(spark: SparkSession, source: Source) -> DataFrame:
+    """The symbols whose older bars a dividend or split has outdated, as candidates for a backfill.
+
+    Such an event restates all earlier prices, but a fetch covers only recent weeks. A bar is stale
+    if, even after the waiting fetches are loaded, both its day and its version lie before the day
+    of the symbol's latest event.
+    """
+    raw = RawTables(spark, source)
+    payout, split = (F.nanvl(name, F.lit(0.0)) for name in ("dividends", "stock_splits"))
+    events = (
+        bars.fetched_bars(raw.fetches.where((payout > 0) | (split > 0)))
+        .groupBy("symbol")
+        .agg(F.max("trade_date").alias("event_date"))
+    )
+    current = bars.latest_of_both(raw.stored_prices, bars.fetched_bars(raw.fetches))
+    event_date = F.col("event_date")
+    return (
+        current.join(events, "symbol")
+        .where((F.col("trade_date") < event_date) & (F.to_date(VERSION) < event_date))
+        .groupBy("symbol", "event_date")
+        .agg(
+            F.count("*").alias("stale_bars"),
+            F.min("trade_date").alias("first_stale_date"),
+            F.max("trade_date").alias("last_stale_date"),
+        )
+    )
+
+
 def price_monthly_summary(spark: SparkSession, source: Source) -> DataFrame:
     """The current stored prices as monthly bars, with the return on the calendar month before.
 

@@ -6,10 +6,11 @@ the calendar, however many sessions the user has.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label, month_number, wall_clock
+from tallyhouse.functions.numbers import sum_or_zero
 from tallyhouse.operators.skew import attach
 from tallyhouse.sessions import joins
 from tallyhouse.sources.raw import RawTables, Source
@@ -75,17 +76,23 @@ def mau_incremental_refresh(
 
 def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     """For the users first seen in each month, how many are active in each later month."""
-    active = _active_months(RawTables(spark, source))
-    cohorts = active.withColumn("cohort", F.min("month").over(Window.partitionBy("userid")))
-    counts = cohorts.groupBy("cohort", "month").agg(F.count("*").alias("active_users"))
-    cohort_users = F.max("active_users").over(Window.partitionBy("cohort"))
-    return counts.select(
-        month_label("cohort").alias("cohort_month"),
-        (month_number("month") - month_number("cohort")).alias("months_since"),
-        "active_users",
-        cohort_users.alias("cohort_users"),
-        (F.col("active_users") / cohort_users).alias("retention"),
+    per_month = _by_cohort(_active_months(RawTables(spark, source)))
+    return per_month.withColumn("retention", F.col("active_users") / F.col("cohort_users"))
+
+
+def cohort_lifetime_value(spark: SparkSession, source: Source) -> DataFrame:
+    """For the users first seen in each month, the net revenue per user up to each later month.
+
+    That is the most that could be spent on winning such a user and be earned back by then.
+    """
+    raw = RawTables(spark, source)
+    sessions = joins.known_users(raw.sessions).drop("channel")
+    totals = joins.all_totals(sessions, raw.times, raw.transactions).where(F.isnotnull("month"))
+    per_month = _by_cohort(
+        joins.add_up(totals, "userid", "month"), sum_or_zero("net_revenue").alias("net_revenue")
     )
+    so_far = F.sum("net_revenue").over(Window.partitionBy("cohort_month").orderBy("months_since"))
+    return per_month.withColumn("lifetime_value", so_far / F.col("cohort_users"))
 
 
 def mau_growth_accounting(spark: SparkSession, source: Source) -> DataFrame:
@@ -147,6 +154,19 @@ def _active_months(raw: RawTables) -> DataFrame:
     return month_members(joins.known_users(raw.sessions), joins.known_times(raw.times))
 
 
+def _by_cohort(user_months: DataFrame, *figures: Column) -> DataFrame:
+    """The users and `figures` of each cohort and later month, from one row per user and month."""
+    cohort = F.min("month").over(Window.partitionBy("userid"))
+    months_since = (month_number("month") - month_number("cohort")).alias("months_since")
+    return (
+        user_months.withColumn("cohort", cohort)
+        .groupBy(F.col("cohort").alias("cohort_month"), months_since)
+        .agg(*figures, F.count("*").alias("active_users"))
+        .withColumn("cohort_month", month_label("cohort_month"))
+        .withColumn("cohort_users", F.max("active_users").over(Window.partitionBy("cohort_month")))
+    )
+
+
 def _count_members(members: DataFrame) -> DataFrame:
     counts = members.groupBy("month").agg(F.count("userid").alias("mau"))
     return counts.withColumn("month", month_label("month"))

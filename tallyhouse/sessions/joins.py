@@ -177,6 +177,7 @@ def touches(
         return inputs.salted_join(owners, times.distinct(), "inner", ["sessions"], ["times"])
 
     rows = inputs.route(*map(inputs.narrowed, ("sessions", "times")), plain, distinct_first)
+    rows = rows.select("userid", "sessionid", "channel", "ts", "amount")
     return _with_window_values(rows, values, inputs, sessions)
 
 

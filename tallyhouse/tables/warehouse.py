@@ -1,5 +1,7 @@
 """The schema into which a job writes."""
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyhouse.scratch import scratch_path, unique_name
@@ -7,6 +9,8 @@ from tallyhouse.tables.plain import Table
 from tallyhouse.tables.published import PublishedTable
 from tallyhouse.tables.relation import quote_name, quote_text
 
+_scratch_schemas: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+
 
 class Warehouse:
     """A catalog schema, created if it is absent.
@@ -20,6 +24,8 @@ class Warehouse:
         self.schema = schema or unique_name("scratch")
         location = "" if schema else f"LOCATION {quote_text(scratch_path(spark, 'schema'))}"
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote_name(self.schema)} {location}")
+        if not schema:
+            _scratch_schemas.setdefault(spark, []).append(self.schema)
 
     def table(self, name: str) -> Table:
         """The plain table `name`."""
@@ -41,3 +47,9 @@ class Warehouse:
         """A path beside the schema's tables, for files that must live as long as they do."""
         location = self.spark.catalog.getDatabase(quote_name(self.schema)).locationUri
         return f"{location.rstrip('/')}/{name}"
+
+
+def drop_scratch_schemas(spark: SparkSession) -> None:
+    """Drop the scratch schemas that this session made, whose names a lasting catalog would keep."""
+    for schema in _scratch_schemas.pop(spark, []):
+        spark.sql(f"DROP SCHEMA IF EXISTS {quote_name(schema)} CASCADE")

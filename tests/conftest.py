@@ -11,12 +11,19 @@ from tallyhouse.sources.raw import SCHEMAS
 from tallyhouse.tables.warehouse import Warehouse
 from tests.inputs import AS_IF_LARGE, awkward_tables, land_all
 
+# The tests run thousands of short queries, so compiling them takes longer than running them.
+_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+_SHARED_GENERATED_CODE = {
+    "spark.sql.codegen.cache.maxEntries": 5000,
+    "spark.sql.artifact.isolation.enabled": False,
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving time, on which no result may depend."""
     home = tmp_path_factory.mktemp("spark")
-    java_options = f"-Duser.timezone=UTC -Dderby.system.home={home}"
+    java_options = f"-Duser.timezone=UTC -Dderby.system.home={home} {_QUICK_COMPILER}"
     session = (
         session_builder("tests")
         .master("local[*]")
@@ -27,6 +34,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.extraJavaOptions", java_options)
         .config("spark.ui.enabled", False)
         .config("spark.ui.showConsoleProgress", False)
+        .config(map=_SHARED_GENERATED_CODE)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

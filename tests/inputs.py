@@ -129,7 +129,7 @@ def _price_tables(chance: random.Random) -> Tables:
     symbols = ["a", "A", "a ", ""]
     days = [date(2023, 6, 1) - timedelta(days=gap) for gap in (0, 1, 3, 4, 5, 6, 20, 40, 95, 152)]
     loads = [datetime(2023, 6, 5, 10), datetime(2023, 6, 6), datetime(2023, 6, 6, 0, 0, 0, 1)]
-    loads += [datetime(2023, 6, day) for day in (2, 3, 8)]
+    loads += [datetime(2023, 5, 1), *(datetime(2023, 6, day) for day in (2, 3, 8))]
     midnights = [f"{day} 00:00:00{offset}" for day in days for offset in ("+09:00", "")]
     bar_times = _ODD_BAR_TIMES + midnights
 
@@ -143,7 +143,8 @@ def _price_tables(chance: random.Random) -> Tables:
 
     def fetch() -> tuple:
         key = _hot_or(chance, ("A", "2023-06-01"), [(s, t) for s in symbols for t in bar_times])
-        return (*key, *values(), 0.0, chance.choice([0.0, None]), chance.choice(loads))
+        dividend, split = chance.choices([None, nan, -1.0, 2.0, 0.0], [1, 1, 1, 1, 12], k=2)
+        return (*key, *values(), dividend, split, chance.choice(loads))
 
     def stored() -> tuple:
         keys = [(symbol, day) for symbol in [*symbols[1:], "delisted"] for day in [None, *days]]

@@ -48,3 +48,8 @@ def test_the_key_check_takes_a_key_of_several_columns(spark, tmp_path):
     violations = nps_key_check(spark, answered(tmp_path, FAULTY), keys=["id", "score"])
     expected = [(1, 9, "duplicate", 2, 1), (2, None, "missing", 1, 1), (None, 5, "missing", 1, 1)]
     assert_rows(violations, expected)
+
+
+def test_a_strict_key_check_names_a_violation(spark, tmp_path):
+    with pytest.raises(CheckFailed, match="'id': 1, 'violation': 'duplicate'"):
+        nps_key_check(spark, answered(tmp_path, FAULTY[:2]), strict=True)

@@ -108,3 +108,14 @@ def test_a_return_to_earlier_values_is_a_new_revision(spark, tmp_path):
     )
     known_then = history.price_table_as_of(spark, source, as_of=times[2])
     assert_rows(closes(known_then), [(day, 11.0, times[2])])
+
+
+def test_a_split_outdates_the_bars_that_no_fetch_restates(spark, tmp_path):
+    old, restated, split_day = date(2023, 1, 2), date(2023, 5, 31), date(2023, 6, 1)
+    split = (*fetched_bar(split_day, 5, NOON)[:-2], 2.0, NOON)
+    tables = {
+        "stock_info": [stored_bar(day, 10, datetime(2023, 5, 31, 18)) for day in (old, restated)],
+        "price_history": [fetched_bar(restated, 5, NOON), split],
+    }
+    stale = history.stale_price_history(spark, land_all(tmp_path, tables))
+    assert_rows(stale, [("ACME", split_day, 1, old, old)])

@@ -116,6 +116,19 @@ def test_a_later_merge_needs_only_the_new_sessions(spark, shop, tmp_path, wareho
     assert_rows(again, [(*row[:-1], "unchanged") for row in merged.collect()])
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        revenue.monthly_channel_revenue,
+        attribution.first_last_touch_revenue,
+        attribution.first_purchase_journey,
+    ],
+)
+def test_more_hot_ids_than_can_be_listed(spark, awkward, as_if_large, monkeypatch, job):
+    monkeypatch.setattr("tallyhouse.operators.joining.MAX_LISTED_KEYS", 1)
+    assert_matches_sql(job(spark, awkward), awkward, definition(job.__name__))
+
+
 def test_one_session_id_in_all_rows_is_not_multiplied_out(spark):
     size = 100_000
     rows = spark.range(size).withColumn("sessionid", F.lit("stuck"))

@@ -54,6 +54,10 @@ def test_a_replay_and_late_files_change_nothing(spark, tmp_path, warehouse, cras
         for name in streamed:
             land(source, name, tables[name][index::3])
 
+    for name in streamed:
+        (tmp_path / f"{name}.parquet").mkdir()
+    JOBS[job](spark, source, warehouse.schema)
+
     land_third(2)
     JOBS[job](spark, source, warehouse.schema)
 
