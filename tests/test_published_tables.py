@@ -1,10 +1,14 @@
 """Published tables change entirely or not at all."""
 
+from datetime import date
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import month_label
+from tallyhouse.operators.ranking import keep_latest
 from tallyhouse.plans import upkeep
 from tallyhouse.tables.checks import CheckFailed, publish_checked
 from tallyhouse.tables.published import ConcurrentWrite
@@ -107,6 +111,15 @@ def test_a_merge_rewrites_only_the_parts_that_it_touches(warehouse, pairs):
     assert_rows(table.stored(["old"]).select(F.input_file_name()), old_files)
 
 
+def test_any_table_can_keep_the_latest_version_of_each_key(spark, warehouse):
+    may, june = date(2023, 5, 1), date(2023, 6, 1)
+    orders = warehouse.published("orders", partition_by=month_label("placed_on"))
+    for batch in ([(1, may, 1), (2, june, 5), (3, june, 1)], [(2, june, 4), (3, june, 2)]):
+        new_orders = spark.createDataFrame(batch, "order_id int, placed_on date, revision int")
+        orders.merge(new_orders, lambda rows: keep_latest(rows, ["order_id"], version="revision"))
+    assert_rows(orders.read(), [(1, may, 1), (2, june, 5), (3, june, 2)])
+
+
 def test_any_text_can_name_a_part(warehouse, pairs):
     names = [None, "", "none", "it's", "a/b=c", "50%", "a\\b", "*/", "${env:HOME}", "x y", "007"]
     rows = [(name, 1) for name in names]
