@@ -1,6 +1,7 @@
 """The few file system calls that PySpark has no API for. All accept any Hadoop URI."""
 
 import uuid
+from contextlib import closing
 
 from pyspark import SparkContext
 
@@ -17,6 +18,12 @@ def is_file(context: SparkContext, location: str) -> bool:
     return filesystem.isFile(path)
 
 
+def qualified(context: SparkContext, location: str) -> str:
+    """`location` with its scheme, so that it means the same on every machine."""
+    filesystem, path = _resolve(context, location)
+    return filesystem.makeQualified(path).toString()
+
+
 def make_temporary_folder(context: SparkContext, parent: str) -> str:
     """Make a new folder under `parent`. Only that folder is removed when the application exits."""
     filesystem, path = _resolve(context, f"{parent.rstrip('/')}/tallyhouse-{uuid.uuid4().hex}")
@@ -25,6 +32,13 @@ def make_temporary_folder(context: SparkContext, parent: str) -> str:
     return filesystem.makeQualified(path).toString()
 
 
+def write_file(context: SparkContext, location: str, content: bytes) -> None:
+    """Make a new, small file. It is an error if there is one at `location` already."""
+    filesystem, path = _resolve(context, location)
+    with closing(filesystem.create(path, False)) as stream:
+        stream.write(content)
+
+
 def _resolve(context: SparkContext, location: str):
     path = context._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(context._jsc.hadoopConfiguration()), path

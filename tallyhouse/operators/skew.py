@@ -76,6 +76,18 @@ def look_up(
     return attach(rows, summary, keys, how, hot_keys(rows, *keys))
 
 
+def attach_counted(rows: DataFrame, summary: DataFrame, key: str, count: str) -> DataFrame:
+    """An inner `attach` to a stored `summary` whose column `count` has each key's number of `rows`.
+
+    No sample is needed. Fewer keys than there are partitions can have more than an even share, so
+    salting that many of the largest leaves none that would overfill a partition.
+    """
+    spark, group = rows.sparkSession, F.xxhash64(key)
+    large = summary.where(F.col(count) > MIN_HOT_ROWS.get(spark)).orderBy(F.desc(count))
+    hot = [row[0] for row in large.select(group).take(SHUFFLE_PARTITIONS.get(spark))]
+    return attach(rows, summary.drop(count), [key], "inner", group.isin(hot) if hot else None)
+
+
 def one_salt(rows: DataFrame, salts: Column) -> Column:
     """A number below `salts` for each of `rows`, which a retried task draws again.
 
