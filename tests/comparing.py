@@ -10,18 +10,15 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from tallyhouse.definitions import expand
-from tallyhouse.sources.raw import SCHEMAS
 
 _DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 def run_sql(folder: str, statement: str) -> duckdb.DuckDBPyRelation:
-    """Evaluate `statement` in DuckDB over the raw tables of `folder`."""
+    """Evaluate `statement` in DuckDB over the tables of `folder`."""
     database = duckdb.connect()
-    for table in SCHEMAS:
-        path = Path(folder, f"{table}.parquet")
-        if path.exists():
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(table)
+    for path in Path(folder).glob("*.parquet"):
+        database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(path.stem)
     return database.sql(expand(statement))
 
 
