@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import read_table
 from tallyhouse.llm.minmax import MinMaxHasher, set_digest
-from tallyhouse.llm.tasks import groups, ship_library, slices, whole_text
+from tallyhouse.llm.tasks import groups, slices, whole_text
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.skew import attach_counted, every_salt
 from tallyhouse.scratch import materialize
 from tallyhouse.settings import SHUFFLE_PARTITIONS
+from tallyhouse.shipping import ship_library
 
 # In sizing blocks, a set counts as one document for each so many shingles that it has begun.
 _SHINGLES_PER_DOCUMENT = 1024
@@ -69,10 +70,10 @@ def group_near_duplicates(
         "digest", "copies", F.coalesce("component_id", "doc_id").alias("component_id")
     )
     grouped = attach_counted(sketches, materialize(of_digest), "digest", "copies")
-    kept = F.col("doc_id") == F.col("component_id")
-    return grouped.select(
-        "doc_id", F.col("size").alias("n_shingles"), "component_id", kept.alias("kept")
-    )
+    size, own_id = F.col("size"), F.col("doc_id")
+    component = F.when(size > 0, F.col("component_id")).otherwise(own_id).alias("component_id")
+    kept = (own_id == component).alias("kept")
+    return grouped.select(own_id, size.alias("n_shingles"), component, kept)
 
 
 def drop_near_duplicates(documents: DataFrame, hasher: MinMaxHasher = MinMaxHasher()) -> DataFrame:
