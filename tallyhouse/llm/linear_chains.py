@@ -9,23 +9,32 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# The G statistic from which a term is offered to a link; chance gives more once in a thousand.
-MIN_EVIDENCE = 10.8
+# The G statistic from which a term is offered to a link; chance gives more once in ten thousand.
+MIN_EVIDENCE = 15.0
 
-_L1_PENALTY = 0.5
-_L2_PENALTY = 0.01
-_SWEEPS = 30
-_MAX_STEP = 2.0
+# Penalties on how far a term's weight departs from the common one, and on all other weights.
+_TERM_PENALTY = 0.3
+_OTHER_PENALTY = 0.01
+
+_ORDINARY_WORDS = 200
+_MAX_STEPS = 50
 
 
 @dataclass(frozen=True)
 class Presence:
-    """Which of `size` texts have which terms, as pairs of numbers without repeats."""
+    """The `words` in each text, and which `rows` have which `terms`, as pairs without repeats."""
 
-    size: int
+    words: np.ndarray
     rows: np.ndarray
     terms: np.ndarray
 
+    def __len__(self) -> int:
+        return len(self.words)
+
+    def values(self) -> np.ndarray:
+        """What each pair counts for: a little less in a long text, which has rare words by chance."""
+        return ((1 + self.words / _ORDINARY_WORDS) ** -0.25)[self.rows]
+
 
 @dataclass(frozen=True)
 class Link:
@@ -37,13 +46,13 @@ class Link:
 
     def probabilities(self, texts: Presence, earlier: np.ndarray) -> np.ndarray:
         """The probability for each text; `earlier` has a column for each earlier category."""
-        from_terms = np.bincount(texts.rows, self.term_weights[texts.terms], texts.size)
-        return _logistic(self.intercept + from_terms + (earlier * self.chain_weights).sum(axis=1))
+        terms = np.bincount(texts.rows, self.term_weights[texts.terms] * texts.values(), len(texts))
+        return _logistic(self.intercept + terms + (earlier * self.chain_weights).sum(axis=1))
 
 
 def predict_chain(links: list[Link], texts: Presence) -> np.ndarray:
     """The probabilities of `texts`, with a column for each link."""
-    found = np.zeros((texts.size, len(links)))
+    found = np.zeros((len(texts), len(links)))
     for at, link in enumerate(links):
         found[:, at] = link.probabilities(texts, found[:, :at])
     return found
@@ -77,44 +86,73 @@ def evidence(positive, negative, positives: int, negatives: int, log=np.log):
 
 
 def _fit_link(texts: Presence, terms: int, earlier: np.ndarray, label: np.ndarray) -> Link:
-    """Elastic-net logistic regression by coordinate descent, strongest term first.
+    """Each term is scaled by how purely it marks the category, and weighs about as the others do.
 
-    Terms may only add to a probability, so that padding a text with harmless words never lowers it.
+    Left free, a term that mostly occurs beside other telling ones would get almost no weight, and a
+    text with it alone would pass (Wang and Manning, "Baselines and bigrams", 2012).
     """
-    known = np.flatnonzero(label >= 0)
     positives, negatives = int((label == 1).sum()), int((label == 0).sum())
     if not (positives and negatives):
         return Link(np.inf if positives else -np.inf, np.zeros(terms), np.zeros(earlier.shape[1]))
     positive, negative = (
         np.bincount(texts.terms[label[texts.rows] == value], minlength=terms) for value in (1, 0)
     )
-    strength = evidence(positive, negative, positives, negatives)
-    offered = (strength >= MIN_EVIDENCE) & (positive * negatives > negative * positives)
-    pairs = np.flatnonzero(offered[texts.terms] & (label[texts.rows] >= 0))
-    by_term = texts.rows[pairs[np.argsort(texts.terms[pairs], kind="stable")]]
-    holders = np.split(by_term, np.cumsum((positive + negative) * offered)[:-1])
-    order = [term for term in np.argsort(-strength, kind="stable") if offered[term]]
-
-    intercept = np.log(positives / negatives)
-    term_weights, chain_weights = np.zeros(terms), np.zeros(earlier.shape[1])
-    margins = np.full(texts.size, intercept)
-
-    def moved(weight: float, rows: np.ndarray, values=1.0, l1=0.0, least=-np.inf) -> float:
-        """`weight` after one damped Newton step, which is also applied to the margins."""
-        predicted = _logistic(margins[rows])
-        slope = ((predicted - label[rows]) * values).sum() + _L2_PENALTY * weight + l1
-        curvature = (predicted * (1 - predicted) * values**2).sum() + _L2_PENALTY
-        step = max(-slope / (curvature + abs(slope) / _MAX_STEP), least - weight)
-        margins[rows] += step * values
-        return weight + step
-
-    for _ in range(_SWEEPS):
-        for term in order:
-            term_weights[term] = moved(term_weights[term], holders[term], l1=_L1_PENALTY, least=0)
-        for at, values in enumerate(earlier[known].T):
-            chain_weights[at] = moved(chain_weights[at], known, values)
-        intercept = moved(intercept, known)
-    return Link(float(intercept), term_weights, chain_weights)
+    offered = evidence(positive, negative, positives, negatives) >= MIN_EVIDENCE
+    offered &= positive * negatives > negative * positives
+    purity = offered * (positive / (positive + negative + 2)) ** 2
+
+    pairs = offered[texts.terms]
+    rows, columns = texts.rows[pairs], texts.terms[pairs]
+    values = purity[columns] * texts.values()[pairs]
+    dense = np.column_stack([np.ones(len(texts)), np.bincount(rows, values, len(texts)), earlier])
+    dense_rows, dense_columns = np.indices(dense.shape).reshape(2, -1)
+    weights = _fit_logistic(
+        np.append(rows, dense_rows),
+        np.append(columns, terms + dense_columns),
+        np.append(values, dense),
+        label,
+        np.repeat([_TERM_PENALTY, _OTHER_PENALTY], [terms, dense.shape[1]]),
+    )
+    intercept, common = weights[terms : terms + 2]
+    return Link(float(intercept), purity * (common + weights[:terms]), weights[terms + 2 :])
+
+
+def _fit_logistic(
+    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, label: np.ndarray, ridge: np.ndarray
+) -> np.ndarray:
+    """Ridge logistic regression on a sparse matrix, by Newton steps found by conjugate gradients."""
+    known = label >= 0
+
+    def per_text(weights: np.ndarray) -> np.ndarray:
+        return np.bincount(rows, values * weights[columns], len(label))
+
+    def per_weight(amounts: np.ndarray, power: int = 1) -> np.ndarray:
+        return np.bincount(columns, values**power * (amounts * known)[rows], len(ridge))
+
+    def loss(weights: np.ndarray) -> float:
+        errors = np.logaddexp(0, per_text(weights) * (1 - 2 * label))
+        return errors[known].sum() + (ridge * weights**2).sum() / 2
+
+    weights = np.zeros(len(ridge))
+    for _ in range(_MAX_STEPS):
+        predicted = _logistic(per_text(weights))
+        curvature = predicted * (1 - predicted)
+        diagonal = per_weight(curvature, 2) + ridge
+        residual = per_weight(label - predicted) - ridge * weights
+        step, direction = np.zeros(len(ridge)), residual / diagonal
+        size = first_size = (residual * direction).sum()
+        if size < 1e-6:
+            break
+        while size > 1e-2 * first_size:
+            bent = per_weight(curvature * per_text(direction)) + ridge * direction
+            stride, before = size / (direction * bent).sum(), size
+            step, residual = step + stride * direction, residual - stride * bent
+            size = (residual**2 / diagonal).sum()
+            direction = residual / diagonal + size / before * direction
+        while loss(weights + step) > loss(weights):
+            step /= 2
+        weights += step
+    return weights
 
 
 def _logistic(margins: np.ndarray) -> np.ndarray:

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import linear_chains
 from tallyhouse.llm.corpus import labelled_texts, read_table
 from tallyhouse.llm.linear_chains import Link, Presence
-from tallyhouse.llm.tasks import map_texts, share, ship_library, slices, split_words, whole_text
+from tallyhouse.llm.tasks import map_texts, share, slices, split_words, whole_text
 from tallyhouse.scratch import materialize, unique_name
+from tallyhouse.shipping import ship_library
 
-_STEM_LETTERS = 4
+_STEM_LETTERS = (4, 6)
 
 
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
@@ -77,14 +78,15 @@ def learn_toxicity(
 
     def numbered(texts: pa.Array) -> pa.Array:
         found = _presence(texts, vocabulary)[1]
-        offsets = np.searchsorted(found.rows, np.arange(found.size + 1))
-        return pa.ListArray.from_arrays(offsets, found.terms.astype(np.int32))
+        offsets = np.searchsorted(found.rows, np.arange(len(found) + 1))
+        terms = pa.ListArray.from_arrays(offsets, found.terms.astype(np.int32))
+        return pa.StructArray.from_arrays([found.words, terms], ["words", "terms"])
 
-    draw, terms = F.xxhash64("text"), map_texts("text", "array<int>", numbered)
-    table = examples.select(draw.alias("draw"), "labels", terms.alias("terms")).toArrow()
-    table = table.sort_by("draw")
+    features = map_texts("text", "struct<words: long, terms: array<int>>", numbered).alias("text")
+    described = examples.select(F.xxhash64("text").alias("draw"), "labels", features)
+    table = described.select("draw", "labels", "text.*").toArrow().sort_by("draw")
     texts = Presence(
-        len(table),
+        table["words"].to_numpy(),
         pc.list_parent_indices(table["terms"]).to_numpy(),
         pc.list_flatten(table["terms"]).to_numpy(),
     )
@@ -98,8 +100,8 @@ def score_toxicity(
 ) -> DataFrame:
     """`documents` with `p_<category>` for each category, and as `<category>` whether it is flagged.
 
-    A category is flagged from a probability of `threshold` on. A null or empty text has no terms,
-    and so the lowest probabilities that terms allow.
+    A category is flagged from a probability of `threshold` on. A null or empty text is scored as
+    one without any telling term.
     """
     shared, name = share(documents.sparkSession, chain), unique_name("probabilities")
     predicted = map_texts(text, "array<double>", lambda texts: shared.value.predict(texts))
@@ -113,7 +115,7 @@ def _presence(texts: pa.Array, vocabulary: list[str] | None = None) -> tuple[pa.
     """The terms, by default all there are, and which of them each text has, in order of texts.
 
     Terms are the lower-cased runs of letters and the runs of other visible characters. A long one
-    also stands for its stem, such as `insu…`, by which a chain knows forms that it has not seen.
+    also stands for its stems, such as `insult…`, by which a chain knows forms that it has not seen.
     """
     words, places, counts = split_words(texts)
     runs = pc.utf8_split_whitespace(
@@ -121,9 +123,9 @@ def _presence(texts: pa.Array, vocabulary: list[str] | None = None) -> tuple[pa.
     )
     whole, word = runs.flatten().cast(pa.string()), pc.list_parent_indices(runs).to_numpy()
     lengths = pc.utf8_length(whole).to_numpy()
-    stems = pc.utf8_replace_slice(whole.filter(lengths > _STEM_LETTERS), _STEM_LETTERS, 2**31, "…")
-    spelled = pa.concat_arrays([whole.filter(lengths > 0), stems])
-    word = np.concatenate([word[lengths > 0], word[lengths > _STEM_LETTERS]])
+    stems = (pc.utf8_replace_slice(whole.filter(lengths > n), n, 2**31, "…") for n in _STEM_LETTERS)
+    spelled = pa.concat_arrays([whole.filter(lengths > 0), *stems])
+    word = np.concatenate([word[lengths > n] for n in (0, *_STEM_LETTERS)])
 
     terms = spelled.unique() if vocabulary is None else pa.array(vocabulary, pa.string())
     numbers = pc.index_in(spelled, terms).fill_null(-1).to_numpy()
@@ -133,7 +135,7 @@ def _presence(texts: pa.Array, vocabulary: list[str] | None = None) -> tuple[pa.
     rows = np.repeat(np.arange(len(texts)), counts)[pc.list_parent_indices(used).to_numpy()]
     pairs = np.sort(rows << 32 | used.flatten().to_numpy())
     pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    return terms, Presence(len(texts), pairs >> 32, pairs & 0xFFFFFFFF)
+    return terms, Presence(counts, pairs >> 32, pairs & 0xFFFFFFFF)
 
 
 def _telling_terms(examples: DataFrame, categories: int, max_terms: int) -> list[str]:
