@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.context_trees import MAX_ORDER, ContextTree, gram_windows, shortened
 from tallyhouse.llm.corpus import read_table
-from tallyhouse.llm.tasks import map_texts, share, ship_library, slices, whole_text
+from tallyhouse.llm.tasks import map_texts, share, slices, whole_text
 from tallyhouse.scratch import materialize, unique_name
+from tallyhouse.shipping import ship_library
 
 UNDETERMINED = "und"
 

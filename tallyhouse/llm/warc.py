@@ -26,10 +26,11 @@ from tallyhouse.filesystem import qualified
 from tallyhouse.functions.numbers import quotient
 from tallyhouse.llm.corpus import read_table
 from tallyhouse.llm.seekable import SeekableReader, SeekableWriter
-from tallyhouse.llm.tasks import ship_library, whole_text
+from tallyhouse.llm.tasks import whole_text
 from tallyhouse.operators.skew import attach_counted
 from tallyhouse.scratch import materialize, scratch_path
 from tallyhouse.settings import SHUFFLE_PARTITIONS
+from tallyhouse.shipping import ship_library
 
 # The standard's name for a revisit that stands for an identical payload.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
