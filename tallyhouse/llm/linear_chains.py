@@ -16,6 +16,7 @@ MIN_EVIDENCE = 15.0
 _TERM_PENALTY = 0.3
 _OTHER_PENALTY = 0.01
 
+_MAX_SHADOW = 3
 _ORDINARY_WORDS = 200
 _MAX_STEPS = 50
 
@@ -97,8 +98,9 @@ def _fit_link(texts: Presence, terms: int, earlier: np.ndarray, label: np.ndarra
     positive, negative = (
         np.bincount(texts.terms[label[texts.rows] == value], minlength=terms) for value in (1, 0)
     )
-    offered = evidence(positive, negative, positives, negatives) >= MIN_EVIDENCE
-    offered &= positive * negatives > negative * positives
+    speaks_for = positive * negatives > negative * positives
+    strength = speaks_for * evidence(positive, negative, positives, negatives)
+    offered = (strength >= MIN_EVIDENCE) & ~_overshadowed(texts, label == 1, strength)
     purity = offered * (positive / (positive + negative + 2)) ** 2
 
     pairs = offered[texts.terms]
@@ -117,6 +119,18 @@ def _fit_link(texts: Presence, terms: int, earlier: np.ndarray, label: np.ndarra
     return Link(float(intercept), purity * (common + weights[:terms]), weights[terms + 2 :])
 
 
+def _overshadowed(texts: Presence, is_positive: np.ndarray, strength: np.ndarray) -> np.ndarray:
+    """The terms that are in positive texts only beside far stronger ones.
+
+    Such are the harmless words of an offensive text that has many near copies.
+    """
+    rows, terms = texts.rows[is_positive[texts.rows]], texts.terms[is_positive[texts.rows]]
+    strongest = np.zeros(len(texts))
+    np.maximum.at(strongest, rows, strength[terms])
+    prominent = strength[terms] * _MAX_SHADOW >= strongest[rows]
+    return np.bincount(terms[prominent], minlength=len(strength)) == 0
+
+
 def _fit_logistic(
     rows: np.ndarray, columns: np.ndarray, values: np.ndarray, label: np.ndarray, ridge: np.ndarray
 ) -> np.ndarray:

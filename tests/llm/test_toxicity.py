@@ -78,3 +78,10 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left(spark, data_dir
     outcomes = Counter(scored.select("truth", "toxic").collect())
     assert outcomes[1, True] > 30 * outcomes[1, False]
     assert outcomes[0, False] > 200 * outcomes[0, True]
+
+
+def test_the_harmless_words_of_a_much_copied_insult_get_no_weight():
+    truth = (np.arange(3000) < 300).astype(int)
+    rows, terms = np.append(np.arange(300), np.arange(30)), np.repeat([0, 1], [300, 30])
+    (link,) = fit_chain(Presence(np.zeros(3000), rows, terms), 2, truth[:, None], truth)
+    assert link.term_weights[0] > 0 == link.term_weights[1]
