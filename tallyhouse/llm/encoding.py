@@ -1,8 +1,8 @@
 """Token ids from the `tokenizers` library, without encoding a frequent word again and again."""
 
+import os
 import re
 import string
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -64,13 +64,14 @@ class Encoder:
         return self._ids.take(rows)
 
     def _encoded(self, texts: pa.Array, batch: int = 4096) -> pa.Array:
-        encodings = chain.from_iterable(
-            self._tokenizer.encode_batch_fast(
-                texts[start : start + batch].to_pylist(), add_special_tokens=False
-            )
-            for start in range(0, len(texts), batch)
-        )
-        return pa.array([encoding.ids for encoding in encodings], pa.large_list(pa.uint32()))
+        # A task has one core, and each thread of the library would keep a heap of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        parts = [pa.array([], pa.large_list(pa.uint32()))]
+        for start in range(0, len(texts), batch):
+            some = texts[start : start + batch].to_pylist()
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            parts.append(pa.array([encoding.ids for encoding in encodings], parts[0].type))
+        return pa.concat_arrays(parts)
 
     def _forget(self) -> None:
         self._fragments = pa.array([], pa.large_string())

@@ -30,9 +30,14 @@ def whole_text(column: str) -> Column:
 
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cuts `texts` into runs of at most `size` bytes plus one text."""
+    """Cuts `texts` into runs of at most `size` bytes plus one text.
+
+    After each, Arrow gives back the memory that it would otherwise keep for the process's life.
+    """
     weights = pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES
-    yield from _runs((np.cumsum(weights) - weights) // size)
+    for run in _runs((np.cumsum(weights) - weights) // size):
+        yield run
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(
