@@ -1,103 +1,104 @@
 """Removal effects in an absorbing Markov chain.
 
-Let N be the chain's fundamental matrix: N[a, b] is the expected number of visits to b of a walk
-from a. A walk from the start s reaches state c with chance N[s, c] / N[c, c], and from there the
-goal g with chance N[c, g]. So the share of successful walks that pass through c is
-
-    N[s, c] * N[c, g] / (N[c, c] * N[s, g])
-
-and one matrix answers for all states, where removing each in turn would take a solve for each.
+The share of successful walks that pass through a state is the chance to reach it from the start,
+times the chance to go on from it to the goal, over the chance of success. Each is an absorption
+probability: one sparse linear system, solved by products of the matrix with a vector (GMRES; Saad
+and Schultz, 1986). The states are dealt out to tasks, each of which gets the counted steps.
 """
 
+from collections.abc import Callable
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
-
-from tallyhouse.operators.skew import attach
-from tallyhouse.scratch import materialize
-from tallyhouse.sources.literal import literal_table
 
-MAX_DENSE_STATES = 500
+from tallyhouse.operators.skew import every_salt
+from tallyhouse.settings import SHUFFLE_PARTITIONS
+from tallyhouse.shipping import ship_library
 
-# Summing stops when no walk from any state has more than this chance of still being under way.
-_NEGLIGIBLE = 1e-15
+# Residuals below this share of the solution are rounding errors.
+_TOLERANCE = 1e-14
+_FIRST_DEPTH = 16
 
 
-def removal_effects(
-    steps: DataFrame, start: Column, goal: Column, max_dense_states: int = MAX_DENSE_STATES
-) -> DataFrame:
+def removal_effects(steps: DataFrame, start: Column, goal: Column) -> DataFrame:
     """For each `state` that `steps` leave, the share of walks from `start` to `goal` that visit it.
 
-    `steps` holds the `count` of observed moves from a `state` to a `target`. Every walk must be
-    able to end, in `goal` or in another target that is never left. The `removal_effect` is exactly
-    0 for a state that cannot lead to the goal. Up to `max_dense_states`, the counts are collected
-    and solved as one small matrix; a larger chain is solved by joins.
+    `steps` holds the `count` of observed moves from a `state` to a `target`, one row per pair, and
+    must fit in a task. Every walk must be able to end, in `goal` or in another target that is never
+    left. The `removal_effect` is exactly 0 for a state that cannot lead to the goal.
     """
-    steps = materialize(steps)
-    totals = steps.groupBy("state").agg(F.sum("count").alias("total"))
-    if totals.count() <= max_dense_states:
-        return _by_inversion(steps, start, goal)
-    chances = attach(steps, totals, ["state"]).select(
-        "state", "target", (F.col("count") / F.col("total")).alias("value")
+    spark = steps.sparkSession
+    ship_library(spark)
+    tasks = SHUFFLE_PARTITIONS.get(spark)
+    moves = steps.select(
+        F.to_json(F.array("state")).alias("state"),
+        F.to_json(F.array("target")).alias("target"),
+        "count",
+        F.col("state").eqNullSafe(start).alias("from_start"),
+        F.col("target").eqNullSafe(goal).alias("to_goal"),
+        every_salt(F.lit(tasks)).alias("task"),
     )
-    return _by_squaring(chances, start, goal)
-
-
-def _by_inversion(steps: DataFrame, start: Column, goal: Column) -> DataFrame:
-    roles = {"from_start": F.col("state") == start, "to_goal": F.col("target") == goal}
-    rows = steps.withColumns(roles).collect()
-    index = {state: i for i, state in enumerate(dict.fromkeys(row.state for row in rows))}
-    moves = np.zeros((len(index), len(index)))
-    totals, wins, begins = np.zeros((3, len(index)))
-    for row in rows:
-        i = index[row.state]
-        totals[i] += row["count"]
-        wins[i] += row["count"] * row.to_goal
-        begins[i] = row.from_start
-        if row.target in index:
-            moves[i, index[row.target]] = row["count"]
-
-    can_win = wins > 0
-    for _ in index:
-        can_win |= moves @ can_win > 0
-    visits = np.linalg.inv(np.eye(len(index)) - moves / totals[:, None])
-    success = np.where(can_win, visits @ (wins / totals), 0.0)
-    through = begins @ visits / visits.diagonal() * success
-    effects = np.clip(through / (begins @ success or 1.0), 0.0, 1.0)
-    schema = StructType([steps.schema["state"]]).add("removal_effect", DoubleType())
-    return literal_table(steps.sparkSession, zip(index, effects.tolist()), schema)
-
-
-def _by_squaring(chances: DataFrame, start: Column, goal: Column) -> DataFrame:
-    """Sum the powers of the transition matrix, doubling the number of terms in each pass."""
-    power = powers = materialize(chances)
-    while not power.where(F.col("value") > _NEGLIGIBLE).isEmpty():
-        powers = _summed(powers.unionByName(_products(powers, power)))
-        power = _summed(_products(power, power))
-
-    def entries(condition: Column, state: str, name: str) -> DataFrame:
-        return powers.where(condition).select(state, "value").toDF("state", name)
-
-    from_start, to_goal = F.col("state") == start, F.col("target") == goal
-    figures = (
-        powers.select("state")
-        .distinct()
-        .join(entries(from_start, "target", "arrivals"), "state", "left")
-        .join(entries(F.col("state") == F.col("target"), "state", "returns"), "state", "left")
-        .join(entries(to_goal, "state", "success"), "state", "left")
-        .fillna(0.0, ["arrivals", "returns", "success"])
+    effects = (
+        moves.repartition(tasks, "task")
+        .groupBy("task")
+        .applyInArrow(lambda own: _effects(own, tasks), "state string, removal_effect double")
     )
-    reached = (F.col("arrivals") + from_start.cast("int")) / (F.col("returns") + 1)
-    overall = powers.where(from_start & to_goal).agg(F.sum("value")).scalar()
-    effect = F.zeroifnull(F.try_divide(reached * F.col("success"), overall))
-    return figures.select("state", F.least(effect, F.lit(1.0)).alias("removal_effect"))
+    state = F.from_json("state", steps.select(F.array("state")).schema[0].dataType)[0]
+    return effects.withColumn("state", state)
 
 
-def _products(left: DataFrame, right: DataFrame) -> DataFrame:
-    paths = left.toDF("state", "via", "first").join(right.toDF("via", "target", "second"), "via")
-    return paths.select("state", "target", (F.col("first") * F.col("second")).alias("value"))
-
-
-def _summed(entries: DataFrame) -> DataFrame:
-    return materialize(entries.groupBy("state", "target").agg(F.sum("value").alias("value")))
+def _effects(moves: pa.Table, tasks: int) -> pa.Table:
+    """The removal effects of one task's share of the states."""
+    moves = moves.sort_by([("state", "ascending"), ("target", "ascending")])
+    states = moves["state"].unique()
+    sources, targets = (
+        pc.index_in(moves[end], states).fill_null(-1).to_numpy() for end in ("state", "target")
+    )
+    counts = moves["count"].to_numpy()
+    chances = counts / np.bincount(sources, counts)[sources]
+
+    def chance_to_make(wanted: np.ndarray) -> np.ndarray:
+        """From each state, the chance that a walk ever makes one of the `wanted` moves."""
+        onward = np.where(wanted | (targets < 0), 0.0, chances)
+        return _solved(
+            lambda x: x - np.bincount(sources, onward * x[targets]),
+            np.bincount(sources, chances * wanted),
+        )
+
+    begins = np.bincount(sources, moves["from_start"].to_numpy()) > 0
+    success = chance_to_make(moves["to_goal"].to_numpy())
+    overall = success[begins].sum()
+    own = np.arange(moves["task"][0].as_py(), len(states), tasks)
+    effects = np.zeros(len(own))
+    for at, state in enumerate(own):
+        if overall and success[state]:
+            reached = 1.0 if begins[state] else chance_to_make(targets == state)[begins].sum()
+            effects[at] = reached * success[state] / overall
+    return pa.table({"state": states.take(own), "removal_effect": effects.clip(0, 1)})
+
+
+def _solved(times: Callable[[np.ndarray], np.ndarray], wanted: np.ndarray) -> np.ndarray:
+    """The `x` for which `times(x)` is `wanted`. Each restart searches a space twice as deep."""
+    solution, residual, depth = np.zeros(len(wanted)), wanted, _FIRST_DEPTH
+    while (size := np.linalg.norm(residual)) > _TOLERANCE * np.linalg.norm(solution):
+        basis, hessenberg = np.zeros((depth + 1, len(wanted))), np.zeros((depth + 1, depth))
+        basis[0] = residual / size
+        for found in range(1, depth + 1):
+            vector = times(basis[found - 1])
+            for _ in range(2):
+                overlap = basis[:found] @ vector
+                hessenberg[:found, found - 1] += overlap
+                vector -= overlap @ basis[:found]
+            hessenberg[found, found - 1] = np.linalg.norm(vector)
+            if hessenberg[found, found - 1] < _TOLERANCE:
+                break
+            basis[found] = vector / hessenberg[found, found - 1]
+        first = np.eye(1, found + 1)[0] * size
+        solution += np.linalg.lstsq(hessenberg[: found + 1, :found], first)[0] @ basis[:found]
+        if depth >= 2 * len(wanted):
+            break
+        residual, depth = wanted - times(solution), 2 * depth
+    return solution

@@ -7,14 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.chains import MAX_DENSE_STATES, removal_effects
+from tallyhouse.operators.chains import removal_effects
 from tallyhouse.sessions.attribution import markov_channel_attribution
 from tests.comparing import assert_rows, run_sql
 
 START, CONVERSION, LOSS = object(), object(), object()
 
-BOTH_SOLVERS = pytest.mark.parametrize("dense", [MAX_DENSE_STATES, 0], ids=["matrix", "joins"])
-
 
 def journeys_in(source):
     journeys = defaultdict(lambda: [START])
@@ -58,24 +56,50 @@ def test_on_empty_tables(spark, empty):
     assert markov_channel_attribution(spark, empty).isEmpty()
 
 
-def effects_of(spark, steps, dense):
+def effects_of(spark, steps):
     counts = spark.createDataFrame(steps, "state string, target string, count bigint")
-    return dict(removal_effects(counts, F.lit("start"), F.lit("win"), dense).collect())
+    return dict(removal_effects(counts, F.lit("start"), F.lit("win")).collect())
 
 
-@BOTH_SOLVERS
-def test_a_chain_with_a_loop_and_a_dead_end(spark, dense):
+def test_a_chain_with_a_loop_and_a_dead_end(spark):
     steps = [
         *[("start", "ads", 2), ("start", "mail", 1), ("start", "dead end", 1)],
         *[("ads", "ads", 1), ("ads", "mail", 2), ("ads", "win", 2)],
         *[("mail", "win", 1), ("mail", "lose", 1), ("dead end", "lose", 1)],
     ]
-    effects = effects_of(spark, steps, dense)
+    effects = effects_of(spark, steps)
     assert effects == pytest.approx({"start": 1, "ads": 0.75, "mail": 0.5, "dead end": 0})
     assert effects["dead end"] == 0
 
 
-@BOTH_SOLVERS
-def test_no_state_matters_if_no_walk_wins(spark, dense):
+def test_no_state_matters_if_no_walk_wins(spark):
     steps = [("start", "ads", 3), ("ads", "lose", 3)]
-    assert effects_of(spark, steps, dense) == {"start": 0, "ads": 0}
+    assert effects_of(spark, steps) == {"start": 0, "ads": 0}
+
+
+def test_two_thousand_channels_match_plain_iteration(spark):
+    size, chance = 2000, np.random.default_rng(0)
+    names = ["start", *map(str, range(1, size)), "win", "lose"]
+    onward = [chance.choice(size - 1, 4, replace=False) + 1 for _ in range(size)]
+    targets = np.column_stack([onward, chance.choice([size, size + 1], size)])
+    counts = chance.integers(1, 9, targets.shape)
+    steps = [(names[a], names[targets[a, b]], int(n)) for (a, b), n in np.ndenumerate(counts)]
+
+    def success(avoiding):
+        chances = np.eye(1, size + 2, size)[0]
+        for _ in range(400):
+            chances[:size] = (counts * chances[targets]).sum(axis=1) / counts.sum(axis=1)
+            chances[avoiding] = 0
+        return chances[0]
+
+    effects, overall = effects_of(spark, steps), success(size + 1)
+    assert len(effects) == size
+    for state in [*targets[0, :4], *range(1, size, 100)]:
+        assert effects[names[state]] == pytest.approx(1 - success(state) / overall, abs=1e-12)
+
+
+def test_a_long_path_and_a_loop_that_is_almost_never_left(spark):
+    path = ["start", *map(str, range(100)), "ping"]
+    steps = [(a, b, 1) for a, b in pairwise(path)]
+    steps += [("ping", "pong", 10**6), ("pong", "ping", 10**6), ("pong", "win", 1)]
+    assert effects_of(spark, steps) == pytest.approx(dict.fromkeys([*path, "pong"], 1.0))
