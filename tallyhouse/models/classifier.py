@@ -15,7 +15,6 @@ from tallyhouse.sources.literal import literal_table
 
 log = logging.getLogger(__name__)
 
-_FEATURE_DECIMALS = 2
 _REGULARIZATION = 0.001
 
 
@@ -30,14 +29,14 @@ class Classifier:
     def train(self, examples: DataFrame, path: str, weight: Column | int = 1) -> DataFrame:
         """Fit a model, save it at the new `path` and return its coefficients.
 
-        Examples that agree to two decimals are fitted as one weighted row, so the optimiser's many
-        passes read a small table. One neutral example of each class keeps the fit defined when a
-        class, or all history, is missing.
+        Equal examples are fitted as one weighted row, which shortens the optimiser's many passes.
+        One neutral example of each class keeps the fit defined when a class, or all history, is
+        missing.
         """
         spark = examples.sparkSession
-        rounded = [F.round(F.col(name).cast("double"), _FEATURE_DECIMALS) for name in self.features]
-        observed = examples.select(F.array(*rounded), F.col(self.label).cast("long"), F.lit(weight))
-        neutral = spark.range(0, 2, 1, 1).select(F.lit([0.0] * len(rounded)), "id", F.lit(1))
+        values = [F.col(name).cast("double") for name in self.features]
+        observed = examples.select(F.array(*values), F.col(self.label).cast("long"), F.lit(weight))
+        neutral = spark.range(0, 2, 1, 1).select(F.lit([0.0] * len(values)), "id", F.lit(1))
         cells = (
             observed.union(neutral)
             .toDF("values", "label", "weight")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.models import churn, conversion
+from tallyhouse.models.classifier import Classifier
 from tallyhouse.models.forecast import channel_revenue_forecast
 from tallyhouse.models.segments import user_value_segments
 from tallyhouse.plans.intake import SESSION_TABLES
@@ -148,3 +149,10 @@ def test_a_forecast_counts_a_month_without_payments_as_zero(spark, amounts, fore
     source = dict.fromkeys(SESSION_TABLES, rows)
     expected = [("ads", "2023-04", forecast[0]), ("ads", "2023-05", forecast[1])]
     assert_rows(channel_revenue_forecast(spark, source, months=2), expected)
+
+
+def test_a_classifier_learns_from_differences_below_a_hundredth(spark, tmp_path):
+    examples = spark.range(200).selectExpr("id % 2 = 1 AS label", "id % 2 / 1000 AS small")
+    classifier, path = Classifier(["small"], "label", "chance"), str(tmp_path / "model")
+    classifier.train(examples, path)
+    assert classifier.score(examples, path).where("label <> (chance > 0.5)").isEmpty()
