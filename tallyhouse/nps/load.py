@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.keys import key_violations, screen_inserts
-from tallyhouse.operators.skew import attach
+from tallyhouse.operators.keys import key_violations, rivals_of, screen_inserts
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.raw import RawTables, Source
 from tallyhouse.tables.checks import CheckFailed, require
@@ -26,15 +25,21 @@ def load_keyed(
     """Append the `rows` that keep `keys` a primary key of `target`, and the others to `rejects`.
 
     Exact copies count as one row, and rows that either table already holds are skipped, so a rerun
-    changes nothing. A strict load writes nothing if `rows` break the key in any way.
+    changes nothing and no row is ever in both. A contested key stays contested in later loads. A
+    strict load writes nothing if it would reject a row.
     """
     if strict:
         _require_none(key_violations(rows, keys))
-    screened = materialize(screen_inserts(rows, _rows_or_none(target, rows), keys))
+    earlier = rows.limit(0).withColumn("reason", F.lit(None).cast("string"))
+    if stored := [table.read() for table in (target, rejects) if table.exists()]:
+        for table in stored:
+            earlier = earlier.unionByName(table, allowMissingColumns=True)
+        earlier = materialize(rivals_of(rows, earlier, keys))
+    screened = materialize(screen_inserts(rows, earlier, keys))
     rejected = screened.where(F.isnotnull("reason"))
     if strict:
-        require(rejected.isEmpty(), f"{target}: a key is already taken by another row")
-    rejects.append(attach(rejected, _rows_or_none(rejects, rejected), rows.columns, "left_anti"))
+        require(rejected.isEmpty(), f"{target}: a key is already claimed by another row")
+    rejects.append(rejected)
     target.append(screened.where(F.isnull("reason")).drop("reason"))
 
 
@@ -65,7 +70,3 @@ def _require_none(violations: DataFrame) -> None:
     example = violations.first()
     if example is not None:
         raise CheckFailed(f"a key is missing or repeated, for example {example.asDict()}")
-
-
-def _rows_or_none(table: PublishedTable, like: DataFrame) -> DataFrame:
-    return table.read() if table.exists() else like.limit(0)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import sum_or_zero
 from tallyhouse.operators.skew import attach, hot_keys
+from tallyhouse.scratch import materialize
 
 
 def any_null(columns: Sequence[str]) -> Column:
@@ -41,16 +42,27 @@ def key_violations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return per_key.where(incomplete | (F.col("row_count") > 1))
 
 
-def screen_inserts(offered: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct `offered` rows that are not yet `stored`, each with a `reason` to reject it.
+def rivals_of(offered: DataFrame, earlier: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `earlier` rows that may equal an `offered` row or share its complete key.
 
-    The reason is `missing_key`, `key_taken` if a stored row has the key, `key_contested` if
-    another offered row has it, and null for a row that can be inserted.
+    Only a number per offered key is needed to tell, so a small load shuffles no earlier row.
     """
-    new = attach(offered.distinct(), stored, offered.columns, "left_anti")
+    probe = F.when(any_null(keys), F.xxhash64(*offered.columns)).otherwise(F.xxhash64(*keys))
+    probes = materialize(offered.select(probe.alias("_probe")).distinct())
+    return earlier.join(probes, probe == F.col("_probe"), "left_semi")
+
+
+def screen_inserts(offered: DataFrame, earlier: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct `offered` rows that no `earlier` load has seen, with a `reason` to reject them.
+
+    `earlier` has the `reason` that each of its rows got. The reason is `missing_key`, `key_taken`
+    if a loaded row has the key, `key_contested` if another offered or rejected row has it, and
+    null for a row that is loaded.
+    """
+    new = attach(offered.distinct(), earlier, offered.columns, "left_anti")
     claims = (
         new.select(*keys, F.lit(False).alias("_taken"))
-        .unionByName(stored.select(*keys, F.lit(True).alias("_taken")))
+        .unionByName(earlier.select(*keys, F.isnull("reason").alias("_taken")))
         .groupBy(*keys)
         .agg(F.count("*").alias("_claims"), F.bool_or("_taken").alias("_taken"))
     )

@@ -4,9 +4,10 @@ from datetime import datetime
 
 import pytest
 
+from tallyhouse.nps import load
 from tallyhouse.nps.load import nps_key_check, nps_keyed_load
 from tallyhouse.tables.checks import CheckFailed
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan_of
 from tests.inputs import land_all
 
 MAY = datetime(2023, 5, 1)
@@ -34,6 +35,25 @@ def test_a_later_load_adds_new_ids_and_never_replaces_an_answer(spark, tmp_path,
     assert_rows(warehouse.published("nps_rejected").read(), [(1, MAY, 0, "key_taken")])
 
 
+def test_a_contested_id_stays_contested(spark, tmp_path, warehouse):
+    for index, scores in enumerate([(9, 3), (9,), (5,)]):
+        source = answered(tmp_path / str(index), [(1, MAY, score) for score in scores])
+        assert_rows(nps_keyed_load(spark, source, warehouse.schema), [])
+    rejected = warehouse.published("nps_rejected").read()
+    assert_rows(rejected, [(1, MAY, score, "key_contested") for score in (9, 3, 5)])
+
+
+def test_a_small_load_shuffles_no_stored_row(spark, tmp_path, warehouse, monkeypatch):
+    stored = [(number, MAY, 9) for number in range(1000)]
+    nps_keyed_load(spark, answered(tmp_path / "first", stored), warehouse.schema)
+    plans, materialize = [], load.materialize
+    monkeypatch.setattr(load, "materialize", lambda r: plans.append(plan_of(r)) or materialize(r))
+    nps_keyed_load(spark, answered(tmp_path / "second", [(1, MAY, 0)]), warehouse.schema)
+    (reading_stored_rows,) = [plan for plan in plans if "nps__rows" in plan]
+    assert "LeftSemi" in reading_stored_rows
+    assert "hashpartitioning" not in reading_stored_rows
+
+
 @pytest.mark.parametrize("fault", [(None, MAY, 5), (2, MAY, 7), (1, MAY, 0)])
 def test_a_strict_load_with_any_fault_loads_nothing(spark, tmp_path, warehouse, fault):
     sound = answered(tmp_path / "sound", [(1, MAY, 9)])
