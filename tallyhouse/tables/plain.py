@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tallyhouse.scratch import unique_name
 from tallyhouse.tables.relation import Relation, WrongKindOfTable, insert_by_name
 
 LOAD_TIME = "localtimestamp()"
@@ -72,15 +73,31 @@ class Table(Relation):
         return copy
 
     def restore(self, snapshot: "Table") -> None:
-        """Make the table hold exactly the rows of `snapshot`, creating it if it was dropped."""
+        """Make the table hold exactly the rows of `snapshot`, creating it if it was dropped.
+
+        The rows are copied beside the table, which keeps its own until that has succeeded.
+        """
         if snapshot.identifier.lower() == self.identifier.lower():
             raise ValueError(f"{self} cannot be restored from itself")
         rows = snapshot.read()
         self.ensure(rows.schema)
         if self.read().dtypes != rows.dtypes:
             raise ValueError(f"{self} and {snapshot} have different columns")
-        self.clear()
-        self.append(rows)
+        new, old = (Table(self.spark, self.schema, unique_name(n)) for n in ("restored", "replaced"))
+        self.spark.sql(f"CREATE TABLE {new.identifier} LIKE {self.identifier}")
+        try:
+            new.append(rows)
+            self._rename(old)
+            new._rename(self)
+        except Exception:
+            if old.exists():
+                old._rename(self)
+            new.drop()
+            raise
+        old.drop()
+
+    def _rename(self, to: "Table") -> None:
+        self.spark.sql(f"ALTER TABLE {self.identifier} RENAME TO {to.identifier}")
 
     def _refuse_view(self) -> None:
         if self.exists() and self.view_text() is not None:
