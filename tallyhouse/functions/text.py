@@ -9,6 +9,9 @@ WHITE_SPACE = (
     "\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
+# The ASCII file, group, record and unit separators, which Python also takes for white space.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+
 
 def strip_white_space(text: Column | str) -> Column:
     """`text` without Unicode white space at either end."""
