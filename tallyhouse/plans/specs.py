@@ -13,6 +13,9 @@ A spec can be written in Python or kept in a JSON or Python-literal file:
 All SQL is Spark SQL and may name any table of the catalog. A raw table's name in braces stands for
 that table of the run's source. `{schema}` and `{table}` are those of the spec, and while the output
 checks run, `{schema}.temp_{table}` shows the rows that are about to be published.
+
+Date patterns are Spark's too. A spec is refused if it spells one as PostgreSQL does, as in
+`'yyyy-mm'` or `'YYYY-MM'`, since these letters mean minutes and week-based years here.
 """
 
 import ast
@@ -30,6 +33,12 @@ from tallyhouse.sources.raw import RawTables
 _PLAIN_NAME = re.compile(r"\w+", re.ASCII)
 _FIRST_TABLE = re.compile(r"\bFROM\s+(?:[\w{}]+\.)*([\w{}]+)", re.IGNORECASE)
 
+# Comments and literals are consumed whole; the group is a literal that follows another argument.
+_LATER_ARGUMENT = re.compile(
+    r"""--[^\n]*|/\*.*?\*/|,\s*('[^']*'|"[^"]*")(?=\s*[,)])|'(?:\\.|[^'\\])*'""", re.DOTALL
+)
+_DATE_PATTERN = re.compile(r"(?:yy(?:yy)?|mm|dd)(?:[-/. ]?(?:yy(?:yy)?|mm|dd))*", re.IGNORECASE)
+
 
 class InvalidSpec(ValueError):
     """A spec is incomplete or contradicts itself. Nothing has been run."""
@@ -46,6 +55,7 @@ class CountCheck:
     def __post_init__(self):
         if not isinstance(self.sql, str) or not self.sql.strip():
             raise InvalidSpec("a check needs a query")
+        _require_spark_date_patterns(self.sql)
         if type(self.minimum) is not int or self.minimum < 0:
             raise InvalidSpec(f"a check needs a count of 0 or more, not {self.minimum!r}")
 
@@ -81,6 +91,8 @@ class SummarySpec:
                 raise InvalidSpec(f"{name!r} is not a name of letters, digits and underscores")
         if not (callable(self.query) or (isinstance(self.query, str) and self.query.strip())):
             raise InvalidSpec(f"{self.table} needs a query")
+        if isinstance(self.query, str):
+            _require_spark_date_patterns(self.query)
 
     @classmethod
     def from_mapping(cls, fields: Mapping) -> Self:
@@ -104,6 +116,15 @@ class SummarySpec:
             raise InvalidSpec(f"{path}: {error}") from error
 
 
+def _require_spark_date_patterns(sql: str) -> None:
+    for literal in filter(None, _LATER_ARGUMENT.findall(sql)):
+        found = _DATE_PATTERN.match(literal, 1)
+        if found and "yy" in found[0].lower() and not literal[found.end()].isalpha():
+            right = found[0].lower().replace("mm", "MM")
+            if found[0] != right:
+                raise InvalidSpec(f"'{found[0]}' is no calendar date in Spark; write '{right}'")
+
+
 def _check_list(declared: object) -> tuple[CountCheck, ...]:
     if not isinstance(declared, list | tuple):
         raise InvalidSpec(f"expected a list of checks, not {declared!r}")

@@ -135,3 +135,27 @@ def test_a_spec_file_is_never_run(tmp_path):
 def test_a_faulty_spec_is_refused(change):
     with pytest.raises(InvalidSpec):
         SummarySpec.from_mapping(DECLARATION | change)
+
+
+@pytest.mark.parametrize(
+    ("wrong", "right"),
+    [("yyyy-mm", "yyyy-MM"), ("YYYY-MM", "yyyy-MM"), ("DD/MM/YYYY", "dd/MM/yyyy")],
+)
+def test_a_postgresql_month_pattern_is_refused_with_the_right_one(wrong, right):
+    query = f"SELECT count(*) FROM t GROUP BY to_char(coalesce(ts, now()), '{wrong}')"
+    with pytest.raises(InvalidSpec, match=f"'{wrong}' .* write '{right}'"):
+        SummarySpec.from_mapping(DECLARATION | {"main_sql": query})
+    with pytest.raises(InvalidSpec, match=f"write '{right}'"):
+        CountCheck(query)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        "SELECT date_format(ts, 'yyyy-MM-dd HH:mm:ss'), to_char(ts, 'yyyyMMddHHmm') FROM t",
+        "SELECT to_char(ts, 'yyyy-MM') FROM t -- was to_char(ts, 'YYYY-MM')",
+        "SELECT date_trunc('YYYY', ts), to_char(ts, 'mm'), concat(a, 'yymmy') FROM t",
+    ],
+)
+def test_spark_patterns_and_comments_are_accepted(query):
+    assert SummarySpec("months", query).query == query
