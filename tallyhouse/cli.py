@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, nullcontext
 from datetime import date, datetime
 from types import UnionType
@@ -38,15 +38,17 @@ _OPTION_HELP = {
     "symbols": "the tickers to read; all by default",
     "split_by": "an integer, date or timestamp column by which to divide the read",
     "columns": "column definitions, such as 'id bigint, score smallint'",
+    "through": "the last day for which rows are expected; the latest in any table by default",
+    "buckets": "the number of buckets; that of the shuffle partitions by default",
     "strict": "fail instead of only reporting",
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
+    """A parser with one subcommand for each of `jobs`."""
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -57,12 +59,16 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    jobs: Mapping[str, Callable] = JOBS,
+) -> None:
     """Run the job that `argv` names, by default in a new session with a lasting catalog."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     name, into, show = options.pop("job"), options.pop("into"), options.pop("show")
     with _own_session(name) if spark is None else nullcontext(spark) as session:
-        result = JOBS[name](session, **options)
+        result = jobs[name](session, **options)
         if into is not None:
             schema, table = into
             result = Warehouse(session, schema).publish(table, result)

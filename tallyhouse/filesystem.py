@@ -1,7 +1,8 @@
 """The few file system calls that PySpark has no API for. All accept any Hadoop URI."""
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark import SparkContext
 
@@ -39,6 +40,17 @@ def write_file(context: SparkContext, location: str, content: bytes) -> None:
         stream.write(content)
 
 
+@contextmanager
+def temporary_folder(context: SparkContext, parent: str) -> Iterator[str]:
+    """A new folder under `parent`. Only that folder is removed when the block ends."""
+    filesystem, path = _resolve(context, f"{parent.rstrip('/')}/step-{uuid.uuid4().hex}")
+    filesystem.mkdirs(path)
+    try:
+        yield filesystem.makeQualified(path).toString()
+    finally:
+        filesystem.delete(path, True)
+
+
 def _resolve(context: SparkContext, location: str):
     path = context._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(context._jsc.hadoopConfiguration()), path

@@ -10,7 +10,7 @@ from tallyhouse.models import churn, conversion, forecast, segments
 from tallyhouse.names import refresh, scans
 from tallyhouse.nps import load, score
 from tallyhouse.plans import daily, drills, intake, summaries, upkeep
-from tallyhouse.prices import bars, history, loads
+from tallyhouse.prices import bars, history, indicators, loads
 from tallyhouse.sessions import (
     activity,
     attribution,
@@ -28,7 +28,7 @@ from tallyhouse.streaming import sessions as session_streams
 
 _MODULES = (
     *(channels, revenue, activity, attribution, facts, audits, estimates, breakdowns, extracts),
-    *(bars, loads, history, scans, refresh, load, score, jdbc),
+    *(bars, loads, history, indicators, scans, refresh, load, score, jdbc),
     *(intake, summaries, daily, upkeep, drills, load_streams, session_streams),
     *(conversion, churn, segments, forecast),
 )

@@ -1,21 +1,22 @@
-"""Joins of large tables on a key that may be repeated or hot in any of them."""
+"""Joins of large tables on a key that may be repeated, hot or null in any of them."""
 
-from collections.abc import Callable, Sequence
-from functools import reduce
-from math import isqrt
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from dataclasses import dataclass
+from functools import cached_property, reduce
+from math import prod
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import sum_or_zero
-from tallyhouse.operators.sieve import CAPACITY, sieve
-from tallyhouse.operators.skew import attach, every_salt, one_salt, sample_fraction
-from tallyhouse.settings import MIN_SIEVED_ROWS, SHUFFLE_PARTITIONS
-
-MAX_LISTED_KEYS = 256
+from tallyhouse.operators.skew import every_salt, one_salt, sample_fraction
+from tallyhouse.scratch import materialize
+from tallyhouse.settings import MAX_BROADCAST_KEYS, MIN_HOT_ROWS, SHUFFLE_PARTITIONS
 
 _MAX_HARMLESS_PEERS = 10
-_MIN_SIEVE_GAIN = 3
+_MIN_NARROWING_GAIN = 3
 
 # Numbers of sampled rows below which a key's size, or a whole sample, may be a matter of chance.
 _TELLING_KEY = 5
@@ -24,115 +25,188 @@ _TELLING_SAMPLE = 200
 Join = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+@dataclass
+class _Profile:
+    """What a sample shows of the single column of `keys`.
+
+    They are `skewed` if the average row shares its non-null key with more than ten others. A join
+    of tables that are not skewed is at most a few times their size.
+    """
+
+    keys: DataFrame
+    rows: float = 0
+    nulls: float = 0
+    skewed: bool = False
+
+    @cached_property
+    def large_keys(self) -> DataFrame:
+        """Every key that the sample shows to be large, with its estimated `rows`."""
+        sizes = _sample(self.keys).dropna().groupBy(*self.keys.columns).count()
+        rows = F.col("count") / sample_fraction(self.keys.sparkSession)
+        large = sizes.where(F.col("count") >= _TELLING_KEY)
+        return materialize(large.select(*self.keys.columns, rows.alias("rows")), lasting=True)
+
+
+_known_profiles: ContextVar[dict[int, _Profile]] = ContextVar("known_profiles")
+
+
+@contextmanager
+def sampling_once(known: dict | None = None) -> Iterator[None]:
+    """In this block a table's keys are sampled once, for however many joins.
+
+    Blocks that are given the same `known` dictionary, such as a stream's batches, share samples.
+    """
+    token = _known_profiles.set(_known_profiles.get({}) if known is None else known)
+    try:
+        yield
+    finally:
+        _known_profiles.reset(token)
+
+
 class JoinInputs:
-    """Named tables that are about to be joined on `key`, and what a sample of their keys shows.
+    """Named tables that are about to be joined on `key`, and what samples of their keys show.
 
-    They are `skewed` if the average row shares its non-null key with more than ten others. If not,
-    no key is large, and their join is at most a few times their size. The sample decides how rows
-    are routed, never which rows a join returns.
+    A sample decides how rows are routed, never which rows a join returns.
     """
 
     def __init__(self, key: str, **tables: DataFrame):
         self._key = key
         self._tables = tables
         self._spark = next(iter(tables.values())).sparkSession
+        self._profiles = _profiles({name: table.select(key) for name, table in tables.items()})
+        self._skewed = [name for name, profile in self._profiles.items() if profile.skewed]
+        self.skewed = bool(self._skewed)
 
-        fraction = sample_fraction(self._spark)
-        per_key, overall = self._sampled_rows_per_key(fraction), Observation()
-        largest = (
-            per_key.observe(overall, *(sum_or_zero(c).alias(c) for c in per_key.columns[1:]))
-            .where(F.col("_rows") >= _TELLING_KEY)
-            .orderBy(F.desc("_rows"))
-            .take(MAX_LISTED_KEYS)
-        )
-        totals = overall.get
-        harmless_pairs = _MAX_HARMLESS_PEERS * fraction * max(totals["_rows"], _TELLING_SAMPLE)
-        unlisted_pairs = totals["_pairs"] - sum(row["_pairs"] for row in largest)
-
-        self.skewed = totals["_pairs"] > harmless_pairs
-        self._listed = largest if self.skewed else []
-        self._list_is_complete = unlisted_pairs <= harmless_pairs
-        self._sizes = {name: round(totals[name] / fraction) for name in tables}
+    @cached_property
+    def hottest(self) -> list:
+        """As many of the largest hot keys as there are partitions: all that could overfill one."""
+        if not self.skewed:
+            return []
+        rows = F.array_max(F.map_values("_rows"))
+        large = self._hot_keys.where(rows > MIN_HOT_ROWS.get(self._spark)).orderBy(rows.desc())
+        return [row[self._key] for row in large.take(SHUFFLE_PARTITIONS.get(self._spark))]
 
     def narrowed(self, name: str) -> DataFrame:
         """The table `name`, with at least those rows whose key occurs in all the other tables.
 
-        Where one of those is much smaller, such as a batch of a stream, most other rows are dropped
-        as they are read and so are never shuffled. Null keys are always dropped.
+        Where one of those is much smaller, such as a batch of a stream, a semi-join with its keys
+        lets Spark drop most other rows before any shuffle. Null keys are always dropped.
         """
-        table = self._tables[name].where(F.isnotnull(self._key))
-        smallest = min(self._sizes, key=self._sizes.get)
-        keys = self._sizes[smallest]
-        worthwhile_above = max(keys * _MIN_SIEVE_GAIN, MIN_SIEVED_ROWS.get(self._spark))
-        if keys > CAPACITY or self._sizes[name] <= worthwhile_above:
+        table, profile = self._tables[name].where(F.isnotnull(self._key)), self._profiles[name]
+        smallest = min(self._profiles, key=lambda other: self._profiles[other].rows)
+        if profile.skewed or profile.rows <= _MIN_NARROWING_GAIN * self._profiles[smallest].rows:
             return table
-        return sieve(table, self._tables[smallest], self._key, keys)
+        keys = self._tables[smallest].select(self._key).distinct()
+        return table.join(keys, self._key, "left_semi").select(*table.columns)
+
+    def join(self, left: DataFrame, right: DataFrame, how: str, left_from: str) -> DataFrame:
+        """An `inner` or `left` join in which many null keys of the table `left_from` are spread."""
+        if how == "inner" or self._profiles[left_from].nulls <= MIN_HOT_ROWS.get(self._spark):
+            return left.join(right, self._key, how)
+        key, salts = F.col(self._key), F.lit(SHUFFLE_PARTITIONS.get(self._spark))
+        stand_in = one_salt(left, salts).cast(left.schema[self._key].dataType)
+        matches = key.isNotNull() & (F.col("_left_key") == F.col("_right_key"))
+        joined = left.select(key, *left.drop(self._key).columns).withColumn(
+            "_left_key", F.coalesce(key, stand_in)
+        )
+        joined = joined.join(right.withColumnRenamed(self._key, "_right_key"), matches, how)
+        return joined.drop("_left_key", "_right_key")
 
     def route(self, left: DataFrame, right: DataFrame, plain: Join, guarded: Join) -> DataFrame:
-        """Join the rows of the keys that cause the skew by `guarded`, and all others by `plain`."""
+        """Join the rows of the hot keys by `guarded`, and all others by `plain`."""
         if not self.skewed:
             return plain(left, right)
-        if not self._list_is_complete:
-            return guarded(left, right)
-        listed = F.col(self._key).isin([row[self._key] for row in self._listed])
-        ordinary = plain(left.where(~listed), right.where(~listed))
-        return ordinary.unionByName(guarded(left.where(listed), right.where(listed)))
+        # Unlike the join, this filter reaches the scan, which then skips files of only such keys.
+        unlisted = F.isnull(self._key) | ~F.col(self._key).isin(self.hottest)
+        ordinary = (self._against_hot(side.where(unlisted), "left_anti") for side in (left, right))
+        hot = (self._against_hot(side, "left_semi") for side in (left, right))
+        return plain(*ordinary).unionByName(guarded(*hot))
 
     def salted_join(
         self,
         left: DataFrame,
         right: DataFrame,
         how: str,
-        left_from: Sequence[str],
+        left_from: str,
         right_from: Sequence[str] = (),
     ) -> DataFrame:
-        """An `inner` or `left` join of rows with a key, which spreads hot keys over the partitions.
+        """An `inner` or `left` join that spreads each hot key in proportion to its size.
 
-        `left_from` and `right_from` name the tables whose repeats each side inherits. A key that is
-        hot on one side is salted there and copied on the other. One that is hot on both is laid out
-        on a square grid, so that each pair of rows meets in exactly one cell.
+        `left_from` and `right_from` name the tables whose repeats each side inherits. A key's rows
+        are laid out on a grid, in which each left row meets each right row in exactly one cell.
         """
-        hot_left, hot_right = self._hot_in(left_from), self._hot_in(right_from)
-        if not (hot_left or hot_right):
-            return left.join(right, self._key, how)
-        height, width = self._salts(hot_left, hot_right), self._salts(hot_right, hot_left)
+        if not {left_from, *right_from} & set(self._skewed):
+            return self.join(left, right, how, left_from)
+        left, right = (self._with_grid(side, left_from, right_from) for side in (left, right))
+        height, width, grid = F.col("_height"), F.col("_width"), ("_height", "_width")
         across = left.withColumn("_row", one_salt(left, height))
         down = right.withColumn("_column", one_salt(right, width)).withColumn("_found", F.lit(True))
+        down = down.withColumn("_row", every_salt(height))
         cells = across.withColumn("_column", every_salt(width)).join(
-            down.withColumn("_row", every_salt(height)), [self._key, "_row", "_column"], how
-        )
-        joined = cells.where(F.col("_found") | (width == 1)).drop("_row", "_column", "_found")
-        if how == "inner" or not hot_right:
-            return joined
-        # No single copy of a left row can tell that the right side lacks its key altogether.
-        found = right.where(width > 1).select(self._key).distinct()
-        unmatched = attach(left.where(width > 1), found, [self._key], "left_anti", F.lit(True))
-        return joined.unionByName(unmatched, allowMissingColumns=True)
-
-    def _sampled_rows_per_key(self, fraction: float) -> DataFrame:
-        """Each key's sampled rows per table, their sum `_rows`, and the `_pairs` among them."""
-        # Tables in the same order would sample the same keys if they shared a seed.
-        samples = (
-            table.sample(False, fraction, index << 32).select(self._key, F.lit(name).alias("table"))
-            for index, (name, table) in enumerate(self._tables.items())
+            down.drop(*grid), [self._key, "_row", "_column"], how
         )
-        rows = F.count("*")
-        return (
-            reduce(DataFrame.union, samples)
-            .where(F.isnotnull(self._key))
-            .groupBy(self._key)
-            .agg(
-                *(F.count_if(F.col("table") == name).alias(name) for name in self._tables),
-                rows.alias("_rows"),
-                (rows * (rows - 1.0)).alias("_pairs"),
-            )
-        )
-
-    def _hot_in(self, names: Sequence[str]) -> list:
-        return [row[self._key] for row in self._listed if any(row[name] > 1 for name in names)]
-
-    def _salts(self, hot_here: list, hot_opposite: list) -> Column:
-        """Over how many salts the rows of each key are spread on one side of a join."""
-        key, partitions = F.col(self._key), SHUFFLE_PARTITIONS.get(self._spark)
-        spread = F.when(key.isin(hot_opposite), isqrt(partitions) + 1).otherwise(partitions)
-        return F.when(key.isin(hot_here), spread).otherwise(1)
+        joined = cells.where(F.col("_found") | (width == 1))
+        if how == "left" and set(right_from) & set(self._skewed):
+            # No single copy of a left row can tell that the right side lacks its key altogether.
+            found = down.where(width > 1).select(self._key, "_row").distinct()
+            unmatched = across.where(width > 1).join(found, found.columns, "left_anti")
+            joined = joined.unionByName(unmatched, allowMissingColumns=True)
+        return joined.drop(*grid, "_row", "_column", "_found")
+
+    @cached_property
+    def _hot_keys(self) -> DataFrame:
+        """All large keys of the skewed tables, with a map of their estimated `_rows` in each."""
+        sizes = (self._profiles[n].large_keys.withColumn("table", F.lit(n)) for n in self._skewed)
+        rows = F.map_from_entries(F.collect_list(F.struct("table", "rows"))).alias("_rows")
+        return materialize(reduce(DataFrame.union, sizes).groupBy(self._key).agg(rows))
+
+    @cached_property
+    def _few_are_hot(self) -> bool:
+        return self._hot_keys.count() <= MAX_BROADCAST_KEYS.get(self._spark)
+
+    def _against_hot(self, rows: DataFrame, how: str) -> DataFrame:
+        keys = self._hot_keys
+        return rows.join(F.broadcast(keys) if self._few_are_hot else keys, self._key, how)
+
+    def _with_grid(self, rows: DataFrame, left_from: str, right_from: Sequence[str]) -> DataFrame:
+        """Adds the `_height` and `_width` of a grid whose cells each yield rows for one task."""
+
+        def size(*names: str) -> Column:
+            one = F.lit(1.0)
+            return prod((F.coalesce(F.col("_rows")[name], one) for name in names), start=one)
+
+        left, right = size(left_from), size(*right_from)
+        partitions = F.lit(SHUFFLE_PARTITIONS.get(self._spark))
+        cells = F.least(F.ceil(left * right / MIN_HOT_ROWS.get(self._spark)), partitions)
+        height = F.least(F.ceil(F.sqrt(cells * left / right)), cells)
+        grid = {
+            "_height": F.when(F.isnull(self._key), partitions).otherwise(height).cast("int"),
+            "_width": F.ceil(cells / height).cast("int"),
+        }
+        return self._against_hot(rows, "left").withColumns(grid).drop("_rows")
+
+
+def _sample(keys: DataFrame) -> DataFrame:
+    return keys.sample(fraction=sample_fraction(keys.sparkSession), seed=0)
+
+
+def _profiles(tables: Mapping[str, DataFrame]) -> dict[str, _Profile]:
+    """The profile of each single-column table. Those not yet known are sampled in one query."""
+    known = _known_profiles.get({})
+    # Once optimised, the plans of one table's keys are equal whichever other columns it had.
+    plans = {n: t._jdf.queryExecution().optimizedPlan().semanticHash() for n, t in tables.items()}
+    new = {plan: _Profile(tables[name]) for name, plan in plans.items() if plan not in known}
+    if new:
+        samples = (_sample(p.keys).select("*", F.lit(plan)) for plan, p in new.items())
+        sampled = reduce(DataFrame.union, samples).toDF("key", "plan")
+        count, fraction = F.col("count"), sample_fraction(sampled.sparkSession)
+        totals = sampled.groupBy("plan", "key").count().groupBy("plan")
+        for plan, rows, nulls, pairs in totals.agg(
+            F.sum(count),
+            sum_or_zero(F.when(F.isnull("key"), count)),
+            sum_or_zero(F.when(F.isnotnull("key"), count * (count - 1.0))),
+        ).collect():
+            skewed = pairs > _MAX_HARMLESS_PEERS * fraction * max(rows, _TELLING_SAMPLE)
+            new[plan] = _Profile(new[plan].keys, rows / fraction, nulls / fraction, skewed)
+        known.update(new)
+    return {name: known[plan] for name, plan in plans.items()}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.names.refresh import name_gender_full_refresh
 from tallyhouse.nps.load import nps_keyed_load
+from tallyhouse.operators.joining import sampling_once
 from tallyhouse.plans.summaries import channel_summary_build, mau_summary_build
 from tallyhouse.prices.loads import price_incremental_upsert
 from tallyhouse.sources.raw import Source
@@ -30,6 +31,7 @@ _LOG_COLUMNS = (
 )
 
 
+@sampling_once()
 def daily_run(
     spark: SparkSession,
     source: Source,

@@ -3,6 +3,8 @@
 Run them on a new cluster, catalog or file system before trusting it with the daily run.
 """
 
+import logging
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -11,17 +13,34 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import wall_clock
 from tallyhouse.plans.daily import DAILY_JOBS, daily_run
+from tallyhouse.plans.runner import SummaryBuild
+from tallyhouse.plans.specs import InvalidSpec
+from tallyhouse.plans.summaries import MAU_SUMMARY
 from tallyhouse.plans.upkeep import STATE_COLUMNS, table_state
 from tallyhouse.prices.bars import VERSION
 from tallyhouse.prices.loads import versioned_table
 from tallyhouse.sources.literal import literal_table
 from tallyhouse.sources.raw import RawTables, Source
-from tallyhouse.tables.checks import row_counts
+from tallyhouse.tables.checks import CheckFailed, row_counts
 from tallyhouse.tables.plain import load_time
 from tallyhouse.tables.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 LIFECYCLE = "ensure append ensure append clear clear append recreate drop drop".split()
 
+# Spark's pattern for a calendar month, and two that mean it only in PostgreSQL.
+MONTH_PATTERNS = ("yyyy-MM", "yyyy-mm", "YYYY-MM")
+
+# Each side is made distinct first, so that a session id which fills both is not multiplied out.
+_DECLARED_ACTIVE_USERS = """
+SELECT month, count(DISTINCT userid) AS mau
+FROM (SELECT DISTINCT sessionid, userid FROM {user_session_channel})
+JOIN (SELECT DISTINCT sessionid, to_char(ts, '%s') AS month FROM {session_timestamp})
+USING (sessionid)
+GROUP BY month
+"""
+
 
 def table_lifecycle(spark: SparkSession, source: Source) -> DataFrame:
     """Take a price table through its whole life, repeating steps, and show its state after each."""
@@ -81,3 +100,29 @@ def interrupted_daily_run(
     sizes = row_counts({table: warehouse.published(table).read() for table in DAILY_JOBS})
     attempts = run_log.select("table_name", F.col("attempt").alias("published_in_attempt"))
     return sizes.join(attempts, "table_name")
+
+
+def month_pattern_guard(spark: SparkSession, source: Source) -> DataFrame:
+    """Declare the active users' summary under each of `MONTH_PATTERNS`, and show what readers see.
+
+    The wrong patterns are `refused` before anything is staged, so the first table stays.
+    """
+    raw, warehouse = RawTables(spark, source), Warehouse(spark)
+    table, attempts = warehouse.published(MAU_SUMMARY.table), []
+    for attempt, pattern in enumerate(MONTH_PATTERNS, start=1):
+        try:
+            spec = replace(MAU_SUMMARY, query=_DECLARED_ACTIVE_USERS % pattern)
+            SummaryBuild(spec, raw, warehouse).run()
+            outcome = "published"
+        except (InvalidSpec, CheckFailed) as error:
+            log.warning("%s", error)
+            outcome = "refused" if isinstance(error, InvalidSpec) else "check_failed"
+        figures = F.count("*"), F.sum("mau"), F.max("month")
+        visible = table.read().agg(*figures).first() if table.exists() else (None,) * len(figures)
+        attempts.append((attempt, pattern, outcome, *visible))
+    return literal_table(
+        spark,
+        attempts,
+        "attempt int, pattern string, outcome string, "
+        "visible_rows bigint, total_mau bigint, last_month string",
+    )

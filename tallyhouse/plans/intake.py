@@ -1,7 +1,7 @@
 """The first steps with a new delivery of raw tables: check them and put them in the catalog."""
 
-import logging
 from collections.abc import Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joining import JoinInputs
 from tallyhouse.operators.keys import key_profile
 from tallyhouse.scratch import materialize
+from tallyhouse.settings import SHUFFLE_PARTITIONS
 from tallyhouse.sources.literal import literal_table
 from tallyhouse.sources.raw import SCHEMAS, RawTables, Source
 from tallyhouse.tables.checks import require, row_counts
+from tallyhouse.tables.published import Buckets
 from tallyhouse.tables.relation import quote_name
 from tallyhouse.tables.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 SESSION_TABLES = ("user_session_channel", "session_timestamp", "session_transaction")
 
 INTENDED_KEYS = {
@@ -74,12 +74,15 @@ def source_table_checks(
     return report
 
 
-def daily_volume_check(spark: SparkSession, source: Source, factor: int = 2) -> DataFrame:
-    """Each day's rows in the raw tables that have a time, against the median of the week before.
+def daily_volume_check(
+    spark: SparkSession, source: Source, factor: int = 2, through: date | None = None
+) -> DataFrame:
+    """Each day's rows in the raw tables that have a time, against what is usual for the table.
 
     A minimum row count cannot notice that one day's delivery was lost or loaded twice. Here such a
-    day is `low` or `high`: at least `factor` times smaller or larger than usual. Days without rows
-    are listed too, between a table's first day and its last.
+    day is `low` or `high`: at least `factor` times smaller or larger than the median of the last
+    seven days that had rows. Days without rows are listed too, from a table's first day `through`
+    the last one for which rows are expected, by default the latest in any table.
     """
     raw = RawTables(spark, source)
     days = (
@@ -89,12 +92,23 @@ def daily_volume_check(spark: SparkSession, source: Source, factor: int = 2) ->
     counts = reduce(DataFrame.union, days).dropna().groupBy("table_name", "day").count()
 
     in_time = Window.partitionBy("table_name").orderBy("day")
-    until = F.coalesce(F.date_sub(F.lead("day").over(in_time), 1), "day")
-    covered = counts.withColumn("until", until).select(
-        "table_name", "count", F.posexplode(F.sequence("day", "until")).alias("days_later", "day")
+    last_day = F.max("day").over(Window.partitionBy()) if through is None else F.lit(through)
+    until = F.coalesce(F.date_sub(F.lead("day").over(in_time), 1), F.greatest("day", last_day))
+    median = F.percentile("count", 0.5)
+    spans = counts.withColumns(
+        {
+            "until": until,
+            "usual_before": median.over(in_time.rowsBetween(-7, -1)),
+            "usual_after": median.over(in_time.rowsBetween(-6, 0)),
+        }
+    )
+    had_rows = F.col("listed") == F.col("day")
+    every_day = spans.withColumn("listed", F.explode(F.sequence("day", "until"))).select(
+        "table_name",
+        F.col("listed").alias("day"),
+        F.when(had_rows, F.col("count")).otherwise(0).alias("row_count"),
+        F.when(had_rows, F.col("usual_before")).otherwise(F.col("usual_after")).alias("usual_rows"),
     )
-    own_rows = F.when(F.col("days_later") == 0, F.col("count")).otherwise(0)
-    every_day = covered.select("table_name", "day", own_rows.alias("row_count"))
 
     rows, usual = F.col("row_count"), F.col("usual_rows")
     status = (
@@ -102,8 +116,7 @@ def daily_volume_check(spark: SparkSession, source: Source, factor: int = 2) ->
         .when((rows > usual) & (rows >= usual * factor), "high")
         .otherwise("ok")
     )
-    median = F.percentile(rows, 0.5).over(in_time.rowsBetween(-7, -1))
-    return every_day.withColumn("usual_rows", median).withColumn("status", status)
+    return every_day.withColumn("status", status)
 
 
 def register_raw_tables(
@@ -127,19 +140,21 @@ def register_raw_tables(
 
 
 def bucket_session_tables(
-    spark: SparkSession, source: Source, schema: str | None = None
+    spark: SparkSession, source: Source, schema: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Publish the three session tables bucketed by session id, and count the rows of each.
 
     Reports that read them as `catalog:<schema>` join them without a shuffle, so the largest shuffle
-    of every report is paid once, here. If the ids are skewed the tables are stored without buckets,
-    since one task would have to read all rows of a hot id.
+    of every report is paid once, here. There are as many `buckets` as shuffle partitions unless
+    their number is given. Hot and null ids are stored in a part of their own, whose files the task
+    of a bucket skips; reports spread those rows over all tasks instead.
     """
     raw, warehouse = RawTables(spark, source), Warehouse(spark, schema)
     tables = {name: raw.read(name) for name in SESSION_TABLES}
-    skewed = JoinInputs("sessionid", **tables).skewed
-    if skewed:
-        log.warning("session ids are skewed, so %s gets no buckets", warehouse.schema)
+    inputs = JoinInputs("sessionid", **tables)
+    layout = Buckets("sessionid", buckets or SHUFFLE_PARTITIONS.get(spark))
+    is_crowded = F.isnull("sessionid") | F.col("sessionid").isin(inputs.hottest)
+    part = F.when(is_crowded, "crowded").otherwise("ordinary")
     for name, rows in tables.items():
-        warehouse.published(name, bucket_by=None if skewed else "sessionid").replace(rows)
+        warehouse.published(name, part, layout).replace(rows)
     return row_counts({name: warehouse.published(name).read() for name in tables})

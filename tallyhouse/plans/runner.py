@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.joining import sampling_once
 from tallyhouse.plans.specs import CountCheck, InvalidSpec, SummarySpec
 from tallyhouse.sources.literal import literal_table
 from tallyhouse.sources.raw import SCHEMAS, RawTables
@@ -94,6 +95,7 @@ class SummaryBuild:
         return self.raw.spark.sql(text, **tables)
 
 
+@sampling_once()
 def run_specs(
     specs: Sequence[SummarySpec], raw: RawTables, warehouse: Warehouse
 ) -> list[SummaryBuild]:

@@ -5,7 +5,8 @@ WITH dated (table_name, day) AS (
     UNION ALL SELECT 'nps_responses', created_at::DATE FROM nps_responses
 ),
 calendar AS (
-    SELECT table_name, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day
+    SELECT table_name,
+           unnest(generate_series(min(day), (SELECT max(day) FROM dated), INTERVAL 1 DAY))::DATE AS day
     FROM dated
     GROUP BY table_name
 ),
@@ -15,11 +16,16 @@ counts AS (
     GROUP BY ALL
 ),
 compared AS (
-    SELECT *, median(row_count) OVER week_before AS usual_rows
+    SELECT *, (
+        SELECT median(row_count)
+        FROM (
+            SELECT row_count FROM counts earlier
+            WHERE earlier.table_name = counts.table_name AND earlier.day < counts.day
+              AND row_count > 0
+            ORDER BY earlier.day DESC LIMIT 7
+        )
+    ) AS usual_rows
     FROM counts
-    WINDOW week_before AS (
-        PARTITION BY table_name ORDER BY day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING
-    )
 )
 SELECT *,
        CASE

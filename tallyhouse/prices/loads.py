@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label, wall_clock
 from tallyhouse.operators.ranking import keep_latest
+from tallyhouse.operators.skew import attach
 from tallyhouse.prices import bars
 from tallyhouse.prices.bars import COLUMNS, KEY, VALUES, VERSION
 from tallyhouse.scratch import unique_name
@@ -60,6 +61,12 @@ def upsert_bars(
     target.merge(changes, latest)
 
 
+def set_aside_unreadable(warehouse: Warehouse, table: str, fetches: DataFrame) -> None:
+    """Add the `fetches` that have no date to `<table>_unreadable`, unless it already has them."""
+    aside, rows = warehouse.published(f"{table}_unreadable"), bars.unreadable(fetches)
+    aside.append(rows.exceptAll(aside.read()) if aside.exists() else rows)
+
+
 def initial_prices(raw: RawTables) -> DataFrame | None:
     """The source's stored prices, with which a new target starts; None if it has only fetches."""
     return raw.stored_prices if raw.has("stock_info") else None
@@ -79,7 +86,7 @@ def price_incremental_upsert(
     Values are copied however implausible. Rows without a readable date go to `<table>_unreadable`.
     """
     raw, warehouse = RawTables(spark, source), Warehouse(spark, schema)
-    warehouse.publish(f"{table}_unreadable", bars.unreadable(raw.fetches))
+    set_aside_unreadable(warehouse, table, raw.fetches)
     incoming = bars.fetched_bars(raw.fetches)
     if loaded_at is not None:
         incoming = bars.latest_bars(incoming).withColumn(VERSION, wall_clock(loaded_at))
@@ -93,11 +100,21 @@ def price_reload(
 ) -> DataFrame:
     """Upsert the fetched bars stamped with the present time, so they replace hand corrections too.
 
-    Returns the table with `reloaded` in place of the load time.
+    Returns the table with `change` in place of the load time: a bar was `inserted` under a new key,
+    `replaced` a stored one, or was `kept` as it was stored.
     """
-    now = load_time(spark)
-    prices = price_incremental_upsert(spark, source, schema, table, now)
-    return prices.withColumn("reloaded", F.col(VERSION).eqNullSafe(wall_clock(now))).drop(VERSION)
+    raw, warehouse, now = RawTables(spark, source), Warehouse(spark, schema), load_time(spark)
+    target = price_table(warehouse, table)
+    before = target.read() if target.exists() else initial_prices(raw)
+    prices = price_incremental_upsert(spark, source, warehouse.schema, table, now)
+    stored = (prices.limit(0) if before is None else before).select(*KEY).distinct()
+    change = (
+        F.when(F.isnull("was_stored"), "inserted")
+        .when(F.col(VERSION) == wall_clock(now), "replaced")
+        .otherwise("kept")
+    )
+    compared = attach(prices, stored.withColumn("was_stored", F.lit(True)), KEY)
+    return compared.select(*KEY, *VALUES, change.alias("change"))
 
 
 def export_price_updates(
@@ -172,10 +189,13 @@ def price_version_check(
 
     The batches go to `price_check_versions` and the newest row of each bar is copied from there to
     `price_check_latest`, which is returned with the number of versions that each row beat or tied.
+    Both tables belong to the check, which empties them first.
     """
     warehouse = Warehouse(spark, schema)
-    versions = versioned_table(warehouse, "price_check_versions")
-    latest = versioned_table(warehouse, "price_check_latest")
+    names = ("price_check_versions", "price_check_latest")
+    for used in filter(Table.exists, map(warehouse.table, names)):
+        used.clear()
+    versions, latest = (versioned_table(warehouse, name) for name in names)
     for loaded_at in load_times:
         append_price_batch(spark, source, warehouse.schema, versions.name, loaded_at)
     latest.append(bars.latest_bars(versions.read()))

@@ -6,15 +6,20 @@ Intermediate results are written there, not cached, so that a lost executor lose
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.filesystem import make_temporary_folder
+from tallyhouse.filesystem import make_temporary_folder, temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_block_folder: ContextVar[str] = ContextVar("block_folder")
+
 
 def unique_name(label: str) -> str:
     """A name that starts with `label` and that no other call or run returns."""
@@ -23,18 +28,32 @@ def unique_name(label: str) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that lasts until the Spark application ends."""
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None)
-    return f"{_application_folder(spark.sparkContext, shared)}/{unique_name(label)}"
+    return f"{_home(spark)}/{unique_name(label)}"
+
 
+def materialize(rows: DataFrame, lasting: bool = False) -> DataFrame:
+    """Compute `rows` now and return them as a Parquet scan with no lineage behind it.
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and return them as a Parquet scan with no lineage behind it."""
+    The files go with the application, or with the enclosing `short_lived` block unless `lasting`.
+    """
     spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
+    folder = _home(spark) if lasting else _block_folder.get(None) or _home(spark)
+    path = f"{folder}/{unique_name('rows')}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Free what is materialized in this block, such as one batch of a stream, when it ends."""
+    with temporary_folder(spark.sparkContext, _home(spark)) as folder:
+        token = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(token)
+
+
 def fallback_folder(master: str) -> str:
     """Where to work if no shared folder is set, which only a single machine can do without."""
     if not re.fullmatch(r"local(\[.*\])?", master):
@@ -42,6 +61,10 @@ def fallback_folder(master: str) -> str:
     return tempfile.gettempdir()
 
 
+def _home(spark: SparkSession) -> str:
+    return _application_folder(spark.sparkContext, spark.conf.get(SHARED_FOLDER_SETTING, None))
+
+
 @cache
 def _application_folder(context: SparkContext, shared: str | None) -> str:
     parent = shared or context.getCheckpointDir() or fallback_folder(context.master)

@@ -149,7 +149,7 @@ def _shares_per_touch(touches: DataFrame, by_user: GroupWindow, lookback: timede
         timeline, ["ts", "edge"], touches_so_far=windows.running_sum(is_touch.cast("int"))
     )
     touches_in_window = F.sum(F.col("edge") * F.col("touches_so_far"))
-    share = F.col("amount").cast("decimal(19, 0)") / touches_in_window
+    share = F.col("amount").cast(_SHARE) / touches_in_window
     per_purchase = running.where(~is_touch).groupBy(*purchases.columns)
     return per_purchase.agg(share.cast(_SHARE).alias("share")).drop("amount")
 

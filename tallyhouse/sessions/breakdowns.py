@@ -5,15 +5,20 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label
 from tallyhouse.functions.numbers import rounded_ratio
+from tallyhouse.functions.text import strip_white_space
 from tallyhouse.sessions import joins
 from tallyhouse.sources.raw import RawTables, Source
 
 
 def channel_directory(spark: SparkSession, source: Source) -> DataFrame:
-    """Every spelling of a channel with its rows, sorted so that near-duplicates stand together."""
+    """Every spelling of a channel with its rows, sorted so that near-duplicates stand together.
+
+    Case and outer white space decide the order only among spellings that differ in nothing else.
+    """
     by_channel = RawTables(spark, source).sessions.groupBy("channel")
     counts = by_channel.agg(F.count("*").alias("sessions"))
-    return counts.orderBy(F.asc_nulls_last("channel"))
+    tidied = F.lower(strip_white_space("channel"))
+    return counts.orderBy(tidied.asc_nulls_last(), "channel")
 
 
 def channel_users(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,6 +1,7 @@
 """The channels by which users first came and were last seen."""
 
 from datetime import date
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,22 +11,21 @@ from tallyhouse.operators.skew import attach
 from tallyhouse.scratch import materialize
 from tallyhouse.sessions import joins
 from tallyhouse.sources.raw import RawTables, Source
-from tallyhouse.tables.published import PublishedTable
+from tallyhouse.tables.layered import LayeredTable
 from tallyhouse.tables.warehouse import Warehouse
 
 
 def user_ends(sessions: DataFrame, times: DataFrame) -> DataFrame:
-    """The channel and time of each user's first and last session. Null ids form one user.
-
-    The hidden columns `_first` and `_last` hold the two sessions' full positions, which is all
-    that `merge_user_ends` needs to know of a user's past.
-    """
+    """Each user's `first_session` and `last_session` as positions. Null ids form one user."""
     return _ends(joins.dated_sessions(sessions, times, keep_undated=True))
 
 
-def merge_user_ends(table: PublishedTable, ends: DataFrame) -> None:
-    """Merge the `user_ends` of new sessions into `table`. Merging them again changes nothing."""
-    table.merge(ends, _outermost)
+def user_channels(warehouse: Warehouse) -> LayeredTable:
+    """The table that shows the channels and times of the outermost `user_ends` appended to it."""
+    combine = {"first_session": "min", "last_session": "max"}
+    fields = product(("first", "last"), ("channel", "ts"))
+    shown = [f"{end}_session.{field} AS {end}_{field}" for end, field in fields]
+    return warehouse.layered("user_channels", "userid", combine, shown)
 
 
 def first_last_channel(spark: SparkSession, source: Source) -> DataFrame:
@@ -34,7 +34,11 @@ def first_last_channel(spark: SparkSession, source: Source) -> DataFrame:
     An undated session comes after all dated ones, and a null channel is returned, not skipped.
     """
     raw = RawTables(spark, source)
-    return user_ends(raw.sessions, raw.times).select("userid", "first_channel", "last_channel")
+    return user_ends(raw.sessions, raw.times).select(
+        "userid",
+        F.col("first_session.channel").alias("first_channel"),
+        F.col("last_session.channel").alias("last_channel"),
+    )
 
 
 def channel_switch_matrix(spark: SparkSession, source: Source) -> DataFrame:
@@ -86,16 +90,21 @@ def channel_summary_merge(
     `updated` them or left them `unchanged`.
     """
     raw = RawTables(spark, source)
-    table = Warehouse(spark, schema).published("user_channels")
+    table = user_channels(Warehouse(spark, schema))
     is_old = (F.to_date("ts") < new_from).alias("is_old")
     rows = joins.dated_sessions(raw.sessions, raw.times, is_old, keep_undated=True)
-    ends = materialize(_ends(rows.fillna(False, "is_old"), "is_old"))
+    rows = rows.fillna(False, "is_old")
+    if table.has_rows():
+        new = _ends(rows.where("NOT is_old"))
+    else:
+        ends = materialize(_ends(rows, "is_old"))
+        table.append(ends.where("is_old"))
+        new = ends.where("NOT is_old")
 
-    if not table.exists():
-        table.replace(ends.where("is_old").drop("is_old"))
     channels = F.struct("first_channel", "last_channel")
     before = table.read().select("userid", channels.alias("before"))
-    merge_user_ends(table, ends.where("NOT is_old").drop("is_old"))
+    table.append(new)
+    table.fold_if_due()
 
     change = (
         F.when(F.isnull("before"), "inserted")
@@ -108,17 +117,7 @@ def channel_summary_merge(
 
 
 def _ends(dated_sessions: DataFrame, *more_keys: str) -> DataFrame:
-    first, last = joins.session_position("first_ts"), joins.session_position("last_ts")
-    return _outermost(dated_sessions.withColumns({"_first": first, "_last": last}), *more_keys)
-
-
-def _outermost(positions: DataFrame, *more_keys: str) -> DataFrame:
-    first, last = F.min("_first"), F.max("_last")
-    return positions.groupBy("userid", *more_keys).agg(
-        first["channel"].alias("first_channel"),
-        first["ts"].alias("first_ts"),
-        last["channel"].alias("last_channel"),
-        last["ts"].alias("last_ts"),
-        first.alias("_first"),
-        last.alias("_last"),
+    return dated_sessions.groupBy("userid", *more_keys).agg(
+        F.min(joins.session_position("first_ts")).alias("first_session"),
+        F.max(joins.session_position("last_ts")).alias("last_session"),
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label, quarter_label
 from tallyhouse.operators import windows
+from tallyhouse.operators.joining import JoinInputs, sampling_once
 from tallyhouse.operators.windows import GroupWindow
 from tallyhouse.scratch import materialize
 from tallyhouse.sessions import joins
@@ -16,6 +17,10 @@ SKETCH_LOG_BUCKETS = 14
 
 PERCENTILES = (50, 90, 99)
 
+# With this many counters for each account that can be heavy, a count errs by under a fifth of one.
+_COUNTERS_PER_HEAVY_USER = 20
+_SUMMARY_GROUPS = 256
+
 
 def approx_monthly_active_users(spark: SparkSession, source: Source) -> DataFrame:
     """Each month's exact number of joined rows and its users as estimated by a sketch."""
@@ -68,17 +73,19 @@ def approx_amount_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """The median and the 90th and 99th percentile of payment amounts for each channel.
 
     Spark's quantile sketch takes no weights, so it would need every multiplied row of the join.
-    Whole amounts repeat so much that their weighted histogram is as small a summary, and it has
-    no error: each figure is the first amount that reaches its percentile.
+    Amounts repeat so much that their weighted histogram is as small a summary, and it has no
+    error: each figure is the first amount that reaches its percentile.
     """
     raw = RawTables(spark, source)
     weight = F.col("weight")
-    paid = joins.dated_sessions(
-        raw.sessions.drop("userid"), raw.times, transactions=raw.transactions, paid_only=True
-    )
-    amounts = joins.known_amounts(raw.transactions).groupBy("sessionid", "amount").count()
+    sessions, payments = raw.sessions.drop("userid"), joins.known_amounts(raw.transactions)
+    with sampling_once():
+        paid = joins.dated_sessions(sessions, raw.times, transactions=payments, paid_only=True)
+        inputs = JoinInputs("sessionid", sessions=sessions, payments=payments)
+    amounts = joins.identified(payments).groupBy("sessionid", "amount").count()
+    channels = paid.select("sessionid", "channel", "weight")
     histogram = materialize(
-        paid.join(amounts, "sessionid")
+        inputs.salted_join(channels, amounts, "inner", "sessions", ["payments"])
         .groupBy("channel", "amount")
         .agg(F.sum(F.col("count") * weight).alias("weight"))
     )
@@ -98,13 +105,23 @@ def approx_amount_quantiles(spark: SparkSession, source: Source) -> DataFrame:
 def approx_heavy_users(spark: SparkSession, source: Source, one_in: int = 1000) -> DataFrame:
     """The accounts, such as shared logins and robots, with at least one in `one_in` session rows.
 
-    A Misra-Gries summary names at most twice `one_in` candidates, and misses no heavy account. A
+    Each task keeps a Misra-Gries summary. These are merged in groups, and the groups' largest
+    counts are added up, which leaves four times `one_in` candidates and misses no heavy account. A
     second scan counts just those, so the counts are exact and no other user is ever shuffled.
-    Spark's summary allows `one_in` up to 5,000.
+    Spark's summary allows `one_in` up to 50,000.
     """
     users = joins.known_users(RawTables(spark, source).sessions)
-    summary = users.freqItems(["userid"], 0.5 / one_in)
-    candidates = F.broadcast(summary.select(F.explode("userid_freqItems").alias("candidate")))
+    counters, listed = F.lit(_COUNTERS_PER_HEAVY_USER * one_in), 4 * one_in
+    summary = F.call_function("approx_top_k_accumulate", "userid", counters)
+    estimates = (
+        users.select("userid", (F.spark_partition_id() % _SUMMARY_GROUPS).alias("group"))
+        .groupBy("group")
+        .agg(F.call_function("approx_top_k_estimate", summary, F.lit(listed)).alias("largest"))
+        .select(F.inline("largest"))
+        .groupBy(F.col("item").alias("candidate"))
+        .agg(F.sum("count").alias("estimate"))
+    )
+    candidates = F.broadcast(estimates.orderBy(F.desc("estimate")).limit(listed))
     counts = (
         users.join(candidates, F.col("userid") == F.col("candidate"), "left")
         .groupBy(F.col("candidate").alias("userid"))

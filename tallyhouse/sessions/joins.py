@@ -113,20 +113,17 @@ def dated_sessions(
         return times.join(totals, "sessionid", "inner" if paid_only else "left")
 
     def plain(sessions: DataFrame, times: DataFrame) -> DataFrame:
-        return _unweighted(sessions.join(with_totals(times), "sessionid", how), periods)
+        return _unweighted(inputs.join(sessions, with_totals(times), how, "sessions"), periods)
 
     def weighted(sessions: DataFrame, times: DataFrame) -> DataFrame:
         copies = sessions.groupBy(*sessions.columns).agg(F.count("*").alias("copies"))
         spans = with_totals(_time_spans(times, periods))
-        joined = inputs.salted_join(copies, spans, how, ["sessions"])
+        joined = inputs.salted_join(copies, spans, how, "sessions")
         weight = F.col("copies") * F.coalesce("weight", F.lit(1))
         return joined.withColumn("weight", weight).drop("copies")
 
-    if not keep_undated:
-        return inputs.route(inputs.narrowed("sessions"), inputs.narrowed("times"), plain, weighted)
-    rows = inputs.route(identified(sessions), inputs.narrowed("times"), plain, weighted)
-    undated = _unidentified(sessions).withColumn("ts", F.lit(None).cast("timestamp_ntz"))
-    return rows.unionByName(_unweighted(undated, periods), allowMissingColumns=True)
+    kept = sessions if keep_undated else inputs.narrowed("sessions")
+    return inputs.route(kept, inputs.narrowed("times"), plain, weighted)
 
 
 def payer_totals(sessions: DataFrame, times: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -173,8 +170,8 @@ def touches(
         return sessions.join(amounts, "sessionid", "left").join(times, "sessionid").distinct()
 
     def distinct_first(sessions: DataFrame, times: DataFrame) -> DataFrame:
-        owners = inputs.salted_join(sessions.distinct(), amounts, "left", ["sessions"])
-        return inputs.salted_join(owners, times.distinct(), "inner", ["sessions"], ["times"])
+        owners = inputs.salted_join(sessions.distinct(), amounts, "left", "sessions")
+        return inputs.salted_join(owners, times.distinct(), "inner", "sessions", ["times"])
 
     rows = inputs.route(*map(inputs.narrowed, ("sessions", "times")), plain, distinct_first)
     rows = rows.select("userid", "sessionid", "channel", "ts", "amount")
@@ -187,25 +184,23 @@ def timed_rows(sessions: DataFrame, times: DataFrame, **values: WindowValue) ->
     `values` are window functions over each user's rows.
     """
     inputs = JoinInputs("sessionid", sessions=sessions, times=times)
-    times = inputs.narrowed("times")
-    matched = inputs.salted_join(identified(sessions), times, "left", ["sessions"], ["times"])
-    rows = _unidentified(sessions).unionByName(matched, allowMissingColumns=True)
-    return _with_window_values(rows, values, inputs, sessions)
+    rows = inputs.salted_join(sessions, inputs.narrowed("times"), "left", "sessions", ["times"])
+    return _with_window_values(rows.select(*sessions.columns, "ts"), values, inputs, sessions)
 
 
 def timestamped_rows(sessions: DataFrame, times: DataFrame) -> DataFrame:
     """Those of the `timed_rows` that have a timestamp row."""
     inputs = JoinInputs("sessionid", sessions=sessions, times=times)
     sessions, times = inputs.narrowed("sessions"), inputs.narrowed("times")
-    rows = inputs.salted_join(sessions, times, "inner", ["sessions"], ["times"])
+    rows = inputs.salted_join(sessions, times, "inner", "sessions", ["times"])
     return rows.select(*sessions.columns, "ts")
 
 
 def joined_rows(sessions: DataFrame, times: DataFrame, transactions: DataFrame) -> DataFrame:
     """`timed_rows`, each with every transaction that its timestamp row leads to."""
-    tables = {"sessions": sessions, "times": times, "transactions": transactions}
-    rows = _chained(JoinInputs("sessionid", **tables), "left", *map(identified, tables.values()))
-    return _unidentified(sessions).unionByName(rows, allowMissingColumns=True)
+    inputs = JoinInputs("sessionid", sessions=sessions, times=times, transactions=transactions)
+    rows = _chained(inputs, "left", sessions, identified(times), identified(transactions))
+    return rows.select(*sessions.columns, *rows.drop(*sessions.columns).columns)
 
 
 def paid_rows(sessions: DataFrame, times: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -218,8 +213,8 @@ def paid_rows(sessions: DataFrame, times: DataFrame, transactions: DataFrame) ->
 def _chained(
     inputs: JoinInputs, how: str, sessions: DataFrame, times: DataFrame, transactions: DataFrame
 ) -> DataFrame:
-    moments = inputs.salted_join(times, transactions, how, ["times"], ["transactions"])
-    return inputs.salted_join(sessions, moments, how, ["sessions"], ["times", "transactions"])
+    moments = inputs.salted_join(times, transactions, how, "times", ["transactions"])
+    return inputs.salted_join(sessions, moments, how, "sessions", ["times", "transactions"])
 
 
 def _with_window_values(
@@ -235,11 +230,6 @@ def _with_window_values(
     return by_user.apply(by_user.prepared(rows), SESSION_ORDER, **values)
 
 
-def _unidentified(sessions: DataFrame) -> DataFrame:
-    """The rows without a session id. They bypass a left join, which would send all to one task."""
-    return sessions.where(F.isnull("sessionid"))
-
-
 def _time_spans(times: DataFrame, periods: Sequence[Column]) -> DataFrame:
     all_dated = F.count("ts") == F.count("*")
     return times.groupBy("sessionid", *periods).agg(

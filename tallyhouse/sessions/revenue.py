@@ -10,6 +10,7 @@ from tallyhouse.operators.ranking import top, top_per_group
 from tallyhouse.operators.windows import GroupWindow
 from tallyhouse.scratch import materialize
 from tallyhouse.sessions import joins
+from tallyhouse.sources.literal import literal_table
 from tallyhouse.sources.raw import RawTables, Source
 
 
@@ -30,9 +31,20 @@ def user_gross_revenue(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def top_users_by_revenue(spark: SparkSession, source: Source, users: int = 10) -> DataFrame:
-    """The users with the highest gross revenue, in rank order; non-payers rank last."""
+    """The users with the highest gross revenue, in rank order.
+
+    Non-payers rank last, so they are looked for only if there are fewer payers than places.
+    """
     raw = RawTables(spark, source)
-    return rank_users(joins.user_revenue(raw.sessions, raw.times, raw.transactions), users)
+    paid = joins.payer_totals(raw.sessions.drop("channel"), raw.times, raw.transactions)
+    ranked = rank_users(joins.add_up(paid, "userid"), users)
+    payers = ranked.collect()
+    leaders = literal_table(spark, payers, ranked.schema)
+    if len(payers) == users:
+        return leaders
+    everyone = leaders.unionByName(raw.sessions.select("userid"), allowMissingColumns=True)
+    revenue = everyone.groupBy("userid").agg(F.max("gross_revenue").alias("gross_revenue"))
+    return rank_users(revenue, users)
 
 
 def top_users_by_channel_month(spark: SparkSession, source: Source, users: int = 10) -> DataFrame:

@@ -18,10 +18,10 @@ class Setting:
 
 
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
-"""Spark's own setting, which is also the number of salts for a hot key and of buckets."""
+"""Spark's own setting, which is also the most salts that a hot key gets."""
 
 MIN_HOT_ROWS = Setting("spark.tallyhouse.minHotKeyRows", 20_000)
 """A group with fewer rows is left to one task. Samples are just large enough to find the others."""
 
-MIN_SIEVED_ROWS = Setting("spark.tallyhouse.minSievedRows", 1_000_000)
-"""A table with fewer rows is shuffled faster than a Bloom filter for it is built."""
+MAX_BROADCAST_KEYS = Setting("spark.tallyhouse.maxBroadcastKeys", 1_000_000)
+"""A table of more hot keys than this is not forced into a broadcast."""

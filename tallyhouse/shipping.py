@@ -13,7 +13,7 @@ from tallyhouse.scratch import scratch_path
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Send the library to the executors, once per application, so it need not be installed there."""
+    """Send the library to the executors, once per application, so they need not install it."""
     package, shipped = Path(__file__).parent, _shipped(spark.sparkContext)
     # A package that is no folder was imported from an archive, which was submitted with the job.
     if shipped or not package.is_dir():

@@ -17,6 +17,6 @@ def literal_table(
     """
     schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     named = Row(*schema.names)
-    text = json.dumps([named(*row).asDict(recursive=True) for row in rows])
+    text = json.dumps([named(*row).asDict(recursive=True) for row in rows], default=str)
     records = F.from_json(F.lit(text), ArrayType(schema), {"mode": "FAILFAST"})
     return spark.range(1, numPartitions=1).select(F.inline(records))

@@ -3,9 +3,10 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import FractionalType, IntegralType, NullType, StructType
 
 from tallyhouse.filesystem import exists, is_file
 
@@ -28,6 +29,8 @@ SCHEMAS = {
 
 CATALOG_PREFIX = "catalog:"
 
+_TABLE_WITH_AMOUNTS = "session_transaction"
+
 # Spark's file source would otherwise ignore a file that is a week older than the newest one.
 _ANY_FILE_AGE = "36500d"
 
@@ -49,12 +52,12 @@ class RawTables:
     source: Source
 
     def read(self, table: str) -> DataFrame:
-        """The table with exactly its declared columns and types."""
+        """The table with its declared columns and types; a fractional `amount` keeps its own."""
         if isinstance(self.source, Mapping):
             return _as_declared(self.source[table], table)
         if self.source.startswith(CATALOG_PREFIX):
             return _as_declared(self.spark.table(self._catalog_name(table)), table)
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
+        return self.spark.read.schema(self._file_schema(table)).parquet(self.path(table))
 
     def has(self, table: str) -> bool:
         """Whether the source holds the table."""
@@ -77,7 +80,7 @@ class RawTables:
         if is_file(self.spark.sparkContext, path):
             # The file source takes a folder or a pattern, so name the one file by a pattern.
             path = path.removesuffix("parquet") + "{parquet}"
-        return reader.schema(SCHEMAS[table]).parquet(path)
+        return reader.schema(self._file_schema(table)).parquet(path)
 
     def path(self, table: str) -> str:
         """Where the table lies in a source that is a folder."""
@@ -118,10 +121,32 @@ class RawTables:
         """`nps_responses`: answers to "how likely are you to recommend us?"."""
         return self.read("nps_responses")
 
+    def _file_schema(self, table: str) -> StructType | str:
+        """The schema with which to read a table's files. Only amounts need a look at one."""
+        if table != _TABLE_WITH_AMOUNTS:
+            return SCHEMAS[table]
+        try:
+            return _declared(table, self.spark.read.parquet(self.path(table)).schema)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return SCHEMAS[table]
+
     def _catalog_name(self, table: str) -> str:
         return f"{self.source.removeprefix(CATALOG_PREFIX)}.{table}"
 
 
-def _as_declared(rows: DataFrame, table: str) -> DataFrame:
+def _declared(table: str, found: StructType) -> StructType:
+    """The declared schema, changed where it would cut the amounts that were `found`."""
     declared = StructType.fromDDL(SCHEMAS[table])
+    amount = next((field.dataType for field in found if field.name.lower() == "amount"), NullType())
+    if table == _TABLE_WITH_AMOUNTS and not isinstance(amount, IntegralType | NullType):
+        if not isinstance(amount, FractionalType):
+            raise TypeError(f"amount must be a number, not {amount.simpleString()}")
+        declared["amount"].dataType = amount
+    return declared
+
+
+def _as_declared(rows: DataFrame, table: str) -> DataFrame:
+    declared = _declared(table, rows.schema)
     return rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in declared))

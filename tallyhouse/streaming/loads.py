@@ -6,17 +6,14 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_label
 from tallyhouse.names import downloads
 from tallyhouse.nps.score import current_answers, score_by
-from tallyhouse.operators.skew import attach
 from tallyhouse.prices import bars
-from tallyhouse.prices.loads import initial_prices, price_table, upsert_bars
+from tallyhouse.prices.loads import initial_prices, price_table, set_aside_unreadable, upsert_bars
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.raw import RawTables, Source
 from tallyhouse.streaming.runs import Batch, load_waiting
+from tallyhouse.tables.relation import Relation
 from tallyhouse.tables.warehouse import Warehouse
 
-# Sources are spread over this many parts of the name tables. Changing it needs new tables.
-SOURCE_BUCKETS = 16
-
 
 def price_daily_stream_upsert(
     spark: SparkSession,
@@ -31,10 +28,10 @@ def price_daily_stream_upsert(
     that of one `price_incremental_upsert` of everything.
     """
     raw, warehouse = RawTables(spark, source), Warehouse(spark, schema)
-    prices, set_aside = price_table(warehouse, table), warehouse.published(f"{table}_unreadable")
+    prices = price_table(warehouse, table)
 
     def apply(batch: Batch) -> None:
-        batch.append_once(set_aside, bars.unreadable(batch.rows))
+        set_aside_unreadable(warehouse, table, batch.rows)
         upsert_bars(prices, bars.fetched_bars(batch.rows), initial_prices(raw), batch.stream_id)
 
     return load_waiting(raw.stream("price_history", files_per_batch), warehouse, prices, apply)
@@ -48,31 +45,37 @@ def stream_name_gender_refresh(
 ) -> DataFrame:
     """Replace a source's rows in `source_names` whenever a newer accepted download of it lands.
 
-    `source_downloads` tells which download each source stands at, even if that one is empty, so a
-    late older one changes nothing. Malformed downloads are listed in `source_names_malformed`.
+    Records are only ever appended, to `source_records` under the id of their download. What changes
+    is `source_downloads`, which tells the download that each source stands at, even if that one is
+    empty, so a late older one changes nothing. `source_names` shows the records of those downloads.
+    Malformed ones are listed in `source_names_malformed`.
     """
     raw, warehouse = RawTables(spark, source), Warehouse(spark, schema)
-    bucket = F.pmod(F.xxhash64("source_path"), SOURCE_BUCKETS)
-    names = warehouse.published("source_names", bucket)
-    standing = warehouse.published("source_downloads")
+    names = Relation(spark, warehouse.schema, "source_names")
+    records = warehouse.published("source_records")
     malformed = warehouse.published("source_names_malformed")
+    standing = warehouse.layered("source_downloads", "source_path", {"newest": "max"}, ["newest.*"])
 
     def apply(batch: Batch) -> None:
         assessed = downloads.assess(batch.rows)
         batch.append_once(malformed, downloads.malformed(assessed))
 
-        before = standing.read() if standing.exists() else assessed.limit(0)
-        after = materialize(downloads.newest_accepted(before.unionByName(assessed)))
-        newer = after.join(before, "file_id", "left_anti")
-        buckets = names.parts_of(newer)
-        bodies = batch.rows.join(newer, "file_id", "left_semi").select("source_path", "body")
-        rows = downloads.records(bodies)
-        if names.exists():
-            others = attach(names.stored(buckets), newer, ["source_path"], "left_anti")
-            rows = rows.unionByName(others)
-        # In this order, a crash between the two makes the next run replace the same rows again.
-        names.replace(rows, buckets)
-        standing.replace(after)
+        newer = downloads.newest_accepted(assessed)
+        if standing.has_rows():
+            before = materialize(standing.rows_of(assessed.select("source_path").distinct()))
+            rivals = assessed.unionByName(before, allowMissingColumns=True)
+            newer = downloads.newest_accepted(rivals).join(before, "file_id", "left_anti")
+        newer = materialize(newer)
+        bodies = batch.rows.join(newer, "file_id", "left_semi").drop("fetched_at")
+        batch.append_once(records, downloads.records(bodies))
+        batch.append_once(standing, newer.withColumn("newest", F.struct("fetched_at", "file_id")))
+        names.ensure_view(
+            f"SELECT source_path, {', '.join(downloads.FIELDS)} FROM {records.identifier} "
+            f"LEFT SEMI JOIN {standing.identifier} USING (file_id)"
+        )
+        if standing.fold_if_due():
+            current = records.read().join(standing.read(), "file_id", "left_semi")
+            records.replace(current, labels=records.labels())
 
     return load_waiting(raw.stream("name_gender_files", files_per_batch), warehouse, names, apply)
 
@@ -85,20 +88,23 @@ def stream_nps_score(
 ) -> DataFrame:
     """Keep the monthly score in `nps_monthly` while answers land late, twice or changed.
 
-    `nps_answers` holds each id's current answer. A batch rewrites only the months in which its
-    answers fall, and those that hold an earlier answer under one of its ids.
+    `nps_answers` holds each id's current answer. A batch rewrites and scores only the months in
+    which its answers fall, and those that hold an earlier answer under one of its ids.
     """
     raw, warehouse = RawTables(spark, source), Warehouse(spark, schema)
     month = month_label("created_at")
-    answers, scores = warehouse.published("nps_answers", month), warehouse.published("nps_monthly")
+    answers = warehouse.published("nps_answers", month)
+    scores = warehouse.published("nps_monthly", F.col("month"))
 
     def apply(batch: Batch) -> None:
         rivals, months = batch.rows.where(F.isnotnull("id")), None
         if answers.exists():
-            earlier = answers.read().join(rivals.select("id").distinct(), "id", "left_semi")
-            months = answers.parts_of(rivals.unionByName(earlier))
+            ids = materialize(rivals.select("id").distinct())
+            months = answers.parts_of(rivals.union(answers.read().join(ids, "id", "left_semi")))
             rivals = rivals.unionByName(answers.stored(months))
-        answers.replace(current_answers(rivals), months)
-        scores.replace(score_by(answers.read(), month.alias("month")))
+        current = materialize(current_answers(rivals))
+        # In this order, a replay after a crash still finds the months that the answers have left.
+        scores.replace(score_by(current, month.alias("month")), months)
+        answers.replace(current, months)
 
     return load_waiting(raw.stream("nps_responses", files_per_batch), warehouse, scores, apply)

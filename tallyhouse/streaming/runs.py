@@ -5,8 +5,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.operators.joining import sampling_once
+from tallyhouse.scratch import short_lived
 from tallyhouse.sources.literal import literal_table
+from tallyhouse.tables.layered import LayeredTable
 from tallyhouse.tables.published import Labels, PublishedTable
+from tallyhouse.tables.relation import Relation
 from tallyhouse.tables.warehouse import Warehouse
 
 _STREAM_ID_PROPERTY = "sql.streaming.queryId"
@@ -28,7 +32,7 @@ class Batch:
     number: int
     stream_id: str
 
-    def append_once(self, table: PublishedTable, rows: DataFrame) -> None:
+    def append_once(self, table: PublishedTable | LayeredTable, rows: DataFrame) -> None:
         """`table.append`, unless the table already holds this batch."""
         if not self._is_in(table):
             table.append(rows, self._labels())
@@ -44,7 +48,7 @@ class Batch:
     def _labels(self) -> Labels:
         return {"stream": self.stream_id, "batch": self.number}
 
-    def _is_in(self, table: PublishedTable) -> bool:
+    def _is_in(self, table: PublishedTable | LayeredTable) -> bool:
         labels = table.labels()
         if "stream" not in labels:
             return False
@@ -56,7 +60,7 @@ class Batch:
 def load_waiting(
     stream: DataFrame,
     warehouse: Warehouse,
-    result: PublishedTable,
+    result: Relation,
     apply: Callable[[Batch], None],
 ) -> DataFrame:
     """`apply` each batch that is waiting in `stream`, then return `result` as read back.
@@ -64,10 +68,11 @@ def load_waiting(
     The checkpoint lies in the warehouse's folder, so it lasts as long as the tables that it
     describes. If nothing has ever landed, an empty batch creates the tables.
     """
-    spark = warehouse.spark
+    spark, samples = warehouse.spark, {}
 
     def handle(rows: DataFrame, number: int) -> None:
-        apply(Batch(rows, number, spark.sparkContext.getLocalProperty(_STREAM_ID_PROPERTY)))
+        with sampling_once(samples), short_lived(spark):
+            apply(Batch(rows, number, spark.sparkContext.getLocalProperty(_STREAM_ID_PROPERTY)))
 
     query = (
         stream.writeStream.foreachBatch(handle)

@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label
-from tallyhouse.operators.skew import look_up
 from tallyhouse.scratch import materialize
 from tallyhouse.sessions import joins
 from tallyhouse.sessions.activity import ActiveUserTables
-from tallyhouse.sessions.channels import merge_user_ends, user_ends
+from tallyhouse.sessions.channels import user_channels, user_ends
 from tallyhouse.sessions.revenue import rank_users
+from tallyhouse.settings import SHUFFLE_PARTITIONS
 from tallyhouse.sources.raw import RawTables, Source
 from tallyhouse.streaming.runs import Batch, load_waiting
-from tallyhouse.tables.published import PublishedTable
+from tallyhouse.tables.layered import LayeredTable
+from tallyhouse.tables.published import Buckets, PublishedTable
 from tallyhouse.tables.warehouse import Warehouse
 
 # What each of the three streams adds to a paid session.
@@ -49,12 +50,13 @@ def stream_first_last_channel(
     schema: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep each user's first and last session in `user_channels` as sessions land."""
+    """Keep each user's first and last session in `user_channels`; a batch writes only its users."""
     raw, warehouse = RawTables(spark, source), Warehouse(spark, schema)
-    channels = warehouse.published("user_channels")
+    channels = user_channels(warehouse)
 
     def apply(batch: Batch) -> None:
-        merge_user_ends(channels, user_ends(batch.rows, raw.times))
+        batch.append_once(channels, user_ends(batch.rows, raw.times))
+        channels.fold_if_due()
 
     landed = raw.stream("user_session_channel", files_per_batch)
     return load_waiting(landed, warehouse, channels, apply)
@@ -104,14 +106,18 @@ def stream_top_users(
     """Keep the payers with the highest gross revenue in `top_users` as transactions land.
 
     A negative amount can lower a leader, so the totals of all payers are kept, in `payer_revenue`.
+    A batch writes only its payers' amounts, and ranks only them and the leaders unless one fell.
     """
     raw, warehouse = RawTables(spark, source), Warehouse(spark, schema)
-    totals, leaders = warehouse.published("payer_revenue"), warehouse.published("top_users")
+    totals = warehouse.layered("payer_revenue", "userid", {"gross_revenue": "sum"})
+    leaders = warehouse.published("top_users")
 
     def apply(batch: Batch) -> None:
-        paid = joins.payer_totals(raw.sessions, raw.times, batch.rows)
-        batch.merge_once(totals, paid, lambda rows: joins.add_up(rows, "userid"))
-        leaders.replace(rank_users(totals.read(), users))
+        paid = joins.payer_totals(raw.sessions.drop("channel"), raw.times, batch.rows)
+        changes = materialize(joins.add_up(paid, "userid"))
+        batch.append_once(totals, changes)
+        leaders.replace(rank_users(_contenders(totals, leaders, changes, users), users))
+        totals.fold_if_due()
 
     landed = raw.stream("session_transaction", files_per_batch)
     return load_waiting(landed, warehouse, leaders, apply).orderBy("revenue_rank")
@@ -125,17 +131,19 @@ def stream_paid_sessions(
 ) -> DataFrame:
     """Append to `paid_sessions` each combination of a session, a time and a payment row.
 
-    The three tables are streamed side by side. Their rows wait in `session_arrivals`, and a
-    combination is written by the batch that brings the last of its three rows.
+    The three tables are streamed side by side. Their rows wait in `session_arrivals`, bucketed by
+    session id, and a combination is written by the batch that brings the last of its three rows.
+    Only the waiting rows of a batch's own session ids are shuffled or joined.
     """
     raw, warehouse = RawTables(spark, source), Warehouse(spark, schema)
-    arrivals = warehouse.published("session_arrivals", F.col("origin"))
+    by_session = Buckets("sessionid", SHUFFLE_PARTITIONS.get(spark))
+    arrivals = warehouse.published("session_arrivals", buckets=by_session)
     paid_sessions = warehouse.published("paid_sessions")
 
     def apply(batch: Batch) -> None:
         numbered = batch.rows.withColumn("batch", F.lit(batch.number).cast("long"))
         batch.append_once(arrivals, numbered)
-        batch.append_once(paid_sessions, _completed_by(arrivals, batch.number))
+        batch.append_once(paid_sessions, _completed_by(arrivals, batch))
 
     streams = [
         raw.stream(table, files_per_batch).withColumn("origin", F.lit(table))
@@ -146,15 +154,30 @@ def stream_paid_sessions(
     return load_waiting(joins.identified(landed).where(can_match), warehouse, paid_sessions, apply)
 
 
-def _completed_by(arrivals: PublishedTable, number: int) -> DataFrame:
-    """The combinations whose last row came in batch `number`."""
+def _contenders(
+    totals: LayeredTable, leaders: PublishedTable, changes: DataFrame, places: int
+) -> DataFrame:
+    """The totals of all who can lead after `changes`: everyone only if a leader may have fallen."""
+    if not leaders.exists() or leaders.read().count() < places:
+        return totals.read()
+    leading = leaders.read().select("userid")
+    if not leading.intersect(changes.where("gross_revenue < 0").select("userid")).isEmpty():
+        return totals.read()
+    return totals.rows_of(changes.select("userid").union(leading).distinct())
+
+
+def _completed_by(arrivals: PublishedTable, batch: Batch) -> DataFrame:
+    """The combinations whose last row came in `batch`."""
+    waiting = arrivals.read()
+    if batch.number > 0:
+        touched = materialize(batch.rows.select("sessionid").distinct())
+        waiting = materialize(waiting.join(touched, "sessionid", "left_semi"))
     sessions, times, payments = (
-        arrivals.stored([origin]).select("sessionid", *columns, F.col("batch").alias(origin))
+        waiting.where(F.col("origin") == origin).select(
+            "sessionid", *columns, F.col("batch").alias(origin)
+        )
         for origin, columns in _PAID_SESSION_PARTS.items()
     )
-    if number > 0:
-        touched = arrivals.stored().where(F.col("batch") == number).select("sessionid").distinct()
-        payments = materialize(look_up(payments, touched, ["sessionid"], "left_semi"))
     combinations = joins.paid_rows(sessions, times, payments)
-    is_new = F.greatest(*_PAID_SESSION_PARTS) == number
+    is_new = F.greatest(*_PAID_SESSION_PARTS) == batch.number
     return combinations.where(is_new).select("sessionid", *chain(*_PAID_SESSION_PARTS.values()))

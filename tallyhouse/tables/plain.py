@@ -83,7 +83,7 @@ class Table(Relation):
         self.ensure(rows.schema)
         if self.read().dtypes != rows.dtypes:
             raise ValueError(f"{self} and {snapshot} have different columns")
-        new, old = (Table(self.spark, self.schema, unique_name(n)) for n in ("restored", "replaced"))
+        new, old = (Table(self.spark, self.schema, unique_name(n)) for n in ("restored", "retired"))
         self.spark.sql(f"CREATE TABLE {new.identifier} LIKE {self.identifier}")
         try:
             new.append(rows)

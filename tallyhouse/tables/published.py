@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.scratch import materialize, unique_name
-from tallyhouse.settings import SHUFFLE_PARTITIONS
 from tallyhouse.tables.plain import column_list
 from tallyhouse.tables.relation import (
     Relation,
@@ -80,6 +79,14 @@ class Release:
         return {load: own for load, own in left.items() if own}
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """Rows stored in `count` sorted buckets of the column `key`, so joins on it need no shuffle."""
+
+    key: str
+    count: int
+
+
 @dataclass(frozen=True)
 class Staged:
     """Rows that are written but not yet visible, as a DataFrame and as SQL, and their parts."""
@@ -96,9 +103,6 @@ class PublishedTable(Relation):
     only the parts that it touches, and must stay the same for the life of the table. Columns whose
     names start with an underscore are stored for later loads but hidden from readers. `labels` are
     published together with the rows, which is how a stream knows that a batch is already in.
-
-    `bucket_by` names a column by which to store the rows in one bucket per shuffle partition, so
-    that joins on it need no shuffle.
     """
 
     def __init__(
@@ -107,11 +111,11 @@ class PublishedTable(Relation):
         schema: str,
         name: str,
         partition_by: Column | None = None,
-        bucket_by: str | None = None,
+        buckets: Buckets | None = None,
     ):
         super().__init__(spark, schema, name)
         self._partition_by = partition_by
-        self._bucket_by = bucket_by
+        self._buckets = buckets
 
     def stored(self, parts: Collection[str] | None = None) -> DataFrame:
         """The current rows with their hidden columns, from all parts or only from `parts`."""
@@ -125,6 +129,11 @@ class PublishedTable(Relation):
         release = self._release()
         return release.labels if release else {}
 
+    def loads(self) -> int:
+        """How many separate writes the current rows are from."""
+        release = self._release()
+        return len(release.loads) if release else 0
+
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The parts into which `rows` fall."""
         if self._partition_by is None:
@@ -201,7 +210,7 @@ class PublishedTable(Relation):
         rows, release = self._current_partitions(), self._release()
         by_stored_part = PublishedTable(self.spark, self.schema, self.name, F.col(_PART))
         parts = set(chain(*release.loads.values()))
-        by_stored_part.replace(rows.drop(_LOAD).hint("rebalance", _PART), parts)
+        by_stored_part.replace(rows.drop(_LOAD), parts)
 
     def cleanup_statements(self) -> list[str]:
         """SQL that would free the space of all rows that are no longer current.
@@ -239,10 +248,9 @@ class PublishedTable(Relation):
     def _ensure_storage(self, rows: DataFrame) -> str:
         """The storage table for rows of this shape, so that a replacement may change columns."""
         layout = f"PARTITIONED BY ({_LOAD} string, {_PART} string)"
-        if self._bucket_by is not None:
-            key = quote_name(self._bucket_by)
-            buckets = SHUFFLE_PARTITIONS.get(self.spark)
-            layout += f" CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS"
+        if self._buckets is not None:
+            key, count = quote_name(self._buckets.key), self._buckets.count
+            layout += f" CLUSTERED BY ({key}) SORTED BY ({key}) INTO {count} BUCKETS"
         shape = f"{column_list(rows.schema)} USING parquet {layout}"
         digest = hashlib.sha256(shape.encode()).hexdigest()[:8]
         storage = quote_name(self.schema, f"{self.name}__rows_{digest}")
@@ -261,8 +269,12 @@ class PublishedTable(Relation):
             part = f"{_PART} = {quote_text(_UNPARTITIONED)}"
         else:
             part, rows = _PART, rows.withColumn(_PART, self._part())
-        if self._bucket_by is not None:
-            rows = rows.hint("rebalance", self._bucket_by)
+        # Otherwise each task would write a file to every part or bucket. Spark splits large ones.
+        if self._buckets is not None:
+            bucket = F.pmod(F.hash(self._buckets.key), self._buckets.count)
+            rows = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
+        elif self._partition_by is not None:
+            rows = rows.hint("rebalance", _PART)
         insert_by_name(rows, f"{storage} PARTITION ({load}, {part})")
         return Release(storage, self._partitions(f"{storage} PARTITION ({load})"), {})
 

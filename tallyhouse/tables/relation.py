@@ -47,6 +47,10 @@ class Relation:
         """The rows that any reader of the name sees."""
         return self.spark.table(self.identifier)
 
+    def ensure_view(self, query: str) -> None:
+        """Make the name a view of `query`, unless it exists."""
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.identifier} AS {query}")
+
     def view_text(self) -> str | None:
         """The query behind the name, or None if it is a table."""
         description = self.spark.sql(f"DESCRIBE EXTENDED {self.identifier} AS JSON").collect()

@@ -1,12 +1,14 @@
 """The schema into which a job writes."""
 
+from collections.abc import Mapping, Sequence
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyhouse.scratch import scratch_path, unique_name
+from tallyhouse.tables.layered import LayeredTable
 from tallyhouse.tables.plain import Table
-from tallyhouse.tables.published import PublishedTable
+from tallyhouse.tables.published import Buckets, PublishedTable
 from tallyhouse.tables.relation import quote_name, quote_text
 
 _scratch_schemas: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
@@ -32,10 +34,16 @@ class Warehouse:
         return Table(self.spark, self.schema, name)
 
     def published(
-        self, name: str, partition_by: Column | None = None, bucket_by: str | None = None
+        self, name: str, partition_by: Column | None = None, buckets: Buckets | None = None
     ) -> PublishedTable:
         """The published table `name`."""
-        return PublishedTable(self.spark, self.schema, name, partition_by, bucket_by)
+        return PublishedTable(self.spark, self.schema, name, partition_by, buckets)
+
+    def layered(
+        self, name: str, key: str, combine: Mapping[str, str], shown: Sequence[str] = ()
+    ) -> LayeredTable:
+        """The layered table `name`."""
+        return LayeredTable(self.spark, self.schema, name, key, combine, shown)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the published table `name` by `rows`, and return it as read back."""

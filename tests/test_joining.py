@@ -1,4 +1,4 @@
-"""Salting and sieving change where rows go, never which rows come out."""
+"""Salting and narrowing change where rows go, never which rows come out."""
 
 from collections import Counter
 
@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import joining
-from tallyhouse.operators.joining import JoinInputs
-from tallyhouse.operators.sieve import sieve
+from tallyhouse.operators.joining import JoinInputs, sampling_once
 from tallyhouse.operators.skew import attach, hot_values, look_up
+from tallyhouse.settings import MAX_BROADCAST_KEYS, MIN_HOT_ROWS
 from tests.comparing import assert_rows, plan_of
 
 
@@ -63,52 +63,82 @@ def test_a_salted_join_equals_the_plain_one(sides, as_if_large, how, withheld):
     left, right = sides
     inputs = JoinInputs("key", left=left, right=right)
     right = right.where(F.col("key") != withheld)
-    joined = inputs.salted_join(left, right, how, ["left"], ["right"])
+    joined = inputs.salted_join(left, right, how, "left", ["right"])
     assert_rows(joined, left.join(right, "key", how).collect())
 
 
 def test_a_salted_join_spreads_a_key_that_is_hot_on_either_side(sides, as_if_large):
     left, right = sides
     inputs = JoinInputs("key", left=left, right=right)
-    joined = inputs.salted_join(left, right, "inner", ["left"], ["right"])
+    joined = inputs.salted_join(left, right, "inner", "left", ["right"])
     tasks = Counter(key for key, _ in set(joined.select("key", F.spark_partition_id()).collect()))
     assert min(tasks["both"], tasks["left"], tasks["right"]) > 2
 
 
-@pytest.mark.parametrize(("listed", "guarded_keys"), [(256, 3), (1, 4)])
-def test_all_keys_are_guarded_only_if_too_many_are_hot(
-    sides, as_if_large, monkeypatch, listed, guarded_keys
-):
+def test_only_hot_keys_are_guarded(sides, as_if_large):
     def marked(guarded):
         return lambda left, right: left.join(right, "key").withColumn("guarded", F.lit(guarded))
 
-    monkeypatch.setattr(joining, "MAX_LISTED_KEYS", listed)
     left, right = sides
     inputs = JoinInputs("key", left=left, right=right)
     joined = inputs.route(left, right, marked(False), marked(True))
     assert_rows(joined.drop("guarded"), left.join(right, "key").collect())
-    assert joined.where("guarded").select("key").distinct().count() == guarded_keys
+    guarded = joined.where("guarded").select("key").distinct()
+    assert_rows(guarded, [("both",), ("left",), ("right",)])
+
+
+def test_a_thousand_hot_keys_are_each_spread_by_their_size(spark, as_if_large, configure):
+    configure(MIN_HOT_ROWS.name, 20)
+    key = F.when(F.col("id") < 100_000, F.col("id") % 1000).otherwise(F.col("id") % 50 + 1000)
+    left = spark.range(100_750).select(key.alias("key"), "id")
+    right = spark.range(1050).select(F.col("id").alias("key"))
+    joined = JoinInputs("key", left=left, right=right).salted_join(left, right, "inner", "left")
+    placed = joined.select("key", F.spark_partition_id()).collect()
+    tasks = Counter(key for key, _ in set(placed))
+    assert len(placed) == 100_750
+    assert sum(tasks[key] > 1 for key in range(1000)) > 990
+    assert max(tasks.values()) == 5
+    assert {tasks[key] for key in range(1000, 1050)} == {1}
+
+
+def test_too_many_hot_keys_are_not_broadcast(sides, as_if_large, configure):
+    configure(MAX_BROADCAST_KEYS.name, 2)
+    left, right = sides
+    inputs = JoinInputs("key", left=left, right=right)
+    joined = inputs.salted_join(left, right, "left", "left", ["right"])
+    assert "Broadcast" not in plan_of(joined)
+    assert_rows(joined, left.join(right, "key", "left").collect())
 
 
-@pytest.mark.parametrize(("guess", "most_strangers"), [(20_000, 0.05), (0, 0.5), (10**12, 0.001)])
-def test_a_sieve_keeps_every_match_whatever_the_guess(spark, guess, most_strangers):
-    kept = sieve(keyed(spark, 220_000), keyed(spark, 20_000), "key", guess)
-    is_match = F.col("key") < 20_000
-    matches, strangers = kept.agg(F.count_if(is_match), F.count_if(~is_match)).first()
-    assert matches == 20_000
-    assert strangers <= most_strangers * 200_000
+@pytest.mark.parametrize("hot_rows", [0, 500])
+def test_null_keys_are_spread_and_match_nothing(spark, as_if_large, hot_rows):
+    right = keyed(spark, 1000)
+    nulls = spark.range(500, numPartitions=24).select(F.lit(None).cast("long"))
+    left = keyed(spark, 1000, hot_rows).union(nulls)
+    inputs = JoinInputs("key", left=left, right=right)
+    joined = inputs.salted_join(left, right.withColumn("found", F.lit(1)), "left", "left")
+    placed = joined.select("*", F.spark_partition_id()).collect()
+    unmatched = [row for row in placed if row.key is None]
+    assert [row.found for row in unmatched] == [None] * 500
+    assert len(set(unmatched)) > 2
 
 
-def test_only_a_much_larger_table_is_sieved(spark, as_if_large):
+def test_only_a_much_larger_table_is_narrowed(spark, as_if_large):
     small, similar, large = keyed(spark, 100), keyed(spark, 200), keyed(spark, 5000)
     inputs = JoinInputs("key", small=small, similar=similar, large=large)
     for name, rows in (("small", 100), ("similar", 200)):
         assert "Join" not in plan_of(inputs.narrowed(name))
         assert inputs.narrowed(name).count() == rows
-    assert 100 <= inputs.narrowed("large").count() < 150
-
-
-def test_nothing_is_broadcast_beyond_the_capacity_of_a_sieve(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(joining, "CAPACITY", 99)
-    inputs = JoinInputs("key", small=keyed(spark, 100), large=keyed(spark, 5000))
-    assert "Broadcast" not in plan_of(inputs.narrowed("large"))
+    assert inputs.narrowed("large").count() == 100
+
+
+def test_a_run_samples_each_table_once(spark, sample, monkeypatch):
+    sampled, take_sample = [], joining._sample
+    monkeypatch.setattr(joining, "_sample", lambda keys: sampled.append(1) or take_sample(keys))
+    path = f"{sample}/user_session_channel.parquet"
+    with sampling_once():
+        JoinInputs("sessionid", sessions=spark.read.parquet(path))
+        JoinInputs("sessionid", users=spark.read.parquet(path).drop("channel"))
+    assert len(sampled) == 1
+    JoinInputs("sessionid", sessions=spark.read.parquet(path))
+    assert len(sampled) == 2

@@ -4,8 +4,9 @@ import logging
 from datetime import date, datetime
 
 from tallyhouse.definitions import definition
-from tallyhouse.prices import bars, history, loads
+from tallyhouse.prices import bars, history, indicators, loads
 from tallyhouse.sources.raw import RawTables
+from tallyhouse.streaming.loads import price_daily_stream_upsert
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.inputs import fetched_bar, land_all, stored_bar
 
@@ -61,6 +62,46 @@ def test_a_rerun_changes_neither_prices_nor_rows_set_aside(spark, awkward, wareh
     assert_matches_sql(set_aside, awkward, definition("unreadable_price_rows"))
 
 
+def test_rows_set_aside_outlast_later_loads(spark, tmp_path, warehouse):
+    broken = land_all(tmp_path / "broken", {"price_history": [fetched_bar("NaT", 1, NOON)] * 2})
+    clean = land_all(tmp_path / "clean", {"price_history": [fetched_bar("2023-06-01", 1, NOON)]})
+    price_daily_stream_upsert(spark, broken, warehouse.schema)
+    for source in (clean, broken):
+        loads.price_incremental_upsert(spark, source, warehouse.schema)
+        assert warehouse.published("stock_info_unreadable").read().count() == 2
+
+
+def test_a_reload_tells_new_bars_from_replaced_ones(spark, tmp_path, warehouse):
+    kept, replaced, added = date(2023, 4, 28), date(2023, 5, 31), date(2023, 6, 1)
+    tables = {
+        "stock_info": [stored_bar(kept, 10, LATE), stored_bar(replaced, 11, LATE)],
+        "price_history": [fetched_bar(replaced, 12, NOON), fetched_bar(added, 13, NOON)],
+    }
+    source = land_all(tmp_path, tables)
+    for last in ("inserted", "replaced"):
+        prices = loads.price_reload(spark, source, warehouse.schema)
+        expected = [(kept, 10.0, "kept"), (replaced, 12.0, "replaced"), (added, 13.0, last)]
+        assert_rows(prices.select("trade_date", "close_price", "change"), expected)
+
+
+def test_a_second_version_check_doubles_nothing(spark, awkward, warehouse):
+    loads.price_version_check(spark, awkward, warehouse.schema)
+    checked = loads.price_version_check(spark, awkward, warehouse.schema)
+    assert_matches_sql(checked, awkward, definition("price_version_check"))
+
+
+def test_indicators_skip_unusable_closes_and_wait_for_a_full_span(spark, tmp_path):
+    by_day = {1: 10, 2: 20, 3: 0, 4: float("nan"), 9: 10}
+    stored = [stored_bar(date(2023, 6, day), close, NOON) for day, close in by_day.items()]
+    prices = RawTables(spark, land_all(tmp_path, {"stock_info": stored})).stored_prices
+    expected = [
+        (10.0, None, None, None, 0.0),
+        (20.0, 1.0, 15.0, None, 0.0),
+        (10.0, -0.5, 15.0, 1.125**0.5, -0.5),
+    ]
+    assert_rows(indicators.daily_indicators(prices, span=2).drop(*bars.KEY), expected)
+
+
 def test_keep_latest_takes_any_key_and_appends_again(spark, tmp_path, warehouse):
     newest = stored_bar(date(2023, 6, 2), 1, EARLY)
     source = land_all(tmp_path, {"stock_info": [stored_bar(date(2023, 6, 1), 2, LATE), newest]})

@@ -1,6 +1,7 @@
 """The shape of the physical plans, on which the cost of a job at scale depends."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -8,8 +9,7 @@ from tallyhouse.definitions import definition
 from tallyhouse.jobs import JOBS
 from tallyhouse.plans.intake import bucket_session_tables
 from tallyhouse.prices.bars import ingest_price_history
-from tallyhouse.settings import MIN_SIEVED_ROWS
-from tests.comparing import assert_matches_sql, plan_of
+from tests.comparing import assert_matches_sql, assert_rows, plan_of
 
 SESSION_SHUFFLE = re.compile(r"Exchange hashpartitioning\(sessionid#\d+, \d+\)")
 
@@ -20,7 +20,6 @@ JOINED_TABLES = {
     "rolling_active_users": 2,
     "first_purchase_journey": 3,
     "monthly_channel_revenue": 3,
-    "user_gross_revenue": 3,
 }
 
 
@@ -45,17 +44,40 @@ def test_bucketed_tables_are_joined_without_a_shuffle(spark, sample, warehouse):
         assert_matches_sql(report, sample, definition(job))
 
 
-def test_skewed_tables_get_no_buckets(spark, awkward, warehouse, as_if_large):
-    bucket_session_tables(spark, awkward, warehouse.schema)
-    counts = warehouse.published("session_timestamp").read().groupBy("sessionid").count()
-    assert SESSION_SHUFFLE.search(plan_of(counts))
+def test_skewed_tables_get_buckets_and_hot_ids_a_part(spark, awkward, warehouse, as_if_large):
+    bucket_session_tables(spark, awkward, warehouse.schema, buckets=5)
+    times = warehouse.published("session_timestamp")
+    counting = plan_of(times.read().groupBy("sessionid").count())
+    assert not SESSION_SHUFFLE.search(counting)
+    assert "SelectedBucketsCount: 5 out of 5" in counting
+    ordinary = times.stored(["ordinary"])
+    assert ordinary.where("sessionid IS NULL OR sessionid = 'many times'").isEmpty()
 
+    report = JOBS["first_last_channel"](spark, f"catalog:{warehouse.schema}")
+    assert re.search(r"PushedFilters: .*Not\(In\(sessionid, .*many times", plan_of(report))
+    assert_matches_sql(report, awkward, definition("first_last_channel"))
 
-def test_unpaid_sessions_are_sieved_out_of_a_revenue_join(spark, sample, configure):
-    configure(MIN_SIEVED_ROWS.name, 1000)
-    report = JOBS["user_gross_revenue"](spark, sample)
-    assert plan_of(report).count("LeftSemi, BuildRight") == 2
-    assert_matches_sql(report, sample, definition("user_gross_revenue"), ordered=True)
+
+@pytest.mark.parametrize("job", ["first_last_channel", "monthly_channel_revenue"])
+@pytest.mark.parametrize("nulls_are_hot", [False, True])
+def test_each_session_table_is_scanned_once(spark, sample, request, job, nulls_are_hot):
+    if nulls_are_hot:
+        request.getfixturevalue("as_if_large")
+    report = JOBS[job](spark, sample)
+    assert plan_of(report).count("FileScan") == JOINED_TABLES[job]
+    assert ("SPARK_PARTITION_ID" in plan_of(report)) == nulls_are_hot
+    assert_matches_sql(report, sample, definition(job))
+
+
+def test_unpaid_sessions_are_semi_joined_out_of_a_revenue_join(spark, sample):
+    assert plan_of(JOBS["user_gross_revenue"](spark, sample)).count("LeftSemi") == 2
+
+
+def test_a_partitioned_load_writes_one_file_per_small_part(spark, sample, warehouse):
+    JOBS["price_incremental_upsert"](spark, sample, warehouse.schema)
+    files = warehouse.published("stock_info").stored().selectExpr("input_file_name()").distinct()
+    folders = [Path(row[0]).parent for row in files.collect()]
+    assert len(folders) == len(set(folders)) > 1
 
 
 def test_first_and_last_channel_need_no_window(spark, sample):
@@ -68,8 +90,12 @@ def test_active_users_never_read_the_channel(spark, sample):
     assert "channel:string" not in plan_of(JOBS["monthly_active_users"](spark, sample))
 
 
-def test_the_leader_board_is_not_a_full_sort(spark, sample):
-    assert "TakeOrderedAndProject(limit=10" in plan_of(JOBS["top_users_by_revenue"](spark, sample))
+def test_non_payers_are_ranked_only_if_places_are_left(spark, sample):
+    leaders = JOBS["top_users_by_revenue"](spark, sample)
+    assert "FileScan" not in plan_of(leaders)
+    everyone = JOBS["top_users_by_revenue"](spark, sample, users=100_000)
+    assert "TakeOrderedAndProject(limit=100000" in plan_of(everyone)
+    assert_rows(everyone.limit(10), leaders.collect(), ordered=True)
 
 
 def test_old_price_versions_are_dropped_before_the_only_shuffle(spark, sample):

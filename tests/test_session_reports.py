@@ -1,13 +1,17 @@
 """The session reports on a case worked by hand, and at a size that a plain join cannot reach."""
 
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.definitions import definition
-from tallyhouse.sessions import activity, attribution, audits, channels, facts, revenue
-from tests.comparing import assert_matches_sql, assert_rows
+from tallyhouse.sessions import activity, attribution, audits, breakdowns, channels, facts, revenue
+from tallyhouse.settings import MAX_BROADCAST_KEYS
+from tallyhouse.sources.raw import RawTables
+from tallyhouse.tables.layered import LayeredTable
+from tests.comparing import assert_matches_sql, assert_rows, plan_of
 from tests.inputs import land_all
 
 # s3 pays but has no time, s4 and s5 share an instant, s7 pays nothing, and s9 has no user.
@@ -116,6 +120,46 @@ def test_a_later_merge_needs_only_the_new_sessions(spark, shop, tmp_path, wareho
     assert_rows(again, [(*row[:-1], "unchanged") for row in merged.collect()])
 
 
+def test_a_later_merge_drops_old_rows_before_it_aggregates(spark, shop, warehouse, monkeypatch):
+    channels.channel_summary_merge(spark, shop, warehouse.schema)
+    appended = []
+    monkeypatch.setattr(LayeredTable, "append", lambda table, rows: appended.append(rows))
+    channels.channel_summary_merge(spark, shop, warehouse.schema)
+    (new,) = appended
+    assert "2023-05-15" in plan_of(new).rpartition("partial_min")[2]
+    assert_rows(new.select("userid", "first_session.channel"), [(1, "mail")])
+
+
+@pytest.mark.parametrize("kind", ["decimal(10, 2)", "double"])
+@pytest.mark.parametrize("held_in", ["dataframes", "files"])
+def test_a_fractional_amount_reaches_the_reports_intact(spark, shop, tmp_path, kind, held_in):
+    raw, price = RawTables(spark, shop), Decimal("19.99") if kind != "double" else 19.99
+    payment = spark.sql(f"SELECT 's2' sessionid, false refunded, CAST(19.99 AS {kind}) amount")
+    source = {
+        "user_session_channel": raw.sessions,
+        "session_timestamp": raw.times,
+        "session_transaction": payment,
+    }
+    if held_in == "files":
+        for table, rows in source.items():
+            rows.write.parquet(f"{tmp_path}/{table}.parquet")
+        source = str(tmp_path)
+    assert_rows(revenue.top_users_by_revenue(spark, source, users=1), [(1, 1, price)])
+    monthly = revenue.monthly_channel_revenue(spark, source).where("paid_users > 0")
+    assert_rows(monthly.select("gross_revenue", "net_revenue"), [(price, price)])
+    credited = attribution.linear_touch_attribution(spark, source).drop("touches")
+    assert_rows(credited, [("organic", 9.995), ("ads", 9.995), ("mail", 0.0)])
+
+
+def test_spellings_of_a_channel_stand_together(spark, tmp_path):
+    spellings = ["ads", " email", "Email", "email", "email\u00a0", "Organic", "Video", None]
+    sessions = [(1, "s1", channel) for channel in reversed(spellings)]
+    directory = breakdowns.channel_directory(
+        spark, land_all(tmp_path, {"user_session_channel": sessions})
+    )
+    assert [row.channel for row in directory.collect()] == spellings
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -124,8 +168,8 @@ def test_a_later_merge_needs_only_the_new_sessions(spark, shop, tmp_path, wareho
         attribution.first_purchase_journey,
     ],
 )
-def test_more_hot_ids_than_can_be_listed(spark, awkward, as_if_large, monkeypatch, job):
-    monkeypatch.setattr("tallyhouse.operators.joining.MAX_LISTED_KEYS", 1)
+def test_more_hot_ids_than_are_broadcast(spark, awkward, as_if_large, configure, job):
+    configure(MAX_BROADCAST_KEYS.name, 1)
     assert_matches_sql(job(spark, awkward), awkward, definition(job.__name__))
 
 

@@ -1,7 +1,9 @@
 """Streams give the batch result whatever the batches, their order and the crashes between."""
 
 from datetime import datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -9,6 +11,7 @@ from tallyhouse.definitions import definition
 from tallyhouse.jobs import JOBS
 from tallyhouse.streaming.loads import stream_name_gender_refresh, stream_nps_score
 from tallyhouse.streaming.runs import Batch, ForeignState
+from tallyhouse.tables import layered
 from tallyhouse.tables.published import PublishedTable
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.inputs import awkward_tables, land, land_all
@@ -16,10 +19,10 @@ from tests.inputs import awkward_tables, land, land_all
 # The tables that each job streams, and the table that it publishes last in a batch.
 STREAMS = {
     "price_daily_stream_upsert": (["price_history"], "stock_info"),
-    "stream_name_gender_refresh": (["name_gender_files"], "source_downloads"),
-    "stream_nps_score": (["nps_responses"], "nps_monthly"),
+    "stream_name_gender_refresh": (["name_gender_files"], "source_downloads_changes"),
+    "stream_nps_score": (["nps_responses"], "nps_answers"),
     "stream_monthly_active_users": (["session_timestamp"], "monthly_active_users"),
-    "stream_first_last_channel": (["user_session_channel"], "user_channels"),
+    "stream_first_last_channel": (["user_session_channel"], "user_channels_changes"),
     "stream_monthly_channel_revenue": (["session_transaction"], "channel_revenue"),
     "stream_top_users": (["session_transaction"], "top_users"),
     "stream_paid_sessions": (
@@ -73,6 +76,68 @@ def test_a_replay_and_late_files_change_nothing(spark, tmp_path, warehouse, cras
     assert_matches_sql(JOBS[job](spark, source, warehouse.schema), source, definition(job))
 
 
+def many_users(size):
+    """Tables in which each of `size` users, sources and answers has a row."""
+    times = [datetime(2020 + number % 4, 1 + number // 4 % 12, 1) for number in range(size)]
+    return {
+        "user_session_channel": [(n, f"s{n}", "ads") for n in range(size)],
+        "session_timestamp": [(f"s{n}", ts) for n, ts in enumerate(times)],
+        "session_transaction": [(f"s{n}", False, n) for n in range(size)],
+        "name_gender_files": [(n, f"{n}.csv", ts, "header\nAna,F") for n, ts in enumerate(times)],
+        "nps_responses": [(n, ts, n % 11) for n, ts in enumerate(times)],
+    }
+
+
+ONE_MORE_ROW = {
+    "stream_first_last_channel": (5, "s6", "mail"),
+    "stream_top_users": ("s5", False, 10**6),
+    "stream_name_gender_refresh": (10**6, "5.csv", datetime(2024, 1, 1), "header\nBo,M"),
+    "stream_paid_sessions": (5, "s6", "mail"),
+    "stream_nps_score": (5, datetime(2024, 1, 1), 10),
+}
+
+
+@pytest.mark.parametrize("job", ONE_MORE_ROW)
+def test_one_row_after_a_large_batch_writes_little(spark, tmp_path, warehouse, job):
+    def rows_stored():
+        files = Path(warehouse.folder("").removeprefix("file:")).rglob("*.parquet")
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    source = land_all(tmp_path, many_users(2400))
+    JOBS[job](spark, source, warehouse.schema)
+    before = rows_stored()
+    land(source, STREAMS[job][0][0], [ONE_MORE_ROW[job]])
+    assert_matches_sql(JOBS[job](spark, source, warehouse.schema), source, definition(job))
+    assert before >= 2400
+    assert rows_stored() - before < 60
+
+
+def test_a_leader_who_falls_makes_way_for_an_untouched_user(spark, tmp_path, warehouse):
+    source = land_all(tmp_path, many_users(5))
+    JOBS["stream_top_users"](spark, source, warehouse.schema, users=2)
+    land(source, "session_transaction", [("s4", False, -4)])
+    leaders = JOBS["stream_top_users"](spark, source, warehouse.schema, users=2)
+    assert_rows(leaders, [(1, 3, 3), (2, 2, 2)], ordered=True)
+
+
+@pytest.mark.parametrize("job", ["stream_top_users", "stream_name_gender_refresh"])
+def test_folding_between_batches_changes_no_row(spark, awkward, monkeypatch, job):
+    monkeypatch.setattr(layered, "MAX_LOADS", 1)
+    assert_matches_sql(JOBS[job](spark, awkward, files_per_batch=1), awkward, definition(job))
+
+
+def test_a_layered_table_rewrites_its_base_only_for_many_changes(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(layered, "MAX_LOADS", 2)
+    table = warehouse.layered("visits", "id", {"visits": "sum"})
+    rewritten = []
+    for users in (100, 1, 2, 50):
+        table.append(spark.range(users).selectExpr("id", "1 AS visits"), {"users": users})
+        rewritten.append(table.fold_if_due())
+    assert rewritten == [False, False, False, True]
+    assert table.labels() == {"users": 50}
+    assert_rows(table.read().groupBy("visits").count(), [(4, 1), (3, 1), (2, 48), (1, 50)])
+
+
 def test_rows_are_set_aside_once_despite_a_crash(spark, awkward, warehouse, crash_after):
     crash_after("stock_info_unreadable")
     with pytest.raises(StreamingQueryException, match="planted crash"):
@@ -107,7 +172,7 @@ def test_an_emptied_list_is_not_revived_by_a_late_download(spark, tmp_path, ware
         return stream_name_gender_refresh(spark, str(tmp_path), warehouse.schema)
 
     assert_rows(run_after(1, 1, "name,gender\nAna,F"), [("names.csv", "Ana", "F")])
-    crash_after("source_names")
+    crash_after("source_records")
     with pytest.raises(StreamingQueryException, match="planted crash"):
         run_after(2, 3, "name,gender")
     assert_rows(run_after(3, 2, "name,gender\nBo,M"), [])
