@@ -33,7 +33,7 @@ class Presence:
         return len(self.words)
 
     def values(self) -> np.ndarray:
-        """What each pair counts for: a little less in a long text, which has rare words by chance."""
+        """What each pair counts for: less in a long text, which has rare words by chance."""
         return ((1 + self.words / _ORDINARY_WORDS) ** -0.25)[self.rows]
 
 
@@ -134,7 +134,7 @@ def _overshadowed(texts: Presence, is_positive: np.ndarray, strength: np.ndarray
 def _fit_logistic(
     rows: np.ndarray, columns: np.ndarray, values: np.ndarray, label: np.ndarray, ridge: np.ndarray
 ) -> np.ndarray:
-    """Ridge logistic regression on a sparse matrix, by Newton steps found by conjugate gradients."""
+    """Ridge logistic regression on a sparse matrix, by Newton steps and conjugate gradients."""
     known = label >= 0
 
     def per_text(weights: np.ndarray) -> np.ndarray:

@@ -129,7 +129,7 @@ def _furthest(holds: Callable[[float], bool], safe: float, wanted: float) -> flo
 
 
 def _quotas(sizes: DataFrame, target: MixTarget, block_documents: int) -> DataFrame:
-    """Each source's `weight`, its `blocks`, its whole `passes` and the tokens that it has `left`."""
+    """Each source's `weight`, `blocks` and whole `passes`, and the tokens that it has `left`."""
     tokens = F.col("tokens")
     totals = sizes.groupBy("source").agg(F.sum(tokens).alias("tokens"), F.count("*").alias("rows"))
     totals = totals.where(tokens > 0)
@@ -173,7 +173,7 @@ def _stops(sizes: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:
     spans a whole source.
     """
     unfinished = attach_counted(sizes, quotas.where(F.col("left") > 0), "source", "documents")
-    turns = unfinished.select("source", "left", "tokens", _turn(F.col("passes"), seed).alias("turn"))
+    turns = unfinished.withColumn("turn", _turn(F.col("passes"), seed))
     rows = turns.select("source", "left", "tokens", "turn.*")
     rows = rows.withColumn("range", quotient(F.col("slot"), _BLOCKS_PER_RANGE))
 
@@ -186,7 +186,7 @@ def _stops(sizes: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:
 
 
 def _overflow(rows: DataFrame, *order: str) -> DataFrame:
-    """Each source's first part by `order` that exceeds what it has `left`, and what is left then."""
+    """Each source's first part by `order` that exceeds what it has `left`, and what remains then."""
     parts = rows.groupBy("source", "left", *order).agg(F.sum("tokens").alias("tokens"))
     before = F.sum("tokens").over(Window.partitionBy("source").orderBy(*order)) - F.col("tokens")
     rest = parts.withColumn("left", F.col("left") - before)

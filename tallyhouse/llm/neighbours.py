@@ -176,7 +176,9 @@ def _routed(queries: DataFrame, summary: Broadcast) -> DataFrame:
             kept = {"vec_id": batch["vec_id"], "vector": batch["vector"], "home": batch["cell"]}
             yield pa.record_batch({**kept, "needs": needs})
 
-    return queries.mapInArrow(route, "vec_id long, vector array<long>, home long, needs array<long>")
+    return queries.mapInArrow(
+        route, "vec_id long, vector array<long>, home long, needs array<long>"
+    )
 
 
 def _query_group(routed: DataFrame, cells: int, block_rows: int) -> Column:
@@ -189,7 +191,7 @@ def _query_group(routed: DataFrame, cells: int, block_rows: int) -> Column:
 
 
 def _best_matches(queries: pa.Table, data: pa.Table, k: int) -> pa.Table:
-    """The best `k` of `data` for each of `queries`. In order of id, the first maximum wins a tie."""
+    """The best `k` of `data` for each of `queries`. A tie goes to the first in order of id."""
     data, found = data.sort_by("vec_id"), []
     ids, vectors = data["vec_id"].to_numpy(), _matrix(data["vector"])
     for batch in _parts(queries.to_batches(), len(ids)):

@@ -71,7 +71,7 @@ def url_filter(spark: SparkSession, source: str) -> DataFrame:
 
 
 def url_tokens(url: Column) -> Column:
-    """The distinct runs of letters in a URL, lower-cased and marked `host:`, `path:` or `query:`."""
+    """A URL's distinct runs of letters, lower-cased and marked `host:`, `path:` or `query:`."""
 
     def marked(part: str) -> Column:
         runs = F.regexp_extract_all(F.lower(_parts(url)[part]), F.lit(r"\p{L}+"), 0)
@@ -113,8 +113,8 @@ def mine_url_rules(
     one example, blocked if any of its rows is. Null URLs and labels are ignored.
 
     FP-growth lists every subset of a frequent set, so the model's size is bounded twice: it uses
-    the `max_tokens` frequent tokens that are most often blocked, and the first `max_basket` of those
-    in each example. It then has at most `2 ** max_basket / min_support` rules.
+    the `max_tokens` frequent tokens that are most often blocked, and the first `max_basket` of
+    those in each example. It then has at most `2 ** max_basket / min_support` rules.
     """
     distinct = (
         examples.select("url", blocked.alias("blocked"))

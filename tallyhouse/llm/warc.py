@@ -120,7 +120,7 @@ def write_archive(
 
 
 def archive_index(spark: SparkSession, folder: str) -> DataFrame:
-    """`record_id`, `page_id`, `bundle`, `frame`, `offset` in the frame and `length` of each record."""
+    """Each record's `record_id`, `page_id`, `bundle`, `frame`, `offset` in it and `length`."""
     return spark.read.schema(from_arrow_schema(_INDEX)).parquet(f"{folder}/index")
 
 
@@ -150,7 +150,8 @@ def read_archive(spark: SparkSession, folder: str, wanted: DataFrame | None = No
     run = quotient(F.col("frame"), _FRAMES_PER_RUN)
     places = index.select("bundle", "frame", "offset", "length")
     spread = places.repartition(SHUFFLE_PARTITIONS.get(spark), "bundle", run)
-    return spread.sortWithinPartitions(*places.columns).mapInArrow(read, from_arrow_schema(_RECORDS))
+    in_order = spread.sortWithinPartitions(*places.columns)
+    return in_order.mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
 def _revisits(rows: DataFrame, min_bytes: int) -> DataFrame:

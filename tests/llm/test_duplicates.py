@@ -64,9 +64,12 @@ def test_sample_documents_match_the_sql(spark, sample):
 
 def test_a_hot_group_and_a_shared_passage_cost_linear_work(spark, monkeypatch):
     chance, moved, merges = random.Random(0), [], duplicates._merges
-    monkeypatch.setattr(
-        duplicates, "_merges", lambda tiles, *rest: moved.append(tiles.count()) or merges(tiles, *rest)
-    )
+
+    def counting(tiles, *rest):
+        moved.append(tiles.count())
+        return merges(tiles, *rest)
+
+    monkeypatch.setattr(duplicates, "_merges", counting)
     texts = [f"{edited(prose(0, 200), 1, chance)} {n}" for n in range(1000)]
     texts += [f"{prose(1, 70)} {prose(100 + n, 30)}" for n in range(1000)]
     grouped = group_near_duplicates(documents_of(spark, texts), block_documents=32)

@@ -61,7 +61,8 @@ def test_each_source_fills_its_quota_in_even_passes(skewed, as_if_large, monkeyp
     weights = dict(zip(sizes, weights_at(drawn[0].exponent, np.array(list(sizes.values())))))
 
     for source, weight in weights.items():
-        own, quota = [row for row in drawn if row.source == source], weight * 1.5 * sum(sizes.values())
+        own = [row for row in drawn if row.source == source]
+        quota = weight * 1.5 * sum(sizes.values())
         assert own[0].weight == pytest.approx(weight)
         assert 0 <= round(quota) - sum(row.size for row in own) < 9
         assert len({(row.doc_id, row.epoch) for row in own}) == len(own)
@@ -107,6 +108,7 @@ def test_an_empty_table_draws_nothing(spark):
 
 
 def test_sample_sources_are_flattened(spark, sample):
-    weights = source_mixing(spark, sample).select("source", "weight", "exponent").distinct().collect()
+    drawn = source_mixing(spark, sample)
+    weights = drawn.select("source", "weight", "exponent").distinct().collect()
     assert 0 < weights[0].exponent < 1
     assert sum(row.weight for row in weights) == pytest.approx(1)

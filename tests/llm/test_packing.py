@@ -18,8 +18,8 @@ from tests.comparing import assert_rows
 from tests.llm.texts import ODD_TEXTS, documents_of, prose, with_clashes
 
 FRAGMENTS = [
-    *("word", "Word", "ΟΔΟΣ", "İ", "e", "\u0301", "\u0338", "'", "s", "ll", "12", ".", ",", "!", "="),
-    *(" ", "\n", "\v", "\u00a0", "\x1c", "\0", "日本", "<|endoftext|>", "<|ENDOFTEXT|>", "<", "|"),
+    *("word", "Word", "ΟΔΟΣ", "İ", "e", "\u0301", "\u0338", "'", "s", "ll", "12", ".", ",", "!"),
+    *("=", " ", "\n", "\v", "\u00a0", "\x1c", "\0", "日本", "<|endoftext|>", "<|ENDOFTEXT|>", "<", "|"),
 ]
 
 
@@ -51,7 +51,8 @@ def filled(rows, capacity):
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_remembered_fragments_give_the_ids_of_the_library(name):
-    chance, encoder, ids_of = random.Random(0), Encoder(tokenizer_path(name), 900), library_ids(name)
+    chance, ids_of = random.Random(0), library_ids(name)
+    encoder = Encoder(tokenizer_path(name), max_fragments=900)
     for _ in range(5):
         texts = ["".join(chance.choices(FRAGMENTS, k=chance.randrange(20))) for _ in range(400)]
         assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == list(map(ids_of, texts))
@@ -106,7 +107,7 @@ def test_odd_documents_come_back_from_their_sequences(spark):
 
 
 def test_repeated_rows_and_null_ids_each_get_a_place(spark):
-    rows = spark.createDataFrame([(None, "a b")] * 50 + [(1, None)] * 50, "doc_id long, text string")
+    rows = spark.createDataFrame([(None, "a b"), (1, None)] * 50, "doc_id long, text string")
     packed = packing.packing_manifest(rows, packing.default_encoder(), 4).collect()
     assert filled(packed, 4) == [4] * 50
 

@@ -39,7 +39,8 @@ def test_statistics_of_odd_repetitive_and_very_long_texts(spark):
 def test_repeated_rows_null_ids_and_other_columns_stay(spark):
     rows = spark.createDataFrame([(None, "a b")] * 2, "doc_id long, text string")
     judged = judge_quality(with_clashes(rows, "counts", "n_words", "KEPT"), NO_RULES)
-    assert_rows(judged.select("doc_id", "counts", "n_words", "kept"), [(None, "mine", 2, False)] * 2)
+    expected = [(None, "mine", 2, False)] * 2
+    assert_rows(judged.select("doc_id", "counts", "n_words", "kept"), expected)
 
 
 @pytest.mark.parametrize("labels", [[], [(0, 1), (1, 1)], [(0, 0), (1, 0)], [(0, None), (None, 0)]])

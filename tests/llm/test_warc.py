@@ -1,7 +1,6 @@
 """Archives give back exactly what was written. All pages, and the damage to files, are made up."""
 
 import hashlib
-import io
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -73,11 +72,11 @@ def test_any_decoder_reads_a_bundle_and_each_frame_stands_alone(archive):
     bundles = list(archive.glob("bundles/*"))
     assert len(bundles) > 1 and all(path.name.endswith(".warc.zst") for path in bundles)
     largest = max(bundles, key=lambda path: path.stat().st_size).read_bytes()
-    stream = zstandard.ZstdDecompressor().stream_reader(io.BytesIO(largest), read_across_frames=True)
+    stream = zstandard.ZstdDecompressor().stream_reader(largest, read_across_frames=True)
     reader = SeekableReader(pa.BufferReader(largest))
     frames = [reader.frame(number) for number in range(len(reader))]
     assert len(frames) > 1 and b"".join(frames) == stream.read()
-    assert all(frame.startswith(b"WARC/1.1\r\n") and frame.endswith(b"\r\n\r\n") for frame in frames)
+    assert {(frame[:10], frame[-4:]) for frame in frames} == {(b"WARC/1.1\r\n", b"\r\n\r\n")}
     assert b"\r\nWARC-Date: 2023-06-01T00:00:00Z\r\n" in frames[0]
     with pytest.raises(ValueError, match="seek table"):
         SeekableReader(pa.BufferReader(largest[:-1]))
