@@ -13,11 +13,13 @@ from itertools import chain
 
 import numpy as np
 
+_MAX_PLANNED_PER_SEQUENCE = 64
 _UPDATES_PER_PRICING = 12
 
 # How far a length's shortfall moves its price at once, and its weight for good.
 _PRICE_RESPONSE = 0.2
 _WEIGHT_RESPONSE = 0.002
+_MAX_GROWTH = 2.0
 
 # As shares of what its scarcest length allows: a new configuration's amount, and a useless one's.
 _ENTRY_SHARE = 1e-2
@@ -40,7 +42,9 @@ def plan_sequences(
     """Configurations with their numbers of sequences, which hold each piece of `histogram` once.
 
     The program sees lengths rounded up to at most `classes` sizes. Its solution is rounded to whole
-    sequences, and the pieces that rounding leaves over go to the tightest gap that takes them.
+    sequences, and the pieces that rounding leaves over go to the tightest gap that takes them. So
+    do pieces of under a 64th of the capacity, which would lose too much by being rounded up
+    (de la Vega and Lueker, 1981).
     """
     step = -(-capacity // classes)
     room = capacity // step
@@ -48,11 +52,10 @@ def plan_sequences(
     for length, count in sorted(histogram.items()):
         stock[min(-(-length // step), room)].append([length, count])
     demand = np.array([sum(count for _, count in lengths) for lengths in stock])
-    if not demand.any():
-        return []
+    demand[: room // _MAX_PLANNED_PER_SEQUENCE] = 0
 
     plan, owed = Counter(), 0.0
-    amounts = solve_relaxation(demand).amounts
+    amounts = solve_relaxation(demand).amounts if demand.any() else {}
     for sizes in sorted(amounts, key=amounts.get, reverse=True):
         owed += amounts[sizes]
         plan.update(dict(_drawn(stock, sizes, round(owed))))
@@ -60,13 +63,13 @@ def plan_sequences(
     return _with_leftovers(plan, sorted(chain.from_iterable(stock), reverse=True), capacity)
 
 
-def solve_relaxation(demand: np.ndarray, max_rounds: int = 150, gap: float = 2e-3) -> Relaxation:
+def solve_relaxation(demand: np.ndarray, max_pricings: int = 150, gap: float = 2e-3) -> Relaxation:
     """Cover `demand[size]` pieces of each size with bins of `len(demand) - 1`, in fractions.
 
     Both sides move by multiplicative weights: a size that is short of places gains weight, and a
-    configuration grows if its sizes are priced above the one bin that it costs. In each round a
-    knapsack over the prices supplies new configurations and a lower bound (Farley's). The rounds
-    end when the cover is within `gap` of that bound.
+    configuration grows if its sizes are priced above the one bin that it costs. Now and then a
+    knapsack over the prices supplies new configurations and a lower bound (Farley's). The search
+    ends when the cover is within `gap` of that bound.
     """
     room = len(demand) - 1
     weights = np.where(demand > 0, np.arange(room + 1) / room, 0.0)
@@ -77,7 +80,7 @@ def solve_relaxation(demand: np.ndarray, max_rounds: int = 150, gap: float = 2e-
         amounts[(size,) * copies] = demand[size] / copies
 
     fresh = []
-    for _ in range(max_rounds):
+    for _ in range(max_pricings):
         amounts, weights, prices, bins = _reweighted(amounts, fresh, weights, demand)
         fresh, best_value = _priced(prices, demand)
         bound = max(bound, float((prices * demand).sum()) / best_value)
@@ -108,7 +111,8 @@ def _reweighted(
         short = shortfall()
         weights = weights * short**_WEIGHT_RESPONSE
         prices = weights * short**_PRICE_RESPONSE
-        used *= np.add.reduceat(prices[sizes], starts) ** (1 / _PRICE_RESPONSE)
+        growth = np.add.reduceat(prices[sizes], starts) ** (1 / _PRICE_RESPONSE)
+        used *= growth.clip(1 / _MAX_GROWTH, _MAX_GROWTH)
 
     unplaced = demand * np.maximum(1 - 1 / shortfall(), 0)
     per_bin = (len(demand) - 1) // np.arange(1, len(demand))

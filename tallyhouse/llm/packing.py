@@ -86,14 +86,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     length that is null or not from 1 to `capacity` is an error.
     """
     spark = pieces.sparkSession
-    row = F.struct(*pieces.drop("sequence_id", "offset").columns)
-    stored = materialize(pieces.select(row.alias("row"), F.col("length").cast("long")))
+    unplaced = pieces.drop("sequence_id", "offset")
+    stored = materialize(unplaced.select(F.struct("*").alias("row"), F.col("length").cast("long")))
     in_range = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(stored.groupBy(in_range).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
 
-    # The plan's size is bounded by the capacity and the solver's rounds, whatever the input.
+    # The plan's size is bounded by the capacity and the solver's steps, whatever the input.
     slots = F.broadcast(spark.createDataFrame(_slots(plan_sequences(histogram, capacity))))
     rank, each = F.col("rank"), F.col("per_sequence")
     placed = _ranked(stored).join(slots, "length")

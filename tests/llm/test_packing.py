@@ -19,7 +19,7 @@ from tests.llm.texts import ODD_TEXTS, documents_of, prose, with_clashes
 
 FRAGMENTS = [
     *("word", "Word", "ΟΔΟΣ", "İ", "e", "\u0301", "\u0338", "'", "s", "ll", "12", ".", ",", "!"),
-    *("=", " ", "\n", "\v", "\u00a0", "\x1c", "\0", "日本", "<|endoftext|>", "<|ENDOFTEXT|>", "<", "|"),
+    *("=", " ", "\n", "\v", "\u00a0", "\x1c", "\0", "日本", "<|endoftext|>", "<|ENDOFTEXT|>", "<|"),
 ]
 
 
@@ -71,6 +71,11 @@ def test_the_program_beats_best_fit_decreasing_on_its_worst_case():
     assert sequences_in(plan_sequences(histogram, 100), histogram, 100) < 9.05 * 10**9
 
 
+def test_tiny_pieces_lose_nothing_to_rounding():
+    histogram = {1: 409_600, 5: 409_600}
+    assert sequences_in(plan_sequences(histogram, 4096), histogram, 4096) == 600
+
+
 @pytest.mark.parametrize("seed", range(12))
 def test_any_histogram_is_placed_exactly(seed):
     chance = random.Random(seed)
