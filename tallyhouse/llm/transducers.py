@@ -73,7 +73,10 @@ def _state_maps(machine: Transducer, chunks: np.ndarray) -> np.ndarray:
     A map covers only the states that can reach its chunk. The first is guessed from the end of the
     chunk before, and each exit that the next map lacks is added to it, until there is none.
     """
-    guesses, _ = run(machine, np.full(len(chunks) - 1, machine.midway), chunks[:-1, -_LOOK_BACK:])
+    ends = chunks[:-1, -_LOOK_BACK:]
+    guesses, _ = run(machine, np.full(len(ends), machine.midway), ends)
+    adrift = guesses == machine.midway
+    guesses[adrift], _ = run(machine, np.full(adrift.sum(), machine.start), ends[adrift])
     maps = np.zeros((3, len(chunks), 1), np.int64)
     maps[0, :, 0] = np.append(machine.start, guesses)
     used = np.ones(len(chunks), np.int64)
