@@ -1,4 +1,4 @@
-"""Reports against rows that were worked out by hand, and the laws that they must obey."""
+"""Reports against rows that were worked out by hand, and their laws. All rows are made up."""
 
 from collections import Counter
 from datetime import date, datetime
@@ -6,6 +6,7 @@ from itertools import pairwise
 
 import pytest
 
+from tallyhouse.jobs import JOBS
 from tallyhouse.prices import history, loads
 from tallyhouse.sessions import activity, audits, breakdowns, estimates, extracts, revenue
 from tallyhouse.sources.raw import RawTables
@@ -209,3 +210,91 @@ def test_a_monthly_return_needs_the_month_before(spark, tmp_path):
     ]
     source = land_all(tmp_path, {"stock_info": stored})
     assert_rows(history.price_monthly_summary(spark, source), expected)
+
+
+# s1 has two times and two payments, s2 has a payment but no time, and s3 has no user.
+GAPPED = {
+    "user_session_channel": [(1, "s1", "ads"), (1, "s2", "mail"), (2, None, "ads")],
+    "session_timestamp": [("s1", JAN), ("s1", FEB), ("s3", APR)],
+    "session_transaction": [("s1", False, 5), ("s1", True, 7), ("s2", False, 9)],
+    "stock_info": [stored_bar(date(2023, 6, 1), 8, EARLY), stored_bar(date(2023, 6, 1), 9, None)],
+    "price_history": [fetched_bar("2023-06-02", 12, NOON), fetched_bar("2023-06-02", 18, LATE)],
+    "name_gender_files": [(1, "names.csv", NOON, 'name,gender\nAna,F\nJo"e,M')],
+    "nps_responses": [(1, JAN, 3), (1, FEB, 9), (2, FEB, 8), (3, FEB, 6), (4, FEB, 11)],
+}
+STORED = GAPPED["stock_info"]
+FETCHED = [stored_bar(date(2023, 6, 2), 12, NOON), stored_bar(date(2023, 6, 2), 18, LATE)]
+DATED = [(1, "s1", "ads", JAN), (1, "s1", "ads", FEB)]
+UNDATED = [(1, "s2", "mail", None), (2, None, "ads", None)]
+
+SMALL_RESULTS = {
+    "timestamped_sessions": DATED,
+    "sessions_with_times": DATED + UNDATED,
+    "sessions_with_payments": [
+        *((*row, *payment) for row in DATED for payment in [(False, 5), (True, 7)]),
+        *((*row, None, None) for row in UNDATED),
+    ],
+    "sessions_by_first_channel": [(*row, "ads") for row in DATED + UNDATED],
+    "sessions_by_last_channel": [
+        (*row, last) for row, last in zip(DATED + UNDATED, ["mail", "mail", "mail", "ads"])
+    ],
+    "session_times_as_text": [
+        ("s1", "2023-01-10 00:00:00"),
+        ("s1", "2023-02-10 00:00:00"),
+        ("s3", "2023-04-10 00:00:00"),
+    ],
+    "channel_switch_matrix": [("ads", "mail", 1, 0.5), ("ads", "ads", 1, 0.5)],
+    "channel_summary_build": [(1, "ads", "mail"), (2, "ads", "ads")],
+    "session_key_audit": [
+        ("one", "many", "many", 1, 4),
+        ("one", "none", "one", 1, 1),
+        ("none", "one", "none", 1, 0),
+    ],
+    "daily_bookings_build": [(JAN.date(), 2, 12), (None, 1, 9)],
+    "month_pattern_guard": [
+        (1, "yyyy-MM", "published", 2, 2, "2023-02"),
+        (2, "yyyy-mm", "refused", 2, 2, "2023-02"),
+        (3, "YYYY-MM", "refused", 2, 2, "2023-02"),
+    ],
+    "append_price_batch": FETCHED,
+    "all_price_versions": STORED + FETCHED,
+    "current_prices": STORED[1:],
+    "numbered_price_versions": [(*STORED[1], 1), (*STORED[0], 2)],
+    "snapshot_and_restore": STORED,
+    "default_load_time": [("ACME", 2, 1, 0, EARLY)],
+    "fetched_turnover": [
+        ("ACME", date(2023, 6, 2), datetime(2023, 6, 2), money) for money in (6000.0, 9000.0)
+    ],
+    "close_price_drift": [
+        ("ACME", date(2023, 6, 2), NOON, 12.0, 12.0, 18.0),
+        ("ACME", date(2023, 6, 2), LATE, 18.0, 12.0, 18.0),
+    ],
+    "price_indicators_build": [
+        ("ACME", date(2023, 6, 1), 9.0, None, None, None, 0.0),
+        ("ACME", date(2023, 6, 2), 18.0, 1.0, None, None, 0.0),
+    ],
+    "malformed_csv_lines": [(1, "names.csv", 'Jo"e,M')],
+    "nps_categories": [
+        *[(1, FEB, 9, "promoter"), (2, FEB, 8, "passive")],
+        *[(3, FEB, 6, "detractor"), (4, FEB, 11, None)],
+    ],
+    "nps_summary_build": [(FEB.date(), 3, 1, 1, 0.0)],
+    "raw_row_counts": [(table, len(rows)) for table, rows in GAPPED.items()],
+}
+
+
+@pytest.fixture(scope="module")
+def gapped(tmp_path_factory):
+    return land_all(tmp_path_factory.mktemp("gapped"), GAPPED)
+
+
+@pytest.mark.parametrize("job", SMALL_RESULTS)
+def test_extracts_and_summaries_of_tables_with_gaps(spark, gapped, job):
+    assert_rows(JOBS[job](spark, gapped), SMALL_RESULTS[job])
+
+
+def test_a_cohort_earns_its_net_revenue_month_by_month(spark, shop):
+    values = activity.cohort_lifetime_value(spark, shop)
+    earned = values.select("cohort_month", "months_since", "net_revenue", values.columns[-1])
+    expected = [("2023-01", 0, 20, 20 / 3), ("2023-01", 1, 50, 70 / 3), ("2023-01", 3, 0, 70 / 3)]
+    assert_rows(earned, [*expected, ("2023-02", 0, 0, 0.0)])
