@@ -107,6 +107,9 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "
 
     All languages are equally likely beforehand, and a tie goes to the first by name. A text that is
     null or has no letter is `und` with 0 bits and score, as is any text if no language was learned.
+
+    A long text is coded whole. Every row is judged by its text alone, repeats and null ids
+    included, and no rows give none. Input columns named like the added ones are replaced.
     """
     shared, name = share(documents.sparkSession, model), unique_name("language")
     returns = "struct<lang_pred: string, score: double, bits: double>"

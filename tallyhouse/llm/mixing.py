@@ -90,7 +90,9 @@ def mix_sources(
 
     A null source is a source like any other. A null or negative size is 0, and a source with no
     tokens has no weight and is not drawn. Rows of a source that share a `doc_id`, null included,
-    all count, and are drawn together.
+    all count, and are drawn together. Equal sources get equal weights, a long document is drawn
+    whole or not at all, and no rows give none. Input columns named like the added ones are
+    replaced; others stay.
     """
     size = F.greatest((word_count() if tokens is None else tokens).cast("long"), F.lit(0))
     rows = documents.select(
@@ -186,7 +188,7 @@ def _stops(sizes: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:
 
 
 def _overflow(rows: DataFrame, *order: str) -> DataFrame:
-    """Each source's first part by `order` that exceeds what it has `left`, and what remains then."""
+    """Each source's first part by `order` that exceeds what it has `left`, and the remainder."""
     parts = rows.groupBy("source", "left", *order).agg(F.sum("tokens").alias("tokens"))
     before = F.sum("tokens").over(Window.partitionBy("source").orderBy(*order)) - F.col("tokens")
     rest = parts.withColumn("left", F.col("left") - before)

@@ -25,7 +25,7 @@ from tallyhouse.operators.skew import every_salt
 from tallyhouse.scratch import materialize
 
 _SAMPLE_PER_PIVOT = 32
-_LLOYD_ROUNDS = 5
+_LLOYD_STEPS = 5
 _SCORES_AT_A_TIME = 1 << 21
 
 # No inner product of two vectors with smaller squared norms overflows 64 bits.
@@ -64,6 +64,7 @@ def nearest_neighbours(
     never finds its own id, and gets fewer rows if there are fewer others. Ties go to the lower id.
     Shorter vectors are padded with zeros, and an id with several vectors has the greatest. A row
     takes no part if its id, its vector or a component is null, or if its norm reaches 2 ** 31.
+    The result is empty if either input is.
 
     The `pivots` are fitted on 32 sampled vectors each. A task holds about `block_rows` queries and
     as many vectors, however many lie in one cell.
@@ -127,11 +128,11 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def _fit_pivots(vectors: DataFrame, count: int) -> np.ndarray:
-    """The centres of a few rounds of k-means on the vectors whose ids have the lowest hashes."""
+    """The centres of a few steps of k-means on the vectors whose ids have the lowest hashes."""
     drawn = vectors.orderBy(F.xxhash64("vec_id")).limit(count * _SAMPLE_PER_PIVOT)
     sample = _matrix(drawn.toArrow()["vector"]).astype(float)
     pivots = sample[:count].copy() if len(sample) else np.zeros((1, 0))
-    for _ in range(_LLOYD_ROUNDS):
+    for _ in range(_LLOYD_STEPS):
         cells = _nearest(sample, pivots)
         for cell in np.unique(cells):
             pivots[cell] = sample[cells == cell].mean(axis=0)

@@ -52,7 +52,7 @@ def cut_pieces(
 
     The columns are `doc_id`, `piece` from 0, `start`, `length`, and `ids` as little-endian 32-bit
     numbers. A null or empty text is the one id `end`. Every row is cut, whether or not its `doc_id`
-    is null or repeated. Other columns are ignored.
+    is null or repeated, and no rows give none. Other columns are ignored.
     """
     shared = share(documents.sparkSession, encoder)
 
@@ -83,7 +83,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     A sequence holds at most `capacity` tokens, without gaps from offset 0. Every row gets a place
     of its own, repeats included. Pieces of equal length are ordered by a hash of their rows. A
-    length that is null or not from 1 to `capacity` is an error.
+    length that is null or not from 1 to `capacity` is an error, and no pieces give no sequences.
+    Input columns named like the added ones are replaced; others stay.
     """
     spark = pieces.sparkSession
     unplaced = pieces.drop("sequence_id", "offset")

@@ -55,7 +55,9 @@ def judge_quality(documents: DataFrame, rules: DecisionList, text: str = "text")
     * `kept`: neither that nor any of `rules` holds.
     * `rule`: the first of `rules` that holds, or null.
 
-    A null or empty text has zero counts and so is not kept.
+    A null or empty text has zero counts and so is not kept; a long one is measured whole. A value
+    that equals a threshold is not above it. Every row is judged on its own, repeats and null ids
+    included, and no rows give none. Input columns with these names are replaced; others stay.
     """
     name = unique_name("counts")
     counts = F.col(name)

@@ -39,6 +39,9 @@ def count_tokens(documents: DataFrame, counter: "TokenCounter", text: str = "tex
 
     Nothing is added, padded or truncated. A special token that is spelled out in a text counts as
     one. A null or empty text has no bytes and no tokens.
+
+    Every row is counted on its own, repeats and null ids included, and no rows give none. Input
+    columns named like the added ones are replaced; others stay.
     """
     shared = share(documents.sparkSession, counter)
     tokens = map_texts(text, "long", lambda texts: shared.value.count(texts), _SLICE_BYTES)

@@ -28,7 +28,7 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     documents = read_table(spark, source, "documents")
     chain = learn_from_labels(documents, read_table(spark, source, "labels"))
     scored = score_toxicity(documents, chain)
-    return scored.select("doc_id", "p_junk", "p_toxic", "toxic", (~F.col("toxic")).alias("kept"))
+    return scored.select("doc_id", "toxic", "p_toxic", "p_junk", (~F.col("toxic")).alias("kept"))
 
 
 @dataclass(frozen=True)
@@ -101,7 +101,10 @@ def score_toxicity(
     """`documents` with `p_<category>` for each category, and as `<category>` whether it is flagged.
 
     A category is flagged from a probability of `threshold` on. A null or empty text is scored as
-    one without any telling term.
+    one without any telling term, and a long one by the terms anywhere in it.
+
+    Every row is scored on its own, repeats and null ids included, and no rows give none. Input
+    columns named like the added ones are replaced; others stay.
     """
     shared, name = share(documents.sparkSession, chain), unique_name("probabilities")
     predicted = map_texts(text, "array<double>", lambda texts: shared.value.predict(texts))

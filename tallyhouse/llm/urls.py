@@ -180,7 +180,10 @@ def filter_urls(
     """`apply_site_list`, with a `verdict` for every row, in one scan without a shuffle.
 
     A URL that no listed rule fits is blocked if it has all the tokens of one of the `mined` rules,
-    the first of which is named in `mined_rule`. Any other is allowed, as is a null URL.
+    the first of which is named in `mined_rule`. Any other is allowed, as is a null or empty URL.
+
+    All tokens of a long URL count. Every row is judged on its own, repeats and null ids included,
+    and no rows give none. Input columns named like the added ones are replaced; others stay.
     """
     index = share(pages.sparkSession, RuleIndex(mined))
 

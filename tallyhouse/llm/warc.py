@@ -92,7 +92,8 @@ def write_archive(
     Among pages with the same payload of at least `min_revisit_bytes`, that with the lowest id is a
     `response` and the others `revisit` it. Null html is an empty payload. A page with a null id is
     always a response. Repeated rows are each written, under the same record id. URLs are
-    percent-encoded where a header needs it, and a missing one is `about:blank`.
+    percent-encoded where a header needs it, and a missing one is `about:blank`. Other columns are
+    ignored, and no pages give an archive with an empty index.
 
     Records are dated `fetched_at`, by default now. A frame or bundle is closed once it has reached
     its size, so a long record is never split. `folder` is any URI that Spark and Arrow both reach.
