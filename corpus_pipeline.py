@@ -2,6 +2,11 @@
 
 `sf_dir` is the folder of the tables `documents` and `labels`. The two classifiers learn from its
 labelled documents, so they are the same whatever an earlier stage has removed.
+
+The first four stages return rows of their input unchanged, with any extra columns whatever their
+names. Every stage reads texts whole and turns an empty table into an empty one. Repeated rows and
+null ids pass the two classifiers like any others, and end at the third stage. `lang` and `n_chars`
+are never read, and may be null.
 """
 
 from pyspark.sql import DataFrame, SparkSession
