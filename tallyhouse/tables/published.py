@@ -20,6 +20,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType, IntegralType, StructType
 
 from tallyhouse.scratch import materialize, unique_name
 from tallyhouse.tables.plain import column_list
@@ -183,9 +184,11 @@ class PublishedTable(Relation):
             kept = Release(self._ensure_storage(rows), {}, {})
         else:
             kept = Release(current.storage, current.without(parts), current.labels)
+        stored = self.spark.table(kept.storage).drop(_LOAD, _PART).schema
+        if cut := _columns_of(rows.schema, FractionalType) & _columns_of(stored, IntegralType):
+            raise TypeError(f"{self} would cut the fractions off {', '.join(sorted(cut))}")
         new = self._write(rows, kept.storage)
-        stored_columns = self.spark.table(kept.storage).drop(_LOAD, _PART).columns
-        visible = ", ".join(quote_name(c) for c in stored_columns if not c.startswith("_"))
+        visible = ", ".join(quote_name(c) for c in stored.names if not c.startswith("_"))
         query = f"SELECT {visible} {new.from_clause()}"
         try:
             yield Staged(self.spark.sql(query), query, sorted(chain(*new.loads.values())))
@@ -286,6 +289,10 @@ class PublishedTable(Relation):
         return loads
 
 
+def _columns_of(schema: StructType, kind: type) -> set[str]:
+    return {field.name for field in schema if isinstance(field.dataType, kind)}
+
+
 def _drop_statement(storage: str, load: str, parts: Collection[str]) -> str:
     specs = (f"PARTITION ({_LOAD} = {quote_text(load)}, {_PART} = {quote_text(p)})" for p in parts)
     return f"ALTER TABLE {storage} DROP {', '.join(specs)}"

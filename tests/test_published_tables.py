@@ -169,3 +169,11 @@ def test_a_plain_table_or_a_foreign_view_is_never_replaced(spark, warehouse):
     for name in ("plain", "handmade"):
         with pytest.raises(WrongKindOfTable):
             warehouse.publish(name, spark.range(1))
+
+
+def test_fractions_are_not_appended_to_a_column_of_whole_numbers(spark, warehouse):
+    table = warehouse.published("payments")
+    table.append(spark.sql("SELECT 20 AS amount"))
+    with pytest.raises(TypeError, match="fractions off amount"):
+        table.append(spark.sql("SELECT 19.99 AS amount"))
+    assert_rows(table.read(), [(20,)])
