@@ -16,44 +16,42 @@ MIN_EVIDENCE = 15.0
 _TERM_PENALTY = 0.3
 _OTHER_PENALTY = 0.01
 
+# A link weighs a term by the power of its density that fits best. At 0, mere presence counts.
+_DENSITY_POWERS = (0.0, 0.25, 0.5)
+
 _MAX_SHADOW = 3
-_ORDINARY_WORDS = 200
 _MAX_STEPS = 50
 
 
 @dataclass(frozen=True)
 class Presence:
-    """The `words` in each text, and which `rows` have which `terms`, as pairs without repeats."""
+    """Which `rows` of `size` texts have which `terms`, as distinct pairs, and how densely."""
 
-    words: np.ndarray
+    size: int
     rows: np.ndarray
     terms: np.ndarray
-
-    def __len__(self) -> int:
-        return len(self.words)
-
-    def values(self) -> np.ndarray:
-        """What each pair counts for: less in a long text, which has rare words by chance."""
-        return ((1 + self.words / _ORDINARY_WORDS) ** -0.25)[self.rows]
+    densities: np.ndarray
 
 
 @dataclass(frozen=True)
 class Link:
-    """A logistic model over the presence of terms and the probabilities of earlier categories."""
+    """A logistic model over the terms of a text and the probabilities of earlier categories."""
 
     intercept: float
     term_weights: np.ndarray
     chain_weights: np.ndarray
+    density_power: float = 0.0
 
     def probabilities(self, texts: Presence, earlier: np.ndarray) -> np.ndarray:
         """The probability for each text; `earlier` has a column for each earlier category."""
-        terms = np.bincount(texts.rows, self.term_weights[texts.terms] * texts.values(), len(texts))
+        weights = self.term_weights[texts.terms] * texts.densities**self.density_power
+        terms = np.bincount(texts.rows, weights, texts.size)
         return _logistic(self.intercept + terms + (earlier * self.chain_weights).sum(axis=1))
 
 
 def predict_chain(links: list[Link], texts: Presence) -> np.ndarray:
     """The probabilities of `texts`, with a column for each link."""
-    found = np.zeros((len(texts), len(links)))
+    found = np.zeros((texts.size, len(links)))
     for at, link in enumerate(links):
         found[:, at] = link.probabilities(texts, found[:, :at])
     return found
@@ -105,18 +103,23 @@ def _fit_link(texts: Presence, terms: int, earlier: np.ndarray, label: np.ndarra
 
     pairs = offered[texts.terms]
     rows, columns = texts.rows[pairs], texts.terms[pairs]
-    values = purity[columns] * texts.values()[pairs]
-    dense = np.column_stack([np.ones(len(texts)), np.bincount(rows, values, len(texts)), earlier])
-    dense_rows, dense_columns = np.indices(dense.shape).reshape(2, -1)
-    weights = _fit_logistic(
-        np.append(rows, dense_rows),
-        np.append(columns, terms + dense_columns),
-        np.append(values, dense),
-        label,
-        np.repeat([_TERM_PENALTY, _OTHER_PENALTY], [terms, dense.shape[1]]),
-    )
-    intercept, common = weights[terms : terms + 2]
-    return Link(float(intercept), purity * (common + weights[:terms]), weights[terms + 2 :])
+
+    def fitted(power: float) -> tuple[Link, float]:
+        values = purity[columns] * texts.densities[pairs] ** power
+        together = np.bincount(rows, values, texts.size)
+        dense = np.column_stack([np.ones(texts.size), together, earlier])
+        dense_rows, dense_columns = np.indices(dense.shape).reshape(2, -1)
+        weights, loss = _fit_logistic(
+            np.append(rows, dense_rows),
+            np.append(columns, terms + dense_columns),
+            np.append(values, dense),
+            label,
+            np.repeat([_TERM_PENALTY, _OTHER_PENALTY], [terms, dense.shape[1]]),
+        )
+        own, (intercept, common), chained = np.split(weights, [terms, terms + 2])
+        return Link(float(intercept), purity * (common + own), chained, power), loss
+
+    return min(map(fitted, _DENSITY_POWERS), key=lambda fit: fit[1])[0]
 
 
 def _overshadowed(texts: Presence, is_positive: np.ndarray, strength: np.ndarray) -> np.ndarray:
@@ -125,7 +128,7 @@ def _overshadowed(texts: Presence, is_positive: np.ndarray, strength: np.ndarray
     Such are the harmless words of an offensive text that has many near copies.
     """
     rows, terms = texts.rows[is_positive[texts.rows]], texts.terms[is_positive[texts.rows]]
-    strongest = np.zeros(len(texts))
+    strongest = np.zeros(texts.size)
     np.maximum.at(strongest, rows, strength[terms])
     prominent = strength[terms] * _MAX_SHADOW >= strongest[rows]
     return np.bincount(terms[prominent], minlength=len(strength)) == 0
@@ -133,8 +136,8 @@ def _overshadowed(texts: Presence, is_positive: np.ndarray, strength: np.ndarray
 
 def _fit_logistic(
     rows: np.ndarray, columns: np.ndarray, values: np.ndarray, label: np.ndarray, ridge: np.ndarray
-) -> np.ndarray:
-    """Ridge logistic regression on a sparse matrix, by Newton steps and conjugate gradients."""
+) -> tuple[np.ndarray, float]:
+    """Weights and loss of a sparse ridge regression, by Newton steps and conjugate gradients."""
     known = label >= 0
 
     def per_text(weights: np.ndarray) -> np.ndarray:
@@ -166,7 +169,7 @@ def _fit_logistic(
         while loss(weights + step) > loss(weights):
             step /= 2
         weights += step
-    return weights
+    return weights, loss(weights)
 
 
 def _logistic(margins: np.ndarray) -> np.ndarray:

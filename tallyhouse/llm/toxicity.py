@@ -22,6 +22,9 @@ from tallyhouse.shipping import ship_library
 
 _STEM_LETTERS = (4, 6)
 
+# A density counts occurrences per passage. One is added, so no text is less than a passage.
+_PASSAGE_WORDS = 200
+
 
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     """Score every document as junk and then as toxic, and flag the toxic ones."""
@@ -78,18 +81,15 @@ def learn_toxicity(
 
     def numbered(texts: pa.Array) -> pa.Array:
         found = _presence(texts, vocabulary)[1]
-        offsets = np.searchsorted(found.rows, np.arange(len(found) + 1))
-        terms = pa.ListArray.from_arrays(offsets, found.terms.astype(np.int32))
-        return pa.StructArray.from_arrays([found.words, terms], ["words", "terms"])
-
-    features = map_texts("text", "struct<words: long, terms: array<int>>", numbered).alias("text")
-    described = examples.select(F.xxhash64("text").alias("draw"), "labels", features)
-    table = described.select("draw", "labels", "text.*").toArrow().sort_by("draw")
-    texts = Presence(
-        table["words"].to_numpy(),
-        pc.list_parent_indices(table["terms"]).to_numpy(),
-        pc.list_flatten(table["terms"]).to_numpy(),
-    )
+        offsets = np.searchsorted(found.rows, np.arange(found.size + 1))
+        pairs = pa.StructArray.from_arrays([found.terms, found.densities], ["term", "density"])
+        return pa.ListArray.from_arrays(offsets, pairs)
+
+    terms = map_texts("text", "array<struct<term: long, density: double>>", numbered)
+    described = examples.select(F.xxhash64("text").alias("draw"), "labels", terms.alias("terms"))
+    table = described.toArrow().sort_by("draw")
+    columns = pc.list_parent_indices(table["terms"]), *pc.list_flatten(table["terms"]).flatten()
+    texts = Presence(len(table), *(column.to_numpy() for column in columns))
     truth = pc.list_flatten(table["labels"]).to_numpy().reshape(-1, len(categories))
     links = linear_chains.fit_chain(texts, len(vocabulary), truth, table["draw"].to_numpy() % folds)
     return ToxicityChain(list(categories), vocabulary, links)
@@ -136,9 +136,9 @@ def _presence(texts: pa.Array, vocabulary: list[str] | None = None) -> tuple[pa.
     offsets = np.append(0, np.cumsum(np.bincount(word, minlength=len(words))))
     used = pa.ListArray.from_arrays(offsets, numbers[np.argsort(word, kind="stable")]).take(places)
     rows = np.repeat(np.arange(len(texts)), counts)[pc.list_parent_indices(used).to_numpy()]
-    pairs = np.sort(rows << 32 | used.flatten().to_numpy())
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    return terms, Presence(counts, pairs >> 32, pairs & 0xFFFFFFFF)
+    pairs, repeats = np.unique(rows << 32 | used.flatten().to_numpy(), return_counts=True)
+    densities = repeats / (1 + counts[pairs >> 32] / _PASSAGE_WORDS)
+    return terms, Presence(len(texts), pairs >> 32, pairs & 0xFFFFFFFF, densities)
 
 
 def _telling_terms(examples: DataFrame, categories: int, max_terms: int) -> list[str]:

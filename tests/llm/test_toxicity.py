@@ -40,7 +40,7 @@ def test_a_later_link_leans_on_an_earlier_one():
     rows = np.arange(0, size, 4)
     first = (np.arange(size) % 4 == 0).astype(int)
     labels = np.column_stack([first, np.where(np.arange(size) < 160, first, -1)])
-    texts = Presence(np.zeros(size), rows, rows // 4 % 20)
+    texts = Presence(size, rows, rows // 4 % 20, np.ones(len(rows)))
     links = fit_chain(texts, 20, labels, np.arange(size) % 3)
     assert not links[1].term_weights.any()
     assert ((predict_chain(links, texts)[:, 1] > 0.5) == first).all()
@@ -50,7 +50,7 @@ def test_a_link_that_only_memorises_earns_no_trust():
     # Each term marks the positives of one fold, so it is perfect in training and useless beyond.
     size = 900
     folds, truth = np.arange(size) % 3, (np.arange(size) % 4 == 0).astype(int)
-    texts = Presence(np.zeros(size), np.flatnonzero(truth), folds[truth == 1])
+    texts = Presence(size, np.flatnonzero(truth), folds[truth == 1], np.ones(truth.sum()))
     labels = np.column_stack([truth, np.where(np.arange(size) < 24, truth, -1)])
     found = predict_chain(fit_chain(texts, 3, labels, folds), texts)
     assert found[truth == 1, 0].min() > 0.9
@@ -75,13 +75,17 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left(spark, data_dir
     chain = learn_from_labels(documents, labels.where("doc_id % 4 > 0"))
     held_out = labels.where("doc_id % 4 = 0").withColumnRenamed("toxic", "truth")
     scored = score_toxicity(documents.join(held_out, "doc_id"), chain)
-    outcomes = Counter(scored.select("truth", "toxic").collect())
-    assert outcomes[1, True] > 30 * outcomes[1, False]
+    rows = scored.select("truth", "toxic", "quality").collect()
+    outcomes = Counter((row.truth, row.toxic) for row in rows)
     assert outcomes[0, False] > 200 * outcomes[0, True]
+    # Some junk is labelled toxic although garbling has removed every insult from it.
+    assert outcomes[1, True] > 15 * outcomes[1, False]
+    intact = Counter(row.toxic for row in rows if row.truth and row.quality)
+    assert intact[True] > 30 * intact[False]
 
 
 def test_the_harmless_words_of_a_much_copied_insult_get_no_weight():
     truth = (np.arange(3000) < 300).astype(int)
     rows, terms = np.append(np.arange(300), np.arange(30)), np.repeat([0, 1], [300, 30])
-    (link,) = fit_chain(Presence(np.zeros(3000), rows, terms), 2, truth[:, None], truth)
+    (link,) = fit_chain(Presence(3000, rows, terms, np.ones(330)), 2, truth[:, None], truth)
     assert link.term_weights[0] > 0 == link.term_weights[1]
