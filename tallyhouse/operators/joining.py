@@ -94,9 +94,15 @@ class JoinInputs:
         """
         table, profile = self._tables[name].where(F.isnotnull(self._key)), self._profiles[name]
         smallest = min(self._profiles, key=lambda other: self._profiles[other].rows)
-        if profile.skewed or profile.rows <= _MIN_NARROWING_GAIN * self._profiles[smallest].rows:
+        fewest = self._profiles[smallest].rows
+        if profile.rows <= _MIN_NARROWING_GAIN * fewest:
             return table
         keys = self._tables[smallest].select(self._key).distinct()
+        if profile.skewed:
+            # A shuffled semi-join would bring the rows of a hot key together.
+            if fewest > MAX_BROADCAST_KEYS.get(self._spark):
+                return table
+            keys = F.broadcast(keys)
         return table.join(keys, self._key, "left_semi").select(*table.columns)
 
     def join(self, left: DataFrame, right: DataFrame, how: str, left_from: str) -> DataFrame:

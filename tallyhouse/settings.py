@@ -24,4 +24,4 @@ MIN_HOT_ROWS = Setting("spark.tallyhouse.minHotKeyRows", 20_000)
 """A group with fewer rows is left to one task. Samples are just large enough to find the others."""
 
 MAX_BROADCAST_KEYS = Setting("spark.tallyhouse.maxBroadcastKeys", 1_000_000)
-"""A table of more hot keys than this is not forced into a broadcast."""
+"""A table of more keys than this is not forced into a broadcast."""

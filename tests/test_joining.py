@@ -132,6 +132,13 @@ def test_only_a_much_larger_table_is_narrowed(spark, as_if_large):
     assert inputs.narrowed("large").count() == 100
 
 
+def test_a_skewed_table_is_narrowed_only_without_a_shuffle(spark, as_if_large, configure):
+    inputs = JoinInputs("key", small=keyed(spark, 100), large=keyed(spark, 5000, hot_rows=2000))
+    assert "BroadcastHashJoin" in plan_of(inputs.narrowed("large"))
+    configure(MAX_BROADCAST_KEYS.name, 99)
+    assert "Join" not in plan_of(inputs.narrowed("large"))
+
+
 def test_a_run_samples_each_table_once(spark, sample, monkeypatch):
     sampled, take_sample = [], joining._sample
     monkeypatch.setattr(joining, "_sample", lambda keys: sampled.append(1) or take_sample(keys))
