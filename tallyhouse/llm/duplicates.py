@@ -216,7 +216,8 @@ def _merges(tiles: DataFrame, sets: DataFrame, hasher: MinMaxHasher) -> DataFram
                 yield pa.record_batch({"group": list(moves), "into": list(moves.values())})
 
     filled = tiles.join(sets, "doc_id").select("tile", "group", "shingles")
-    spread = filled.repartition(SHUFFLE_PARTITIONS.get(sets.sparkSession), "tile")
+    # Ranges hold equally many rows, where hashing would put several full tiles in one task.
+    spread = filled.repartitionByRange(SHUFFLE_PARTITIONS.get(sets.sparkSession), "tile")
     return spread.sortWithinPartitions("tile").mapInArrow(compare, "group long, into long")
 
 
