@@ -8,6 +8,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # Noting the Python line behind every column expression takes as long as a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job is many short queries, and a stream runs them in a session of its own. With these two,
+    # they reuse each other's generated code instead of compiling it again.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -13,10 +13,6 @@ from tests.inputs import AS_IF_LARGE, awkward_tables, land_all
 
 # The tests run thousands of short queries, so compiling them takes longer than running them.
 _QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-_SHARED_GENERATED_CODE = {
-    "spark.sql.codegen.cache.maxEntries": 5000,
-    "spark.sql.artifact.isolation.enabled": False,
-}
 
 
 @pytest.fixture(scope="session")
@@ -34,7 +30,6 @@ def spark(tmp_path_factory):
         .config("spark.driver.extraJavaOptions", java_options)
         .config("spark.ui.enabled", False)
         .config("spark.ui.showConsoleProgress", False)
-        .config(map=_SHARED_GENERATED_CODE)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
