@@ -4,25 +4,25 @@ FP-growth finds the combinations of URL tokens that are frequent among blocked U
 seldom occur in allowed ones become rules, which generalise the labels to hosts not seen before.
 """
 
-from collections import Counter, defaultdict
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.evaluation import once
 from tallyhouse.functions.text import lower_ascii
 from tallyhouse.llm.corpus import read_table
+from tallyhouse.llm.itemsets import ItemsetIndex, candidate_itemsets
 from tallyhouse.llm.tasks import share
 from tallyhouse.scratch import materialize, unique_name
 
 ALLOW, BLOCK = "allow", "block"
 
-# The item that stands for the label. Every token has a colon, so none can be mistaken for it.
-_BLOCKED = "blocked"
+# For combinations of tokens, how many blocked URLs have them and how many URLs in all.
+_Counts = dict[frozenset[str], tuple[int, int]]
 
 
 @dataclass(frozen=True)
@@ -104,17 +104,17 @@ def mine_url_rules(
     min_support: float = 0.005,
     min_confidence: float = 0.95,
     min_count: int = 5,
-    max_tokens: int = 2_000,
-    max_basket: int = 10,
+    max_length: int = 3,
 ) -> list[MinedRule]:
     """The shortest token combinations that mark a `url` of `examples` as `blocked`, best first.
 
-    A rule needs `min_support`, `min_count` blocked URLs and `min_confidence`. Each distinct URL is
-    one example, blocked if any of its rows is. Null URLs and labels are ignored.
+    A rule has up to `max_length` tokens, and needs `min_support`, `min_count` blocked URLs and
+    `min_confidence`, counted over every token of every example. Of tokens that occur in exactly the
+    same examples, such as those of one long path, the first stands for all.
 
-    FP-growth lists every subset of a frequent set, so the model's size is bounded twice: it uses
-    the `max_tokens` frequent tokens that are most often blocked, and the first `max_basket` of
-    those in each example. It then has at most `2 ** max_basket / min_support` rules.
+    Each distinct URL is one example, blocked if any of its rows is. Null URLs and labels are
+    ignored. Only frequent combinations are collected. However many examples there are, those are at
+    most `2 / min_support` times as many as an average URL has.
     """
     distinct = (
         examples.select("url", blocked.alias("blocked"))
@@ -122,56 +122,41 @@ def mine_url_rules(
         .groupBy("url")
         .agg(F.max("blocked").alias("blocked"))
     )
-    urls = materialize(distinct.select(url_tokens(F.col("url")).alias("tokens"), "blocked"))
+    tokens, key = url_tokens(F.col("url")).alias("tokens"), F.xxhash64("url").alias("key")
+    urls = materialize(distinct.select(tokens, key, "blocked"))
     total = urls.count()
-    least = max(min_count, min_support * total)
-    telling = (
-        urls.select(F.explode("tokens").alias("token"), "blocked")
-        .groupBy("token")
-        .agg(F.count_if("blocked").alias("hits"), F.count("*").alias("urls"))
-        .where(F.col("hits") >= least)
-        .orderBy((F.col("hits") / F.col("urls")).desc(), F.desc("hits"), "token")
-    )
-    vocabulary = [row.token for row in telling.take(max_tokens)]
-    if not vocabulary:
-        return []
-
-    basket = F.slice(F.array_intersect(F.lit(vocabulary), "tokens"), 1, max_basket)
-    items = F.when(F.col("blocked"), F.array_append(basket, _BLOCKED)).otherwise(basket)
-    # Spark rounds the count up, so a rounding error must not lift it above a whole number.
-    growth = FPGrowth(minSupport=(least - 1e-6) / total, minConfidence=min_confidence)
-    found = growth.fit(urls.select(items.alias("items"))).associationRules
+    least = max(min_count, math.ceil(round(min_support * total, 6)), 1)
+
+    counts = _frequent_tokens(urls, least)
+    # A token that is a rule by itself is part of no other shortest rule.
+    weak = [token for (token,), (hits, held) in counts.items() if hits / held < min_confidence]
+    if len(weak) > 1 and max_length > 1:
+        items = F.filter("tokens", lambda token: token.isin(weak))
+        baskets = materialize(urls.select(F.sort_array(items).alias("items"), "blocked"))
+        candidates = candidate_itemsets(baskets.where("blocked"), least, max_length)
+        counts |= _recounted(baskets, [tokens for tokens in candidates if len(tokens) > 1])
+
     rules = [
-        MinedRule(frozenset(row.antecedent), row.support, row.confidence)
-        for row in found.where(F.col("consequent")[0] == _BLOCKED).collect()
+        MinedRule(tokens, hits / total, hits / held)
+        for tokens, (hits, held) in counts.items()
+        if hits >= least and hits / held >= min_confidence
     ]
-    shortest = RuleIndex(sorted(rules, key=lambda rule: len(rule.tokens)))
-    needed = (rule for rule in rules if shortest.first_match(rule.tokens) is rule)
-    return sorted(needed, key=lambda rule: (-rule.confidence, -rule.support, str(rule)))
+    index = ItemsetIndex([rule.tokens for rule in rules])
+    shortest = (rule for rule in rules if len(index.within(rule.tokens)) == 1)
+    return sorted(shortest, key=lambda rule: (-rule.confidence, -rule.support, str(rule)))
 
 
 class RuleIndex:
-    """An inverted index of rules, so that a URL meets only those with which it shares a token.
-
-    Each rule is posted once, under that of its tokens which the fewest rules have.
-    """
+    """Rules in order of precedence, behind an inverted index of their tokens."""
 
     def __init__(self, rules: Sequence[MinedRule]):
         self._rules = list(rules)
-        uses = Counter(token for rule in rules for token in rule.tokens)
-        self._postings = defaultdict(list)
-        for number, rule in enumerate(rules):
-            self._postings[min(sorted(rule.tokens), key=uses.get)].append(number)
+        self._index = ItemsetIndex([rule.tokens for rule in rules])
 
     def first_match(self, tokens: Iterable[str]) -> MinedRule | None:
         """The first rule all of whose tokens are among `tokens`."""
-        tokens, first = frozenset(tokens), len(self._rules)
-        for token in tokens:
-            for number in self._postings.get(token, ()):
-                if number > first or self._rules[number].tokens <= tokens:
-                    first = min(first, number)
-                    break
-        return self._rules[first] if first < len(self._rules) else None
+        found = self._index.within(tokens)
+        return self._rules[min(found)] if found else None
 
 
 def filter_urls(
@@ -198,6 +183,31 @@ def filter_urls(
     return matched.withColumn("verdict", F.coalesce("verdict", learned))
 
 
+def _frequent_tokens(urls: DataFrame, least: int) -> _Counts:
+    """The tokens of at least `least` blocked URLs, one for each set of URLs that they occur in."""
+    tokens = urls.withColumn("token", F.explode("tokens")).groupBy("token")
+    counted = tokens.agg(*_tallies(), F.bit_xor("key").alias("cover")).where(F.col("hits") >= least)
+    firsts = counted.groupBy("hits", "held", "cover").agg(F.min("token").alias("token"))
+    return {frozenset([row.token]): (row.hits, row.held) for row in firsts.collect()}
+
+
+def _recounted(baskets: DataFrame, candidates: list[frozenset[str]]) -> _Counts:
+    """The exact counts of `candidates`, for which equal baskets are matched once."""
+    index = share(baskets.sparkSession, ItemsetIndex(candidates))
+
+    @F.arrow_udf("array<int>")
+    def within(items: pa.Array) -> pa.Array:
+        return pa.array(map(index.value.within, items.to_pylist()), pa.list_(pa.int32()))
+
+    matches = baskets.groupBy("items").agg(*_tallies()).withColumn("at", F.explode(within("items")))
+    totals = matches.groupBy("at").sum("hits", "held")
+    return {candidates[at]: (hits, held) for at, hits, held in totals.collect()}
+
+
+def _tallies() -> list[Column]:
+    return [F.count_if("blocked").alias("hits"), F.count("*").alias("held")]
+
+
 def _parts(url: Column) -> Column:
     host, path, query = (
         F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)([^?#]*)([^#]*)", group)
