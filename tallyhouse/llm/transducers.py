@@ -12,7 +12,7 @@ scan gives every chunk its true state and running total (Mytkowicz, Musuvathi an
 
 from collections.abc import Sequence
 from enum import IntEnum
-from itertools import pairwise
+from itertools import count, pairwise
 from typing import Protocol
 
 import numpy as np
@@ -30,6 +30,9 @@ CUT_HERE, CUT_BEFORE = 1, 2
 
 _LOOK_BACK = 24
 
+# Ordinary text needs no more passes than these to complete its state maps.
+_PATIENCE = 3
+
 # The kinds from STMD to LETTER are letters; the first four are those that English contractions use.
 Kind = IntEnum("Kind", "EDGE SPACE BLANK APOSTROPHE OTHER NUMBER STMD RV E L LETTER", start=0)
 _In = IntEnum("_In", "NOTHING SPACE BLANK APOSTROPHE OTHERS NUMBERS LETTERS RV L", start=0)
@@ -80,7 +83,7 @@ def _state_maps(machine: Transducer, chunks: np.ndarray) -> np.ndarray:
     maps = np.zeros((3, len(chunks), 1), np.int64)
     maps[0, :, 0] = np.append(machine.start, guesses)
     used = np.ones(len(chunks), np.int64)
-    rows = np.arange(len(chunks))
+    rows, passes = np.arange(len(chunks)), count()
     while len(rows):
         if used.max() == maps.shape[2]:
             maps = np.concatenate([maps, np.zeros_like(maps)], axis=2)
@@ -91,15 +94,36 @@ def _state_maps(machine: Transducer, chunks: np.ndarray) -> np.ndarray:
 
         inner = rows < len(chunks) - 1
         rows, slots, exits = rows[inner] + 1, slots[inner], exits[inner]
-        known = (entries[rows] == exits[:, None]) & (np.arange(maps.shape[2]) < used[rows, None])
+        known = _slots_of(exits, entries[rows], used[rows])
         is_new = ~known.any(axis=1)
         onward[rows - 1, slots] = np.where(is_new, used[rows], known.argmax(axis=1))
-        rows = rows[is_new]
-        entries[rows, used[rows]] = exits[is_new]
+        rows, exits = rows[is_new], exits[is_new]
+        if len(rows) and next(passes) >= _PATIENCE:
+            rows, exits = _with_lookalikes(rows, exits, chunks, entries, used)
+        entries[rows, used[rows]] = exits
         used[rows] += 1
     return maps
 
 
+def _slots_of(states: np.ndarray, entries: np.ndarray, used: np.ndarray) -> np.ndarray:
+    """For each of `states`, which of the `used` slots in its row of `entries` holds it."""
+    return (entries == states[:, None]) & (np.arange(entries.shape[1]) < used[:, None])
+
+
+def _with_lookalikes(
+    rows: np.ndarray, states: np.ndarray, chunks: np.ndarray, entries: np.ndarray, used: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Offers the new `states` of `rows` to all chunks with the same symbols too.
+
+    In a long periodic run no guess can know the phase, which would else advance one chunk per pass.
+    """
+    offers = {chunks[row].tobytes(): state for row, state in zip(rows, states)}
+    others = np.setdiff1d(np.flatnonzero(np.isin(entries[:, 0], entries[rows, 0])), rows)
+    offered = np.array([offers.get(chunks[row].tobytes(), entries[row, 0]) for row in others], int)
+    is_new = ~_slots_of(offered, entries[others], used[others]).any(axis=1)
+    return np.append(rows, others[is_new]), np.append(states, offered[is_new])
+
+
 class Splitter:
     r"""The pattern by which byte-level tokenizers split a text into pieces, as a table.
 

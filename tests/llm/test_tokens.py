@@ -49,6 +49,15 @@ def test_pieces_that_span_many_chunks(counter, library_counts):
     assert counter.count(pa.array(texts)).to_pylist() == library_counts(texts)
 
 
+@pytest.mark.parametrize("period", ["a", "-", "0", "ha", "abc"])
+def test_a_periodic_run_takes_few_passes(counter, library_counts, monkeypatch, period):
+    passes, run = [], transducers.run
+    monkeypatch.setattr(transducers, "run", lambda *given: passes.append(1) or run(*given))
+    texts = [lead + period * 60_000 for lead in ("", "b", "x y", "So: ")]
+    assert counter.count(pa.array(texts)).to_pylist() == library_counts(texts)
+    assert len(passes) < 40
+
+
 def test_starting_afresh_changes_no_count(library_counts):
     forgetful = TokenCounter(tokenizer_path("byte_bpe_50k.json"), max_states=10)
     for texts in ([prose(1)], [prose(2)], [prose(1)]):
