@@ -5,7 +5,7 @@ fewest sequences, in fractions of configurations, that give every piece a place.
 only on the capacity, so it costs the same for a thousand pieces as for a trillion.
 """
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -25,7 +25,16 @@ _MAX_GROWTH = 2.0
 _ENTRY_SHARE = 1e-2
 _EXIT_SHARE = 1e-3
 
+# To gather the gaps, so many sequences are dissolved for each that might be saved, up to a share.
+_DISSOLVED_PER_SPARE = 100
+_MAX_DISSOLVED_SHARE = 0.1
+
+# Each trade can add a configuration, so these keep a plan's size independent of the input's.
+_TIGHTENINGS = 4
+_MAX_TRADES = 30_000
+
 Configuration = tuple[int, ...]
+Plan = list[tuple[Configuration, int]]
 
 
 @dataclass(frozen=True)
@@ -36,15 +45,13 @@ class Relaxation:
     lower_bound: float
 
 
-def plan_sequences(
-    histogram: Mapping[int, int], capacity: int, classes: int = 1024
-) -> list[tuple[Configuration, int]]:
+def plan_sequences(histogram: Mapping[int, int], capacity: int, classes: int = 1024) -> Plan:
     """Configurations with their numbers of sequences, which hold each piece of `histogram` once.
 
     The program sees lengths rounded up to at most `classes` sizes. Its solution is rounded to whole
     sequences, and the pieces that rounding leaves over go to the tightest gap that takes them. So
     do pieces of under a 64th of the capacity, which would lose too much by being rounded up
-    (de la Vega and Lueker, 1981).
+    (de la Vega and Lueker, 1981). Last, sequences trade pieces to close the gaps that remain.
     """
     step = -(-capacity // classes)
     room = capacity // step
@@ -60,7 +67,10 @@ def plan_sequences(
         owed += amounts[sizes]
         plan.update(dict(_drawn(stock, sizes, round(owed))))
         owed -= round(owed)
-    return _with_leftovers(plan, sorted(chain.from_iterable(stock), reverse=True), capacity)
+    rounded = _with_leftovers(plan, dict(chain.from_iterable(stock)), capacity)
+    for _ in range(_TIGHTENINGS):
+        rounded = min(_tightened(rounded, capacity), rounded, key=_sequences_in)
+    return rounded
 
 
 def solve_relaxation(demand: np.ndarray, max_pricings: int = 150, gap: float = 2e-3) -> Relaxation:
@@ -158,11 +168,11 @@ def _drawn(
 
 
 def _with_leftovers(
-    plan: Mapping[Configuration, int], leftovers: list[list[int]], capacity: int
-) -> list[tuple[Configuration, int]]:
+    plan: Mapping[Configuration, int], leftovers: Mapping[int, int], capacity: int
+) -> Plan:
     """Best fit for `leftovers`, longest first, which treats all sequences that are alike as one."""
     runs = sorted((capacity - sum(lengths), lengths, count) for lengths, count in plan.items())
-    for length, pieces in leftovers:
+    for length, pieces in sorted(leftovers.items(), reverse=True):
         while pieces:
             at = bisect_left(runs, (length,))
             free, lengths, count = runs.pop(at) if at < len(runs) else (capacity, (), pieces)
@@ -176,3 +186,84 @@ def _with_leftovers(
     for _, lengths, count in runs:
         merged[tuple(sorted(lengths, reverse=True))] += count
     return sorted(merged.items(), reverse=True)
+
+
+def _tightened(plan: Plan, capacity: int) -> Plan:
+    """Dissolves the loosest sequences, lets the others fill up from them, and repacks the rest."""
+    spare = sum((capacity - sum(lengths)) * count for lengths, count in plan) // capacity
+    wanted = min(spare * _DISSOLVED_PER_SPARE, int(_sequences_in(plan) * _MAX_DISSOLVED_SHARE))
+    pool, kept = Counter(), []
+    for lengths, count in sorted(plan, key=lambda run: sum(run[0])):
+        dissolved = min(count, wanted)
+        wanted -= dissolved
+        for length in lengths if dissolved else ():
+            pool[length] += dissolved
+        if dissolved < count:
+            kept.append((lengths, count - dissolved))
+    traded = _traded(kept, pool, capacity)
+    return _with_leftovers(traded + _exact_fits(pool, capacity), pool, capacity)
+
+
+def _traded(plan: Plan, pool: Counter, capacity: int) -> Counter:
+    """Swaps pieces of `plan` for the longest in `pool` that fit, starting with its first runs."""
+    waiting, done, offered = plan[::-1], Counter(), [0, *sorted(pool)]
+    trades = _MAX_TRADES
+    while waiting:
+        lengths, count = waiting.pop()
+        free = capacity - sum(lengths)
+        offers = (offered[bisect_right(offered, length + free) - 1] for length in lengths)
+        given, taken = max(zip(lengths, offers), key=lambda trade: trade[1] - trade[0])
+        if taken <= given or not trades:
+            done[lengths] += count
+            continue
+        trades, moved = trades - 1, min(count, pool[taken])
+        if not pool[given]:
+            insort(offered, given)
+        pool.update({given: moved, taken: -moved})
+        if not pool[taken]:
+            offered.remove(taken)
+        if moved < count:
+            waiting.append((lengths, count - moved))
+        at = lengths.index(given)
+        waiting.append(((*lengths[:at], taken, *lengths[at + 1 :]), moved))
+    return done
+
+
+def _exact_fits(pool: Counter, capacity: int) -> Counter:
+    """Takes from `pool` the sequences that a subset sum fills to the brim, longest piece first."""
+    fits, lengths = Counter(), sorted(+pool, reverse=True)
+    for first in lengths:
+        while pool[first] and len(fits) < _MAX_TRADES:
+            room = capacity - first
+            others = (
+                length
+                for length in lengths
+                if length <= room and pool[length]
+                for _ in range(min(pool[length] - (length == first), room // length))
+            )
+            if (rest := _adding_up_to(room, others)) is None:
+                break
+            needs = Counter((first, *rest))
+            fits[first, *rest] += (count := min(pool[n] // need for n, need in needs.items()))
+            pool.subtract({length: need * count for length, need in needs.items()})
+    return fits
+
+
+def _adding_up_to(total: int, lengths: Iterator[int]) -> list[int] | None:
+    """Some of the earliest `lengths` that make `total`. Sums within reach are bits of a number."""
+    steps, sums, within = [], 1, (2 << total) - 1
+    while not sums >> total:
+        if (length := next(lengths, None)) is None:
+            return None
+        steps.append((length, sums))
+        sums |= sums << length & within
+    chosen = []
+    for length, without in reversed(steps):
+        if not without >> total & 1:
+            chosen.append(length)
+            total -= length
+    return chosen
+
+
+def _sequences_in(plan: Plan) -> int:
+    return sum(count for _, count in plan)

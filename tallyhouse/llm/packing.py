@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import quotient
-from tallyhouse.llm.configurations import Configuration, plan_sequences
+from tallyhouse.llm.configurations import Plan, plan_sequences
 from tallyhouse.llm.corpus import read_table, tokenizer_path
 from tallyhouse.llm.encoding import ID_TYPE, Encoder
 from tallyhouse.llm.tasks import share, slices, whole_text
@@ -134,7 +134,7 @@ def _ranked(stored: DataFrame) -> DataFrame:
     )
 
 
-def _slots(plan: list[tuple[Configuration, int]]) -> pa.Table:
+def _slots(plan: Plan) -> pa.Table:
     """For each length of each configuration, the ranks that fill it and where they start."""
     slots, ranks, sequence = [], {}, 0
     for lengths, sequences in plan:

@@ -71,6 +71,14 @@ def test_the_program_beats_best_fit_decreasing_on_its_worst_case():
     assert sequences_in(plan_sequences(histogram, 100), histogram, 100) < 9.05 * 10**9
 
 
+@pytest.mark.parametrize("copies", [1, 10**6])
+def test_trading_closes_the_gaps_that_length_classes_leave(copies):
+    lengths = np.random.default_rng(0).lognormal(6, 0.8, 60_000).clip(64, 4096).astype(int)
+    histogram = {length: copies * count for length, count in Counter(lengths.tolist()).items()}
+    needed = sequences_in(plan_sequences(histogram, 4096), histogram, 4096)
+    assert needed <= 1.0005 * copies * lengths.sum() / 4096
+
+
 def test_tiny_pieces_lose_nothing_to_rounding():
     histogram = {1: 409_600, 5: 409_600}
     assert sequences_in(plan_sequences(histogram, 4096), histogram, 4096) == 600
