@@ -57,19 +57,29 @@ def predict_chain(links: list[Link], texts: Presence) -> np.ndarray:
     return found
 
 
-def fit_chain(texts: Presence, terms: int, labels: np.ndarray, folds: np.ndarray) -> list[Link]:
-    """A link for each column of `labels`, whose values are 1, 0, or -1 where unknown."""
+def fit_chain(
+    texts: Presence,
+    terms: int,
+    labels: np.ndarray,
+    folds: np.ndarray,
+    shares: np.ndarray | None = None,
+) -> list[Link]:
+    """A link for each column of `labels`, whose values are 1, 0, or -1 where unknown.
+
+    `shares` says how much of an example each text counts as; by default, a whole one.
+    """
+    shares = np.ones(texts.size) if shares is None else shares
     out_of_fold, links = np.zeros(labels.shape), []
     for at, label in enumerate(labels.T):
         earlier = out_of_fold[:, :at]
-        links.append(_fit_link(texts, terms, earlier, label))
+        links.append(_fit_link(texts, terms, earlier, label, shares))
         for fold in np.unique(folds) if len(links) < labels.shape[1] else ():
-            link = _fit_link(texts, terms, earlier, np.where(folds == fold, -1, label))
+            link = _fit_link(texts, terms, earlier, np.where(folds == fold, -1, label), shares)
             out_of_fold[folds == fold, at] = link.probabilities(texts, earlier)[folds == fold]
     return links
 
 
-def evidence(positive, negative, positives: int, negatives: int, log=np.log):
+def evidence(positive, negative, positives: float, negatives: float, log=np.log):
     """The G statistic of a term in so many `positive` and `negative` texts, out of all of them.
 
     It is written with arithmetic and `log` alone, so that arrays and Spark columns both do.
@@ -84,17 +94,19 @@ def evidence(positive, negative, positives: int, negatives: int, log=np.log):
     return 2 * (cells - spread(having, total - having, nothing + positives, nothing + negatives))
 
 
-def _fit_link(texts: Presence, terms: int, earlier: np.ndarray, label: np.ndarray) -> Link:
+def _fit_link(
+    texts: Presence, terms: int, earlier: np.ndarray, label: np.ndarray, shares: np.ndarray
+) -> Link:
     """Each term is scaled by how purely it marks the category, and weighs about as the others do.
 
     Left free, a term that mostly occurs beside other telling ones would get almost no weight, and a
     text with it alone would pass (Wang and Manning, "Baselines and bigrams", 2012).
     """
-    positives, negatives = int((label == 1).sum()), int((label == 0).sum())
+    positives, negatives = shares[label == 1].sum(), shares[label == 0].sum()
     if not (positives and negatives):
         return Link(np.inf if positives else -np.inf, np.zeros(terms), np.zeros(earlier.shape[1]))
     positive, negative = (
-        np.bincount(texts.terms[label[texts.rows] == value], minlength=terms) for value in (1, 0)
+        np.bincount(texts.terms, (shares * (label == value))[texts.rows], terms) for value in (1, 0)
     )
     speaks_for = positive * negatives > negative * positives
     strength = speaks_for * evidence(positive, negative, positives, negatives)
@@ -114,6 +126,7 @@ def _fit_link(texts: Presence, terms: int, earlier: np.ndarray, label: np.ndarra
             np.append(columns, terms + dense_columns),
             np.append(values, dense),
             label,
+            shares,
             np.repeat([_TERM_PENALTY, _OTHER_PENALTY], [terms, dense.shape[1]]),
         )
         own, (intercept, common), chained = np.split(weights, [terms, terms + 2])
@@ -135,20 +148,25 @@ def _overshadowed(texts: Presence, is_positive: np.ndarray, strength: np.ndarray
 
 
 def _fit_logistic(
-    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, label: np.ndarray, ridge: np.ndarray
+    rows: np.ndarray,
+    columns: np.ndarray,
+    values: np.ndarray,
+    label: np.ndarray,
+    shares: np.ndarray,
+    ridge: np.ndarray,
 ) -> tuple[np.ndarray, float]:
     """Weights and loss of a sparse ridge regression, by Newton steps and conjugate gradients."""
-    known = label >= 0
+    counted = shares * (label >= 0)
 
     def per_text(weights: np.ndarray) -> np.ndarray:
         return np.bincount(rows, values * weights[columns], len(label))
 
     def per_weight(amounts: np.ndarray, power: int = 1) -> np.ndarray:
-        return np.bincount(columns, values**power * (amounts * known)[rows], len(ridge))
+        return np.bincount(columns, values**power * (amounts * counted)[rows], len(ridge))
 
     def loss(weights: np.ndarray) -> float:
         errors = np.logaddexp(0, per_text(weights) * (1 - 2 * label))
-        return errors[known].sum() + (ridge * weights**2).sum() / 2
+        return (errors * counted).sum() + (ridge * weights**2).sum() / 2
 
     weights = np.zeros(len(ridge))
     for _ in range(_MAX_STEPS):

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import linear_chains
 from tallyhouse.llm.corpus import labelled_texts, read_table
+from tallyhouse.llm.duplicates import group_near_duplicates
 from tallyhouse.llm.linear_chains import Link, Presence
 from tallyhouse.llm.tasks import map_texts, share, slices, split_words, whole_text
 from tallyhouse.scratch import materialize, unique_name
@@ -59,15 +60,14 @@ def learn_toxicity(
     labels: DataFrame,
     categories: Sequence[str],
     max_examples: int = 20_000,
-    max_terms: int = 1_000,
     folds: int = 4,
 ) -> ToxicityChain:
     """A chain for the 0/1 columns `categories` of `labels`, in that order.
 
-    It is fitted on at most `max_examples` labelled documents (see `labelled_texts`) and on the
-    `max_terms` most telling terms of each category. Equal texts are one example, so no copy of a
-    text is in another fold. A null label leaves the example out for that category only. A category
-    without positive examples has probability 0; one with nothing else has 1.
+    It is fitted on at most `max_examples` labelled documents (see `labelled_texts`) and on all
+    telling terms of each category. Equal texts are one example. Near copies share a fold, and those
+    with equal labels together count as one. A null label leaves the example out for that category
+    only. A category without positive examples has probability 0; one with nothing else has 1.
     """
     ship_library(documents.sparkSession)
     names = [f"label_{at}" for at in range(len(categories))]
@@ -76,8 +76,8 @@ def learn_toxicity(
         documents, labels.select("doc_id", *values).toDF("doc_id", *names), max_examples
     )
     known = F.array(*(F.coalesce(F.max(name), F.lit(-1)) for name in names)).alias("labels")
-    examples = materialize(sample.groupBy(whole_text("text").alias("text")).agg(known))
-    vocabulary = _telling_terms(examples, len(categories), max_terms)
+    examples = _with_shares(sample.groupBy(whole_text("text").alias("text")).agg(known))
+    vocabulary = _telling_terms(examples, len(categories))
 
     def numbered(texts: pa.Array) -> pa.Array:
         found = _presence(texts, vocabulary)[1]
@@ -86,12 +86,13 @@ def learn_toxicity(
         return pa.ListArray.from_arrays(offsets, pairs)
 
     terms = map_texts("text", "array<struct<term: long, density: double>>", numbered)
-    described = examples.select(F.xxhash64("text").alias("draw"), "labels", terms.alias("terms"))
-    table = described.toArrow().sort_by("draw")
+    described = examples.select("doc_id", "component_id", "share", "labels", terms.alias("terms"))
+    table = described.toArrow().sort_by("doc_id")
     columns = pc.list_parent_indices(table["terms"]), *pc.list_flatten(table["terms"]).flatten()
     texts = Presence(len(table), *(column.to_numpy() for column in columns))
     truth = pc.list_flatten(table["labels"]).to_numpy().reshape(-1, len(categories))
-    links = linear_chains.fit_chain(texts, len(vocabulary), truth, table["draw"].to_numpy() % folds)
+    fold, shares = table["component_id"].to_numpy() % folds, table["share"].to_numpy()
+    links = linear_chains.fit_chain(texts, len(vocabulary), truth, fold, shares)
     return ToxicityChain(list(categories), vocabulary, links)
 
 
@@ -141,8 +142,20 @@ def _presence(texts: pa.Array, vocabulary: list[str] | None = None) -> tuple[pa.
     return terms, Presence(len(texts), pairs >> 32, pairs & 0xFFFFFFFF, densities)
 
 
-def _telling_terms(examples: DataFrame, categories: int, max_terms: int) -> list[str]:
-    """The terms that speak most for each category.
+def _with_shares(examples: DataFrame) -> DataFrame:
+    """`examples`, each with its group of near copies and its `share` of those labelled alike.
+
+    Counted one by one, the copies of an offensive text would make all its harmless words telling.
+    """
+    numbered = materialize(examples.withColumn("doc_id", F.xxhash64("text")))
+    components = materialize(group_near_duplicates(numbered).select("doc_id", "component_id"))
+    grouped, alike = numbered.join(F.broadcast(components), "doc_id"), ["component_id", "labels"]
+    shares = grouped.groupBy(alike).agg((1 / F.count("*")).alias("share"))
+    return materialize(grouped.join(F.broadcast(shares), alike))
+
+
+def _telling_terms(examples: DataFrame, categories: int) -> list[str]:
+    """All the terms that speak for a category.
 
     The bar is half of that which each link applies to its own examples, so this choice, which sees
     all folds, tells a link next to nothing about the fold that it predicts.
@@ -153,8 +166,11 @@ def _telling_terms(examples: DataFrame, categories: int, max_terms: int) -> list
             for part in slices(batch["text"]):
                 terms, found = _presence(batch["text"][part])
                 labels = batch["labels"][part].flatten().to_numpy().reshape(-1, categories)
+                shares = batch["share"][part].to_numpy()[found.rows]
                 counts = {
-                    f"{kind}_{at}": np.bincount(found.terms[held == value], minlength=len(terms))
+                    f"{kind}_{at}": pa.array(
+                        np.bincount(found.terms, shares * (held == value), len(terms)), pa.float64()
+                    )
                     for at, held in enumerate(labels[found.rows].T)
                     for kind, value in (("positive", 1), ("negative", 0))
                 }
@@ -165,8 +181,10 @@ def _telling_terms(examples: DataFrame, categories: int, max_terms: int) -> list
         for at in range(categories)
         for kind, value in (("positive", 1), ("negative", 0))
     }
-    totals = examples.agg(*(F.count_if(test).alias(name) for name, test in cells.items())).first()
-    partial = examples.mapInArrow(count, ", ".join(["term string", *(f"{n} long" for n in cells)]))
+    sums = (F.sum(F.when(test, F.col("share"))).alias(name) for name, test in cells.items())
+    totals = examples.agg(*sums).fillna(0).first()
+    schema = ", ".join(["term string", *(f"{name} double" for name in cells)])
+    partial = examples.mapInArrow(count, schema)
     counts = materialize(partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in cells)))
     vocabulary = set()
     for at in range(categories):
@@ -176,5 +194,5 @@ def _telling_terms(examples: DataFrame, categories: int, max_terms: int) -> list
         telling = counts.where(positive * negatives > negative * positives).where(
             strength >= linear_chains.MIN_EVIDENCE / 2
         )
-        vocabulary |= {row.term for row in telling.orderBy(strength.desc(), "term").take(max_terms)}
+        vocabulary |= {row.term for row in telling.select("term").collect()}
     return sorted(vocabulary)

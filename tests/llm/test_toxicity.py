@@ -89,3 +89,27 @@ def test_the_harmless_words_of_a_much_copied_insult_get_no_weight():
     rows, terms = np.append(np.arange(300), np.arange(30)), np.repeat([0, 1], [300, 30])
     (link,) = fit_chain(Presence(3000, rows, terms, np.ones(330)), 2, truth[:, None], truth)
     assert link.term_weights[0] > 0 == link.term_weights[1]
+
+
+def test_near_copies_of_a_long_insult_do_not_crowd_out_rarer_insults(spark):
+    long_text, rarer = prose(0, 1500, "klmnopqrst"), ["vuzzle", "wuxxy", "yuzzwy"]
+    copies = [f"{long_text} zorgles {prose(n, 3)}" for n in range(300)]
+    insulting = copies + [f"{prose(n, 40)} {rarer[n % 3]}" for n in range(300, 360)]
+    texts = insulting + [prose(n, 40) for n in range(360, 1000)]
+    labels = [(n, int(n < len(insulting)), None) for n in range(len(texts))]
+    table = spark.createDataFrame(labels, LABELS)
+    chain = learn_toxicity(documents_of(spark, texts), table, ["insult"])
+    assert set(rarer) <= set(chain.vocabulary)
+    expected = {f"{prose(2000, 40)} {word}": word in rarer for word in [*rarer, "hello"]}
+    expected[long_text] = False
+    scored = score_toxicity(documents_of(spark, expected), chain)
+    assert dict(scored.select("text", "insult").collect()) == expected
+
+
+def test_every_telling_term_is_kept_however_many_there_are(spark):
+    insults = sorted(set(prose(0, 2000, "klmnopqrst").split()))[:1200]
+    texts = [" ".join([prose(n, 40), *insults[n % 60 :: 60] * (n < 600)]) for n in range(2400)]
+    table = spark.createDataFrame([(n, int(n < 600), None) for n in range(2400)], LABELS)
+    chain = learn_toxicity(documents_of(spark, texts), table, ["insult"])
+    weights = dict(zip(chain.vocabulary, chain.links[0].term_weights))
+    assert len(insults) == sum(weights.get(word, 0) > 0 for word in insults) == 1200
