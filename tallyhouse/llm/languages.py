@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.context_trees import MAX_ORDER, ContextTree, gram_windows, shortened
 from tallyhouse.llm.corpus import read_table
+from tallyhouse.llm.stored_trees import StoredTrees
 from tallyhouse.llm.tasks import map_texts, share, slices, whole_text
 from tallyhouse.scratch import materialize, unique_name
 from tallyhouse.shipping import ship_library
@@ -49,7 +50,7 @@ class LanguageModel:
         if not self.trees:
             unknown = {"lang_pred": UNDETERMINED, "score": 0.0, "bits": 0.0}
             return pa.array([unknown] * len(texts))
-        has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+        has_letter = _has_letter(texts).to_numpy(zero_copy_only=False)
         bits = self.code_lengths(texts)
         fewest = bits.min(axis=1)
         posterior = 1 / np.exp2(fewest[:, None] - bits).sum(axis=1)
@@ -60,13 +61,13 @@ class LanguageModel:
 
 
 def learn_languages(
-    documents: DataFrame, order: int = 3, max_grams: int = 200_000, max_languages: int = 500
-) -> LanguageModel:
+    documents: DataFrame, order: int = 3, broadcast_grams: int = 2_000_000, max_languages: int = 500
+) -> LanguageModel | StoredTrees:
     """Count the grams of all rows that have a `text` and a `lang`; repeated rows count each time.
 
-    A tree keeps the grams that occur at least once in `max_grams` bytes of its language, so it has
-    no more than that many of each order, however large the corpus. More than `max_languages`
-    labels are an error.
+    Every gram is kept. Trees with more than `broadcast_grams` in all stay in Spark as tables, which
+    changes how code lengths are computed, never what they are. More than `max_languages` labels are
+    an error.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 1 to {MAX_ORDER}")
@@ -86,23 +87,27 @@ def learn_languages(
     partial = examples.dropna().mapInArrow(count, "lang string, gram long, count long")
     total = F.sum("count").alias("count")
     longest = materialize(partial.groupBy("lang", "gram").agg(total))
-    sizes = dict(longest.groupBy("lang").agg(total).orderBy("lang").take(max_languages + 1))
-    if len(sizes) > max_languages:
+    labels = longest.select("lang").distinct().take(max_languages + 1)
+    languages = sorted(row.lang for row in labels)
+    if len(languages) > max_languages:
         raise ValueError(f"lang has more than {max_languages} values")
 
     suffixes = F.array(*(shortened(F.col("gram"), length) for length in range(order + 1)))
-    nodes = longest.withColumn("gram", F.explode(suffixes)).groupBy("lang", "gram").agg(total)
-    trees = {}
-    if sizes:
-        size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("lang")]
-        kept = nodes.where(F.col("count") >= size / max_grams).toArrow()
-        for language in sorted(kept["lang"].unique().to_pylist()):
-            own = kept.filter(pc.equal(kept["lang"], language))
-            trees[language] = ContextTree(own["gram"].to_numpy(), own["count"].to_numpy(), order)
+    nodes = materialize(
+        longest.withColumn("gram", F.explode(suffixes)).groupBy("lang", "gram").agg(total)
+    )
+    if nodes.count() > broadcast_grams:
+        return StoredTrees(nodes, languages, order)
+    collected, trees = nodes.toArrow(), {}
+    for language in languages:
+        own = collected.filter(pc.equal(collected["lang"], language))
+        trees[language] = ContextTree(own["gram"].to_numpy(), own["count"].to_numpy(), order)
     return LanguageModel(trees, order)
 
 
-def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+def identify_languages(
+    documents: DataFrame, model: LanguageModel | StoredTrees, text: str = "text"
+) -> DataFrame:
     """`documents` with `lang_pred`, its code length `bits`, and its posterior `score` from 0 to 1.
 
     All languages are equally likely beforehand, and a tie goes to the first by name. A text that is
@@ -111,8 +116,44 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "
     A long text is coded whole. Every row is judged by its text alone, repeats and null ids
     included, and no rows give none. Input columns named like the added ones are replaced.
     """
+    if isinstance(model, StoredTrees):
+        return _identify_by_joins(documents, model, text)
     shared, name = share(documents.sparkSession, model), unique_name("language")
     returns = "struct<lang_pred: string, score: double, bits: double>"
     predicted = map_texts(text, returns, lambda texts: shared.value.predict(texts))
     fields = {field: F.col(name)[field] for field in ("lang_pred", "score", "bits")}
     return documents.withColumn(name, predicted).withColumns(fields).drop(name)
+
+
+def _identify_by_joins(documents: DataFrame, trees: StoredTrees, text: str) -> DataFrame:
+    """`identify_languages` for trees that no task can hold. Equal texts are coded once."""
+    order, key, name = trees.order, unique_name("key"), unique_name("bits")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            worded = batch.filter(_has_letter(batch["text"]))
+            for part in slices(worded["text"]):
+                for grams, rows in gram_windows(worded["text"][part], order):
+                    distinct, places = np.unique(grams, return_inverse=True)
+                    pairs, counts = np.unique(rows << 32 | places, return_counts=True)
+                    keys, own = worded["key"][part].take(pairs >> 32), distinct[pairs & 0xFFFFFFFF]
+                    yield pa.record_batch({"key": keys, "gram": own, "count": counts})
+
+    keyed = documents.withColumn(key, F.unhex(F.sha2(whole_text(text), 256)))
+    texts = keyed.select(F.col(key).alias("key"), whole_text(text).alias("text")).distinct()
+    counts = materialize(texts.mapInArrow(count, "key binary, gram long, count long"))
+    lengths = materialize(trees.code_lengths(counts)).toDF(key, name)
+
+    fewest = F.array_min(name)
+    best = F.get(F.lit(trees.languages), (F.array_position(name, fewest) - 1).cast("int"))
+    odds = F.aggregate(name, F.lit(0.0), lambda total, bits: total + F.pow(2.0, fewest - bits))
+    fields = {
+        "lang_pred": F.coalesce(best, F.lit(UNDETERMINED)),
+        "score": F.coalesce(1 / odds, F.lit(0.0)),
+        "bits": F.coalesce(fewest, F.lit(0.0)),
+    }
+    return keyed.join(lengths, key, "left").withColumns(fields).drop(key, name)
+
+
+def _has_letter(texts: pa.Array) -> pa.Array:
+    return pc.match_substring_regex(texts, r"\pL")

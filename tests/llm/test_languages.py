@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +27,17 @@ def coded(text):
     return [(folded[at - ORDER : at], folded[at]) for at in range(ORDER, len(folded))]
 
 
-def textbook_bits(language, text):
+@cache
+def textbook_tree(language, training):
     tree = defaultdict(Counter)
-    for context, byte in (pair for lang, t in TRAINING if lang == language for pair in coded(t)):
+    for context, byte in (pair for lang, t in training if lang == language for pair in coded(t)):
         for start in range(ORDER + 1):
             tree[context[start:]][byte] += 1
-    bits = 0.0
+    return tree
+
+
+def textbook_bits(language, text, training=TRAINING):
+    tree, bits = textbook_tree(language, tuple(training)), 0.0
     for context, byte in coded(text):
         excluded = set()
         for seen in filter(None, (tree[context[start:]] for start in range(ORDER + 1))):
@@ -66,12 +72,33 @@ def test_code_lengths_are_exact_whatever_the_window(model, monkeypatch, window):
 
 
 @pytest.mark.parametrize("context", [b"abc", b"zzz", b"zab", b"\xff\xff\xff"])
-def test_a_pruned_tree_is_still_a_distribution(examples, context):
-    tree = learn_languages(examples, ORDER, max_grams=300).trees["aa"]
+def test_a_tree_is_a_distribution(model, context):
+    tree = model.trees["aa"]
     grams = int.from_bytes(b"\1" + context + b"\0") + np.arange(256)
     assert np.exp2(-tree.code_lengths(grams)).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("options", [{}, {"broadcast_grams": 0}], ids=["broadcast", "joined"])
+def test_rare_grams_of_a_large_corpus_are_coded_exactly(spark, options):
+    training = [(lang, prose(n, 6000, LETTERS[lang])) for lang in LETTERS for n in range(8)]
+    training += [("aa", "quixotry"), ("bb", "jumpy")]
+    assert all(sum(len(t) for lang, t in training if lang == own) > 200_000 for own in LETTERS)
+    examples = spark.createDataFrame(training, "lang string, text string")
+    texts = [*ODD_TEXTS, "quixotry", "jumpy", prose(99, 50, "abcdefé")] * 2
+    documents = with_clashes(documents_of(spark, texts), "bits", "key")
+    found = identify_languages(documents, learn_languages(examples, ORDER, **options))
+
+    def judged(text):
+        if not any(map(str.isalpha, text or "")):
+            return "und", 0.0, 0.0
+        bits = {language: textbook_bits(language, text, training) for language in LETTERS}
+        best = min(bits, key=bits.get)
+        return best, 1 / sum(2 ** (bits[best] - other) for other in bits.values()), bits[best]
+
+    expected = [(number, "mine", *judged(text)) for number, text in enumerate(texts)]
+    assert_rows(found.select("doc_id", "key", "lang_pred", "score", "bits"), expected)
+
+
 def test_the_whole_text_decides_and_texts_without_letters_are_undetermined(spark, model):
     mostly_later = f"{prose(0, 5000, LETTERS['aa'])} {prose(0, 500_000, LETTERS['bb'])}"
     texts = {None: "und", "": "und", "12 …\U0001f514": "und", "ABBA": "aa", mostly_later: "bb"}
