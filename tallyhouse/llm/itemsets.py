@@ -7,6 +7,7 @@ frequent in the whole is frequent in one of the two parts (Savasere, Omiecinski
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import combinations
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
@@ -38,6 +39,15 @@ def candidate_itemsets(
     return sorted({frozenset(row["items"]) for part in parts for row in part.collect()}, key=sorted)
 
 
+def extended_itemsets(itemsets: set[frozenset[str]]) -> list[frozenset[str]]:
+    """Every set that is among `itemsets` when any one of its items is taken away."""
+    endings = defaultdict(list)
+    for *prefix, last in sorted(map(sorted, itemsets)):
+        endings[frozenset(prefix)].append(last)
+    joined = (start.union(two) for start, ends in endings.items() for two in combinations(ends, 2))
+    return [items for items in joined if all(items - {item} in itemsets for item in items)]
+
+
 class ItemsetIndex:
     """An inverted index, so that a basket meets only the sets with which it shares an item.
 

@@ -7,6 +7,7 @@ seldom occur in allowed ones become rules, which generalise the labels to hosts
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.evaluation import once
 from tallyhouse.functions.text import lower_ascii
 from tallyhouse.llm.corpus import read_table
-from tallyhouse.llm.itemsets import ItemsetIndex, candidate_itemsets
+from tallyhouse.llm.itemsets import ItemsetIndex, candidate_itemsets, extended_itemsets
 from tallyhouse.llm.tasks import share
 from tallyhouse.scratch import materialize, unique_name
 
@@ -24,6 +25,9 @@ ALLOW, BLOCK = "allow", "block"
 # For combinations of tokens, how many blocked URLs have them and how many URLs in all.
 _Counts = dict[frozenset[str], tuple[int, int]]
 
+# All frequent combinations are listed up to this length. Longer ones are grown from them.
+_SEED_LENGTH = 3
+
 
 @dataclass(frozen=True)
 class ListedRule:
@@ -66,15 +70,18 @@ def url_filter(spark: SparkSession, source: str) -> DataFrame:
     """Allow or block every page's URL. Those that the site list decides label the mining."""
     pages = read_table(spark, source, "pages").select("page_id", "url")
     listed = apply_site_list(pages, SITE_LIST)
-    mined = mine_url_rules(listed, F.col("verdict") == BLOCK)
+    mined = mine_url_rules(listed, F.col("verdict") == BLOCK, max_length=None)
     return filter_urls(pages, SITE_LIST, mined).drop("url")
 
 
 def url_tokens(url: Column) -> Column:
-    """A URL's distinct runs of letters, lower-cased and marked `host:`, `path:` or `query:`."""
+    """A URL's distinct runs of lower-cased letters or of digits, marked with their part.
+
+    The marks are `host:`, `path:` and `query:`.
+    """
 
     def marked(part: str) -> Column:
-        runs = F.regexp_extract_all(F.lower(_parts(url)[part]), F.lit(r"\p{L}+"), 0)
+        runs = F.regexp_extract_all(F.lower(_parts(url)[part]), F.lit(r"\p{L}+|\p{N}+"), 0)
         return F.transform(runs, lambda run: F.concat(F.lit(f"{part}:"), run))
 
     return F.array_distinct(F.concat(*map(marked, ("host", "path", "query"))))
@@ -104,17 +111,18 @@ def mine_url_rules(
     min_support: float = 0.005,
     min_confidence: float = 0.95,
     min_count: int = 5,
-    max_length: int = 3,
+    max_length: int | None = 3,
 ) -> list[MinedRule]:
     """The shortest token combinations that mark a `url` of `examples` as `blocked`, best first.
 
-    A rule has up to `max_length` tokens, and needs `min_support`, `min_count` blocked URLs and
-    `min_confidence`, counted over every token of every example. Of tokens that occur in exactly the
-    same examples, such as those of one long path, the first stands for all.
+    A rule has up to `max_length` tokens, or any number if that is None. It needs `min_support`,
+    `min_count` blocked URLs and `min_confidence`, counted over every token of every example. Tokens
+    that occur in exactly the same examples, such as those of one long path, are mined as one, and
+    each then gets its own rules.
 
     Each distinct URL is one example, blocked if any of its rows is. Null URLs and labels are
-    ignored. Only frequent combinations are collected. However many examples there are, those are at
-    most `2 / min_support` times as many as an average URL has.
+    ignored. Only frequent combinations and their extensions by one token are collected, so their
+    number depends on `min_support` and on the length of URLs, not on how many examples there are.
     """
     distinct = (
         examples.select("url", blocked.alias("blocked"))
@@ -127,22 +135,33 @@ def mine_url_rules(
     total = urls.count()
     least = max(min_count, math.ceil(round(min_support * total, 6)), 1)
 
-    counts = _frequent_tokens(urls, least)
+    counts, alike = _frequent_tokens(urls, least)
     # A token that is a rule by itself is part of no other shortest rule.
     weak = [token for (token,), (hits, held) in counts.items() if hits / held < min_confidence]
-    if len(weak) > 1 and max_length > 1:
+    longest = len(weak) if max_length is None else min(max_length, len(weak))
+    if longest > 1:
         items = F.filter("tokens", lambda token: token.isin(weak))
         baskets = materialize(urls.select(F.sort_array(items).alias("items"), "blocked"))
-        candidates = candidate_itemsets(baskets.where("blocked"), least, max_length)
+        candidates = candidate_itemsets(baskets.where("blocked"), least, min(longest, _SEED_LENGTH))
         counts |= _recounted(baskets, [tokens for tokens in candidates if len(tokens) > 1])
-
-    rules = [
-        MinedRule(tokens, hits / total, hits / held)
+        for length in range(_SEED_LENGTH, longest):
+            candidates = extended_itemsets(_promising(counts, length, least, min_confidence))
+            if not candidates:
+                break
+            counts |= _recounted(baskets, candidates)
+
+    passing = {
+        tokens: (hits / total, hits / held)
         for tokens, (hits, held) in counts.items()
         if hits >= least and hits / held >= min_confidence
-    ]
-    index = ItemsetIndex([rule.tokens for rule in rules])
-    shortest = (rule for rule in rules if len(index.within(rule.tokens)) == 1)
+    }
+    index = ItemsetIndex(list(passing))
+    shortest = (
+        MinedRule(frozenset(choice), *measures)
+        for tokens, measures in passing.items()
+        if len(index.within(tokens)) == 1
+        for choice in product(*(alike[token] for token in tokens))
+    )
     return sorted(shortest, key=lambda rule: (-rule.confidence, -rule.support, str(rule)))
 
 
@@ -183,12 +202,36 @@ def filter_urls(
     return matched.withColumn("verdict", F.coalesce("verdict", learned))
 
 
-def _frequent_tokens(urls: DataFrame, least: int) -> _Counts:
-    """The tokens of at least `least` blocked URLs, one for each set of URLs that they occur in."""
+def _frequent_tokens(urls: DataFrame, least: int) -> tuple[_Counts, dict[str, list[str]]]:
+    """The tokens of at least `least` blocked URLs, one for each set of URLs that they occur in.
+
+    With their counts come, for each, all the tokens that it stands for.
+    """
     tokens = urls.withColumn("token", F.explode("tokens")).groupBy("token")
     counted = tokens.agg(*_tallies(), F.bit_xor("key").alias("cover")).where(F.col("hits") >= least)
-    firsts = counted.groupBy("hits", "held", "cover").agg(F.min("token").alias("token"))
-    return {frozenset([row.token]): (row.hits, row.held) for row in firsts.collect()}
+    alike = F.sort_array(F.collect_list("token")).alias("alike")
+    rows = counted.groupBy("hits", "held", "cover").agg(alike).collect()
+    counts = {frozenset(row.alike[:1]): (row.hits, row.held) for row in rows}
+    return counts, {row.alike[0]: row.alike for row in rows}
+
+
+def _promising(
+    counts: _Counts, length: int, least: int, min_confidence: float
+) -> set[frozenset[str]]:
+    """The combinations of `length` tokens that can be part of a longer shortest rule.
+
+    Each token must keep out an allowed URL, or else the rule would be as good without it.
+    """
+    allowed = {
+        tokens: held - hits
+        for tokens, (hits, held) in counts.items()
+        if hits >= least and hits / held < min_confidence
+    }
+    return {
+        tokens
+        for tokens, own in allowed.items()
+        if len(tokens) == length and all(allowed.get(tokens - {t}, 0) > own for t in tokens)
+    }
 
 
 def _recounted(baskets: DataFrame, candidates: list[frozenset[str]]) -> _Counts:
