@@ -5,15 +5,16 @@ never become rows. Sets meet in *tiles* of bounded size, where a task compares t
 returns only which groups merge.
 
 1. Documents with equal sets are reduced to one, so copies cost nothing further.
-2. Each candidate joins one tile, that of the lowest id in any of its buckets. This settles nearly
-   all links, for a hot group too, while moving each set once.
+2. Each candidate joins one tile, that of the most central document in any of its buckets. This
+   settles nearly all links, for a hot group too, while moving each set once.
 3. A bucket stays open if its members are now in different groups and did not all meet. Members
    with too many shingles of their own to match anyone are dropped from it, which empties the
-   buckets that a shared passage fills. The rest meet on a grid of tiles, from which the
-   comparisons within the bucket's largest group are left out.
+   buckets that a shared passage fills and rids a hot group of its distant copies.
+4. Open buckets with the same largest group are pooled, so that a set does not move once per band.
+   A pool meets on a grid of tiles, from which the comparisons within that group are left out.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from tallyhouse.llm.tasks import groups, slices, whole_text
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.skew import attach_counted, every_salt
 from tallyhouse.scratch import materialize
-from tallyhouse.settings import SHUFFLE_PARTITIONS
+from tallyhouse.settings import MAX_BROADCAST_KEYS, SHUFFLE_PARTITIONS
 from tallyhouse.shipping import ship_library
 
 # In sizing blocks, a set counts as one document for each so many shingles that it has begun.
@@ -59,12 +60,14 @@ def group_near_duplicates(
 
     members = materialize(_bucket_members(distinct))
     candidates = materialize(_with_home_tiles(members, block_documents))
-    wanted = candidates.join(distinct, "doc_id").select("doc_id", "digest")
-    sets = materialize(_sets(texts.join(materialize(wanted), "doc_id"), hasher))
+    guests = materialize(_guests(candidates.join(distinct, "doc_id")))
+    homes = materialize(_with_sets(guests, texts, hasher))
+    sets = homes.where("at_home").select("doc_id", "tile", "shingles")
 
-    settled = materialize(_settled_at_home(candidates, sets, hasher))
-    grid = _grid_tiles(_open_members(members, settled, sets, hasher), block_documents)
-    components = _components(settled, _merges(grid, sets, hasher))
+    settled = materialize(_settled_at_home(candidates, homes, hasher))
+    grid = materialize(_grid_tiles(_open_members(members, settled, sets, hasher), block_documents))
+    filled = grid.join(_narrowed(sets.drop("tile"), grid), "doc_id")
+    components = _components(settled, _merges(filled, hasher))
 
     of_digest = distinct.join(components, "doc_id", "left").select(
         "digest", "copies", F.coalesce("component_id", "doc_id").alias("component_id")
@@ -108,35 +111,40 @@ def _sketches(texts: DataFrame, hasher: MinMaxHasher) -> DataFrame:
     return rows.groupBy("doc_id").agg(largest).select("doc_id", "largest.*")
 
 
-def _sets(texts: DataFrame, hasher: MinMaxHasher) -> DataFrame:
-    """The `shingles` of each document, from one of its rows that has the wanted `digest`."""
+def _bucket_members(distinct: DataFrame) -> DataFrame:
+    """The members of each `bucket` that has several, with the number of the others as `peers`."""
 
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def drop_lone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch["text"]):
-                sets, digests = hasher.sets(batch["text"][part]), batch["digest"][part].to_pylist()
-                shingles = [members.view(np.int64) for members in sets]
-                rows = pa.record_batch({"doc_id": batch["doc_id"][part], "shingles": shingles})
-                yield rows.filter([set_digest(s) == digest for s, digest in zip(sets, digests)])
+            names = batch["bucket"].to_numpy()
+            # The first and the last bucket may go on in another batch.
+            follows = np.concatenate([[True], names[1:] == names[:-1], [True]])
+            yield batch.filter(follows[:-1] | follows[1:])
 
-    return texts.mapInArrow(shingle, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"])
-
-
-def _bucket_members(distinct: DataFrame) -> DataFrame:
-    """The members of each `bucket` that has several, with the lowest of their ids as `anchor`."""
     entries = distinct.where(F.col("size") > 0).select(
         "doc_id", "size", F.explode("buckets").alias("bucket")
     )
-    buckets = entries.groupBy("bucket").agg(
-        F.min("doc_id").alias("anchor"), F.count("*").alias("members")
-    )
-    shared = materialize(buckets.where(F.col("members") > 1))
-    return attach_counted(entries, shared, "bucket", "members")
+    ordered = _in_ranges(entries, "bucket", "doc_id").sortWithinPartitions("bucket")
+    entries = materialize(ordered.mapInArrow(drop_lone, entries.schema))
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("members"))
+    shared = buckets.withColumn("peers", F.col("members") - 1).where(F.col("peers") > 0)
+    return attach_counted(entries, materialize(shared), "bucket", "members")
 
 
 def _with_home_tiles(members: DataFrame, block_documents: int) -> DataFrame:
-    """Each candidate's lowest `anchor`, and the one `tile` of that anchor in which it lies."""
-    candidates = members.groupBy("doc_id", "size").agg(F.min("anchor").alias("anchor"))
+    """Each candidate's `anchor`, and the one `tile` of that anchor in which it lies.
+
+    Of all who share a bucket with it, the anchor has the most peers over its own buckets. It is
+    thus near the centre of a hot group, whose tiles an outlier would fail to link to each other.
+    """
+    ranks = members.groupBy("doc_id").agg((-F.sum("peers")).alias("rank"))
+    ranked = members.join(ranks, "doc_id")
+    buckets = ranked.groupBy("bucket").agg(
+        F.min(F.struct("rank", "doc_id")).alias("best"), F.count("*").alias("members")
+    )
+    offers = attach_counted(members, materialize(buckets), "bucket", "members")
+    candidates = offers.groupBy("doc_id", "size").agg(F.min("best")["doc_id"].alias("anchor"))
+    candidates = materialize(candidates)
     anchors = candidates.groupBy("anchor").agg(
         F.ceil(F.sum(_weight()) / block_documents).alias("blocks"), F.count("*").alias("members")
     )
@@ -145,13 +153,49 @@ def _with_home_tiles(members: DataFrame, block_documents: int) -> DataFrame:
     return sized.select("doc_id", "anchor", tile.alias("tile"))
 
 
-def _settled_at_home(candidates: DataFrame, sets: DataFrame, hasher: MinMaxHasher) -> DataFrame:
-    """Each candidate's home `tile`, and as its `group` the lowest id to which that links it.
+def _guests(candidates: DataFrame) -> DataFrame:
+    """Who meets in each `tile`: the candidates that are `at_home` in it, and their anchor."""
+    seats = candidates.select(
+        "tile", "anchor", F.explode(F.array("doc_id", "anchor")).alias("doc_id")
+    )
+    homes = candidates.select("doc_id", "digest", F.col("tile").alias("home"))
+    guests = seats.distinct().join(homes, "doc_id")
+    return guests.withColumn("at_home", F.col("tile") == F.col("home")).drop("home")
+
+
+def _with_sets(guests: DataFrame, texts: DataFrame, hasher: MinMaxHasher) -> DataFrame:
+    """`guests`, each with the `shingles` of one of its rows that has the wanted `digest`."""
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch["text"]):
+                sets = hasher.sets(batch["text"][part])
+                yield pa.record_batch(
+                    {
+                        "doc_id": batch["doc_id"][part],
+                        "digest": [set_digest(members) for members in sets],
+                        "shingles": [members.view(np.int64) for members in sets],
+                    }
+                )
 
-    An anchor visits all its tiles. It has the lowest id there, so a visit never changes its group.
+    wanted = _narrowed(texts, guests)
+    rows = wanted.mapInArrow(shingle, "doc_id long, digest string, shingles array<long>")
+    return guests.join(rows.dropDuplicates(["doc_id", "digest"]), ["doc_id", "digest"])
+
+
+def _narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The `rows` whose `doc_id` is in the stored `wanted`; unshuffled if that is small enough."""
+    ids = wanted.select("doc_id").distinct()
+    few = ids.count() <= MAX_BROADCAST_KEYS.get(rows.sparkSession)
+    return rows.join(F.broadcast(ids) if few else ids, "doc_id", "left_semi")
+
+
+def _settled_at_home(candidates: DataFrame, homes: DataFrame, hasher: MinMaxHasher) -> DataFrame:
+    """Each candidate's home `tile`, and the `group` to which that links it.
+
+    An anchor visits all its tiles. It gives its name there, so a visit never changes its group.
     """
-    guests = candidates.select("tile", F.explode(F.array("doc_id", "anchor")).alias("doc_id"))
-    merges = _merges(guests.distinct().withColumn("group", F.col("doc_id")), sets, hasher)
+    merges = _merges(homes.withColumn("group", F.col("doc_id")), hasher)
     merged = candidates.join(merges.toDF("doc_id", "into"), "doc_id", "left")
     return merged.select("doc_id", "tile", F.coalesce("into", "doc_id").alias("group"))
 
@@ -162,89 +206,132 @@ def _open_members(
     """The bucket members, with their `group`, that may still have a link to another group."""
     placed = members.join(settled, "doc_id")
     is_open = (F.min("group") < F.max("group")) & (F.min("tile") < F.max("tile"))
-    buckets = placed.groupBy("bucket").agg(is_open.alias("open"), F.count("*").alias("members"))
+    buckets = placed.groupBy("bucket").agg(
+        is_open.alias("open"), F.min("size").alias("smallest"), F.count("*").alias("members")
+    )
     unsettled = attach_counted(placed, materialize(buckets.where("open")), "bucket", "members")
-    unsettled = materialize(unsettled.select("bucket", "doc_id", "size", "group"))
+    unsettled = materialize(unsettled.select("bucket", "doc_id", "size", "group", "smallest"))
 
-    shingles = sets.join(unsettled, "doc_id", "left_semi").select(
-        "doc_id", F.explode("shingles").alias("shingle")
-    )
-    holders = shingles.groupBy("shingle").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("holders")
-    )
-    own = holders.where(F.col("holders") == 1).groupBy("doc_id").agg(F.count("*").alias("own"))
+    own = _own_shingles(_narrowed(sets, unsettled))
     shareable = F.col("size") - F.coalesce("own", F.lit(0))
-    can_match = 100 * shareable >= hasher.min_percent * F.col("size")
-    return materialize(unsettled.join(own, "doc_id", "left").where(can_match).drop("own"))
+    # The best partner has all the shareable shingles, and no more others than its size demands.
+    least_union = F.col("size") + F.greatest(F.col("smallest") - shareable, F.lit(0))
+    can_match = 100 * shareable >= hasher.min_percent * least_union
+    matching = unsettled.join(own, "doc_id", "left").where(can_match)
+    return materialize(matching.drop("own", "smallest"))
+
+
+def _own_shingles(sets: DataFrame) -> DataFrame:
+    """For each `doc_id` that has any, the number of its `own` shingles, found in no other set."""
+    holders = _shingle_holders(sets).groupBy("shingle")
+    totals = holders.agg(F.min("doc_id").alias("doc_id"), F.sum("holders").alias("holders"))
+    return totals.where(F.col("holders") == 1).groupBy("doc_id").agg(F.count("*").alias("own"))
+
+
+def _shingle_holders(sets: DataFrame) -> DataFrame:
+    """Each `shingle` once per tile, with its number of `holders` there and the `doc_id` of one."""
+
+    def count(tile: pa.RecordBatch) -> dict[str, np.ndarray]:
+        owners = np.repeat(tile["doc_id"].to_numpy(), tile["shingles"].value_lengths().to_numpy())
+        held = tile["shingles"].flatten().to_numpy()
+        shingles, first, holders = np.unique(held, return_index=True, return_counts=True)
+        return {"shingle": shingles, "doc_id": owners[first], "holders": holders}
+
+    return _map_tiles(sets, count, "shingle long, doc_id long, holders long")
 
 
 def _grid_tiles(members: DataFrame, block_documents: int) -> DataFrame:
     """Tiles in which any two members of a bucket meet, unless both are of its largest group.
 
-    The others, its strays, fill the first blocks. A tile is a block of strays and a later block.
+    That group is the `anchor`, whose buckets form one pool with each of their members once. The
+    others, its strays, fill the first blocks. A tile is a block of strays and a later block.
     """
     parts = members.groupBy("bucket", "group").agg(
         F.sum(_weight()).alias("weight"), F.count("*").alias("members")
     )
     buckets = parts.groupBy("bucket").agg(
-        F.max(F.struct("weight", "group"))["group"].alias("largest"),
-        F.ceil(F.max("weight") / block_documents).alias("largest_blocks"),
-        F.ceil((F.sum("weight") - F.max("weight")) / block_documents).alias("stray_blocks"),
+        F.max(F.struct("weight", "group"))["group"].alias("anchor"),
+        (F.count("*") > 1).alias("mixed"),
         F.sum("members").alias("members"),
     )
+    mixed = attach_counted(members, materialize(buckets.where("mixed")), "bucket", "members")
+    pooled = materialize(mixed.select("anchor", "doc_id", "size", "group").distinct())
+
+    is_stray = F.col("group") != F.col("anchor")
+    pools = pooled.groupBy("anchor").agg(
+        F.ceil(F.sum(F.when(~is_stray, _weight())) / block_documents).alias("largest_blocks"),
+        F.ceil(F.sum(F.when(is_stray, _weight())) / block_documents).alias("stray_blocks"),
+        F.count("*").alias("members"),
+    )
     strays, largest, block = F.col("stray_blocks"), F.col("largest_blocks"), F.col("block")
-    is_stray = F.col("group") != F.col("largest")
     meetings = (
-        attach_counted(members, materialize(buckets.where(strays > 0)), "bucket", "members")
+        attach_counted(pooled, materialize(pools), "anchor", "members")
         .withColumn("block", F.when(is_stray, _block(strays)).otherwise(strays + _block(largest)))
         .withColumn("other", every_salt(F.when(is_stray, strays + largest).otherwise(strays)))
         .where(block != F.col("other"))
     )
-    tile = F.xxhash64("bucket", F.least(block, "other"), F.greatest(block, "other"))
-    return meetings.select(tile.alias("tile"), "doc_id", "group")
+    tile = F.xxhash64("anchor", F.least(block, "other"), F.greatest(block, "other"))
+    return meetings.select(tile.alias("tile"), "anchor", "doc_id", "group")
 
 
-def _merges(tiles: DataFrame, sets: DataFrame, hasher: MinMaxHasher) -> DataFrame:
-    """Each `group` that a tile links to a lower one, with the lowest as `into`."""
+def _merges(tiles: DataFrame, hasher: MinMaxHasher) -> DataFrame:
+    """Each `group` that a tile merges `into` another: its anchor if linked, else the lowest."""
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in groups(batches, "tile"):
-            before = tile["group"].to_numpy()
-            linked = hasher.links([members.values.to_numpy() for members in tile["shingles"]])
-            after = _lowest_reachable(linked | (before[:, None] == before), before)
-            if moves := {old: new for old, new in zip(before, after) if old != new}:
-                yield pa.record_batch({"group": list(moves), "into": list(moves.values())})
+    def compare(tile: pa.RecordBatch) -> dict[str, np.ndarray]:
+        before = tile["group"].to_numpy()
+        linked = hasher.links([members.values.to_numpy() for members in tile["shingles"]])
+        order = np.lexsort([before, before != tile["anchor"].to_numpy()])
+        after = _first_reachable(linked | (before[:, None] == before), before, order)
+        _, first = np.unique(before, return_index=True)
+        moved = first[before[first] != after[first]]
+        return {"group": before[moved], "into": after[moved]}
 
-    filled = tiles.join(sets, "doc_id").select("tile", "group", "shingles")
-    # Ranges hold equally many rows, where hashing would put several full tiles in one task.
-    spread = filled.repartitionByRange(SHUFFLE_PARTITIONS.get(sets.sparkSession), "tile")
-    return spread.sortWithinPartitions("tile").mapInArrow(compare, "group long, into long")
+    needed = tiles.select("tile", "anchor", "group", "shingles")
+    return _map_tiles(needed, compare, "group long, into long")
+
+
+def _map_tiles(
+    rows: DataFrame, compute: Callable[[pa.RecordBatch], dict[str, np.ndarray]], schema: str
+) -> DataFrame:
+    """The columns that `compute` makes from all the `rows` of each `tile`."""
 
+    def over_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = (pa.record_batch(compute(tile)) for tile in groups(batches, "tile"))
+        return (result for result in results if result.num_rows)
 
-def _lowest_reachable(linked: np.ndarray, names: np.ndarray) -> np.ndarray:
-    lowest, unvisited = names.copy(), linked.sum(axis=1) > 1
-    for start in np.argsort(names):
+    return _in_ranges(rows, "tile").sortWithinPartitions("tile").mapInArrow(over_tiles, schema)
+
+
+def _in_ranges(rows: DataFrame, *keys: str) -> DataFrame:
+    """Ranges hold equally many rows, where hashing would put several large keys in one task."""
+    return rows.repartitionByRange(SHUFFLE_PARTITIONS.get(rows.sparkSession), *keys)
+
+
+def _first_reachable(linked: np.ndarray, names: np.ndarray, order: np.ndarray) -> np.ndarray:
+    first, unvisited = names.copy(), linked.sum(axis=1) > 1
+    for start in order:
         frontier = [start] if unvisited[start] else []
         while len(frontier):
-            lowest[frontier], unvisited[frontier] = names[start], False
+            first[frontier], unvisited[frontier] = names[start], False
             frontier = np.flatnonzero(linked[frontier].any(axis=0) & unvisited)
-    return lowest
+    return first
 
 
 def _components(settled: DataFrame, merges: DataFrame) -> DataFrame:
     """The `component_id` of each candidate, from the far smaller graph of their groups."""
-    sizes = settled.groupBy("group").agg(F.count("*").alias("members"))
+    sizes = settled.groupBy("group").agg(
+        F.min("doc_id").alias("first"), F.count("*").alias("members")
+    )
     # A group may be named after an anchor that joined another group at its own home.
-    namesakes = settled.join(sizes.toDF("doc_id", "members"), "doc_id", "left_semi")
+    namesakes = settled.join(sizes.select(F.col("group").alias("doc_id")), "doc_id", "left_semi")
     edges = merges.union(namesakes.select("doc_id", "group"))
-    connected = connected_components(edges).toDF("group", "component")
+    connected = sizes.join(connected_components(edges).toDF("group", "component"), "group", "left")
+    connected = materialize(connected.withColumn("component", F.coalesce("component", "group")))
     lowest = connected.groupBy("component").agg(
-        F.min("group").alias("lowest"), F.count("*").alias("groups")
+        F.min("first").alias("component_id"), F.count("*").alias("groups")
     )
-    named = attach_counted(connected, materialize(lowest), "component", "groups")
-    renamed = materialize(sizes.join(named, "group", "left"))
-    rows = attach_counted(settled, renamed, "group", "members")
-    return rows.select("doc_id", F.coalesce("lowest", "group").alias("component_id"))
+    named = materialize(attach_counted(connected, materialize(lowest), "component", "groups"))
+    return attach_counted(settled, named, "group", "members").select("doc_id", "component_id")
 
 
 def _weight() -> Column:

@@ -6,11 +6,13 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.definitions import definition
 from tallyhouse.llm import duplicates
 from tallyhouse.llm.duplicates import drop_near_duplicates, group_near_duplicates
 from tallyhouse.llm.minmax import MinMaxHasher
+from tallyhouse.settings import MAX_BROADCAST_KEYS
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.llm.texts import ODD_TEXTS, documents_of, prose, with_clashes, words
 
@@ -77,6 +79,46 @@ def test_a_hot_group_and_a_shared_passage_cost_linear_work(spark, monkeypatch):
     assert sum(moved) < 1.2 * len(texts)
 
 
+def test_outliers_do_not_make_a_hot_group_move_once_per_band(spark, monkeypatch):
+    chance, moved, merges = random.Random(0), [], duplicates._merges
+
+    def counting(tiles, *rest):
+        moved.append(tiles.count())
+        return merges(tiles, *rest)
+
+    monkeypatch.setattr(duplicates, "_merges", counting)
+    # The lowest ids are just too far from the rest: some each in its own way, some all alike.
+    start = " ".join(prose(0, 200).split()[:174])
+    texts = [f"{start} {prose(100 + n, 26)}" for n in range(100)]
+    texts += [f"{start} {prose(1, 26)} {n}" for n in range(5)]
+    texts += [f"{edited(prose(0, 200), 1, chance)} {n}" for n in range(500)]
+    grouped = group_near_duplicates(documents_of(spark, texts), MinMaxHasher(2), 32)
+    assert_rows(grouped, brute_force(texts, 2))
+    assert sum(moved) < 2.5 * len(texts)
+
+
+def test_a_shingle_makes_one_row_per_tile_however_many_sets_hold_it(spark):
+    rows = [(n, n % 2, [*range(100), 1000 + n, 2000 + n // 2]) for n in range(50)]
+    sets = spark.createDataFrame(rows, "doc_id long, tile long, shingles array<long>")
+    assert duplicates._shingle_holders(sets).count() == 2 * (100 + 25 + 25)
+    assert_rows(duplicates._own_shingles(sets), [(n, 1) for n in range(50)])
+
+
+def test_unwanted_texts_are_dropped_before_any_shuffle(spark, as_if_large):
+    texts = documents_of(spark, ["text"] * 200).withColumn("task", F.spark_partition_id())
+    narrowed = duplicates._narrowed(texts, spark.range(0, 200, 10).toDF("doc_id"))
+    stayed = narrowed.select("doc_id", F.col("task") == F.spark_partition_id())
+    assert_rows(stayed, [(n, True) for n in range(0, 200, 10)])
+
+
+def test_no_link_is_lost_to_tiny_batches_or_too_many_ids_to_broadcast(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    configure(MAX_BROADCAST_KEYS.name, 0)
+    texts = hard_corpus()
+    grouped = group_near_duplicates(documents_of(spark, texts), MinMaxHasher(2), 16)
+    assert_rows(grouped, brute_force(texts, 2))
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     rows = [(3, prose(0)), (1, prose(0)), (1, prose(0)), (None, prose(1)), (4, None), (5, None)]
     rows += [(6, "a"), (6, prose(2))]
