fractional_amount_revenue: sample session ids once

Symptom: A run of several revenue reports read all session and timestamp ids twice just to look for hot keys.
Evidence: Attribution filters both tables first, so the run did not recognise them as sampled: 2 more scans, 2,999,715 rows.
Fix: A filtered table takes over the sample that the run already has of the whole table. On its own it is sampled as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1175 -> 1279 s, shuffle 5.15 -> 5.15 GB, spill 0.00 -> 0.00 GB, read 5.26 -> 3.54 GB, longest task 11 -> 18 s, peak JVM execution memory of a task 510 -> 510 MB; at 6 GB of input CPU 4045 -> 4126 s, shuffle 30.85 -> 30.83 GB, spill 0.00 -> 0.00 GB, read 31.55 -> 21.09 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 478 -> 453 MB; with hot keys, at 1 GB of input CPU 1110 -> 1209 s, shuffle 5.11 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 5.23 -> 3.62 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 510 -> 510 MB.

@@ -63,6 +63,17 @@ def sampling_once(known: dict | None = None) -> Iterator[None]:
         _known_profiles.reset(token)
 
 
+def inherit_sample(key: str, part: DataFrame, whole: DataFrame) -> DataFrame:
+    """`part`, some of the rows of `whole`, spared a sample of `key` if `whole` already has one.
+
+    No key has more rows in the part than in the whole, so what guards the one guards the other.
+    """
+    known = _known_profiles.get({})
+    if profile := known.get(_plan_hash(whole.select(key))):
+        known.setdefault(_plan_hash(part.select(key)), profile)
+    return part
+
+
 class JoinInputs:
     """Named tables that are about to be joined on `key`, and what samples of their keys show.
 
@@ -196,11 +207,15 @@ def _sample(keys: DataFrame) -> DataFrame:
     return keys.sample(fraction=sample_fraction(keys.sparkSession), seed=0)
 
 
+def _plan_hash(keys: DataFrame) -> int:
+    # Once optimised, the plans of one table's keys are equal whichever other columns it had.
+    return keys._jdf.queryExecution().optimizedPlan().semanticHash()
+
+
 def _profiles(tables: Mapping[str, DataFrame]) -> dict[str, _Profile]:
     """The profile of each single-column table. Those not yet known are sampled in one query."""
     known = _known_profiles.get({})
-    # Once optimised, the plans of one table's keys are equal whichever other columns it had.
-    plans = {n: t._jdf.queryExecution().optimizedPlan().semanticHash() for n, t in tables.items()}
+    plans = {name: _plan_hash(keys) for name, keys in tables.items()}
     new = {plan: _Profile(tables[name]) for name, plan in plans.items() if plan not in known}
     if new:
         samples = (_sample(p.keys).select("*", F.lit(plan)) for plan, p in new.items())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.ordering import nulls_last_key
-from tallyhouse.operators.joining import JoinInputs
+from tallyhouse.operators.joining import JoinInputs, inherit_sample
 from tallyhouse.operators.windows import GroupWindow, WindowValue
 from tallyhouse.scratch import materialize
 
@@ -162,8 +162,9 @@ def touches(
     `amount` is the sum paid in the touch's session, null if it has no payment. `values` are window
     functions over each user's touches.
     """
-    sessions = known_users(sessions)
-    inputs = JoinInputs("sessionid", sessions=sessions, times=known_times(times))
+    sessions = inherit_sample("sessionid", known_users(sessions), sessions)
+    times = inherit_sample("sessionid", known_times(times), times)
+    inputs = JoinInputs("sessionid", sessions=sessions, times=times)
     amounts = transactions.groupBy("sessionid").agg(F.sum("amount").alias("amount"))
 
     def plain(sessions: DataFrame, times: DataFrame) -> DataFrame:

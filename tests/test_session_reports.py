@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.definitions import definition
+from tallyhouse.operators import joining
 from tallyhouse.sessions import activity, attribution, audits, breakdowns, channels, facts, revenue
 from tallyhouse.settings import MAX_BROADCAST_KEYS
 from tallyhouse.sources.raw import RawTables
@@ -85,6 +86,17 @@ def test_a_payment_is_shared_within_the_lookback(spark, shop, days, organic, ads
     assert_rows(credited, [("organic", 2, organic), ("ads", 4, ads), ("mail", 1, 0.0)])
 
 
+@pytest.mark.parametrize("ids_are_hot", [False, True])
+def test_attribution_reuses_an_earlier_sample(spark, awkward, request, monkeypatch, ids_are_hot):
+    if ids_are_hot:
+        request.getfixturevalue("as_if_large")
+    with joining.sampling_once():
+        revenue.monthly_channel_revenue(spark, awkward)
+        monkeypatch.setattr(joining, "_sample", lambda keys: pytest.fail("sampled again"))
+        credited = attribution.linear_touch_attribution(spark, awkward)
+    assert_matches_sql(credited, awkward, definition("linear_touch_attribution"))
+
+
 @pytest.mark.parametrize("job", [facts.session_facts_table, facts.clean_sessions_table])
 def test_a_rerun_replaces_a_stored_table(spark, shop, awkward, warehouse, job):
     job(spark, awkward, warehouse.schema)
