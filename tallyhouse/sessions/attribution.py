fractional_amount_revenue: lay the timeline in one pass

Symptom: Linear attribution read its stored touches twice each time it built the timeline that counts a payment's touches.
Evidence: The purchases came from a scan and a shuffle of their own, for hot and for ordinary users: 2 x 1,426,579 rows.
Fix: A paid touch emits the two edges of its own window. Payments at one instant are added up afterwards, still before the division, so shares are unchanged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1175 -> 1279 s, shuffle 5.15 -> 5.15 GB, spill 0.00 -> 0.00 GB, read 5.26 -> 3.54 GB, longest task 11 -> 18 s, peak JVM execution memory of a task 510 -> 510 MB; at 6 GB of input CPU 4045 -> 4126 s, shuffle 30.85 -> 30.83 GB, spill 0.00 -> 0.00 GB, read 31.55 -> 21.09 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 478 -> 453 MB; with hot keys, at 1 GB of input CPU 1110 -> 1209 s, shuffle 5.11 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 5.23 -> 3.62 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 510 -> 510 MB.

@@ -18,7 +18,7 @@ from tallyhouse.sources.raw import RawTables, Source
 _SHARE = "decimal(38, 16)"
 
 # The kinds of `edge` on a user's timeline. They order equal times so that a window includes both
-# its ends, and as factors they subtract a count at its opening from that at its closing.
+# its ends.
 _OPENS, _TOUCH, _CLOSES = -1, 0, 1
 
 
@@ -137,21 +137,26 @@ def _state(kind: str, channel: Column | None = None) -> Column:
 
 
 def _shares_per_touch(touches: DataFrame, by_user: GroupWindow, lookback: timedelta) -> DataFrame:
-    """For each `userid` and `paid_at`, the `share` that every touch in the window receives."""
-    purchases = (
-        touches.where(F.isnotnull("amount"))
-        .groupBy("userid", F.col("ts").alias("paid_at"))
-        .agg(F.sum("amount").alias("amount"))
-    )
-    is_touch = F.col("edge") == _TOUCH
-    timeline = _with_windows(touches.select("userid", "ts"), purchases, lookback)
+    """For each `userid` and `paid_at`, the `share` that every touch in the window receives.
+
+    A paid touch brings the edges of its own window, so one pass over `touches` lays the timeline.
+    """
+    ts, edge, amount = F.col("ts"), F.col("edge"), F.col("amount")
+    is_touch = edge == _TOUCH
+    edges = F.when(amount.isNull(), F.lit([_TOUCH])).otherwise(F.lit([_OPENS, _TOUCH, _CLOSES]))
+    at_edge = {
+        "ts": F.when(edge == _OPENS, ts - F.lit(lookback)).otherwise(ts),
+        "paid_at": F.when(~is_touch, ts),
+        "amount": F.when(edge == _CLOSES, amount),
+    }
+    timeline = touches.drop("channel").withColumn("edge", F.explode(edges)).withColumns(at_edge)
     running = by_user.apply(
         timeline, ["ts", "edge"], touches_so_far=windows.running_sum(is_touch.cast("int"))
     )
-    touches_in_window = F.sum(F.col("edge") * F.col("touches_so_far"))
-    share = F.col("amount").cast(_SHARE) / touches_in_window
-    per_purchase = running.where(~is_touch).groupBy(*purchases.columns)
-    return per_purchase.agg(share.cast(_SHARE).alias("share")).drop("amount")
+    touches_in_window = F.max_by("touches_so_far", edge) - F.min_by("touches_so_far", edge)
+    share = F.sum(amount).cast(_SHARE) / touches_in_window
+    per_purchase = running.where(~is_touch).groupBy("userid", "paid_at")
+    return per_purchase.agg(share.cast(_SHARE).alias("share"))
 
 
 def _with_windows(touches: DataFrame, purchases: DataFrame, lookback: timedelta) -> DataFrame:

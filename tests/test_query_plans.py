@@ -73,6 +73,10 @@ def test_unpaid_sessions_are_semi_joined_out_of_a_revenue_join(spark, sample):
     assert plan_of(JOBS["user_gross_revenue"](spark, sample)).count("LeftSemi") == 2
 
 
+def test_attribution_scans_its_touches_once_per_running_sum(spark, sample):
+    assert plan_of(JOBS["linear_touch_attribution"](spark, sample)).count("FileScan") == 2
+
+
 def test_a_partitioned_load_writes_one_file_per_small_part(spark, sample, warehouse):
     JOBS["price_incremental_upsert"](spark, sample, warehouse.schema)
     files = warehouse.published("stock_info").stored().selectExpr("input_file_name()").distinct()

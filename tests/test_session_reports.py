@@ -86,6 +86,30 @@ def test_a_payment_is_shared_within_the_lookback(spark, shop, days, organic, ads
     assert_rows(credited, [("organic", 2, organic), ("ads", 4, ads), ("mail", 1, 0.0)])
 
 
+@pytest.mark.parametrize("user_is_hot", [False, True])
+def test_payments_at_one_instant_are_each_shared_once(spark, tmp_path, request, user_is_hot):
+    if user_is_hot:
+        request.getfixturevalue("as_if_large")
+    opens, paid_at = datetime(2023, 1, 1), datetime(2023, 1, 31)
+    tables = {
+        "user_session_channel": [
+            *[(1, "early", "old"), (1, "first", "mail"), (1, "a", "ads"), (1, "a", "ads")],
+            *[(1, "b", None), (1, "c", "ads"), (1, "undated", "ads"), (1, None, "ads")],
+            (None, "a", "ads"),
+        ],
+        "session_timestamp": [
+            *[("early", datetime(2022, 12, 31, 23, 59, 59)), ("first", opens), ("undated", None)],
+            *[(session, paid_at) for session in ("a", "a", "b", "c", None)],
+        ],
+        "session_transaction": [
+            *[("a", False, 30), ("a", False, 30), ("b", True, -20), ("c", False, None)],
+            *[("undated", False, 999), (None, False, 999)],
+        ],
+    }
+    credited = attribution.linear_touch_attribution(spark, land_all(tmp_path, tables))
+    assert_rows(credited, [("old", 1, 0.0), ("mail", 1, 10.0), ("ads", 2, 20.0), (None, 1, 10.0)])
+
+
 @pytest.mark.parametrize("ids_are_hot", [False, True])
 def test_attribution_reuses_an_earlier_sample(spark, awkward, request, monkeypatch, ids_are_hot):
     if ids_are_hot:
