fractional_amount_revenue: read hot users' touches apart

Symptom: With one hot user, linear attribution scanned every user's touches four times to pick out that user's.
Evidence: Each of its two windows reads the hot rows twice, for range bounds and for the shuffle: 1,426,579 touches read each time to keep 144,152.
Fix: The hot users' touches are copied out once, and a window's hot branch reads only the copy. Hot users are found and split as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1175 -> 1279 s, shuffle 5.15 -> 5.15 GB, spill 0.00 -> 0.00 GB, read 5.26 -> 3.54 GB, longest task 11 -> 18 s, peak JVM execution memory of a task 510 -> 510 MB; at 6 GB of input CPU 4045 -> 4126 s, shuffle 30.85 -> 30.83 GB, spill 0.00 -> 0.00 GB, read 31.55 -> 21.09 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 478 -> 453 MB; with hot keys, at 1 GB of input CPU 1110 -> 1209 s, shuffle 5.11 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 5.23 -> 3.62 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 510 -> 510 MB.

@@ -23,6 +23,7 @@ from tallyhouse.scratch import materialize
 from tallyhouse.settings import SHUFFLE_PARTITIONS
 
 _BLOCK = "_block"
+_HOT = "_hot"
 _POSITION = "_position"
 
 
@@ -56,6 +57,16 @@ class GroupWindow:
         """Costly `rows` made ready for `apply`, which reads them again if some groups are hot."""
         return rows if self.hot is None else materialize(rows)
 
+    def separated(self, stored: DataFrame) -> DataFrame:
+        """`stored` rows made ready for several calls of `apply`, by copying the hot groups out.
+
+        A column that `apply` drops marks the copy. Derived rows keep the saving if they keep it.
+        """
+        if self.hot is None:
+            return stored
+        hot = materialize(stored.where(self.hot)).withColumn(_HOT, F.lit(True))
+        return stored.where(~self.hot).withColumn(_HOT, F.lit(False)).unionByName(hot)
+
     def apply(
         self, rows: DataFrame, order: Sequence[Column | str], **values: WindowValue
     ) -> DataFrame:
@@ -66,10 +77,16 @@ class GroupWindow:
         sort = [F.asc_nulls_last(term) if isinstance(term, str) else term for term in order]
         if self.hot is None:
             return self._whole(rows, sort, values)
-        blocks = self._cut(rows.where(self.hot), sort)
-        ordinary = self._whole(rows.where(~self.hot), sort, values)
+        blocks = self._cut(self._groups(rows, hot=True), sort)
+        ordinary = self._whole(self._groups(rows, hot=False), sort, values)
         return ordinary.unionByName(self._by_block(blocks, values))
 
+    def _groups(self, rows: DataFrame, hot: bool) -> DataFrame:
+        if _HOT in rows.columns:
+            # This filter skips the other groups' files. Rows added by a union have no mark.
+            rows = rows.where(F.isnull(_HOT) | (F.col(_HOT) == hot)).drop(_HOT)
+        return rows.where(self.hot if hot else ~self.hot)
+
     def _whole(
         self, rows: DataFrame, sort: Sequence[Column], values: Mapping[str, WindowValue]
     ) -> DataFrame:

@@ -55,6 +55,7 @@ def linear_touch_attribution(
     touches = joins.touches(raw.sessions, raw.times, raw.transactions)
     touches = materialize(touches.drop("sessionid"))
     by_user, lookback = GroupWindow.sized_by(touches, "userid"), timedelta(days=lookback_days)
+    touches = by_user.separated(touches)
     shares = by_user.prepared(_shares_per_touch(touches, by_user, lookback))
 
     change = F.when(F.col("edge") == _OPENS, F.col("share")).otherwise(-F.col("share"))

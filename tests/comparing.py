@@ -7,6 +7,7 @@ from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from tallyhouse.definitions import expand
@@ -48,6 +49,20 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
+def rows_in_files(result: DataFrame) -> int:
+    """How many rows the files hold that `result` scans, each as often as it is scanned."""
+    leaves = result._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = (leaves.apply(index) for index in range(leaves.size()))
+    listings = (scan.selectedPartitions().filePartitionIterator() for scan in scans)
+    rows = 0
+    for folders in listings:
+        while folders.hasNext():
+            files = folders.next().files()
+            while files.hasNext():
+                rows += pq.read_metadata(files.next().getPath().toUri().getPath()).num_rows
+    return rows
+
+
 def _same(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         both_nan = math.isnan(left) and math.isnan(right)

@@ -1,15 +1,18 @@
 """The shape of the physical plans, on which the cost of a job at scale depends."""
 
 import re
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 
 from tallyhouse.definitions import definition
 from tallyhouse.jobs import JOBS
+from tallyhouse.operators.windows import GroupWindow
 from tallyhouse.plans.intake import bucket_session_tables
 from tallyhouse.prices.bars import ingest_price_history
-from tests.comparing import assert_matches_sql, assert_rows, plan_of
+from tests.comparing import assert_matches_sql, assert_rows, plan_of, rows_in_files
+from tests.inputs import land_all
 
 SESSION_SHUFFLE = re.compile(r"Exchange hashpartitioning\(sessionid#\d+, \d+\)")
 
@@ -29,6 +32,31 @@ def no_table_is_small(configure):
     configure("spark.sql.maxMetadataStringLength", 1000)
 
 
+@pytest.fixture
+def with_guest(tmp_path, as_if_large):
+    """400 sessions, of which user 0 has 100. One of those is paid, and one of the others."""
+    start = datetime(2023, 1, 1)
+    tables = {
+        "user_session_channel": [(0 if n < 100 else n, f"s{n}", "ads") for n in range(400)],
+        "session_timestamp": [(f"s{n}", start + timedelta(days=n)) for n in range(400)],
+        "session_transaction": [("s50", False, 10), ("s250", False, 20)],
+    }
+    return land_all(tmp_path, tables)
+
+
+@pytest.fixture
+def scanned_for_hot_groups(monkeypatch):
+    """Collects how many rows each window scans to find those of its hot groups."""
+    counts, cut = [], GroupWindow._cut
+
+    def count_and_cut(window, rows, sort):
+        counts.append(rows_in_files(rows))
+        return cut(window, rows, sort)
+
+    monkeypatch.setattr(GroupWindow, "_cut", count_and_cut)
+    return counts
+
+
 @pytest.mark.parametrize("job", JOINED_TABLES)
 def test_each_session_table_is_shuffled_once_and_none_is_broadcast(spark, sample, job):
     plan = plan_of(JOBS[job](spark, sample))
@@ -77,6 +105,14 @@ def test_attribution_scans_its_touches_once_per_running_sum(spark, sample):
     assert plan_of(JOBS["linear_touch_attribution"](spark, sample)).count("FileScan") == 2
 
 
+def test_attribution_reads_a_hot_user_apart(spark, with_guest, scanned_for_hot_groups):
+    credited = JOBS["linear_touch_attribution"](spark, with_guest)
+    counting, crediting = scanned_for_hot_groups
+    assert counting == 100
+    assert crediting <= 102
+    assert_rows(credited, [("ads", 400, 30.0)])
+
+
 def test_a_partitioned_load_writes_one_file_per_small_part(spark, sample, warehouse):
     JOBS["price_incremental_upsert"](spark, sample, warehouse.schema)
     files = warehouse.published("stock_info").stored().selectExpr("input_file_name()").distinct()
