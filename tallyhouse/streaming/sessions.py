stream_paid_sessions: store waiting rows by stream

Symptom: The first batch read the waiting rows of all three streams for every side of its join and of its hot-key sample.
Evidence: The streams shared files, so eight scans of 3,147,379 waiting rows read 10,573,450.
Fix: session_arrivals is partitioned by stream, still bucketed by session id, and each side scans its own part. Rows stored without partitioning still match.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 633 -> 605 s, shuffle 1.44 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 5.52 -> 3.05 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 308 -> 571 MB; at 6 GB of input CPU 2280 -> 2163 s, shuffle 8.63 -> 8.72 GB, spill 0.00 -> 0.00 GB, read 30.20 -> 18.12 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 376 -> 376 MB; with hot keys, at 1 GB of input CPU 656 -> 622 s, shuffle 1.43 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 5.52 -> 3.05 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 369 -> 571 MB.

@@ -26,6 +26,15 @@ _PAID_SESSION_PARTS = {
     "session_transaction": ("refunded", "amount"),
 }
 
+# Where each stream's rows wait. The names are short because every row carries one while it is
+# written. Rows that were stored without partitioning lie in the mixed part, whichever their stream.
+_ARRIVAL_PARTS = {
+    "user_session_channel": "sessions",
+    "session_timestamp": "times",
+    "session_transaction": "payments",
+}
+_MIXED_PART = "all"
+
 
 def stream_monthly_active_users(
     spark: SparkSession,
@@ -131,13 +140,14 @@ def stream_paid_sessions(
 ) -> DataFrame:
     """Append to `paid_sessions` each combination of a session, a time and a payment row.
 
-    The three tables are streamed side by side. Their rows wait in `session_arrivals`, bucketed by
-    session id, and a combination is written by the batch that brings the last of its three rows.
-    Only the waiting rows of a batch's own session ids are shuffled or joined.
+    The three tables are streamed side by side. Their rows wait in `session_arrivals`, partitioned
+    by stream and bucketed by session id, and a combination is written by the batch that brings the
+    last of its three rows. Only the waiting rows of a batch's own ids are shuffled or joined.
     """
     raw, warehouse = RawTables(spark, source), Warehouse(spark, schema)
     by_session = Buckets("sessionid", SHUFFLE_PARTITIONS.get(spark))
-    arrivals = warehouse.published("session_arrivals", buckets=by_session)
+    by_stream = F.create_map(*map(F.lit, chain(*_ARRIVAL_PARTS.items())))[F.col("origin")]
+    arrivals = warehouse.published("session_arrivals", by_stream, by_session)
     paid_sessions = warehouse.published("paid_sessions")
 
     def apply(batch: Batch) -> None:
@@ -168,14 +178,18 @@ def _contenders(
 
 def _completed_by(arrivals: PublishedTable, batch: Batch) -> DataFrame:
     """The combinations whose last row came in `batch`."""
-    waiting = arrivals.read()
     if batch.number > 0:
         touched = materialize(batch.rows.select("sessionid").distinct())
-        waiting = materialize(waiting.join(touched, "sessionid", "left_semi"))
+        matching = materialize(arrivals.read().join(touched, "sessionid", "left_semi"))
+        waiting = dict.fromkeys(_ARRIVAL_PARTS, matching)
+    else:
+        waiting = {
+            origin: arrivals.stored([part, _MIXED_PART]) for origin, part in _ARRIVAL_PARTS.items()
+        }
     sessions, times, payments = (
-        waiting.where(F.col("origin") == origin).select(
-            "sessionid", *columns, F.col("batch").alias(origin)
-        )
+        waiting[origin]
+        .where(F.col("origin") == origin)
+        .select("sessionid", *columns, F.col("batch").alias(origin))
         for origin, columns in _PAID_SESSION_PARTS.items()
     )
     combinations = joins.paid_rows(sessions, times, payments)

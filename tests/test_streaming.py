@@ -9,11 +9,13 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse.definitions import definition
 from tallyhouse.jobs import JOBS
+from tallyhouse.sessions import joins
 from tallyhouse.streaming.loads import stream_name_gender_refresh, stream_nps_score
 from tallyhouse.streaming.runs import Batch, ForeignState
 from tallyhouse.tables import layered
 from tallyhouse.tables.published import PublishedTable
-from tests.comparing import assert_matches_sql, assert_rows
+from tallyhouse.tables.warehouse import Warehouse
+from tests.comparing import assert_matches_sql, assert_rows, rows_in_files
 from tests.inputs import awkward_tables, land, land_all
 
 # The tables that each job streams, and the table that it publishes last in a batch.
@@ -158,6 +160,39 @@ def test_a_small_late_batch_completes_its_paid_sessions(spark, tmp_path, warehou
     assert_matches_sql(paid, source, definition("stream_paid_sessions"))
 
 
+def test_each_side_of_the_paid_join_scans_only_its_own_stream(spark, tmp_path, monkeypatch):
+    scanned, paid_rows = [], joins.paid_rows
+
+    def count_and_join(*sides):
+        scanned.extend(map(rows_in_files, sides))
+        return paid_rows(*sides)
+
+    monkeypatch.setattr(joins, "paid_rows", count_and_join)
+    tables = {
+        "user_session_channel": 2 * [(None, "", None)] + [(1, "s", "ads"), (2, None, "ads")],
+        "session_timestamp": [("", None), ("s", datetime(2023, 1, 1)), (None, None)],
+        "session_transaction": [("", None, 0), ("s", False, None), (None, False, 5)],
+    }
+    paid = JOBS["stream_paid_sessions"](spark, land_all(tmp_path, tables))
+    assert_rows(paid, 2 * [("", None, None, None, None, 0)])
+    assert scanned == [3, 2, 1]
+
+
+def test_arrivals_stored_unpartitioned_still_match(
+    spark, awkward, warehouse, crash_after, monkeypatch
+):
+    def unpartitioned(self, name, partition_by=None, buckets=None):
+        return PublishedTable(self.spark, self.schema, name, buckets=buckets)
+
+    crash_after("session_arrivals")
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "published", unpartitioned)
+        with pytest.raises(StreamingQueryException, match="planted crash"):
+            JOBS["stream_paid_sessions"](spark, awkward, warehouse.schema, files_per_batch=2)
+    paid = JOBS["stream_paid_sessions"](spark, awkward, warehouse.schema)
+    assert_matches_sql(paid, awkward, definition("stream_paid_sessions"))
+
+
 def test_a_changed_answer_leaves_the_month_in_which_it_counted(spark, tmp_path, warehouse):
     deliveries = [(datetime(2023, 2, 1), 10), (datetime(2023, 3, 1), 0), (datetime(2023, 1, 1), 8)]
     for answered_at, score in deliveries:
