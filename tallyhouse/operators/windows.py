first_purchase_journey: store hot users' touches apart

Symptom: With one hot user, the joined touches of all users were stored and then read three times.
Evidence: Two of those scans, for range bounds and for the range shuffle, each read 1,426,579 touches to keep 144,152.
Fix: Rows prepared for a window are written in one pass, without a sort, to a hot and an ordinary folder, and each branch reads only its own.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 441 -> 393 s, shuffle 2.21 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 2.18 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 442 -> 442 MB; at 6 GB of input CPU 1312 -> 1312 s, shuffle 13.23 -> 13.23 GB, spill 0.00 -> 0.00 GB, read 20.43 -> 12.97 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 373 -> 373 MB; with hot keys, at 1 GB of input CPU 448 -> 450 s, shuffle 2.24 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 2.28 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 442 -> 442 MB.

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import hot_keys
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import materialize, materialize_apart
 from tallyhouse.settings import SHUFFLE_PARTITIONS
 
 _BLOCK = "_block"
@@ -54,8 +54,13 @@ class GroupWindow:
         return cls(keys, hot_keys(table, *keys))
 
     def prepared(self, rows: DataFrame) -> DataFrame:
-        """Costly `rows` made ready for `apply`, which reads them again if some groups are hot."""
-        return rows if self.hot is None else materialize(rows)
+        """Costly `rows` made ready for `apply`, which reads them again if some groups are hot.
+
+        Hot groups get files of their own, marked as by `separated`, so the others are read once.
+        """
+        if self.hot is None:
+            return rows
+        return materialize_apart(rows.withColumn(_HOT, self.hot), _HOT)
 
     def separated(self, stored: DataFrame) -> DataFrame:
         """`stored` rows made ready for several calls of `apply`, by copying the hot groups out.

@@ -18,6 +18,12 @@ from tallyhouse.filesystem import make_temporary_folder, temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A task that reaches its limit of open files has to hold and sort the rest of its rows, so two
+# files need a limit of three. With half of Parquet's usual row group each, they buffer as one does.
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES_LIMIT = 3
+_HALF_ROW_GROUP_BYTES = 64 * 2**20
+
 _block_folder: ContextVar[str] = ContextVar("block_folder")
 
 
@@ -43,6 +49,21 @@ def materialize(rows: DataFrame, lasting: bool = False) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_apart(rows: DataFrame, flag: str) -> DataFrame:
+    """`materialize` in two folders, so that a filter on the boolean column `flag` reads one."""
+    spark = rows.sparkSession
+    path = f"{_block_folder.get(None) or _home(spark)}/{unique_name('rows')}"
+    usual_limit = spark.conf.get(_OPEN_FILES_SETTING)
+    spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES_LIMIT)
+    try:
+        rows.write.option("parquet.block.size", _HALF_ROW_GROUP_BYTES).parquet(
+            path, partitionBy=flag
+        )
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, usual_limit)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def short_lived(spark: SparkSession) -> Iterator[None]:
     """Free what is materialized in this block, such as one batch of a stream, when it ends."""

@@ -113,6 +113,12 @@ def test_attribution_reads_a_hot_user_apart(spark, with_guest, scanned_for_hot_g
     assert_rows(credited, [("ads", 400, 30.0)])
 
 
+def test_journeys_read_a_hot_user_apart(spark, with_guest, scanned_for_hot_groups):
+    journeys = JOBS["first_purchase_journey"](spark, with_guest)
+    assert scanned_for_hot_groups == [100]
+    assert_matches_sql(journeys, with_guest, definition("first_purchase_journey"))
+
+
 def test_a_partitioned_load_writes_one_file_per_small_part(spark, sample, warehouse):
     JOBS["price_incremental_upsert"](spark, sample, warehouse.schema)
     files = warehouse.published("stock_info").stored().selectExpr("input_file_name()").distinct()
